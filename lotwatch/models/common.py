@@ -1,0 +1,23 @@
+"""Pieces that several price models share."""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from lotwatch.distributed.quantiles import nearest_rank, values_at_ranks
+from lotwatch.functions.times import utc_date
+from lotwatch.operators.deals import genuine_deals
+
+# The exponential of anything within this bound is a positive, finite double.
+_LARGEST_LOG = 700.0
+
+
+def day_prices(deals: DataFrame, percentile: float) -> DataFrame:
+    """The exact percentile ``day_price`` of the genuine deals, and their number, per item and UTC date."""
+    dated = genuine_deals(deals).withColumn("deal_date", utc_date("deal_ts"))
+    rank = {"day_price": nearest_rank(percentile)}
+    return values_at_ranks(dated, ["item_url", "deal_date"], "unit_price", rank, size_as="deal_count")
+
+
+def price_from_log(log_price: Column) -> Column:
+    """The price with this natural logarithm, kept positive and finite."""
+    return F.exp(F.least(F.greatest(log_price, F.lit(-_LARGEST_LOG)), F.lit(_LARGEST_LOG)))

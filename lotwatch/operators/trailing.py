@@ -1,0 +1,102 @@
+"""Exact percentile prices over trailing 24-hour windows, one window per item and hour.
+
+Copying each deal into its 24 windows would multiply the shuffle by 24. Instead, each hour is
+reduced to its counts per price band. Sliding over those counts finds the one band that holds a
+window's percentile, and only the prices in that band are looked at.
+"""
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from lotwatch.distributed.quantiles import nearest_rank, price_band
+from lotwatch.functions.times import HOUR, period_number, period_start
+from lotwatch.operators.deals import LOOKBACK, with_unit_prices
+
+WINDOW_HOURS = LOOKBACK // HOUR
+
+# A band and its count share one long, band above count, because Spark sorts longs far faster than structs.
+_COUNT_BITS = 40
+
+
+def rolling_percentile_prices(deals: DataFrame, percentile: float = 0.9) -> DataFrame:
+    """The trailing percentile price at the end of every hour in which an item was sold."""
+    prices = trailing_percentiles(deals, percentile)
+    window_end = period_start(F.col("hour") + 1, HOUR).alias("window_end")
+    return prices.select("item_url", window_end, "deal_count", "percentile_price")
+
+
+def trailing_percentiles(deals: DataFrame, percentile: float, windows: DataFrame | None = None) -> DataFrame:
+    """``deal_count`` and ``percentile_price`` for each window that holds any deals.
+
+    A window is given by ``item_url`` and the number of its last ``hour``. Without ``windows``,
+    every hour with deals ends one.
+    """
+    levels = (
+        with_unit_prices(deals)
+        .groupBy("item_url", period_number("deal_ts", HOUR).alias("deal_hour"), "unit_price")
+        .agg(F.count("*").alias("deals"))
+        .withColumn("band", price_band(F.col("unit_price")))
+    )
+    hour = F.col("hour")
+    first_hour = hour - (WINDOW_HOURS - 1)
+    targets = _target_bands(levels, windows, percentile).withColumn("block", _blocks(first_hour, hour))
+
+    # A price joins at most the 24 windows that contain it, and only those that point at its band.
+    in_band = levels.withColumn("block", _block(F.col("deal_hour"))).join(targets, ["item_url", "block", "band"])
+    from_top = F.sum("deals").over(Window.partitionBy("item_url", "hour").orderBy(F.desc("unit_price")))
+    return (
+        in_band.where(F.col("deal_hour").between(first_hour, hour))
+        .withColumn("from_top", from_top)
+        .where(F.col("from_top") >= F.col("place"))
+        .groupBy("item_url", "hour", "deal_count")
+        .agg(F.max("unit_price").alias("percentile_price"))
+    )
+
+
+def _block(hour: Column) -> Column:
+    return F.floor(hour / WINDOW_HOURS)
+
+
+def _blocks(first_hour: Column, last_hour: Column) -> Column:
+    """One row for each of the one or two day-long blocks that a window touches."""
+    return F.explode(F.sequence(_block(first_hour), _block(last_hour)))
+
+
+def _target_bands(levels: DataFrame, windows: DataFrame | None, percentile: float) -> DataFrame:
+    """Per window, the ``band`` of its percentile and that price's ``place`` from the top of the band."""
+    hour = F.col("hour")
+    cells = (
+        levels.groupBy("item_url", F.col("deal_hour").alias("hour"), "band")
+        .agg(F.sum("deals").alias("deals"))
+        .withColumns({"cell": F.shiftleft("band", _COUNT_BITS) + F.col("deals"), "wanted": F.lit(windows is None)})
+    )
+    if windows is not None:
+        wanted = windows.select("item_url", "hour").distinct().withColumn("wanted", F.lit(True))
+        cells = cells.unionByName(wanted, allowMissingColumns=True)
+
+    window = Window.partitionBy("item_url", "block").orderBy("hour").rangeBetween(1 - WINDOW_HOURS, 0)
+    size = F.col("deal_count")
+    return (
+        cells.groupBy("item_url", "hour")
+        .agg(F.collect_list("cell").alias("cells"), F.sum("deals").alias("deals"), F.max("wanted").alias("wanted"))
+        .withColumn("block", _blocks(hour, hour + (WINDOW_HOURS - 1)))
+        .withColumns({"cells": F.collect_list("cells").over(window), "deal_count": F.sum("deals").over(window)})
+        .where(F.col("wanted") & (F.col("block") == _block(hour)) & size.isNotNull())
+        .withColumn("target", _descend(F.flatten("cells"), size - nearest_rank(percentile)(size) + 1))
+        .select("item_url", "hour", "deal_count", F.inline(F.array("target")))
+    )
+
+
+def _descend(cells: Column, place: Column) -> Column:
+    """Count deals from the dearest band down, until the ``place``-th deal is reached."""
+
+    def step(state: Column, cell: Column) -> Column:
+        band, deals = F.shiftright(cell, _COUNT_BITS), cell.bitwiseAND((1 << _COUNT_BITS) - 1)
+        place_in_band = F.when(band == state.band, state.place).otherwise(state.left)
+        moved = F.struct(band.alias("band"), place_in_band.alias("place"), (state.left - deals).alias("left"))
+        return F.when(state.left > 0, moved).otherwise(state)
+
+    # Every cell holds a deal, so the walk ends within the first ``place`` cells.
+    dearest = F.slice(F.reverse(F.sort_array(cells)), 1, F.least(place, F.size(cells)).cast("int"))
+    start = F.struct(F.lit(None).cast("bigint").alias("band"), place.alias("place"), place.alias("left"))
+    return F.aggregate(dearest, start, step)
