@@ -1,6 +1,6 @@
 """Per-key picks, lookups and ids that never send all rows of a key to one task."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -35,20 +35,32 @@ def _pick(
 
 
 def salted_join(
-    facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str, *, spread_by: Sequence[str]
+    facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str, *, spread_by: Sequence[str], hot: bool = True
 ) -> DataFrame:
     """Join many ``facts`` per key to the one ``lookup`` row of that key. ``how`` is inner or any left join.
 
     The facts of a key are dealt out over ``SALTS`` tasks by the columns in ``spread_by``. The salt
     also gives the join a shuffle of its own, which adaptive execution is free to split further; it
     cannot split a shuffle that the join shares with an aggregation on the same key. Nothing is
-    broadcast unless Spark finds it small enough.
+    broadcast unless Spark finds it small enough. Keys known not to be ``hot`` need no salt.
     """
+    if not hot:
+        return facts.join(lookup, list(keys), how)
     salted = facts.withColumn("_salt", F.pmod(F.hash(*spread_by), F.lit(SALTS)))
     copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
     return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
 
 
+def with_group_totals(
+    rows: DataFrame, keys: Sequence[str], totals: Mapping[str, Column], *, spread_by: Sequence[str], hot: bool
+) -> DataFrame:
+    """Add to every row the named aggregates over its whole group."""
+    if not hot:
+        return rows.withColumns({name: total.over(Window.partitionBy(*keys)) for name, total in totals.items()})
+    groups = rows.groupBy(*keys).agg(*(total.alias(name) for name, total in totals.items()))
+    return salted_join(rows, groups, keys, "inner", spread_by=spread_by)
+
+
 def with_new_ids(rows: DataFrame, id_column: str, after: int, unique_by: Sequence[str]) -> DataFrame:
     """Give every row its own id above ``after``.
 

@@ -1,8 +1,8 @@
-"""Running aggregates, as-of lookups and row numbers that split long sequences over many tasks.
+"""Running aggregates, as-of lookups and row numbers.
 
-A window ordered within one key runs in one task. Here the sequence is cut into slices instead.
-Each slice is summarised, the summaries tell every slice what came before it, and the slices are
-then scanned side by side. Only the summaries of a key ever meet in one task.
+A window ordered within one key runs in one task, which is fine for a calm key. The rows of a hot
+key are cut into slices instead. Each slice is summarised, the summaries tell every slice what came
+before it, and the slices are then scanned side by side. Only the summaries ever meet in one task.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -14,6 +14,8 @@ from pyspark.sql import functions as F
 from lotwatch.functions.times import MINUTE, period_number
 from lotwatch.session import checkpointed
 
+Order = Sequence[Column | str]
+
 
 class Running(NamedTuple):
     """A value and how to combine it: ``F.sum``, ``F.min`` or ``F.max``, which can be applied in stages."""
@@ -28,85 +30,81 @@ def over_time(
     order: Sequence[str],
     totals: Mapping[str, Running],
     *,
-    including_own: bool = False,
+    hot: bool,
     backwards: bool = False,
 ) -> DataFrame:
     """Add each named total over the key's earlier rows, or its later rows if ``backwards``.
 
-    ``order`` starts with a timestamp, which is sliced by the minute, and is unique within a key.
-    A total over no rows is null. ``rows`` is evaluated twice.
+    ``order`` starts with a timestamp, by whose minute hot keys are sliced. A total over no rows is null.
     """
+    directed = [F.desc(column) if backwards else column for column in order]
+    valued = _with_values(rows, totals)
+    if not hot:
+        return _accumulated(valued, keys, directed, totals)
     minute = period_number(order[0], MINUTE)
-    sliced = rows.withColumn("_slice", -minute if backwards else minute)
-    return _scan(sliced, keys, [F.desc(column) if backwards else column for column in order], totals, including_own)
+    return _accumulated_by_slices(valued.withColumn("_slice", -minute if backwards else minute), keys, directed, totals)
 
 
-def over_table(
-    rows: DataFrame, order: Sequence[Column | str], totals: Mapping[str, Running], *, including_own: bool = False
-) -> DataFrame:
+def over_table(rows: DataFrame, order: Order, totals: Mapping[str, Running]) -> DataFrame:
     """Add each named total over all earlier rows of the table. ``order`` is unique."""
-    # Range bounds come from a sample, so the slices are stored before two steps rely on them.
+    # Spark picks the range bounds at random, so the slices are stored before two steps rely on them.
     sliced = checkpointed(rows.repartitionByRange(*order).withColumn("_slice", F.spark_partition_id()))
-    return _scan(sliced, [], order, totals, including_own)
+    return _accumulated_by_slices(_with_values(sliced, totals), [], order, totals)
 
 
-def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
+def number_rows(rows: DataFrame, order: Order, name: str) -> DataFrame:
     """Number the whole table from 1, without gaps, in the unique ``order``."""
-    return over_table(rows, order, {name: Running(F.sum, F.lit(1))}, including_own=True)
+    counted = over_table(rows, order, {name: Running(F.sum, F.lit(1))})
+    return counted.withColumn(name, F.coalesce(name, F.lit(0)) + 1)
 
 
-def total_as_of(
+def with_totals_as_of(
     probes: DataFrame,
     events: DataFrame,
     keys: Sequence[str],
     time: str,
     totals: Mapping[str, Running],
     *,
+    hot: bool,
     backwards: bool = False,
 ) -> DataFrame:
-    """For each distinct key and ``time`` of ``probes``, the totals over the key's events up to that time.
+    """Add to each probe the totals over its key's events up to and including its ``time``.
 
-    With ``backwards``, over its events from that time on. The greatest struct that starts with the
+    With ``backwards``, over the events from that time on. The greatest struct that starts with the
     event's time is the latest event, which makes this an as-of join. Probes and events share one
     timeline, so no pairs of them are formed.
     """
-    timeline = (
-        events.select(*keys, time, *(total.value.alias(name) for name, total in totals.items()))
-        .unionByName(probes.select(*keys, time, F.lit(True).alias("_probed")), allowMissingColumns=True)
-        .groupBy(*keys, time)
-        .agg(F.max("_probed").alias("_probed"), *(total.combine(name).alias(name) for name, total in totals.items()))
-    )
-    merged = {name: Running(total.combine, F.col(name)) for name, total in totals.items()}
-    scanned = over_time(timeline, keys, [time], merged, including_own=True, backwards=backwards)
-    return scanned.where("_probed").drop("_probed")
-
-
-def _scan(
-    sliced: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[Column | str],
-    totals: Mapping[str, Running],
-    including_own: bool,
-) -> DataFrame:
-    rows = sliced.withColumns({name: total.value for name, total in totals.items()})
+    instant = [*keys, time]
+    asked, values = probes, _with_values(events, totals).select(*instant, *totals)
+    if hot:
+        # Slices of time cannot split the rows of one instant, so those are merged first.
+        asked, values = probes.select(*instant).distinct(), _combined(values, instant, totals)
+
+    timeline = asked.withColumn("_is_probe", F.lit(True)).unionByName(values, allowMissingColumns=True)
+    events_first = F.isnull("_is_probe") if backwards else F.isnotnull("_is_probe")
+    running = {name: Running(total.combine, F.col(name)) for name, total in totals.items()}
+    scanned = over_time(timeline.withColumn("_turn", events_first), keys, [time, "_turn"], running, hot=hot, backwards=backwards)
+    answered = scanned.where("_is_probe")
+    return (probes.join(answered, instant) if hot else answered).select(*probes.columns, *totals)
+
+
+def _with_values(rows: DataFrame, totals: Mapping[str, Running]) -> DataFrame:
+    return rows.withColumns({name: total.value for name, total in totals.items()})
+
+
+def _combined(rows: DataFrame, keys: Sequence[str], totals: Mapping[str, Running]) -> DataFrame:
+    return rows.groupBy(*keys).agg(*(total.combine(name).alias(name) for name, total in totals.items()))
+
+
+def _accumulated(rows: DataFrame, keys: Sequence[str], order: Order, totals: Mapping[str, Running]) -> DataFrame:
+    earlier = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    return rows.withColumns({name: total.combine(name).over(earlier) for name, total in totals.items()})
 
-    earlier_slices = Window.partitionBy(*keys).orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
-    openings = (
-        rows.groupBy(*keys, "_slice")
-        .agg(*(total.combine(name).alias(name) for name, total in totals.items()))
-        .withColumns({name: total.combine(name).over(earlier_slices) for name, total in totals.items()})
-    )
 
+def _accumulated_by_slices(rows: DataFrame, keys: Sequence[str], order: Order, totals: Mapping[str, Running]) -> DataFrame:
     # A slice's opening row carries the totals of all earlier slices and sorts before its real rows.
-    in_slice = (
-        Window.partitionBy(*keys, "_slice")
-        .orderBy(F.asc_nulls_first("_real"), *order)
-        .rowsBetween(Window.unboundedPreceding, 0 if including_own else -1)
-    )
-    return (
-        rows.withColumn("_real", F.lit(True))
-        .unionByName(openings, allowMissingColumns=True)
-        .withColumns({name: total.combine(name).over(in_slice) for name, total in totals.items()})
-        .where("_real")
-        .drop("_real", "_slice")
-    )
+    slice_keys = [*keys, "_slice"]
+    openings = _accumulated(_combined(rows, slice_keys, totals), keys, ["_slice"], totals)
+    opened = rows.withColumn("_is_real", F.lit(True)).unionByName(openings, allowMissingColumns=True)
+    scanned = _accumulated(opened, slice_keys, [F.asc_nulls_first("_is_real"), *order], totals)
+    return scanned.where("_is_real").drop("_is_real", "_slice")

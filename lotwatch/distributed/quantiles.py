@@ -1,8 +1,9 @@
-"""Exact order statistics per group, without sorting any group in one task.
+"""Exact order statistics per group.
 
-Values are first counted in narrow ordered bands. Those counts tell which band holds a wanted rank,
-and only that band's distinct values are then sorted. A task thus sees either the band counts of a
-group, whose number depends on the range of the values and not on the number of rows, or one band.
+A calm group is simply sorted. The values of a hot group are first counted in narrow ordered bands.
+Those counts tell which band holds a wanted rank, and only that band's distinct values are sorted.
+A task thus sees either the band counts of a group, whose number depends on the range of the values
+and not on the number of rows, or one band.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -10,9 +11,11 @@ from fractions import Fraction
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from lotwatch.distributed.keyed import salted_join
+
 # Turns the size of a group into an ascending rank, counted from 1.
 Rank = Callable[[Column], Column]
 
@@ -22,14 +25,19 @@ BANDS_PER_LOG_UNIT = 1024
 
 def price_band(price: Column) -> Column:
     """A band number that never decreases as the price rises, for any sign and size of price."""
-    return F.floor(F.signum(price) * F.log1p(F.abs(price)) * BANDS_PER_LOG_UNIT)
+    return _never_null(F.floor(F.signum(price) * F.log1p(F.abs(price)) * BANDS_PER_LOG_UNIT))
 
 
-def nearest_rank(share: float) -> Rank:
-    """The rank ``ceil(n * share)``, at least 1. Integer arithmetic keeps ``100 * 0.55`` from becoming 56."""
+def exact_share(share: float) -> tuple[int, int]:
+    """A percentile as numerator and denominator. In doubles, ``ceil(100 * 0.55)`` would be 56."""
     if not 0 <= share <= 1:
         raise ValueError(f"a percentile is a share from 0 to 1, not {share}")
-    part, whole = Fraction(share).limit_denominator(100_000).as_integer_ratio()
+    return Fraction(share).limit_denominator(100_000).as_integer_ratio()
+
+
+def nearest_rank(share: float) -> Rank:
+    """The rank ``ceil(n * share)``, and at least 1."""
+    part, whole = exact_share(share)
     return lambda size: F.greatest(F.call_function("div", size * part + (whole - 1), F.lit(whole)), F.lit(1))
 
 
@@ -40,40 +48,68 @@ def values_at_ranks(
     ranks: Mapping[str, Rank],
     *,
     size_as: str,
-    weight: str | None = None,
+    hot: bool,
     band: Callable[[Column], Column] = price_band,
 ) -> DataFrame:
     """One row per group: its keys, its size as ``size_as``, and the value at each named rank.
 
-    Keys and values must not be null. If the rows are already counts of equal values, ``weight``
-    names the count. ``band`` must never decrease as the value rises.
+    Keys and values must not be null. ``band`` must never decrease as the value rises.
     """
-    if weight is None:
-        rows, weight = rows.groupBy(*keys, value).agg(F.count("*").alias("_weight")), "_weight"
-    counts = rows.select(*keys, value, F.col(weight).alias("_weight"), band(F.col(value)).alias("_band"))
+    placed = _placed_by_bands(rows, keys, value, ranks, band) if hot else _placed_by_sorting(rows, keys, value)
+    picks = (pick.alias(name) for name, pick in _picks(value, ranks).items())
+    return placed.groupBy(*keys).agg(F.max("_size").alias(size_as), *picks)
+
+
+def with_values_at_ranks(
+    rows: DataFrame, keys: Sequence[str], value: str, ranks: Mapping[str, Rank], *, size_as: str, hot: bool
+) -> DataFrame:
+    """Add to every row what ``values_at_ranks`` gives for its group."""
+    if hot:
+        groups = values_at_ranks(rows, keys, value, ranks, size_as=size_as, hot=True)
+        extended = salted_join(rows, groups, keys, "inner", spread_by=[value])
+    else:
+        whole_group = _whole(Window.partitionBy(*keys).orderBy(value))
+        picks = {name: pick.over(whole_group) for name, pick in _picks(value, ranks).items()}
+        extended = _placed_by_sorting(rows, keys, value).withColumns({size_as: F.col("_size"), **picks})
+    return extended.select(*rows.columns, size_as, *ranks)
+
+
+def _picks(value: str, ranks: Mapping[str, Rank]) -> dict[str, Column]:
+    return {name: F.min(F.when(F.col("_place") >= rank(F.col("_size")), F.col(value))) for name, rank in ranks.items()}
+
 
-    group = Window.partitionBy(*keys).orderBy("_band")
+def _whole(window: WindowSpec) -> WindowSpec:
+    return window.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+
+
+def _never_null(number: Column) -> Column:
+    # For a nullable join key Spark adds a filter to only one branch, and then scans the input twice.
+    return F.coalesce(number, F.lit(0))
+
+
+def _placed_by_sorting(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """Every row with its ``_place`` in its group and the group's ``_size``."""
+    ascending = Window.partitionBy(*keys).orderBy(value)
+    # Partitioned by the first key alone, later steps on coarser groups need no shuffle of their own.
+    return rows.repartition(keys[0]).withColumns(
+        {"_place": F.row_number().over(ascending), "_size": F.count("*").over(_whole(ascending))}
+    )
+
+
+def _placed_by_bands(
+    rows: DataFrame, keys: Sequence[str], value: str, ranks: Mapping[str, Rank], band: Callable[[Column], Column]
+) -> DataFrame:
+    """The distinct values of the bands that hold a wanted rank, each with the last ``_place`` that it takes."""
+    counts = rows.groupBy(*keys, value).agg(F.count("*").alias("_rows"))
+    counts = counts.withColumn("_band", _never_null(band(F.col(value))))
+
+    by_band = Window.partitionBy(*keys).orderBy("_band")
     in_band, below = F.col("_in_band"), F.col("_below")
-    targets = {name: rank(F.col("_size")) for name, rank in ranks.items()}
     wanted_bands = (
         counts.groupBy(*keys, "_band")
-        .agg(F.sum("_weight").alias("_in_band"))
-        .withColumns(
-            {
-                "_below": F.sum(in_band).over(group) - in_band,
-                "_size": F.sum(in_band).over(group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)),
-            }
-        )
-        .where(reduce(or_, (target.between(below + 1, below + in_band) for target in targets.values())))
-    )
-
-    reached = below + F.sum("_weight").over(Window.partitionBy(*keys, "_band").orderBy(value))
-    return (
-        counts.join(wanted_bands, [*keys, "_band"])
-        .withColumn("_reached", reached)
-        .groupBy(*keys)
-        .agg(
-            F.max("_size").alias(size_as),
-            *(F.min(F.when(F.col("_reached") >= target, F.col(value))).alias(name) for name, target in targets.items()),
-        )
+        .agg(F.sum("_rows").alias("_in_band"))
+        .withColumns({"_below": F.sum(in_band).over(by_band) - in_band, "_size": F.sum(in_band).over(_whole(by_band))})
+        .where(reduce(or_, (rank(F.col("_size")).between(below + 1, below + in_band) for rank in ranks.values())))
     )
+    place = below + F.sum("_rows").over(Window.partitionBy(*keys, "_band").orderBy(value))
+    return counts.join(wanted_bands, [*keys, "_band"]).withColumn("_place", place)

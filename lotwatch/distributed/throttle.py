@@ -1,13 +1,13 @@
-"""Keeping at most one row per key and waiting time, without gathering a key's rows in one task.
+"""Keeping at most one row per key and waiting time.
 
-Which row is kept depends on the one kept before, so the rule is a chain. It is first walked over
-the seconds in which a key has any rows: once as early as the true chain could run, and once as
-late. Only rows in the seconds between the two walks can be kept, and the exact chain is then
-walked over those alone.
+Which row is kept depends on the one kept before, so the rule is a chain that must be walked in
+order. For a hot key it is first walked over the seconds in which the key has any rows: once as
+early as the true chain could run, and once as late. Only rows in the seconds between the two walks
+can be kept, and the exact chain is then walked over those alone.
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
@@ -17,7 +17,7 @@ from lotwatch.distributed.keyed import first_per_key
 from lotwatch.functions.times import MICROSECOND, SECOND
 
 
-def throttle(rows: DataFrame, key: str, order: Sequence[str], wait: timedelta) -> DataFrame:
+def throttle(rows: DataFrame, key: str, order: Sequence[str], wait: timedelta, *, hot: bool) -> DataFrame:
     """Each key's first row, then always the first one at least ``wait`` after the last kept row.
 
     ``order`` starts with the timestamp; its other columns break ties. Refused rows don't extend
@@ -25,43 +25,43 @@ def throttle(rows: DataFrame, key: str, order: Sequence[str], wait: timedelta) -
     """
     if wait <= timedelta(0):
         raise ValueError("the waiting time must be positive")
-    time = order[0]
-    rows = rows.withColumn("_second", F.unix_seconds(time))
-    possible = rows.join(_possible_seconds(rows, key, wait), [key, "_second"], "left_semi").drop("_second")
-    kept_times = (
-        possible.groupBy(key)
-        .agg(_walk(F.collect_set(F.unix_micros(time)), wait // MICROSECOND).alias("_kept"))
-        .select(key, F.explode(F.transform("_kept", F.timestamp_micros)).alias(time))
-    )
-    kept = first_per_key(rows.join(kept_times, [key, time], "left_semi"), [key, time], order)
-    return kept.select(*rows.drop("_second").columns)
+    time, columns = order[0], rows.columns
+    if hot:
+        rows = rows.withColumn("_second", F.unix_seconds(time))
+        possible = rows.join(_possible_seconds(rows, key, wait), [key, "_second"], "left_semi")
+        rows = first_per_key(possible, [key, time], order)
+
+    row = F.struct(*order, *(column for column in columns if column not in (key, *order)))
+    kept = _walk(F.col("_rows"), wait // MICROSECOND, lambda each: F.unix_micros(each[time]))
+    gathered = rows.groupBy(key).agg(F.sort_array(F.collect_list(row)).alias("_rows"))
+    return gathered.select(key, F.inline(kept)).select(*columns)
 
 
 def _possible_seconds(rows: DataFrame, key: str, wait: timedelta) -> DataFrame:
     """The seconds that can hold a kept row."""
     earliest = _walk(F.col("_seconds"), math.floor(wait / SECOND))
     latest = _walk(F.col("_seconds"), math.ceil(wait / SECOND) + 1)
-    # Once the late walk has run out of rows, every remaining second is possible.
     spans = F.zip_with(earliest, latest, lambda low, high: F.struct(low.alias("low"), high.alias("high")))
 
     def is_possible(second: Column) -> Column:
+        # Once the late walk has run out of rows, every remaining second is possible.
         return F.exists("_spans", lambda span: second.between(span.low, F.coalesce(span.high, second)))
 
     return (
         rows.select(key, "_second")
         .distinct()
         .groupBy(key)
-        .agg(F.collect_list("_second").alias("_seconds"))
+        .agg(F.sort_array(F.collect_list("_second")).alias("_seconds"))
         .withColumn("_spans", spans)
         .select(key, F.explode(F.filter("_seconds", is_possible)).alias("_second"))
     )
 
 
-def _walk(numbers: Column, step: int) -> Column:
-    """The lowest of ``numbers``, then always the lowest that is at least ``step`` above the last."""
+def _walk(ascending: Column, step: int, position: Callable[[Column], Column] = lambda each: each) -> Column:
+    """The first element of a sorted array, then always the first that lies ``step`` or more after the last."""
 
-    def advance(kept: Column, number: Column) -> Column:
-        too_soon = number - F.try_element_at(kept, F.lit(-1)) < step
-        return F.when(too_soon, kept).otherwise(F.concat(kept, F.array(number)))
+    def advance(kept: Column, element: Column) -> Column:
+        is_due = position(element) - position(F.element_at(kept, -1)) >= max(step, 1)
+        return F.when(is_due, F.concat(kept, F.array(element))).otherwise(kept)
 
-    return F.aggregate(F.sort_array(numbers), F.array().cast("array<bigint>"), advance)
+    return F.aggregate(ascending, F.slice(ascending, 1, 1), advance)

@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from lotwatch.functions.text import WHITE_SPACE_PATTERN, trim_white_space, whole_match
+from lotwatch.functions.text import WHITE_SPACE_PATTERN, first_match
 from lotwatch.functions.times import parse_time
 
 # How the site writes a sale: the time, then perhaps a sign with the lot size or the upgrade level.
@@ -15,7 +15,7 @@ LEVEL_SIGN = "+"
 
 def time_text(label: Column) -> Column:
     """The first part of ``label`` that is shaped like a time, else null."""
-    return F.regexp_substr(label, F.lit(TIME_PATTERN))
+    return first_match(label, f"({TIME_PATTERN})")
 
 
 def suffix_text(label: Column) -> Column:
@@ -36,4 +36,5 @@ def label_time(label: Column, zone: str = "UTC") -> Column:
 
 def plain_label_time(label: Column, zone: str = "UTC") -> Column:
     """The time in a label that holds nothing else, else null."""
-    return parse_time(whole_match(trim_white_space(label), TIME_PATTERN), TIME_FORMAT, zone)
+    alone = rf"\A{WHITE_SPACE_PATTERN}*+({TIME_PATTERN}){WHITE_SPACE_PATTERN}*+\z"
+    return parse_time(first_match(label, alone), TIME_FORMAT, zone)

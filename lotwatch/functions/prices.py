@@ -5,29 +5,41 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from lotwatch.functions.text import trim_white_space, whole_match, without
+from lotwatch.functions.text import WHITE_SPACE_PATTERN, first_match, whole_match, without
 
 CURRENCY_SIGN = "₽"
 EXACT_PRICE_TYPE = "decimal(38,10)"
 
 # An optional sign, digits with at most one dot, and an optional exponent.
-NUMBER_PATTERN = r"[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?"
+NUMBER_PATTERN = r"[+-]?(?:[0-9]++(?:\.[0-9]*+)?|\.[0-9]++)(?:[eE][+-]?[0-9]++)?"
+
+# The exponential of anything within this bound is a positive, finite double.
+_LARGEST_LOG = 700.0
 
 
 def lenient_price(text: Column | str) -> Column:
     """The number left when commas become dots and all but digits and dots is dropped, else null."""
-    digits = F.regexp_replace(F.translate(text, ",", "."), "[^0-9.]+", "")
+    digits = F.regexp_replace(F.replace(text, F.lit(","), F.lit(".")), "[^0-9.]+", "")
     return F.nullif(digits.try_cast("double"), F.lit(math.inf))
 
 
 def strict_price(text: Column) -> Column:
     """The exact decimal in a text that holds only a number, spacing and the currency sign, else null."""
-    bare = trim_white_space(without(text, "&nbsp;", CURRENCY_SIGN))
-    number = whole_match(F.translate(without(bare, " "), ",", "."), NUMBER_PATTERN)
-    # The magnitude is tested first: expanding 1e-999999999 as a decimal would stall the task.
+    return exact_decimal(strict_number_text(text))
+
+
+def strict_number_text(text: Column) -> Column:
+    """The number in such a text, spelled with a dot and without spaces, else null."""
+    bare = F.replace(without(text, "&nbsp;", CURRENCY_SIGN, " "), F.lit(","), F.lit("."))
+    return first_match(bare, rf"\A{WHITE_SPACE_PATTERN}*+({NUMBER_PATTERN}){WHITE_SPACE_PATTERN}*+\z")
+
+
+def exact_decimal(number: Column) -> Column:
+    """A well-formed number text as a price, rounded half up; null if it is too large."""
+    # Tiny numbers become 0 and huge ones null beforehand: expanding 1e-999999999 would stall the task.
     magnitude = F.abs(number.try_cast("double"))
-    in_range = F.when(magnitude < 1e-11, "0").when(magnitude < 1e29, number)
-    return in_range.try_cast(EXACT_PRICE_TYPE)
+    size_class = (magnitude >= 1e-11).cast("int") + (magnitude >= 1e29).cast("int")
+    return F.get(F.array(F.lit("0"), number), size_class).try_cast(EXACT_PRICE_TYPE)
 
 
 def finite_number(text: Column) -> Column:
@@ -41,6 +53,11 @@ def unit_price() -> Column:
     return F.try_divide("price", "quantity")
 
 
+def price_from_log(log_price: Column) -> Column:
+    """The price with this natural logarithm, kept positive and finite."""
+    return F.exp(F.least(F.greatest(log_price, F.lit(-_LARGEST_LOG)), F.lit(_LARGEST_LOG)))
+
+
 def format_price(price: Column) -> Column:
     """``price`` written like ``1 234 567.89 ₽``, whatever the machine's locale."""
     # Rounding to six decimals first removes the binary noise that would tip a half kopeck down.

@@ -25,9 +25,14 @@ def without(text: Column, *pieces: str) -> Column:
     return text
 
 
+def first_match(text: Column, pattern: str) -> Column:
+    """The first group of the first match of ``pattern`` in ``text``; null if that is missing or empty."""
+    return F.nullif(F.regexp_extract(text, pattern, 1), F.lit(""))
+
+
 def whole_match(text: Column, pattern: str) -> Column:
     """``text`` if all of it matches ``pattern``, else null."""
-    return F.regexp_substr(text, F.lit(rf"\A(?:{pattern})\z"))
+    return first_match(text, rf"\A({pattern})\z")
 
 
 def is_blank(text: Column) -> Column:

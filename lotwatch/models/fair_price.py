@@ -14,8 +14,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lotwatch.distributed.keyed import salted_join
+from lotwatch.functions.prices import price_from_log
 from lotwatch.functions.times import DAY, SECOND, instant, period_number
-from lotwatch.models.common import price_from_log
 from lotwatch.operators.deals import genuine_deals
 from lotwatch.operators.price_guides import with_variant
 from lotwatch.session import checkpointed

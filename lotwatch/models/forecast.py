@@ -10,7 +10,9 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lotwatch.models.common import day_prices, price_from_log
+from lotwatch.functions.prices import price_from_log
+from lotwatch.operators.deals import genuine_deals
+from lotwatch.operators.price_history import day_prices
 from lotwatch.session import checkpointed
 
 HALF_LIVES_DAYS = (0.5, 1.0, 2.0, 4.0, 8.0)
@@ -26,7 +28,7 @@ def next_day_price_forecast(deals: DataFrame, target: date, percentile: float =
         F.unix_date("deal_date").alias("number"), F.sqrt("deal_count").alias("weight"), F.log("day_price").alias("log_price")
     )
     history = checkpointed(
-        day_prices(deals, percentile)
+        day_prices(genuine_deals(deals), percentile)
         .where(F.col("deal_date") <= target)
         .withColumns(
             {

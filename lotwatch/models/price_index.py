@@ -12,7 +12,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lotwatch.models.common import day_prices
+from lotwatch.operators.deals import genuine_deals
+from lotwatch.operators.price_history import day_prices
 
 BASE_LEVEL = 100.0
 
@@ -23,7 +24,7 @@ def market_price_index(deals: DataFrame) -> DataFrame:
     It is null for a date that no chain of shared items connects to that base date.
     """
     terms = (
-        day_prices(deals, 0.5)
+        day_prices(genuine_deals(deals), 0.5)
         .groupBy("item_url")
         .agg(F.collect_list(F.struct(F.unix_date("deal_date"), F.log("day_price"))).alias("days"))
         .select("days")

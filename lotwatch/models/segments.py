@@ -5,6 +5,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lotwatch.distributed.hot_keys import split_by_heat
 from lotwatch.distributed.quantiles import nearest_rank, values_at_ranks
 from lotwatch.operators.deals import genuine_deals
 from lotwatch.session import checkpointed
@@ -15,13 +16,14 @@ FEATURES = ["deal_count", "mean_price", "price_spread", "mean_quantity"]
 _NOISE = 1e-12
 
 
-def item_profiles(deals: DataFrame) -> DataFrame:
+@split_by_heat("item_url")
+def item_profiles(deals: DataFrame, *, hot: bool) -> DataFrame:
     """The ``FEATURES`` of every item. Its spread is the ratio of its 90th to its 10th percentile price."""
     genuine = genuine_deals(deals)
     ranks = {"cheap": nearest_rank(0.1), "dear": nearest_rank(0.9)}
     means = genuine.groupBy("item_url").agg(F.avg("unit_price").alias("mean_price"), F.avg("quantity").alias("mean_quantity"))
     return (
-        values_at_ranks(genuine, ["item_url"], "unit_price", ranks, size_as="deal_count")
+        values_at_ranks(genuine, ["item_url"], "unit_price", ranks, size_as="deal_count", hot=hot)
         .join(means, "item_url")
         .withColumn("price_spread", F.try_divide("dear", "cheap"))
         .select("item_url", *FEATURES)
@@ -32,8 +34,8 @@ def item_market_segments(deals: DataFrame, segments: int = 5, seed: int = 0) ->
     """The item profiles with a ``segment`` from 0, found on the standardised logarithms of the features."""
     profiles = checkpointed(item_profiles(deals))
     logs = [F.log(feature) for feature in FEATURES]
-    items, means, deviations = profiles.agg(F.count("*"), F.array(*map(F.avg, logs)), F.array(*map(F.stddev_pop, logs))).first()
-    if not items:
+    means, deviations = profiles.agg(F.array(*map(F.avg, logs)), F.array(*map(F.stddev_pop, logs))).first()
+    if all(deviation is None or deviation <= _NOISE for deviation in deviations):
         return profiles.withColumn("segment", F.lit(0))
 
     def standardised(value: Column, mean: float, deviation: float) -> Column:

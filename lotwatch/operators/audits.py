@@ -4,13 +4,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lotwatch.distributed.components import component_roots
-from lotwatch.distributed.keyed import last_per_key, salted_join
+from lotwatch.distributed.hot_keys import colocated, split_by_heat
+from lotwatch.distributed.keyed import last_per_key, salted_join, with_group_totals
 from lotwatch.distributed.ordered import Running, over_table, over_time
 from lotwatch.functions.text import loose_name
 from lotwatch.functions.times import hour_start
-from lotwatch.operators.cleaning import decode_deal_labels, normalize_prices, shown_deals, timed_rows
+from lotwatch.operators.cleaning import shown_deals, timed_rows
 from lotwatch.operators.marks import reaches
-from lotwatch.operators.pages import CARD_ORDER, is_complete_card, is_ok_page
+from lotwatch.operators.pages import CARD_ORDER, decode_page_lines, is_complete_card, page_fault, starts_page
 from lotwatch.session import checkpointed
 from lotwatch.sources.tables import SALE_KEY
 
@@ -27,7 +28,7 @@ def audit_mark_losses(history: DataFrame) -> DataFrame:
     showings = checkpointed(shown_deals(history).groupBy(*VISIT, "deal_ts", "price").agg(F.count("*").alias("rows")))
     newest = Running(F.max, F.col("newest"))
     visits = showings.groupBy(*VISIT).agg(F.max("deal_ts").alias("newest"))
-    visits = over_time(visits, ["item_url"], ["fetched_at"], {"item_mark": newest})
+    visits = over_time(visits, ["item_url"], ["fetched_at"], {"item_mark": newest}, hot=True)
     visits = over_table(visits, ["fetched_at", "item_url"], {"table_mark": newest})
     return (
         salted_join(showings, visits, VISIT, "inner", spread_by=["deal_ts", "price"])
@@ -46,36 +47,39 @@ def audit_mark_losses(history: DataFrame) -> DataFrame:
     )
 
 
-def history_coverage_gaps(history: DataFrame) -> DataFrame:
+@split_by_heat("item_url")
+def history_coverage_gaps(history: DataFrame, *, hot: bool) -> DataFrame:
     """The periods between an item's visits that none of its history pages reached into."""
     spans = timed_rows(history).groupBy(*VISIT).agg(F.min("deal_ts").alias("gap_end"), F.max("deal_ts").alias("newest"))
-    covered = over_time(spans, ["item_url"], ["gap_end", "fetched_at"], {"gap_start": Running(F.max, F.col("newest"))})
+    covered_until = {"gap_start": Running(F.max, F.col("newest"))}
+    covered = over_time(spans, ["item_url"], ["gap_end", "fetched_at"], covered_until, hot=hot)
     seconds = F.unix_seconds("gap_end") - F.unix_seconds("gap_start")
     return covered.where(seconds > 0).select("item_url", "gap_start", "gap_end", seconds.alias("gap_seconds"))
 
 
-def reconcile_history(history: DataFrame, deals: DataFrame) -> DataFrame:
+@split_by_heat("item_url")
+def reconcile_history(history: DataFrame, deals: DataFrame, *, hot: bool) -> DataFrame:
     """Per visited item, how the sales that the site showed compare with the stored ones.
 
     A shown sale is ``matched`` if stored, ``lost`` if the mark has already passed it, and else
     ``pending``. A stored sale is ``unconfirmed`` if the site covered its time without showing it.
     """
     shown, stored, deal_ts = F.col("shown"), F.col("stored"), F.col("deal_ts")
+    from_site = shown_deals(history).select(*SALE_KEY, F.lit(True).alias("shown"))
+    from_store = deals.select(*SALE_KEY, F.lit(False).alias("shown"))
     sales = (
-        shown_deals(history)
-        .select(*SALE_KEY, F.lit(True).alias("shown"))
-        .unionByName(deals.select(*SALE_KEY, F.lit(False).alias("shown")))
+        colocated(from_site.unionByName(from_store), "item_url", hot)
         .groupBy(*SALE_KEY)
         .agg(F.bool_or(shown).alias("shown"), F.bool_or(~shown).alias("stored"))
     )
-    bounds = sales.groupBy("item_url").agg(
-        F.min(F.when(shown, deal_ts)).alias("first_shown"),
-        F.max(F.when(shown, deal_ts)).alias("last_shown"),
-        F.max(F.when(stored, deal_ts)).alias("item_mark"),
-    )
-    visited = bounds.where(F.isnotnull("first_shown"))
+    bounds = {
+        "first_shown": F.min(F.when(shown, deal_ts)),
+        "last_shown": F.max(F.when(shown, deal_ts)),
+        "item_mark": F.max(F.when(stored, deal_ts)),
+    }
     return (
-        salted_join(sales, visited, ["item_url"], "inner", spread_by=["deal_ts", "price"])
+        with_group_totals(sales, ["item_url"], bounds, spread_by=["deal_ts", "price"], hot=hot)
+        .where(F.isnotnull("first_shown"))
         .groupBy("item_url")
         .agg(
             F.count_if(shown & stored).alias("matched"),
@@ -101,22 +105,18 @@ def catalog_changes(cards: DataFrame, items: DataFrame) -> DataFrame:
 
 def scrape_health(pages: DataFrame) -> DataFrame:
     """Per hour, the parsed item pages by status, and how many rows of the usable ones were unreadable."""
-    rows = pages.select(
-        hour_start("fetched_at").alias("hour_start"),
-        "item_url",
-        "page_status",
-        F.posexplode_outer(F.when(is_ok_page(), F.col("history"))).alias("row_pos", "row"),
-    )
-    decoded = normalize_prices(decode_deal_labels(rows.select("*", "row.*")))
-    is_row = F.isnotnull("row_pos")
-    # A page without rows still has one here, so that the first row can stand for the page.
-    status = F.when(~is_row | (F.col("row_pos") == 0), F.col("page_status"))
-    return decoded.groupBy("hour_start").agg(
-        *(F.count_if(status == name).alias(f"{name}_pages") for name in ("ok", "rate_limited", "no_quote", "no_history")),
-        F.count_distinct(F.when(is_ok_page(), F.col("item_url"))).alias("items_refreshed"),
-        F.count_if(is_row).alias("deal_rows"),
-        F.count_if(is_row & (F.col("label_status") != "ok")).alias("bad_labels"),
-        F.count_if(is_row & ~F.col("price_ok")).alias("bad_prices"),
+    status, is_row = F.when(starts_page(), F.col("page_status")), F.isnotnull("row_pos")
+    statuses = ("ok", "rate_limited", "no_quote", "no_history")
+    return (
+        decode_page_lines(pages, page_fault())
+        .groupBy(hour_start("fetched_at").alias("hour_start"))
+        .agg(
+            *(F.count_if(status == name).alias(f"{name}_pages") for name in statuses),
+            F.count_distinct(F.when(status == "ok", F.col("item_url"))).alias("items_refreshed"),
+            F.count_if(is_row).alias("deal_rows"),
+            F.count_if(is_row & (F.col("label_status") != "ok")).alias("bad_labels"),
+            F.count_if(is_row & ~F.col("price_ok")).alias("bad_prices"),
+        )
     )
 
 
@@ -152,6 +152,6 @@ def item_identity_groups(namings: DataFrame) -> DataFrame:
         .join(roots, "item_url", "left")
         .withColumn("group_url", F.coalesce("root", "item_url"))
     )
-    sizes = members.groupBy("group_url").agg(F.count("*").alias("group_items"), F.sum("names").alias("group_names"))
-    grouped = salted_join(members, sizes, ["group_url"], "inner", spread_by=["item_url"])
+    sizes = {"group_items": F.count("*"), "group_names": F.sum("names")}
+    grouped = with_group_totals(members, ["group_url"], sizes, spread_by=["item_url"], hot=True)
     return grouped.select("item_url", "group_url", "group_items", "group_names")

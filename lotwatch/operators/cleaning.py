@@ -10,6 +10,8 @@ from lotwatch.functions.text import is_blank, whole_match
 from lotwatch.functions.times import instant, parse_time
 from lotwatch.operators.deals import BAD_TIME_PLACEHOLDER, NO_TIME_PLACEHOLDER
 
+POLL_ORDER = ["fetched_at", "poll_id"]
+
 # What the plain collector stores for a deal, since its labels hold nothing but a time.
 PLAIN_DEAL_VALUES = {"quantity": 1, "enchant_level": 0, "row_color": PLAIN_GRAY}
 
@@ -23,14 +25,14 @@ def normalize_prices(rows: DataFrame) -> DataFrame:
 
     ``fallback_price`` has 0 for a failure, to compare with data that older loaders stored.
     """
-    return rows.withColumn("price", lenient_price("price_text")).withColumns(
+    return with_parsed(rows, price=lenient_price("price_text")).withColumns(
         {"price_ok": F.col("price").isNotNull(), "fallback_price": F.coalesce("price", F.lit(0.0))}
     )
 
 
 def normalize_prices_strict(rows: DataFrame) -> DataFrame:
     """Read ``price_text`` strictly into the exact decimal ``price``, and flag the ``valid`` rows."""
-    priced = rows.withColumn("price", strict_price(F.col("price_text")))
+    priced = with_parsed(rows, price=strict_price(F.col("price_text")))
     return priced.withColumn("valid", F.col("price").isNotNull())
 
 
@@ -65,7 +67,7 @@ def decode_deal_labels(rows: DataFrame, zone: str = "UTC") -> DataFrame:
 
 def decode_plain_deals(rows: DataFrame, zone: str = "UTC") -> DataFrame:
     """Flag as ``valid`` the rows whose whole label is a time, and give only those their deal columns."""
-    timed = rows.withColumn("deal_ts", labels.plain_label_time(F.col("label_text"), zone))
+    timed = with_parsed(rows, deal_ts=labels.plain_label_time(F.col("label_text"), zone))
     valid = F.col("deal_ts").isNotNull()
     return timed.withColumns({"valid": valid} | {name: F.when(valid, value) for name, value in PLAIN_DEAL_VALUES.items()})
 
@@ -128,4 +130,4 @@ def with_parsed(rows: DataFrame, **columns: Column) -> DataFrame:
     After ``withColumns``, Spark would copy the expression into every filter on the column. It
     moves no filter past a generator.
     """
-    return rows.select("*", F.inline(F.array(F.struct(*(value.alias(name) for name, value in columns.items())))))
+    return rows.withColumns(columns).select(*rows.columns, F.inline(F.array(F.struct(*columns))))

@@ -6,7 +6,9 @@ from datetime import datetime, timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lotwatch.distributed.hot_keys import split_by_heat
 from lotwatch.distributed.keyed import first_per_key, last_per_key, salted_join
+from lotwatch.distributed.throttle import throttle
 from lotwatch.functions.times import MINUTE, as_utc, elapsed, instant
 from lotwatch.operators.pages import CARD_ORDER, is_complete_card
 
@@ -27,6 +29,12 @@ def items_due_for_refresh(items: DataFrame, as_of: datetime, wait: timedelta = R
     return items.where(due).withColumn("age_minutes", elapsed("last_updated", instant(as_of), MINUTE))
 
 
+@split_by_heat("item_url")
+def throttle_quotes(quotes: DataFrame, order: Sequence[str], wait: timedelta = REFRESH_WAIT, *, hot: bool) -> DataFrame:
+    """Each item's first quote by ``order``, then always the first one at least ``wait`` after the last that passed."""
+    return throttle(quotes, "item_url", order, wait, hot=hot)
+
+
 def lookup_item_state(keys: DataFrame, items: DataFrame) -> DataFrame:
     """Add the stored quote and update time to rows with an ``item_url``, and whether it was ``found``."""
     state = items.select("item_url", "min_price", "last_updated", F.lit(True).alias("found"))

@@ -5,6 +5,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lotwatch.distributed.hot_keys import colocated, split_by_heat
 from lotwatch.distributed.keyed import last_per_key
 from lotwatch.distributed.quantiles import values_at_ranks
 from lotwatch.functions.labels import label_time
@@ -39,15 +40,19 @@ def item_liquidity(items: DataFrame, history: DataFrame, zone: str = "UTC") -> D
     )
 
 
-def liquidity_from_deals(items: DataFrame, deals: DataFrame, as_of: datetime, depth: int = PAGE_LENGTH) -> DataFrame:
+@split_by_heat("item_url")
+def liquidity_from_deals(
+    items: DataFrame, deals: DataFrame, as_of: datetime, depth: int = PAGE_LENGTH, *, hot: bool
+) -> DataFrame:
     """Each item's liquidity, from the ``depth``-th most recent of its distinct stored sales."""
-    sales = deals.where(F.col("deal_ts") <= instant(as_of)).select(*SALE_KEY).distinct()
+    sales = colocated(deals.where(F.col("deal_ts") <= instant(as_of)), "item_url", hot).select(*SALE_KEY).distinct()
     reaches = values_at_ranks(
         sales,
         ["item_url"],
         "deal_ts",
         {"reach_ts": lambda size: F.greatest(size - depth + 1, F.lit(1))},
         size_as="sale_count",
+        hot=hot,
         band=lambda time: period_number(time, HOUR),
     )
     return (

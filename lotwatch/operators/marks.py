@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lotwatch.distributed.hot_keys import split_by_heat
 from lotwatch.distributed.keyed import first_per_key, salted_join
 from lotwatch.distributed.ordered import Running, over_time
 from lotwatch.operators.pages import PAGE_ORDER, ROW_ORDER
@@ -29,25 +30,23 @@ def new_deals_since_mark(incoming: DataFrame, deals: DataFrame) -> DataFrame:
     )
 
 
-def unseen_deals(rows: DataFrame, deals: DataFrame, *, page_by_page: bool = False) -> DataFrame:
-    """The decoded history rows to append to ``deals``: the first showing of each sale that is new.
+def sales_on_marks(deals: DataFrame) -> DataFrame:
+    """The distinct sales exactly on their item's mark: all that a load must know about the stored deals."""
+    marks = latest_deal_time(deals).withColumnRenamed("item_mark", "deal_ts")
+    return deals.join(marks, ["item_url", "deal_ts"], "left_semi").select(*SALE_KEY).distinct()
 
-    A sale is new if it reaches its item's mark and is not stored. With ``page_by_page``, each page
-    also moves the mark for the item's later pages, as if the pages were loaded one at a time.
-    Stored deals older than all of ``rows`` have no effect and may be left out of ``deals``.
-    """
-    marks = latest_deal_time(deals)
-    fresh = salted_join(rows, marks, ["item_url"], "left", spread_by=["page_id"]).where(reaches("item_mark"))
-    if page_by_page:
-        fresh = fresh.join(_marks_of_earlier_pages(rows), "page_id").where(reaches("page_mark"))
 
-    # No stored deal is later than its mark, so only those exactly on it can be shown again here.
-    on_mark = deals.join(marks.withColumnRenamed("item_mark", "deal_ts"), ["item_url", "deal_ts"], "left_semi")
-    first_showings = first_per_key(fresh.select(*rows.columns), SALE_KEY, ROW_ORDER)
-    return first_showings.join(on_mark.select(*SALE_KEY).distinct(), SALE_KEY, "left_anti")
+def unseen_deals(rows: DataFrame, mark_sales: DataFrame) -> DataFrame:
+    """Of history rows that reach their marks, the first showing of each sale that is not stored."""
+    return first_per_key(rows, SALE_KEY, ROW_ORDER).join(mark_sales, SALE_KEY, "left_anti")
 
 
-def _marks_of_earlier_pages(rows: DataFrame) -> DataFrame:
+@split_by_heat("item_url")
+def not_overtaken(rows: DataFrame, *, hot: bool) -> DataFrame:
+    """The history rows that also reach the mark as the item's earlier pages have moved it.
+
+    A page's newest sale is either stored already or appended, so the mark is a running maximum.
+    """
     pages = rows.groupBy("item_url", *PAGE_ORDER).agg(F.max("deal_ts").alias("newest"))
-    marked = over_time(pages, ["item_url"], PAGE_ORDER, {"page_mark": Running(F.max, F.col("newest"))})
-    return marked.select("page_id", "page_mark")
+    marked = over_time(pages, ["item_url"], PAGE_ORDER, {"page_mark": Running(F.max, F.col("newest"))}, hot=hot)
+    return rows.join(marked.select("page_id", "page_mark"), "page_id").where(reaches("page_mark")).drop("page_mark")

@@ -40,23 +40,22 @@ _ITEM_PAGE_PARTS = """
 _CATALOG_PAGE_PARTS = "cards array<struct<onclick: string, name: string>>"
 
 
-def _item_page_parts(page: Page) -> dict:
+def _item_page_parts(html: str) -> dict:
+    page = Page(html, whole_rows=True)
     dialog, quote, history = map(page.with_id, (WAIT_DIALOG_ID, QUOTE_ID, HISTORY_ID))
-    rows = [] if history is None else [page.named("td", row) for row in page.named("tr", history)]
+    rows = [] if history is None else list(page.rows(history))
     dialog_attributes = None if dialog is None else page.attributes(dialog)
     return {
         "dialog": dialog_attributes and ("hidden" in dialog_attributes, dialog_attributes.get("style", "")),
         "quote_text": None if quote is None else page.text(quote) or None,
         "has_history": bool(rows),
-        "history": [
-            (page.text(cells[0]), page.text(cells[1]), page.attributes(cells[0]).get("style"))
-            for cells in rows
-            if len(cells) >= 2
-        ],
+        "history": [row for row in rows if row],
     }
 
 
-def _catalog_page_parts(page: Page) -> dict:
+def _catalog_page_parts(html: str) -> dict:
+    page = Page(html)
+
     def card(element: int) -> tuple[str | None, str | None]:
         names = map(page.text, page.with_class(CARD_NAME_CLASS, element))
         return page.attributes(element).get("onclick"), next(names, None)
@@ -64,14 +63,14 @@ def _catalog_page_parts(page: Page) -> dict:
     return {"cards": [card(element) for element in page.with_class(CARD_CLASS)]}
 
 
-def _with_parts(snapshots: DataFrame, find_parts: Callable[[Page], dict], parts_ddl: str) -> DataFrame:
+def _with_parts(snapshots: DataFrame, find_parts: Callable[[str], dict], parts_ddl: str) -> DataFrame:
     """Replace ``html`` by the parts found in it."""
     parts = StructType.fromDDL(parts_ddl)
     arrow_parts = to_arrow_schema(parts)
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = pa.RecordBatch.from_pylist([find_parts(Page(html.as_py() or "")) for html in batch["html"]], arrow_parts)
+            found = pa.RecordBatch.from_pylist([find_parts(html.as_py() or "") for html in batch["html"]], arrow_parts)
             kept = batch.drop_columns("html")
             yield pa.record_batch(kept.columns + found.columns, names=kept.column_names + found.column_names)
 
@@ -100,9 +99,9 @@ def parse_item_pages(snapshots: DataFrame) -> DataFrame:
     )
 
 
-def is_ok_page() -> Column:
-    """Whether a parsed page shows a quote and a history, with no wait dialog over them."""
-    return F.col("page_status") == "ok"
+def page_fault() -> Column:
+    """Why the history of a parsed page cannot be used; null if it can."""
+    return F.nullif("page_status", F.lit("ok"))
 
 
 def classify_snapshots(snapshots: DataFrame) -> DataFrame:
@@ -123,11 +122,23 @@ def extract_deal_rows(pages: DataFrame) -> DataFrame:
     return rows.select("page_id", "row_pos", "item_url", "fetched_at", "row.*")
 
 
-def decode_deal_rows(pages: DataFrame, zone: str = "UTC") -> DataFrame:
-    """The history rows of parsed pages with their deal columns. ``problem`` is null if a row is readable."""
-    rows = extract_row_colors(normalize_prices(decode_deal_labels(extract_deal_rows(pages), zone)))
-    problem = F.coalesce(F.nullif("label_status", F.lit("ok")), F.when(~F.col("price_ok"), "bad_price"))
-    return rows.withColumn("problem", problem).drop("style", "first_color", "fallback_ts", "fallback_price")
+def decode_page_lines(pages: DataFrame, fault: Column, zone: str = "UTC") -> DataFrame:
+    """Parsed pages and their decoded history as one flat table, so that one pass can serve both.
+
+    A page has one line per history row. A page with a ``fault`` or without rows has a single line
+    whose ``row_pos`` is null. ``problem`` is the page's fault, or why the row is unreadable.
+    """
+    history = F.when(F.isnull("fault"), F.col("history"))
+    lines = pages.withColumn("fault", fault).select("*", F.posexplode_outer(history).alias("row_pos", "row"))
+    lines = lines.select("*", "row.*").drop("history", "row")
+    row_problem = F.coalesce(F.nullif("label_status", F.lit("ok")), F.when(~F.col("price_ok"), "bad_price"))
+    decoded = extract_row_colors(normalize_prices(decode_deal_labels(lines, zone)))
+    return decoded.withColumn("problem", F.when(F.isnull("row_pos"), F.col("fault")).otherwise(row_problem))
+
+
+def starts_page() -> Column:
+    """Whether a line of ``decode_page_lines`` is its page's first, and so can stand for the page."""
+    return F.coalesce("row_pos", F.lit(0)) == 0
 
 
 def extract_catalog(snapshots: DataFrame, base_url: str = BASE_URL) -> DataFrame:

@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from lotwatch.distributed.hot_keys import split_by_heat
 from lotwatch.distributed.keyed import salted_join
-from lotwatch.distributed.quantiles import nearest_rank, values_at_ranks
+from lotwatch.distributed.quantiles import nearest_rank, values_at_ranks, with_values_at_ranks
 from lotwatch.functions.colors import canonical_color
 from lotwatch.functions.times import utc_date
 from lotwatch.operators.deals import paid_deals
@@ -24,7 +25,8 @@ def with_variant(deals: DataFrame, tiers: DataFrame) -> DataFrame:
     )
 
 
-def variant_price_guide(deals: DataFrame, tiers: DataFrame) -> DataFrame:
+@split_by_heat("item_url")
+def variant_price_guide(deals: DataFrame, tiers: DataFrame, *, hot: bool) -> DataFrame:
     """Prices per item, rarity and upgrade level. ``premium`` compares with the item's plainest variant."""
     variants = values_at_ranks(
         with_variant(paid_deals(deals), tiers),
@@ -32,17 +34,20 @@ def variant_price_guide(deals: DataFrame, tiers: DataFrame) -> DataFrame:
         "unit_price",
         MEDIAN | {"p90_price": nearest_rank(0.9)},
         size_as="deal_count",
+        hot=hot,
     )
     on_scale = F.when(F.col("tier") > 0, F.struct("tier", "level", "median_price"))
     plainest = F.min(on_scale).over(Window.partitionBy("item_url"))
     return variants.withColumn("premium", F.try_divide("median_price", plainest["median_price"]))
 
 
-def lot_size_discounts(deals: DataFrame) -> DataFrame:
+@split_by_heat("item_url")
+def lot_size_discounts(deals: DataFrame, *, hot: bool) -> DataFrame:
     """Per item and lot size, the mean ratio of a day's median unit price to that of single pieces."""
     dated = paid_deals(deals).withColumn("deal_date", utc_date("deal_ts"))
-    day_prices = values_at_ranks(dated, ["item_url", "deal_date", "quantity"], "unit_price", MEDIAN, size_as="deals")
-    single = F.max(F.when(F.col("quantity") == 1, F.col("median_price"))).over(Window.partitionBy("item_url", "deal_date"))
+    item_day = ["item_url", "deal_date"]
+    day_prices = values_at_ranks(dated, [*item_day, "quantity"], "unit_price", MEDIAN, size_as="deals", hot=hot)
+    single = F.max(F.when(F.col("quantity") == 1, F.col("median_price"))).over(Window.partitionBy(*item_day))
     return (
         day_prices.withColumn("ratio", F.try_divide("median_price", single))
         .where((F.col("quantity") > 1) & F.isnotnull("ratio"))
@@ -51,15 +56,15 @@ def lot_size_discounts(deals: DataFrame) -> DataFrame:
     )
 
 
-def price_outliers(deals: DataFrame, factor: float = 5, min_peers: int = 5) -> DataFrame:
+@split_by_heat("item_url")
+def price_outliers(deals: DataFrame, factor: float = 5, min_peers: int = 5, *, hot: bool) -> DataFrame:
     """The deals more than ``factor`` times above or below the day's median for the same goods."""
     same_goods = ["item_url", "deal_date", "enchant_level", "row_color"]
     dated = paid_deals(deals).withColumn("deal_date", utc_date("deal_ts"))
-    usual = values_at_ranks(dated, same_goods, "unit_price", MEDIAN, size_as="peer_count")
     price, median = F.col("unit_price"), F.col("median_price")
     direction = F.when(price > median * factor, "high").when(price * factor < median, "low")
     return (
-        salted_join(dated, usual.where(F.col("peer_count") >= min_peers), same_goods, "inner", spread_by=["deal_id"])
+        with_values_at_ranks(dated, same_goods, "unit_price", MEDIAN, size_as="peer_count", hot=hot)
         .select("deal_id", "item_url", "deal_ts", price, median, "peer_count", direction.alias("direction"))
-        .where(F.isnotnull("direction"))
+        .where((F.col("peer_count") >= min_peers) & F.isnotnull("direction"))
     )

@@ -3,10 +3,12 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lotwatch.distributed.hot_keys import colocated, split_by_heat
 from lotwatch.distributed.ordered import Running, over_time
-from lotwatch.functions.times import hour_start, utc_date
-from lotwatch.operators.deals import first_copies, genuine_deals
-from lotwatch.session import checkpointed
+from lotwatch.distributed.quantiles import nearest_rank, values_at_ranks
+from lotwatch.distributed.sliding import sliding_percentiles
+from lotwatch.functions.times import HOUR, hour_start, period_number, period_start, utc_date
+from lotwatch.operators.deals import LOOKBACK, first_copies, genuine_deals, with_unit_prices
 from lotwatch.sources.tables import SALE_KEY
 
 # The deal columns that volume figures need.
@@ -23,11 +25,12 @@ def combined_volume() -> list[Column]:
     return [F.sum(measure).alias(measure) for measure in ("deal_count", "pieces", "turnover")]
 
 
-def daily_price_bars(deals: DataFrame) -> DataFrame:
+@split_by_heat("item_url")
+def daily_price_bars(deals: DataFrame, *, hot: bool) -> DataFrame:
     """Opening, highest, lowest and closing unit price and volume per item and UTC date, each sale once."""
     in_time = F.struct("deal_ts", "deal_id")
     return (
-        genuine_deals(first_copies(deals.select(*VOLUME_COLUMNS)))
+        genuine_deals(first_copies(colocated(deals.select(*VOLUME_COLUMNS), "item_url", hot)))
         .groupBy("item_url", utc_date("deal_ts").alias("deal_date"))
         .agg(
             F.min_by("unit_price", in_time).alias("open_price"),
@@ -52,21 +55,56 @@ def combine_hourly_volume(hours: DataFrame) -> DataFrame:
     return by_hour.agg(*combined_volume(), F.min("low_price").alias("low_price"), F.max("high_price").alias("high_price"))
 
 
-def price_log_intervals(price_log: DataFrame) -> DataFrame:
+@split_by_heat("item_url")
+def day_prices(deals: DataFrame, percentile: float, *, hot: bool) -> DataFrame:
+    """The exact percentile ``day_price`` of deals that have a ``unit_price``, and their number, per item and date."""
+    dated = deals.withColumn("deal_date", utc_date("deal_ts"))
+    rank = {"day_price": nearest_rank(percentile)}
+    return values_at_ranks(dated, ["item_url", "deal_date"], "unit_price", rank, size_as="deal_count", hot=hot)
+
+
+def trailing_percentiles(deals: DataFrame, percentile: float, windows: DataFrame | None = None, *, hot: bool) -> DataFrame:
+    """``deal_count`` and ``percentile_price`` for each 24-hour window that holds any deals.
+
+    A window is given by ``item_url`` and the number of its last ``hour``. Without ``windows``,
+    every hour with deals ends one.
+    """
+    rows = with_unit_prices(deals).select(
+        "item_url",
+        period_number("deal_ts", HOUR).alias("period"),
+        F.col("unit_price").alias("value"),
+        F.lit(windows is None).alias("wanted"),
+    )
+    if windows is not None:
+        asked = windows.select("item_url", F.col("hour").alias("period"), F.lit(True).alias("wanted"))
+        rows = rows.unionByName(asked, allowMissingColumns=True)
+    found = sliding_percentiles(rows, "item_url", LOOKBACK // HOUR, percentile, hot=hot)
+    return found.withColumnsRenamed({"period": "hour", "size": "deal_count", "value": "percentile_price"})
+
+
+@split_by_heat("item_url")
+def rolling_percentile_prices(deals: DataFrame, percentile: float = 0.9, *, hot: bool) -> DataFrame:
+    """The trailing 24-hour percentile price at the end of every hour in which an item was sold."""
+    window_end = period_start(F.col("hour") + 1, HOUR).alias("window_end")
+    return trailing_percentiles(deals, percentile, hot=hot).select("item_url", window_end, "deal_count", "percentile_price")
+
+
+@split_by_heat("name")
+def price_log_intervals(price_log: DataFrame, *, hot: bool) -> DataFrame:
     """The periods during which each name's logged price held. Of two prices at one instant the later entry counts."""
     observations = (
-        price_log.where(F.isnotnull("observed_at"))
+        colocated(price_log.where(F.isnotnull("observed_at")), "name", hot)
         .groupBy("name", "observed_at")
         .agg(F.max_by("price", "obs_id").alias("price"))
     )
     previous = {"previous": Running(F.max, F.struct("observed_at", "price"))}
-    compared = checkpointed(over_time(observations, ["name"], ["observed_at"], previous))
+    compared = over_time(observations, ["name"], ["observed_at"], previous, hot=hot)
 
     # All observations of a period see the same next change of price, which therefore names the period.
     is_change = ~F.col("price").eqNullSafe(F.col("previous.price"))
     next_change = {"valid_to": Running(F.min, F.when(is_change, F.col("observed_at")))}
     return (
-        over_time(compared, ["name"], ["observed_at"], next_change, backwards=True)
+        over_time(compared, ["name"], ["observed_at"], next_change, hot=hot, backwards=True)
         .groupBy("name", "valid_to", "price")
         .agg(
             F.min("observed_at").alias("valid_from"),

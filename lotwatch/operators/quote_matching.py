@@ -5,13 +5,15 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lotwatch.distributed.hot_keys import colocated, split_by_heat
 from lotwatch.distributed.keyed import salted_join
-from lotwatch.distributed.ordered import Running, total_as_of
+from lotwatch.distributed.ordered import Running, over_time, with_totals_as_of
 from lotwatch.functions.prices import unit_price
-from lotwatch.functions.times import DAY, HOUR, MICROSECOND, SECOND, elapsed, period_number, shifted
+from lotwatch.functions.times import DAY, HOUR, MICROSECOND, SECOND, elapsed, period_number, shifted, utc_date
+from lotwatch.operators.cleaning import POLL_ORDER
 from lotwatch.operators.deals import with_unit_prices
+from lotwatch.operators.price_history import day_prices, trailing_percentiles
 from lotwatch.operators.signals import BuyRule
-from lotwatch.operators.trailing import trailing_percentiles
 from lotwatch.session import checkpointed
 
 QUOTE_LIFETIME = timedelta(minutes=60)
@@ -19,93 +21,119 @@ RESALE_HORIZON = DAY
 FILL_TOLERANCE = 0.01
 
 
-def deals_with_prevailing_quote(deals: DataFrame, quotes: DataFrame, lifetime: timedelta = QUOTE_LIFETIME) -> DataFrame:
+@split_by_heat("item_url")
+def deals_with_prevailing_quote(
+    deals: DataFrame, quotes: DataFrame, lifetime: timedelta = QUOTE_LIFETIME, *, hot: bool
+) -> DataFrame:
     """Give every deal its item's last quote, if that is younger than ``lifetime``, and the ``paid_ratio``."""
-    quote = F.struct(F.col("deal_ts").alias("quoted_at"), "poll_id", F.col("min_price").alias("quote_price"))
-    events = quotes.withColumnRenamed("fetched_at", "deal_ts")
-    prevailing = (
-        total_as_of(deals, events, ["item_url"], "deal_ts", {"quote": Running(F.max, quote)})
-        .select("item_url", "deal_ts", "quote.*")
-        .where(F.col("quoted_at") > shifted("deal_ts", -lifetime))
-    )
+    priced = deals.select("deal_id", "item_url", "deal_ts", unit_price().alias("unit_price"))
+    events = quotes.withColumn("deal_ts", F.col("fetched_at"))
+    last_quote = {"quote": Running(F.max, F.struct("fetched_at", "poll_id", "min_price"))}
+    quote = F.when(F.col("quote.fetched_at") > shifted("deal_ts", -lifetime), F.col("quote"))
     return (
-        deals.withColumn("unit_price", unit_price())
-        .join(prevailing, ["item_url", "deal_ts"], "left")
-        .select("deal_id", "item_url", "deal_ts", "unit_price", "poll_id", "quoted_at", "quote_price")
+        with_totals_as_of(priced, events, ["item_url"], "deal_ts", last_quote, hot=hot)
+        .withColumns({"poll_id": quote.poll_id, "quoted_at": quote.fetched_at, "quote_price": quote.min_price})
         .withColumn("paid_ratio", F.try_divide("unit_price", "quote_price"))
+        .drop("quote")
     )
 
 
-def backtest_buy_signals(quotes: DataFrame, deals: DataFrame, rule: BuyRule = BuyRule()) -> DataFrame:
+@split_by_heat("item_url")
+def backtest_buy_signals(quotes: DataFrame, deals: DataFrame, rule: BuyRule = BuyRule(), *, hot: bool) -> DataFrame:
     """Apply the buy rule to each distinct quote, on the 24 whole hours before it.
 
     For a buy, ``resold_at`` is the first deal within the next day that paid the percentile price or more.
     """
     hourly = quotes.withColumn("hour", period_number("fetched_at", HOUR) - 1)
-    prices = trailing_percentiles(deals, rule.percentile, hourly)
-    judged = salted_join(hourly.distinct(), prices, ["item_url", "hour"], "left", spread_by=["poll_id"])
+    prices = trailing_percentiles(deals, rule.percentile, hourly, hot=hot)
+    judged = salted_join(hourly.distinct(), prices, ["item_url", "hour"], "left", spread_by=["poll_id"], hot=hot)
     judged = checkpointed(judged.fillna(0, "deal_count").withColumn("signal", rule.signal()))
 
-    resales = _first_resales(judged.where(F.col("signal") == "BUY"), deals).withColumn("signal", F.lit("BUY"))
-    result = judged.join(resales, ["item_url", "fetched_at", "signal"], "left")
-    return result.select("poll_id", "item_url", "fetched_at", "min_price", "deal_count", "percentile_price", "signal", "resold_at")
-
-
-def _best_prices(deals: DataFrame) -> DataFrame:
-    """The highest unit price per item and instant."""
-    return deals.groupBy("item_url", "deal_ts").agg(F.max("unit_price").alias("unit_price"))
+    is_buy = F.col("signal") == "BUY"
+    chances = _resale_chances(judged.where(is_buy), deals)
+    first = {"resold_at": Running(F.min, F.col("deal_ts"))}
+    in_time = F.col("resold_at") <= shifted("fetched_at", RESALE_HORIZON)
+    return (
+        with_totals_as_of(judged, chances, ["item_url", "hour"], "fetched_at", first, hot=hot, backwards=True)
+        .withColumn("resold_at", F.when(is_buy & in_time, F.col("resold_at")))
+        .select(*quotes.columns, "deal_count", "percentile_price", "signal", "resold_at")
+    )
 
 
-def _first_resales(buys: DataFrame, deals: DataFrame) -> DataFrame:
-    """``resold_at`` per item and quote time. The buys of one item and hour all ask for the same price."""
+def _resale_chances(buys: DataFrame, deals: DataFrame) -> DataFrame:
+    """The deals that paid what an item's buys of one hour ask, each with the last quote time that it can serve."""
     own_hour = F.col("hour") + 1
     asked = (
         buys.select("item_url", "hour", "percentile_price")
         .distinct()
         .withColumn("deal_hour", F.explode(F.sequence(own_hour, own_hour + RESALE_HORIZON // HOUR)))
     )
-    sales = with_unit_prices(deals).withColumn("deal_hour", period_number("deal_ts", HOUR))
-
     # Within their own hour the quotes need each time that met the price; after it, only the first.
-    met = (
-        sales.join(asked, ["item_url", "deal_hour"])
+    return (
+        with_unit_prices(deals)
+        .withColumn("deal_hour", period_number("deal_ts", HOUR))
+        .join(asked, ["item_url", "deal_hour"])
         .where(F.col("unit_price") >= F.col("percentile_price"))
         .groupBy("item_url", "hour", F.when(F.col("deal_hour") == own_hour, F.col("deal_ts")).alias("_own_time"))
         .agg(F.min("deal_ts").alias("deal_ts"))
         .withColumn("fetched_at", shifted("deal_ts", -MICROSECOND))
     )
-    first = {"resold_at": Running(F.min, F.col("deal_ts"))}
+
+
+@split_by_heat("item_url")
+def bargain_changes(
+    quotes: DataFrame, deals: DataFrame, on_bargain: DataFrame, rule: BuyRule = BuyRule(), *, hot: bool
+) -> DataFrame:
+    """The quotes with which an item becomes a ``bargain`` or stops being one, by the previous UTC day's threshold.
+
+    ``on_bargain`` lists the items that were bargains before their first quote here.
+    """
+    dated = colocated(quotes, "item_url", hot).withColumn("deal_date", F.date_sub(utc_date("fetched_at"), 1))
+    prices = day_prices(with_unit_prices(deals), rule.percentile, hot=hot).withColumnRenamed("day_price", "percentile_price")
+    priced = salted_join(dated, prices, ["item_url", "deal_date"], "left", spread_by=["poll_id"], hot=hot)
+    judged = priced.distinct().withColumns({"buy_below": rule.buy_below(), "bargain": rule.signal() == "BUY"})
+
+    previous = {"previous": Running(F.max, F.struct(*POLL_ORDER, "bargain"))}
+    sequenced = over_time(judged, ["item_url"], POLL_ORDER, previous, hot=hot)
+    carried = on_bargain.withColumn("carried", F.lit(True))
     return (
-        total_as_of(buys, met, ["item_url", "hour"], "fetched_at", first, backwards=True)
-        .where(F.col("resold_at") <= shifted("fetched_at", RESALE_HORIZON))
-        .drop("hour")
+        salted_join(sequenced, carried, ["item_url"], "left", spread_by=["poll_id"], hot=hot)
+        .where(F.col("bargain") != F.coalesce("previous.bargain", "carried", F.lit(False)))
+        .select(*quotes.columns, "buy_below", "bargain")
     )
 
 
-def with_best_resale_price(quotes: DataFrame, deals: DataFrame, horizon: timedelta = RESALE_HORIZON) -> DataFrame:
+@split_by_heat("item_url")
+def with_best_resale_price(
+    quotes: DataFrame, deals: DataFrame, horizon: timedelta = RESALE_HORIZON, *, hot: bool
+) -> DataFrame:
     """Add ``best_price``, the highest ``unit_price`` of the item's deals after a quote and within ``horizon``.
 
     With time cut into blocks as long as the horizon, that span is the end of one block and the
     start of the next, and each part is a running maximum.
     """
-    sales = _best_prices(deals).withColumns({"time": F.col("deal_ts"), "block": period_number("deal_ts", horizon)})
-
-    def part(offset: timedelta, blocks_ahead: int) -> DataFrame:
-        block = period_number(shifted("fetched_at", MICROSECOND), horizon) + blocks_ahead
-        probes = quotes.withColumns({"time": shifted("fetched_at", offset), "block": block})
-        best = {"best_price": Running(F.max, F.col("unit_price"))}
-        found = total_as_of(probes, sales, ["item_url", "block"], "time", best, backwards=blocks_ahead == 0)
-        return found.select("item_url", shifted("time", -offset).alias("fetched_at"), "best_price")
-
-    parts = part(MICROSECOND, 0).unionByName(part(horizon, 1))
-    best_prices = parts.groupBy("item_url", "fetched_at").agg(F.max("best_price").alias("best_price"))
-    return quotes.join(best_prices, ["item_url", "fetched_at"], "left")
-
-
-def with_first_fill(
-    quotes: DataFrame, deals: DataFrame, lifetime: timedelta = QUOTE_LIFETIME, tolerance: float = FILL_TOLERANCE
+    keys, highest = ["item_url", "block"], Running(F.max, F.col("unit_price"))
+    sales = deals.withColumns({"time": F.col("deal_ts"), "block": period_number("deal_ts", horizon)})
+
+    just_after = shifted("fetched_at", MICROSECOND)
+    starts = quotes.withColumns({"time": just_after, "block": period_number(just_after, horizon)})
+    with_first_part = with_totals_as_of(starts, sales, keys, "time", {"first_part": highest}, hot=hot, backwards=True)
+
+    ends = with_first_part.withColumns({"time": shifted("fetched_at", horizon), "block": F.col("block") + 1})
+    with_both_parts = with_totals_as_of(ends, sales, keys, "time", {"second_part": highest}, hot=hot)
+    return with_both_parts.select(*quotes.columns, F.greatest("first_part", "second_part").alias("best_price"))
+
+
+@split_by_heat("item_url")
+def quote_fills(
+    quotes: DataFrame,
+    deals: DataFrame,
+    lifetime: timedelta = QUOTE_LIFETIME,
+    tolerance: float = FILL_TOLERANCE,
+    *,
+    hot: bool,
 ) -> DataFrame:
-    """Add the first deal that paid a quote's price within its ``lifetime``: ``deal_id``, ``deal_ts``, ``wait_seconds``.
+    """The distinct quotes whose price a deal paid within their ``lifetime``, with the first such deal.
 
     Each deal, which has a ``unit_price``, is first labelled with the distinct prices quoted near it
     in time and amount. Finding the fill is then an as-of lookup on item and quoted price.
@@ -127,10 +155,9 @@ def with_first_fill(
         .withColumn("fetched_at", F.col("deal_ts"))
     )
     first = {"fill": Running(F.min, F.struct("deal_ts", "deal_id"))}
-    fills = (
-        total_as_of(quotes, paying, ["item_url", "min_price"], "fetched_at", first, backwards=True)
-        .select("item_url", "min_price", "fetched_at", "fill.*")
-        .where(F.col("deal_ts") <= shifted("fetched_at", lifetime))
-        .withColumn("wait_seconds", elapsed("fetched_at", "deal_ts", SECOND))
+    return (
+        with_totals_as_of(quotes, paying, ["item_url", "min_price"], "fetched_at", first, hot=hot, backwards=True)
+        .where(F.col("fill.deal_ts") <= shifted("fetched_at", lifetime))
+        .select(*quotes.columns, "fill.deal_id", elapsed("fetched_at", "fill.deal_ts", SECOND).alias("wait_seconds"))
+        .distinct()
     )
-    return quotes.join(fills, ["item_url", "min_price", "fetched_at"], "left")

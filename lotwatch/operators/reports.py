@@ -84,7 +84,8 @@ def upper_median(items: DataFrame, column: str = "min_price") -> DataFrame:
     """One row with the ``median``: the upper middle value, where nulls count and come first."""
     null_first = F.lit(-math.inf)
     values = items.select(F.coalesce(column, null_first).alias("value"))
-    middle = values_at_ranks(values, [], "value", {"median": lambda size: F.shiftright(size, 1) + 1}, size_as="size")
+    upper_middle = {"median": lambda size: F.shiftright(size, 1) + 1}
+    middle = values_at_ranks(values, [], "value", upper_middle, size_as="size", hot=True)
     return middle.agg(F.nullif(F.max("median"), null_first).alias("median"))
 
 

@@ -8,8 +8,9 @@ from string import Formatter
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lotwatch.distributed.hot_keys import split_by_heat
 from lotwatch.distributed.keyed import salted_join
-from lotwatch.distributed.quantiles import nearest_rank, values_at_ranks
+from lotwatch.distributed.quantiles import nearest_rank, values_at_ranks, with_values_at_ranks
 from lotwatch.functions.prices import format_price
 from lotwatch.operators.deals import recent_unit_prices
 
@@ -53,15 +54,11 @@ class ReportWording:
     no_quote: str = "—"
 
 
-def price_levels(recent: DataFrame) -> DataFrame:
-    """The number of ``deals`` per item, unit price and lot size: all that the buy rule needs to know."""
-    return recent.groupBy("item_url", "unit_price", "quantity").agg(F.count("*").alias("deals"))
-
-
-def percentile_prices(levels: DataFrame, shares: Mapping[str, float]) -> DataFrame:
+@split_by_heat("item_url")
+def percentile_prices(recent: DataFrame, shares: Mapping[str, float], *, hot: bool) -> DataFrame:
     """Each item's ``deal_count`` and, under each name, the exact nearest-rank percentile of its unit prices."""
     ranks = {name: nearest_rank(share) for name, share in shares.items()}
-    return values_at_ranks(levels, ["item_url"], "unit_price", ranks, size_as="deal_count", weight="deals")
+    return values_at_ranks(recent, ["item_url"], "unit_price", ranks, size_as="deal_count", hot=hot)
 
 
 def deal_time_span(recent: DataFrame) -> DataFrame:
@@ -69,38 +66,41 @@ def deal_time_span(recent: DataFrame) -> DataFrame:
     return recent.groupBy("item_url").agg(F.min("deal_ts").alias("oldest_deal"), F.max("deal_ts").alias("newest_deal"))
 
 
-def _beside_percentile(rows: DataFrame, levels: DataFrame, rule: BuyRule, spread_by: str) -> DataFrame:
-    """Priced ``rows`` with their item's percentile price, and whether they are ``near`` it."""
-    prices = percentile_prices(levels, {"percentile_price": rule.percentile})
-    near = F.abs(F.col("unit_price") - F.col("percentile_price")) < rule.tolerance
-    return salted_join(rows, prices, ["item_url"], "inner", spread_by=[spread_by]).withColumn("near", near)
+def _beside_percentile(recent: DataFrame, rule: BuyRule, hot: bool) -> DataFrame:
+    """The deals with their item's ``deal_count`` and ``percentile_price``, and whether they are ``near`` it."""
+    rank = {"percentile_price": nearest_rank(rule.percentile)}
+    compared = with_values_at_ranks(recent, ["item_url"], "unit_price", rank, size_as="deal_count", hot=hot)
+    return compared.withColumn("near", F.abs(F.col("unit_price") - F.col("percentile_price")) < rule.tolerance)
 
 
-def deals_near_percentile(recent: DataFrame, rule: BuyRule = BuyRule()) -> DataFrame:
+@split_by_heat("item_url")
+def deals_near_percentile(recent: DataFrame, rule: BuyRule = BuyRule(), *, hot: bool) -> DataFrame:
     """The deals made at their item's percentile price: the evidence behind its typical lot size."""
-    return _beside_percentile(recent, price_levels(recent), rule, "deal_id").where("near").drop("near", "deal_count")
+    return _beside_percentile(recent, rule, hot).where("near").drop("near", "deal_count")
 
 
-def _lot_sizes(levels: DataFrame, rule: BuyRule) -> DataFrame:
-    near = F.col("near")
+def _lot_sizes(recent: DataFrame, rule: BuyRule, hot: bool) -> DataFrame:
     return (
-        _beside_percentile(levels, levels, rule, "unit_price")
+        _beside_percentile(recent, rule, hot)
         .groupBy("item_url", "deal_count", "percentile_price", "quantity")
         .agg(
-            F.sum("deals").alias("deals"),
+            F.count("*").alias("deals"),
             F.min("unit_price").alias("lowest"),
-            F.sum(F.when(near, F.col("deals")).otherwise(0)).alias("near_count"),
-            F.min(F.when(near, F.col("unit_price"))).alias("lowest_near"),
+            F.count_if("near").alias("near_count"),
+            F.min(F.when(F.col("near"), F.col("unit_price"))).alias("lowest_near"),
         )
     )
 
 
-def lot_size_histogram(levels: DataFrame, rule: BuyRule = BuyRule()) -> DataFrame:
+@split_by_heat("item_url")
+def lot_size_histogram(recent: DataFrame, rule: BuyRule = BuyRule(), *, hot: bool) -> DataFrame:
     """Deals per item and lot size: all of them, and as ``near_count`` those at the percentile price."""
-    return _lot_sizes(levels, rule).select("item_url", "quantity", F.col("deals").alias("deal_count"), "near_count")
+    sizes = _lot_sizes(recent, rule, hot)
+    return sizes.select("item_url", "quantity", F.col("deals").alias("deal_count"), "near_count")
 
 
-def typical_lot_size(levels: DataFrame, rule: BuyRule = BuyRule()) -> DataFrame:
+@split_by_heat("item_url")
+def typical_lot_size(recent: DataFrame, rule: BuyRule = BuyRule(), *, hot: bool) -> DataFrame:
     """Each item's ``deal_count``, ``percentile_price`` and the commonest lot size at that price.
 
     Ties go to the size that sold cheapest, then to the smallest. If the tolerance admits no deal,
@@ -112,17 +112,21 @@ def typical_lot_size(levels: DataFrame, rule: BuyRule = BuyRule()) -> DataFrame:
 
     near_preference = F.when(F.col("near_count") > 0, preference("near_count", "lowest_near"))
     typical = F.coalesce(F.min(near_preference), F.min(preference("deals", "lowest")))["quantity"]
-    sizes = _lot_sizes(levels, rule)
+    sizes = _lot_sizes(recent, rule, hot)
     return sizes.groupBy("item_url", "deal_count", "percentile_price").agg(typical.alias("typical_quantity"))
 
 
 def buy_signals(items: DataFrame, deals: DataFrame, as_of: datetime, rule: BuyRule = BuyRule()) -> DataFrame:
     """Add the last day's statistics, the threshold ``buy_below`` and the ``signal`` to each of ``items``."""
-    levels = price_levels(recent_unit_prices(deals, as_of))
-    # With few items, Spark moves this join below the count and shuffles no other item's deals.
-    wanted = salted_join(levels, items.select("item_url"), ["item_url"], "left_semi", spread_by=["unit_price"])
+
+    @split_by_heat("item_url")
+    def statistics(recent: DataFrame, *, hot: bool) -> DataFrame:
+        # If the items are few enough to broadcast, no other item's deals are shuffled.
+        wanted = salted_join(recent, items.select("item_url"), ["item_url"], "left_semi", spread_by=["deal_ts"], hot=hot)
+        return typical_lot_size(wanted, rule, hot=hot)
+
     return (
-        items.join(typical_lot_size(wanted, rule), "item_url", "left")
+        items.join(statistics(recent_unit_prices(deals, as_of)), "item_url", "left")
         .fillna(0, "deal_count")
         .withColumns({"buy_below": rule.buy_below(), "signal": rule.signal()})
     )
@@ -153,7 +157,7 @@ def top_bargains(
     items: DataFrame, deals: DataFrame, as_of: datetime, count: int = 100, rule: BuyRule = BuyRule()
 ) -> DataFrame:
     """The ``count`` buys with the highest ``lot_gain``, which one typical lot earns when resold."""
-    lots = typical_lot_size(price_levels(recent_unit_prices(deals, as_of)), rule)
+    lots = typical_lot_size(recent_unit_prices(deals, as_of), rule)
     gain = (F.col("percentile_price") - F.col("min_price")) * F.col("typical_quantity")
     order = [F.desc("lot_gain"), "item_url"]
     return (
@@ -176,8 +180,8 @@ def signal_parameter_sweep(
     factor_percents: Sequence[int] = (80, 90, 95),
 ) -> DataFrame:
     """How many items get each signal, for every pair of percentile and buy factor, both in percent."""
-    levels = price_levels(recent_unit_prices(deals, as_of))
-    prices = percentile_prices(levels, {f"p{percentile}": percentile / 100 for percentile in percentiles})
+    shares = {f"p{percentile}": percentile / 100 for percentile in percentiles}
+    prices = percentile_prices(recent_unit_prices(deals, as_of), shares)
     traded, quote = F.isnotnull("deal_count"), F.col("min_price")
 
     def counts(percentile: int, factor_percent: int) -> Column:

@@ -5,11 +5,11 @@ from pyspark.sql import functions as F
 
 from lotwatch.distributed.keyed import with_new_ids
 from lotwatch.functions.labels import plain_label_time
-from lotwatch.functions.prices import strict_price
+from lotwatch.functions.prices import exact_decimal, strict_number_text, strict_price
 from lotwatch.operators.cleaning import PLAIN_DEAL_VALUES
 from lotwatch.operators.items import update_item_quotes
 from lotwatch.operators.liquidity import liquidity_hours
-from lotwatch.operators.pages import PAGE_ORDER, is_ok_page, parse_item_pages
+from lotwatch.operators.pages import PAGE_ORDER, page_fault, parse_item_pages
 from lotwatch.plans.rejects import REJECTS, rejected
 from lotwatch.session import cached
 from lotwatch.sources.store import MarketStore
@@ -19,12 +19,15 @@ from lotwatch.sources.tables import DEALS, ITEMS, TRACED_DEALS
 def plain_pages(snapshots: DataFrame, zone: str = "UTC") -> DataFrame:
     """Item pages read by the strict rules: their plain ``deals``, ``min_price``, ``liquidity`` and any ``fault``."""
 
-    def plain_deal(row: Column) -> Column:
-        deal_ts = plain_label_time(row.label_text, zone)
-        return F.struct(deal_ts.alias("deal_ts"), strict_price(row.price_text).cast("double").alias("price"))
+    def timed(row: Column) -> Column:
+        return F.struct(plain_label_time(row.label_text, zone).alias("deal_ts"), strict_number_text(row.price_text).alias("number"))
 
+    def priced(row: Column) -> Column:
+        return F.struct(row.deal_ts.alias("deal_ts"), exact_decimal(row.number).cast("double").alias("price"))
+
+    plain_rows = F.filter(F.transform("history", timed), lambda row: row.deal_ts.isNotNull())
     fault = (
-        F.when(~is_ok_page(), F.col("page_status"))
+        F.when(page_fault().isNotNull(), page_fault())
         .when(F.isnull("min_price"), "inexact_quote")
         .when(F.exists("deals", lambda deal: deal.price.isNull()), "inexact_price")
     )
@@ -33,7 +36,7 @@ def plain_pages(snapshots: DataFrame, zone: str = "UTC") -> DataFrame:
         parse_item_pages(snapshots)
         .withColumns(
             {
-                "deals": F.filter(F.transform("history", plain_deal), lambda deal: deal.deal_ts.isNotNull()),
+                "deals": F.transform(plain_rows, priced),
                 "min_price": strict_price(F.col("quote_text")).cast("double"),
             }
         )

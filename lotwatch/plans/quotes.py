@@ -10,15 +10,13 @@ from lotwatch.distributed.keyed import salted_join, with_new_ids
 from lotwatch.functions.prices import strict_price
 from lotwatch.functions.times import instant
 from lotwatch.operators import items as item_rules
-from lotwatch.operators.cleaning import poll_quotes, with_parsed
+from lotwatch.operators.cleaning import POLL_ORDER, poll_quotes, with_parsed
 from lotwatch.operators.pages import extract_quotes, parse_item_pages
 from lotwatch.plans.rejects import REJECTS, rejected
 from lotwatch.session import cached
 from lotwatch.sources.store import Commit, MarketStore, Written
 from lotwatch.sources.tables import ITEMS, PRICE_LOG, TRACED_PRICE_LOG
 
-POLL_ORDER = ["fetched_at", "poll_id"]
-
 
 def update_item_quotes(store: MarketStore, polls: DataFrame) -> DataFrame:
     """Give each item its newest polled price. Returns the item table, with the changed items ``updated``."""

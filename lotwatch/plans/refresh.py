@@ -1,12 +1,12 @@
-"""The main job: load saved item pages into the store, then advise buying or waiting."""
+"""The main job: refresh the watched items from saved pages, then advise buying or waiting."""
 
 from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lotwatch.distributed.keyed import salted_join, with_new_ids
-from lotwatch.functions.times import as_utc, utc_date
+from lotwatch.distributed.keyed import salted_join
+from lotwatch.functions.times import as_utc
 from lotwatch.operators.deals import LOOKBACK
 from lotwatch.operators.items import (
     REFRESH_WAIT,
@@ -15,13 +15,11 @@ from lotwatch.operators.items import (
     select_watchlist,
     update_item_quotes,
 )
-from lotwatch.operators.marks import unseen_deals
-from lotwatch.operators.pages import PAGE_ORDER, ROW_ORDER, decode_deal_rows, is_ok_page, parse_item_pages
+from lotwatch.operators.pages import PAGE_ORDER, page_fault
 from lotwatch.operators.signals import BuyRule, buy_signals, render_report
-from lotwatch.plans.rejects import REJECTS, rejected
-from lotwatch.session import cached
-from lotwatch.sources.store import Commit, MarketStore, Written
-from lotwatch.sources.tables import DEALS, ITEMS, SALE_KEY, TRACED_DEALS, Table
+from lotwatch.plans.page_load import PageLoad, append_deals, screen_pages
+from lotwatch.sources.store import Commit, MarketStore
+from lotwatch.sources.tables import DEALS, ITEMS, Table
 
 BUY_SIGNALS = Table(
     "buy_signals",
@@ -41,12 +39,6 @@ BUY_SIGNALS = Table(
 BUY_REPORT = Table("buy_report", {"line": "string"}, file_format="text")
 
 
-def load_page_deals(store: MarketStore, snapshots: DataFrame, zone: str = "UTC") -> Written:
-    """Append the new deals on all readable item pages, whose clock is in ``zone``. A second load adds nothing."""
-    with store.commit() as commit, cached(parse_item_pages(snapshots)) as pages:
-        return append_page_deals(commit, pages, pages.where(is_ok_page()), page_fault(), zone=zone)
-
-
 def refresh_market(
     store: MarketStore,
     snapshots: DataFrame,
@@ -90,48 +82,21 @@ def refresh_and_advise(
     return signals.join(outcome.select("item_url", "refreshed", "new_deals"), "item_url")
 
 
-def page_fault() -> Column:
-    """Why the history of a parsed page cannot be loaded; null if it can."""
-    return F.nullif("page_status", F.lit("ok"))
-
-
-def refresh_fault() -> Column:
-    """Why a parsed page cannot refresh its item; null if it can."""
-    return F.coalesce(page_fault(), F.when(F.isnull("min_price"), "bad_quote"))
-
+def screen_item_pages(commit: Commit, snapshots: DataFrame, items: DataFrame, wanted: Column, zone: str) -> PageLoad:
+    """Screen the items' pages that meet ``wanted``, a test on ``fetched_at`` and ``last_updated``.
 
-def pages_of(snapshots: DataFrame, items: DataFrame, wanted: Column) -> DataFrame:
-    """Parse the items' pages that meet ``wanted``, a test on ``fetched_at`` and ``last_updated``.
-
-    Parsing is the costly step, so all other pages are dropped before it.
+    Parsing is the costly step, so all other pages are dropped before it. A page whose quote is no
+    number cannot refresh its item, and is set aside with its deals.
     """
     updates = items.select(F.col("item_url").alias("url"), "last_updated")
-    return parse_item_pages(salted_join(snapshots, updates, ["url"], "inner", spread_by=["page_id"]).where(wanted))
-
-
-def append_page_deals(
-    commit: Commit, pages: DataFrame, chosen: DataFrame, fault: Column, *, zone: str, page_by_page: bool = False
-) -> Written:
-    """Append the new deals of the ``chosen`` pages; set aside their unreadable rows, and ``pages`` with a ``fault``."""
-    texts = ["label_text", "price_text"]
-    deal_columns = [*SALE_KEY, "quantity", "enchant_level", "row_color", *ROW_ORDER]
-    problem = F.col("problem")
-    decoded = decode_deal_rows(chosen, zone).select(
-        *deal_columns, problem, *(F.when(problem.isNotNull(), F.col(text)).alias(text) for text in texts)
-    )
-    with cached(decoded) as rows:
-        rejects = rejected(pages, fault, ["quote_text"]).unionByName(rejected(rows, problem, texts, "row_pos"))
-        commit.append_missing(REJECTS, rejects)
-
-        readable = rows.where(problem.isNull()).select(*deal_columns)
-        stored = commit.read_days(DEALS, readable.agg(utc_date(F.min("deal_ts"))).first()[0])
-        new_deals = unseen_deals(readable, stored, page_by_page=page_by_page)
-        return commit.append(TRACED_DEALS, with_new_ids(new_deals, "deal_id", commit.last_id(DEALS), SALE_KEY))
+    chosen = salted_join(snapshots, updates, ["url"], "inner", spread_by=["page_id"]).where(wanted)
+    return screen_pages(commit, chosen, F.coalesce(page_fault(), F.when(F.isnull("min_price"), "bad_quote")), zone)
 
 
 def store_page_quotes(commit: Commit, pages: DataFrame) -> DataFrame:
-    """Set each item's quote and update time from its newest page, and return the stored item table."""
-    return commit.replace(ITEMS, update_item_quotes(commit.read(ITEMS), pages, PAGE_ORDER)).rows
+    """Set each item's quote and update time from its newest page. Returns the item table with ``updated``."""
+    updated = update_item_quotes(commit.read(ITEMS), pages, PAGE_ORDER)
+    return commit.replace(ITEMS.extended(updated="boolean"), updated).rows
 
 
 def store_signals(commit: Commit, watchlist: DataFrame, as_of: datetime, rule: BuyRule) -> DataFrame:
@@ -144,21 +109,11 @@ def store_signals(commit: Commit, watchlist: DataFrame, as_of: datetime, rule: B
 def _refresh(
     commit: Commit, snapshots: DataFrame, watchlist: DataFrame, as_of: datetime, wait: timedelta, zone: str
 ) -> DataFrame:
-    before = commit.read(ITEMS)
-    due = items_due_for_refresh(select_watchlist(before, watchlist), as_of, wait)
-    with cached(pages_of(snapshots, due, is_after_last_update())) as pages:
-        usable = pages.where(refresh_fault().isNull())
-        appended = append_page_deals(commit, pages, usable, refresh_fault(), zone=zone)
-        after = store_page_quotes(commit, usable)
-
-    new_deals = appended.rows.groupBy("item_url").agg(F.count("*").alias("new_deals"))
-    refreshed = ~F.col("last_updated").eqNullSafe(F.col("previous_update"))
-    return (
-        after.join(before.select("item_url", F.col("last_updated").alias("previous_update")), "item_url")
-        .join(new_deals, "item_url", "left")
-        .select(*ITEMS.columns, refreshed.alias("refreshed"), "new_deals")
-        .fillna(0, "new_deals")
-    )
+    due = items_due_for_refresh(select_watchlist(commit.read(ITEMS), watchlist), as_of, wait)
+    load = screen_item_pages(commit, snapshots, due, is_after_last_update(), zone)
+    new_deals = append_deals(commit, load.rows).rows.groupBy("item_url").agg(F.count("*").alias("new_deals"))
+    items = store_page_quotes(commit, load.pages).withColumnRenamed("updated", "refreshed")
+    return items.join(new_deals, "item_url", "left").fillna(0, "new_deals")
 
 
 def _advise(commit: Commit, watchlist: DataFrame, as_of: datetime, rule: BuyRule) -> DataFrame:

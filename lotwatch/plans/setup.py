@@ -41,14 +41,6 @@ def init_market_store(store: MarketStore, source_dir: str | None = None) -> list
     return [table.name for table in absent]
 
 
-def adopt_tables(store: MarketStore, source_dir: str, tables: Sequence[Table]) -> None:
-    """Let absent tables start from the files in ``source_dir``, which are neither copied, checked nor changed."""
-    with store.commit() as commit:
-        for table in tables:
-            if not commit.exists(table):
-                commit.adopt(table, table_path(source_dir, table))
-
-
 def check_unique_key(table: Table, rows: DataFrame) -> None:
     """Raise ``ConstraintError`` if two rows share the table's key."""
     repeated = rows.groupBy(*table.key).count().where(F.col("count") > 1).drop("count").first()

@@ -1,4 +1,4 @@
-"""Every job and report as a ready-made function of a session and a folder of source tables.
+"""Every job and report as a ready-made function of a session and a folder of source tables or a store.
 
 The source tables are only read. A job that changes tables runs against a new store in the shared
 checkpoint folder, which starts from the source files without copying them.

@@ -7,25 +7,25 @@ from pyspark.sql import DataFrame, SparkSession
 from lotwatch.operators import deals, items, signals
 from lotwatch.operators.signals import BuyRule
 from lotwatch.plans import refresh
-from lotwatch.queries.context import AS_OF, scratch_store
-from lotwatch.sources.tables import DEALS, ITEMS, WATCHLIST, read_table
+from lotwatch.queries.context import AS_OF, scratch_store, source
+from lotwatch.sources.tables import DEALS, ITEMS, WATCHLIST
 
 
 def select_watchlist(spark: SparkSession, data_dir: str) -> DataFrame:
     """The items whose name is exactly in the watchlist."""
-    return items.select_watchlist(read_table(spark, data_dir, ITEMS), read_table(spark, data_dir, WATCHLIST))
+    return items.select_watchlist(source(spark, data_dir, ITEMS), source(spark, data_dir, WATCHLIST))
 
 
 def recent_unit_prices(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """The deals of the last day with the price of one piece."""
-    recent = deals.recent_unit_prices(read_table(spark, data_dir, DEALS), as_of)
+    recent = deals.recent_unit_prices(source(spark, data_dir, DEALS), as_of)
     return recent.select("deal_id", "item_url", "deal_ts", "quantity", "price", "unit_price")
 
 
 def percentile_prices(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """The exact 80th and 90th percentile unit price of every traded item, and the time span behind them."""
     recent = recent_unit_prices(spark, data_dir, as_of)
-    prices = signals.percentile_prices(signals.price_levels(recent), {"p80_price": 0.8, "p90_price": 0.9})
+    prices = signals.percentile_prices(recent, {"p80_price": 0.8, "p90_price": 0.9})
     return prices.join(signals.deal_time_span(recent), "item_url")
 
 
@@ -36,12 +36,12 @@ def deals_near_percentile(spark: SparkSession, data_dir: str, as_of: datetime =
 
 def lot_size_histogram(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """How often each item sold in each lot size, overall and at its percentile price."""
-    return signals.lot_size_histogram(signals.price_levels(recent_unit_prices(spark, data_dir, as_of)))
+    return signals.lot_size_histogram(recent_unit_prices(spark, data_dir, as_of))
 
 
 def typical_lot_size(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """The lot size in which every traded item usually sells at its percentile price."""
-    return signals.typical_lot_size(signals.price_levels(recent_unit_prices(spark, data_dir, as_of)))
+    return signals.typical_lot_size(recent_unit_prices(spark, data_dir, as_of))
 
 
 def buy_signals(
@@ -49,21 +49,21 @@ def buy_signals(
 ) -> DataFrame:
     """For each watched item, whether its cheapest listing is below the buy threshold."""
     watched, rule = select_watchlist(spark, data_dir), BuyRule(percentile, buy_factor)
-    advice = signals.buy_signals(watched, read_table(spark, data_dir, DEALS), as_of, rule)
+    advice = signals.buy_signals(watched, source(spark, data_dir, DEALS), as_of, rule)
     return advice.drop("liquidity", "last_updated")
 
 
 def write_buy_report(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Write the advice as text files, and return each watched item's line."""
     store = scratch_store(spark, data_dir, ITEMS, DEALS)
-    return signals.render_report(refresh.write_buy_report(store, read_table(spark, data_dir, WATCHLIST), as_of))
+    return signals.render_report(refresh.write_buy_report(store, source(spark, data_dir, WATCHLIST), as_of))
 
 
 def top_bargains(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """The 100 best buys in the whole catalog, by the gain on one typical lot."""
-    return signals.top_bargains(read_table(spark, data_dir, ITEMS), read_table(spark, data_dir, DEALS), as_of)
+    return signals.top_bargains(source(spark, data_dir, ITEMS), source(spark, data_dir, DEALS), as_of)
 
 
 def signal_parameter_sweep(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """How the number of buy signals depends on the percentile and the buy factor."""
-    return signals.signal_parameter_sweep(read_table(spark, data_dir, ITEMS), read_table(spark, data_dir, DEALS), as_of)
+    return signals.signal_parameter_sweep(source(spark, data_dir, ITEMS), source(spark, data_dir, DEALS), as_of)

@@ -5,29 +5,29 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 
 from lotwatch.operators import audits, pages
-from lotwatch.queries.context import saved_pages
-from lotwatch.sources.tables import DEALS, HISTORY_ROWS, ITEM_LINKS, ITEMS, WATCHLIST, read_table
+from lotwatch.queries.context import saved_pages, source
+from lotwatch.sources.tables import DEALS, HISTORY_ROWS, ITEM_LINKS, ITEMS, WATCHLIST
 
 
 def audit_mark_losses(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many sales one mark for the whole table loses, compared with a mark per item."""
-    return audits.audit_mark_losses(read_table(spark, data_dir, HISTORY_ROWS))
+    return audits.audit_mark_losses(source(spark, data_dir, HISTORY_ROWS))
 
 
 def history_coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The periods in which sales may have been missed, because more than a page sold between visits."""
-    return audits.history_coverage_gaps(read_table(spark, data_dir, HISTORY_ROWS))
+    return audits.history_coverage_gaps(source(spark, data_dir, HISTORY_ROWS))
 
 
 def reconcile_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per item, the shown sales that are stored, lost or pending, and the stored ones never shown."""
-    return audits.reconcile_history(read_table(spark, data_dir, HISTORY_ROWS), read_table(spark, data_dir, DEALS))
+    return audits.reconcile_history(source(spark, data_dir, HISTORY_ROWS), source(spark, data_dir, DEALS))
 
 
 def catalog_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The items that are new, renamed or gone in the crawled catalog."""
     cards = pages.extract_catalog(saved_pages(spark, data_dir))
-    return audits.catalog_changes(cards, read_table(spark, data_dir, ITEMS))
+    return audits.catalog_changes(cards, source(spark, data_dir, ITEMS))
 
 
 def scrape_health(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,10 +37,10 @@ def scrape_health(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unmatched_watchlist_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """The watched names that match no item, with the item that was probably meant."""
-    return audits.unmatched_watchlist_names(read_table(spark, data_dir, WATCHLIST), read_table(spark, data_dir, ITEMS))
+    return audits.unmatched_watchlist_names(source(spark, data_dir, WATCHLIST), source(spark, data_dir, ITEMS))
 
 
 def item_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The groups of items that ever shared a name, in which anything keyed by name is ambiguous."""
-    namings = (read_table(spark, data_dir, table).select("item_url", "name") for table in (ITEMS, ITEM_LINKS, DEALS))
+    namings = (source(spark, data_dir, table).select("item_url", "name") for table in (ITEMS, ITEM_LINKS, DEALS))
     return audits.item_identity_groups(reduce(DataFrame.unionByName, namings))

@@ -4,23 +4,30 @@ from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lotwatch.plans.setup import adopt_tables
 from lotwatch.session import scratch_folder
-from lotwatch.sources.snapshots import read_snapshots
+from lotwatch.sources.snapshots import spread_over_cores
 from lotwatch.sources.store import MarketStore
-from lotwatch.sources.tables import SNAPSHOTS, Table, table_path
+from lotwatch.sources.tables import SNAPSHOTS, Table, read_table, table_path
 
 # The clock of queries that are given none. The SQL beside them uses the same one.
 AS_OF = datetime(2025, 3, 31, tzinfo=UTC)
 
 
-def scratch_store(spark: SparkSession, data_dir: str, *tables: Table) -> MarketStore:
-    """A new store in which ``tables`` hold the rows that they have in ``data_dir``."""
-    store = MarketStore(spark, scratch_folder(spark, "store"))
-    adopt_tables(store, data_dir, tables)
-    return store
+def source(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
+    """A table of ``data_dir``, which is either a store or a folder of ``<table>.parquet``."""
+    version = MarketStore(spark, data_dir).current()
+    return version.read(table) if version.exists(table) else read_table(spark, data_dir, table)
 
 
 def saved_pages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The snapshot table of ``data_dir``, ready for parsing."""
-    return read_snapshots(spark, table_path(data_dir, SNAPSHOTS))
+    return spread_over_cores(source(spark, data_dir, SNAPSHOTS))
+
+
+def scratch_store(spark: SparkSession, data_dir: str, *tables: Table) -> MarketStore:
+    """A new store in which ``tables`` hold the rows that they have in ``data_dir``, without a copy."""
+    version, store = MarketStore(spark, data_dir).current(), MarketStore(spark, scratch_folder(spark, "store"))
+    with store.commit() as commit:
+        for table in tables:
+            commit.adopt(table, version.locations(table) if version.exists(table) else [table_path(data_dir, table)])
+    return store

@@ -4,14 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lotwatch.operators import cleaning, estimates
 from lotwatch.plans import summaries
-from lotwatch.queries.context import scratch_store
-from lotwatch.sources.tables import DEALS, HISTORY_ROWS, SALE_KEY, read_table
+from lotwatch.queries.context import scratch_store, source
+from lotwatch.sources.tables import DEALS, HISTORY_ROWS, SALE_KEY
 
 
 def approx_percentile_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each item's estimated median, 80th and 90th percentile unit price over its whole history."""
     shares = {"p50_price": 0.5, "p80_price": 0.8, "p90_price": 0.9}
-    return estimates.approx_percentile_prices(read_table(spark, data_dir, DEALS), shares)
+    return estimates.approx_percentile_prices(source(spark, data_dir, DEALS), shares)
 
 
 def approx_weekly_price_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -22,12 +22,12 @@ def approx_weekly_price_quantiles(spark: SparkSession, data_dir: str) -> DataFra
 
 def approx_distinct_deals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct sales and items per day and overall, which shows whether to deduplicate."""
-    return estimates.approx_distinct_deals(read_table(spark, data_dir, DEALS))
+    return estimates.approx_distinct_deals(source(spark, data_dir, DEALS))
 
 
 def approx_seen_deal_filter(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each readable history row may be stored already, judged by a stored Bloom filter alone."""
     store = scratch_store(spark, data_dir, DEALS)
     summaries.build_sale_filter(store)
-    incoming = cleaning.shown_deals(read_table(spark, data_dir, HISTORY_ROWS))
+    incoming = cleaning.shown_deals(source(spark, data_dir, HISTORY_ROWS))
     return summaries.screen_sales(store, incoming.select("row_id", *SALE_KEY))

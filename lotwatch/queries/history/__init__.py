@@ -2,43 +2,43 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lotwatch.operators import cleaning, price_guides, price_history, quote_matching, trailing
+from lotwatch.operators import cleaning, price_guides, price_history, quote_matching
 from lotwatch.plans import summaries
-from lotwatch.queries.context import scratch_store
-from lotwatch.sources.tables import COLOR_TIERS, DEALS, PRICE_LOG, QUOTE_POLLS, read_table
+from lotwatch.queries.context import scratch_store, source
+from lotwatch.sources.tables import COLOR_TIERS, DEALS, PRICE_LOG, QUOTE_POLLS
 
 
 def rolling_percentile_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each item's trailing 24-hour percentile price at the end of every hour in which it sold."""
-    return trailing.rolling_percentile_prices(read_table(spark, data_dir, DEALS))
+    return price_history.rolling_percentile_prices(source(spark, data_dir, DEALS))
 
 
 def backtest_buy_signals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The buy rule applied to every past quote, and when a bought piece could have been resold."""
-    quotes = cleaning.poll_quotes(read_table(spark, data_dir, QUOTE_POLLS))
-    return quote_matching.backtest_buy_signals(quotes, read_table(spark, data_dir, DEALS))
+    quotes = cleaning.poll_quotes(source(spark, data_dir, QUOTE_POLLS))
+    return quote_matching.backtest_buy_signals(quotes, source(spark, data_dir, DEALS))
 
 
 def deals_with_prevailing_quote(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every deal beside the cheapest listing that was last seen before it."""
-    quotes = cleaning.poll_quotes(read_table(spark, data_dir, QUOTE_POLLS))
-    return quote_matching.deals_with_prevailing_quote(read_table(spark, data_dir, DEALS), quotes)
+    quotes = cleaning.poll_quotes(source(spark, data_dir, QUOTE_POLLS))
+    return quote_matching.deals_with_prevailing_quote(source(spark, data_dir, DEALS), quotes)
 
 
 def variant_price_guide(spark: SparkSession, data_dir: str) -> DataFrame:
     """Separate prices for every rarity and upgrade level of an item."""
-    tiers = read_table(spark, data_dir, COLOR_TIERS)
-    return price_guides.variant_price_guide(read_table(spark, data_dir, DEALS), tiers)
+    tiers = source(spark, data_dir, COLOR_TIERS)
+    return price_guides.variant_price_guide(source(spark, data_dir, DEALS), tiers)
 
 
 def lot_size_discounts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much cheaper a piece is in each lot size than singly on the same day."""
-    return price_guides.lot_size_discounts(read_table(spark, data_dir, DEALS))
+    return price_guides.lot_size_discounts(source(spark, data_dir, DEALS))
 
 
 def price_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The deals priced far from the day's usual price for the same goods."""
-    return price_guides.price_outliers(read_table(spark, data_dir, DEALS))
+    return price_guides.price_outliers(source(spark, data_dir, DEALS))
 
 
 def daily_price_bars(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,4 +48,4 @@ def daily_price_bars(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def price_log_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The price log condensed into the periods during which each price held."""
-    return price_history.price_log_intervals(read_table(spark, data_dir, PRICE_LOG))
+    return price_history.price_log_intervals(source(spark, data_dir, PRICE_LOG))

@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotwatch.operators import cleaning, items, marks
-from lotwatch.plans import catalog, imports, plain_refresh, quotes, refresh
+from lotwatch.plans import catalog, imports, page_load, plain_refresh, quotes, refresh
 from lotwatch.queries import advice
-from lotwatch.queries.context import AS_OF, saved_pages, scratch_store
+from lotwatch.queries.context import AS_OF, saved_pages, scratch_store, source
 from lotwatch.sources.tables import (
     DEALS,
     HISTORY_ROWS,
@@ -20,25 +20,24 @@ from lotwatch.sources.tables import (
     QUOTE_POLLS,
     TRACED_DEALS,
     WATCHLIST,
-    read_table,
 )
 
 
 def refresh_and_advise(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Refresh the watched items from saved pages, then advise buying or waiting on each."""
-    store, watchlist = scratch_store(spark, data_dir, ITEMS, DEALS), read_table(spark, data_dir, WATCHLIST)
+    store, watchlist = scratch_store(spark, data_dir, ITEMS, DEALS), source(spark, data_dir, WATCHLIST)
     return refresh.refresh_and_advise(store, saved_pages(spark, data_dir), watchlist, as_of).drop("last_updated")
 
 
 def refresh_market(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """The item table after the watched items that were due have taken their new deals and quotes."""
-    store, watchlist = scratch_store(spark, data_dir, ITEMS, DEALS), read_table(spark, data_dir, WATCHLIST)
+    store, watchlist = scratch_store(spark, data_dir, ITEMS, DEALS), source(spark, data_dir, WATCHLIST)
     return refresh.refresh_market(store, saved_pages(spark, data_dir), watchlist, as_of)
 
 
 def load_page_deals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The deals that the overlapping histories of all item pages add to the deal table."""
-    appended = refresh.load_page_deals(scratch_store(spark, data_dir, DEALS), saved_pages(spark, data_dir))
+    appended = page_load.load_page_deals(scratch_store(spark, data_dir, DEALS), saved_pages(spark, data_dir))
     return appended.rows.select(*DEALS.columns)
 
 
@@ -67,13 +66,13 @@ def log_quote_prices(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF
 
 def update_item_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The item table after each item has taken its newest polled price."""
-    return quotes.update_item_quotes(scratch_store(spark, data_dir, ITEMS), read_table(spark, data_dir, QUOTE_POLLS))
+    return quotes.update_item_quotes(scratch_store(spark, data_dir, ITEMS), source(spark, data_dir, QUOTE_POLLS))
 
 
 def migrate_legacy_deals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The deal table with the legacy sales that it lacked, and where each row came from."""
     store = scratch_store(spark, data_dir, ITEMS, DEALS)
-    imports.migrate_legacy_deals(store, read_table(spark, data_dir, LEGACY_DEALS))
+    imports.migrate_legacy_deals(store, source(spark, data_dir, LEGACY_DEALS))
     return store.read(TRACED_DEALS).select(
         F.when(F.isnull("legacy_id"), "current").otherwise("legacy").alias("source"),
         F.coalesce("legacy_id", "deal_id").alias("source_id"),
@@ -83,12 +82,12 @@ def migrate_legacy_deals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def import_item_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows of the item-table dumps, typed and with their status."""
-    return imports.import_item_export(scratch_store(spark, data_dir), read_table(spark, data_dir, ITEM_EXPORT))
+    return imports.import_item_export(scratch_store(spark, data_dir), source(spark, data_dir, ITEM_EXPORT))
 
 
 def merge_item_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """The item table after the newest dumped state of each item has been merged in."""
-    return imports.merge_item_export(scratch_store(spark, data_dir, ITEMS), read_table(spark, data_dir, ITEM_EXPORT))
+    return imports.merge_item_export(scratch_store(spark, data_dir, ITEMS), source(spark, data_dir, ITEM_EXPORT))
 
 
 def items_due_for_refresh(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
@@ -99,17 +98,17 @@ def items_due_for_refresh(spark: SparkSession, data_dir: str, as_of: datetime =
 
 def lookup_item_state(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored quote and update time for every catalog link."""
-    state = items.lookup_item_state(read_table(spark, data_dir, ITEM_LINKS), read_table(spark, data_dir, ITEMS))
+    state = items.lookup_item_state(source(spark, data_dir, ITEM_LINKS), source(spark, data_dir, ITEMS))
     return state.select("item_id", "item_url", "min_price", "last_updated", "found")
 
 
 def latest_deal_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each item's mark: the time of its newest stored deal, before which a load adds nothing."""
-    return marks.latest_deal_time(read_table(spark, data_dir, DEALS))
+    return marks.latest_deal_time(source(spark, data_dir, DEALS))
 
 
 def new_deals_since_mark(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each history row is new by its item's mark, and by the mark of the whole table."""
-    incoming = cleaning.timed_rows(read_table(spark, data_dir, HISTORY_ROWS))
-    tested = marks.new_deals_since_mark(incoming, read_table(spark, data_dir, DEALS))
+    incoming = cleaning.timed_rows(source(spark, data_dir, HISTORY_ROWS))
+    tested = marks.new_deals_since_mark(incoming, source(spark, data_dir, DEALS))
     return tested.select("row_id", "item_url", "deal_ts", "item_mark", "global_mark", "new_for_item", "new_for_table")

@@ -7,36 +7,36 @@ from pyspark.sql import DataFrame, SparkSession
 from lotwatch.functions.times import DAY, as_utc
 from lotwatch.models import clipping, fair_price, forecast, price_index, resale, segments
 from lotwatch.operators import cleaning
-from lotwatch.queries.context import AS_OF
-from lotwatch.sources.tables import COLOR_TIERS, DEALS, QUOTE_POLLS, read_table
+from lotwatch.queries.context import AS_OF, source
+from lotwatch.sources.tables import COLOR_TIERS, DEALS, QUOTE_POLLS
 
 
 def clipped_reference_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each item's usual price and range once all freak deals are removed."""
-    return clipping.clipped_reference_prices(read_table(spark, data_dir, DEALS))
+    return clipping.clipped_reference_prices(source(spark, data_dir, DEALS))
 
 
 def market_price_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """A daily price level that does not depend on which items happened to trade."""
-    return price_index.market_price_index(read_table(spark, data_dir, DEALS))
+    return price_index.market_price_index(source(spark, data_dir, DEALS))
 
 
 def fair_price_model(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """What each deal of the last day should have cost, learned from the deals before that day."""
-    tiers = read_table(spark, data_dir, COLOR_TIERS)
-    return fair_price.fair_prices(read_table(spark, data_dir, DEALS), tiers, train_until=as_of - DAY)
+    tiers = source(spark, data_dir, COLOR_TIERS)
+    return fair_price.fair_prices(source(spark, data_dir, DEALS), tiers, train_until=as_of - DAY)
 
 
 def next_day_price_forecast(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """Each item's forecast percentile price for the last full day, beside the price that came true."""
-    return forecast.next_day_price_forecast(read_table(spark, data_dir, DEALS), (as_utc(as_of) - DAY).date())
+    return forecast.next_day_price_forecast(source(spark, data_dir, DEALS), (as_utc(as_of) - DAY).date())
 
 
 def resale_chance_model(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """The chance of a resale with a margin, for the quotes of the latest two days whose outcome is known."""
     return resale.resale_chances(
-        cleaning.poll_quotes(read_table(spark, data_dir, QUOTE_POLLS)),
-        read_table(spark, data_dir, DEALS),
+        cleaning.poll_quotes(source(spark, data_dir, QUOTE_POLLS)),
+        source(spark, data_dir, DEALS),
         train_until=as_of - 4 * DAY,
         score_from=as_of - 3 * DAY,
         score_until=as_of - DAY,
@@ -45,4 +45,4 @@ def resale_chance_model(spark: SparkSession, data_dir: str, as_of: datetime = AS
 
 def item_market_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each item's kind of market, one of five."""
-    return segments.item_market_segments(read_table(spark, data_dir, DEALS))
+    return segments.item_market_segments(source(spark, data_dir, DEALS))

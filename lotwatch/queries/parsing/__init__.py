@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lotwatch.operators import cleaning, pages
 from lotwatch.plans import validation
-from lotwatch.queries.context import saved_pages, scratch_store
-from lotwatch.sources.tables import HISTORY_ROWS, read_table
+from lotwatch.queries.context import saved_pages, scratch_store, source
+from lotwatch.sources.tables import HISTORY_ROWS
 
 
 def classify_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,29 +30,29 @@ def extract_deal_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def normalize_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each history row's price by the lenient rule."""
-    rows = cleaning.normalize_prices(read_table(spark, data_dir, HISTORY_ROWS))
+    rows = cleaning.normalize_prices(source(spark, data_dir, HISTORY_ROWS))
     return rows.select("row_id", "price", "price_ok", "fallback_price")
 
 
 def normalize_prices_strict(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each history row's exact price by the strict rule; the rows that fail are also stored."""
-    rows = validation.validate_prices(scratch_store(spark, data_dir), read_table(spark, data_dir, HISTORY_ROWS))
+    rows = validation.validate_prices(scratch_store(spark, data_dir), source(spark, data_dir, HISTORY_ROWS))
     return rows.select("row_id", "price", "valid")
 
 
 def decode_deal_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each history row's sale time, lot size and upgrade level."""
-    rows = cleaning.decode_deal_labels(read_table(spark, data_dir, HISTORY_ROWS))
+    rows = cleaning.decode_deal_labels(source(spark, data_dir, HISTORY_ROWS))
     return rows.select("row_id", "deal_ts", "quantity", "enchant_level", "label_status", "fallback_ts")
 
 
 def decode_plain_deals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which history rows have nothing but a time as their label; the others are also stored."""
-    rows = validation.validate_plain_labels(scratch_store(spark, data_dir), read_table(spark, data_dir, HISTORY_ROWS))
+    rows = validation.validate_plain_labels(scratch_store(spark, data_dir), source(spark, data_dir, HISTORY_ROWS))
     return rows.select("row_id", "valid", "deal_ts", "quantity", "enchant_level", "row_color")
 
 
 def extract_row_colors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each history row's rarity color, by both readings of its style."""
-    rows = cleaning.extract_row_colors(read_table(spark, data_dir, HISTORY_ROWS))
+    rows = cleaning.extract_row_colors(source(spark, data_dir, HISTORY_ROWS))
     return rows.select("row_id", "row_color", "first_color")

@@ -5,57 +5,57 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from lotwatch.operators import liquidity, reports
-from lotwatch.queries.context import AS_OF
-from lotwatch.sources.tables import DEALS, HISTORY_ROWS, ITEMS, read_table
+from lotwatch.queries.context import AS_OF, source
+from lotwatch.sources.tables import DEALS, HISTORY_ROWS, ITEMS
 
 
 def rare_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """The items that were sold in several rarity colors or with upgrades."""
-    return reports.rare_items(read_table(spark, data_dir, DEALS))
+    return reports.rare_items(source(spark, data_dir, DEALS))
 
 
 def multi_color_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """The items that were sold in several rarity colors."""
-    return reports.multi_color_items(read_table(spark, data_dir, DEALS))
+    return reports.multi_color_items(source(spark, data_dir, DEALS))
 
 
 def enchanted_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """The items that were sold with an upgrade, and the highest level seen."""
-    return reports.enchanted_items(read_table(spark, data_dir, DEALS))
+    return reports.enchanted_items(source(spark, data_dir, DEALS))
 
 
 def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of missing values per column of the deal and item tables."""
-    deals = reports.null_profile(read_table(spark, data_dir, DEALS), DEALS.name, list(DEALS.columns))
-    items = reports.null_profile(read_table(spark, data_dir, ITEMS), ITEMS.name, ["item_url", "min_price", "name"])
+    deals = reports.null_profile(source(spark, data_dir, DEALS), DEALS.name, list(DEALS.columns))
+    items = reports.null_profile(source(spark, data_dir, ITEMS), ITEMS.name, ["item_url", "min_price", "name"])
     return deals.unionByName(items)
 
 
 def catalog_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """The range of liquidity and the range, mean and median of prices over the whole item table."""
-    return reports.catalog_stats(read_table(spark, data_dir, ITEMS))
+    return reports.catalog_stats(source(spark, data_dir, ITEMS))
 
 
 def rank_by_liquidity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole catalog, from the slowest-selling item to the fastest."""
-    return reports.rank_by_liquidity(read_table(spark, data_dir, ITEMS))
+    return reports.rank_by_liquidity(source(spark, data_dir, ITEMS))
 
 
 def color_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Deals per stored color, which shows the colors and spellings that occur."""
-    return reports.color_counts(read_table(spark, data_dir, DEALS))
+    return reports.color_counts(source(spark, data_dir, DEALS))
 
 
 def item_deal_history(spark: SparkSession, data_dir: str, name: str = "Янтарный предохранитель") -> DataFrame:
     """All stored deals of the items with this name, newest first."""
-    return reports.item_deal_history(read_table(spark, data_dir, ITEMS), read_table(spark, data_dir, DEALS), name)
+    return reports.item_deal_history(source(spark, data_dir, ITEMS), source(spark, data_dir, DEALS), name)
 
 
 def item_liquidity(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many hours each item's latest history page reaches back."""
-    return liquidity.item_liquidity(read_table(spark, data_dir, ITEMS), read_table(spark, data_dir, HISTORY_ROWS))
+    return liquidity.item_liquidity(source(spark, data_dir, ITEMS), source(spark, data_dir, HISTORY_ROWS))
 
 
 def liquidity_from_deals(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """How many hours ago each item's 200th most recent stored sale was made."""
-    return liquidity.liquidity_from_deals(read_table(spark, data_dir, ITEMS), read_table(spark, data_dir, DEALS), as_of)
+    return liquidity.liquidity_from_deals(source(spark, data_dir, ITEMS), source(spark, data_dir, DEALS), as_of)

@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lotwatch.queries.context import scratch_store
-from lotwatch.sources.tables import DEALS, ITEMS, PRICE_LOG, QUOTE_POLLS, SNAPSHOTS, WATCHLIST, Table, read_table
+from lotwatch.queries.context import scratch_store, source
+from lotwatch.sources.tables import DEALS, ITEMS, PRICE_LOG, QUOTE_POLLS, SNAPSHOTS, WATCHLIST, Table
 from lotwatch.streaming.deals import BuyoutBursts, HourlyVolume
 from lotwatch.streaming.fills import QuoteFills
 from lotwatch.streaming.pages import BuySignals, IngestDeals, RegisterItems
@@ -12,7 +12,7 @@ from lotwatch.streaming.replay import Recording, replay
 
 
 def _recorded(spark: SparkSession, data_dir: str, table: Table, arrival: str) -> Recording:
-    return Recording(table, read_table(spark, data_dir, table), arrival)
+    return Recording(source(spark, data_dir, table), arrival)
 
 
 def stream_ingest_deals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -23,7 +23,7 @@ def stream_ingest_deals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_buy_signals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The signal table after the watched items were refreshed from pages as they arrived."""
-    job = BuySignals(scratch_store(spark, data_dir, ITEMS, DEALS), read_table(spark, data_dir, WATCHLIST))
+    job = BuySignals(scratch_store(spark, data_dir, ITEMS, DEALS), source(spark, data_dir, WATCHLIST))
     return replay(job, _recorded(spark, data_dir, SNAPSHOTS, "fetched_at"))
 
 

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from lotwatch.operators import upkeep as rules
 from lotwatch.operators.reports import tier_coverage
 from lotwatch.plans import setup, upkeep
-from lotwatch.queries.context import AS_OF, scratch_store
-from lotwatch.sources.tables import COLOR_TIERS, DEALS, ITEMS, PRICE_LOG, QUARANTINED_ITEMS, read_table
+from lotwatch.queries.context import AS_OF, scratch_store, source
+from lotwatch.sources.tables import COLOR_TIERS, DEALS, ITEMS, PRICE_LOG, QUARANTINED_ITEMS
 
 
 def init_market_store(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -35,7 +35,7 @@ def deduplicate_deals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """A preview of deduplication: the repeated sales, and whether their copies differ."""
-    return rules.duplicate_groups(read_table(spark, data_dir, DEALS))
+    return rules.duplicate_groups(source(spark, data_dir, DEALS))
 
 
 def backfill_deal_names(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -71,5 +71,5 @@ def expire_price_log(
 
 def rebuild_color_tiers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The reloaded rarity scale, with the deals and items that each tier covers."""
-    tiers = upkeep.rebuild_color_tiers(scratch_store(spark, data_dir), read_table(spark, data_dir, COLOR_TIERS))
-    return tier_coverage(tiers.rows, read_table(spark, data_dir, DEALS))
+    tiers = upkeep.rebuild_color_tiers(scratch_store(spark, data_dir), source(spark, data_dir, COLOR_TIERS))
+    return tier_coverage(tiers.rows, source(spark, data_dir, DEALS))

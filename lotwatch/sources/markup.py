@@ -3,31 +3,42 @@
 import re
 from collections.abc import Iterator
 from html import unescape
+from itertools import pairwise
 
 _SPACE = r"\t\n\f\r "
 
-# A tag yields (name, attributes); an end tag's name starts with "/". The rest is skipped.
-_MARKUP = re.compile(
-    rf"""<(?:
-        (?i:script(?=[{_SPACE}/>]).*?(?:</script[^>]*>|\Z)|style(?=[{_SPACE}/>]).*?(?:</style[^>]*>|\Z))
-      | (/?[a-zA-Z][^{_SPACE}/>]*+) ((?:[^>=]++|=[{_SPACE}]*+(?:"[^"]*+"|'[^']*+')?)*+) >
-      | !--(?:-?>|.*?-->|.*)
-      | [!?/][^>]*>
-      | [!?/a-zA-Z].*
-    )""",
-    re.DOTALL | re.VERBOSE,
-)
+# What can follow "<". Only a tag has a name, which for an end tag starts with "/". The rest is skipped.
+_MARKUP = rf"""
+    (?i:script(?=[{_SPACE}/>]).*?(?:</script[^>]*>|\Z)|style(?=[{_SPACE}/>]).*?(?:</style[^>]*>|\Z))
+  | (?P<name>/?[a-zA-Z][^{_SPACE}/>]*+) (?P<attributes>(?:[^>=]++|=[{_SPACE}]*+(?:"[^"]*+"|'[^']*+')?)*+) >
+  | !--(?:-?>|.*?-->|.*)
+  | [!?/][^>]*>
+  | [!?/a-zA-Z].*
+"""
+
+# Nearly all of a page is tidy two-cell rows without ids. Taking each as one token halves the time.
+_NO_ID = r"""(?:[ ](?!id=)[a-z-]++="[^"<>]*+")*+"""
+_INLINE = rf"[^<]*+(?:<(?:b{_NO_ID}>[^<]*+</b|span{_NO_ID}>[^<]*+</span|!--[^>-]++--)>[^<]*+)*+"
+_TIDY_ROW = rf"""
+    tr{_NO_ID}> [^<]*+ <td(?P<first_attributes>{_NO_ID})>(?P<first>{_INLINE})</td>
+    [^<]*+ <td{_NO_ID}>(?P<second>{_INLINE})</td> [^<]*+ </tr>
+"""
+
+_TAG = re.compile(f"<(?:{_MARKUP})", re.DOTALL | re.VERBOSE)
+_TOKEN = re.compile(f"<(?:{_TIDY_ROW}|{_MARKUP})", re.DOTALL | re.VERBOSE)
 _ATTRIBUTE = re.compile(rf"""([^{_SPACE}/=]+)(?:[{_SPACE}]*=[{_SPACE}]*(?:"([^"]*)"|'([^']*)'|([^{_SPACE}]*)))?""")
-_SPACES = re.compile(f"[{_SPACE}]+")
+_WORD = re.compile(f"[^{_SPACE}]+")
+_UNTIDY_TEXT = re.compile(r"[<&\t\n\f\r]")
 _OVERLONG_CODE_POINT = re.compile(r"&#[0-9]{100,};?")
 
-_VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
+_ROW = "whole row"
+_VOID = {*"area base br col embed hr img input link meta source track wbr".split(), _ROW}
 
 # Elements whose end tag may be left out: the siblings that a new one ends, and its possible parents.
 _CELLS, _SECTIONS = ("td", "th"), ("thead", "tbody", "tfoot")
 _IMPLIED_ENDS = {
     **dict.fromkeys(_CELLS, (_CELLS, ("tr", "table"))),
-    "tr": (("tr",), (*_SECTIONS, "table")),
+    **dict.fromkeys(("tr", _ROW), (("tr",), (*_SECTIONS, "table"))),
     **dict.fromkeys(_SECTIONS, (_SECTIONS, ("table",))),
     "li": (("li",), ("ul", "ol")),
     "p": (("p",), ("div", "td", "body")),
@@ -35,25 +46,39 @@ _IMPLIED_ENDS = {
 
 
 def _decoded(text: str) -> str:
+    text = text.replace("&nbsp;", "\N{NO-BREAK SPACE}")
     # A character number of thousands of digits would make ``unescape`` raise.
     return unescape(_OVERLONG_CODE_POINT.sub("\N{REPLACEMENT CHARACTER}", text)) if "&" in text else text
 
 
-class Page:
-    """An HTML page. An element is given by the number of its start tag among all tags."""
+def _text_of(markup: str) -> str:
+    if "  " not in markup and not _UNTIDY_TEXT.search(markup):
+        return markup.strip(" ")
+    between_tags = _TAG.split(markup)[:: _TAG.groups + 1]
+    return " ".join(_WORD.findall("".join(map(_decoded, between_tags))))
 
-    def __init__(self, html: str):
-        parts = _MARKUP.split(html)
-        self._texts, self._attributes = parts[3::3], parts[2::3]
-        self._names = [name.lower() if name else "/" for name in parts[1::3]]
-        self._parsed: dict[str, dict[str, str]] = {}
+
+class Page:
+    """An HTML page. An element is given by the number of its start tag among the page's tokens.
+
+    With ``whole_rows``, tidy table rows are single tokens, and ``with_class`` does not look into them.
+    """
+
+    def __init__(self, html: str, whole_rows: bool = False):
+        self._html = html
+        self._tokens = list((_TOKEN if whole_rows else _TAG).finditer(html))
+        self._names = [_ROW if token.lastgroup == "second" else (token["name"] or "").lower() for token in self._tokens]
+        # Of a run of whole rows, only the first can end another element.
+        pairs = enumerate(pairwise(["", *self._names]))
+        self._tags = [tag for tag, (previous, name) in pairs if name and not name == previous == _ROW]
         self._ends = self._find_ends()
+        self._parsed: dict[str, dict[str, str]] = {}
 
     def _find_ends(self) -> list[int]:
-        """For every start tag, the number of the tag before which its element ends."""
+        """For every start tag, the number of the token before which its element ends."""
         names, ends, opened = self._names, [len(self._names)] * len(self._names), []
-        for tag, name in enumerate(names):
-            is_end = name[0] == "/"
+        for tag in self._tags:
+            name, is_end = names[tag], names[tag][0] == "/"
             if rule := ((name[1:],), ()) if is_end else _IMPLIED_ENDS.get(name):
                 for element in reversed(opened):
                     if names[element] in rule[0]:
@@ -68,9 +93,9 @@ class Page:
                 opened.append(tag)
         return ends
 
-    def attributes(self, element: int) -> dict[str, str]:
+    def attributes(self, element: int, group: str = "attributes") -> dict[str, str]:
         """The element's decoded attributes by lower-case name. Of a repeated name the first counts."""
-        raw = self._attributes[element]
+        raw = self._tokens[element][group]
         if raw not in self._parsed:
             found = reversed(_ATTRIBUTE.findall(raw))
             self._parsed[raw] = {name.lower(): _decoded("".join(value)) for name, *value in found}
@@ -78,7 +103,9 @@ class Page:
 
     def text(self, element: int) -> str:
         """All text in the element, decoded, with each run of ASCII white space made one space."""
-        return _SPACES.sub(" ", "".join(map(_decoded, self._texts[element : self._ends[element]]))).strip(" ")
+        end = self._ends[element]
+        until = self._tokens[end].start() if end < len(self._tokens) else None
+        return _text_of(self._html[self._tokens[element].end() : until])
 
     def with_id(self, wanted: str) -> int | None:
         """The first element with this id."""
@@ -87,15 +114,32 @@ class Page:
     def with_class(self, wanted: str, inside: int | None = None) -> Iterator[int]:
         """The elements that have this class, in the whole page or inside one element."""
         tags = self._mentions(wanted, inside)
-        return (tag for tag in tags if wanted in _SPACES.split(self.attributes(tag).get("class", "")))
-
-    def named(self, wanted: str, inside: int) -> list[int]:
-        """The elements with this tag name inside an element, at any depth."""
-        return [tag for tag in range(inside + 1, self._ends[inside]) if self._names[tag] == wanted]
+        return (tag for tag in tags if wanted in _WORD.findall(self.attributes(tag).get("class", "")))
+
+    def rows(self, inside: int) -> Iterator[tuple[str, str, str | None] | None]:
+        """For each ``tr`` in an element, the texts of its first two cells and the first one's style, if it has two."""
+        for row in self._within(inside):
+            if self._names[row] == _ROW:
+                token, style = self._tokens[row], self.attributes(row, "first_attributes").get("style")
+                yield _text_of(token["first"]), _text_of(token["second"]), style
+            elif self._names[row] == "tr":
+                cells = self._cells(row)
+                yield (*map(self.text, cells[:2]), self.attributes(cells[0]).get("style")) if len(cells) >= 2 else None
+
+    def _within(self, element: int) -> range:
+        return range(element + 1, self._ends[element])
+
+    def _cells(self, row: int) -> list[int]:
+        """The row's own ``td`` elements, without those of tables nested in them."""
+        cells = []
+        for tag in self._within(row):
+            if self._names[tag] in _CELLS and (not cells or tag >= self._ends[cells[-1]]):
+                cells.append(tag)
+        return [cell for cell in cells if self._names[cell] == "td"]
 
     def _mentions(self, word: str, inside: int | None = None) -> Iterator[int]:
         """The start tags whose attributes can contain ``word``, so that the others need no parsing."""
-        for tag in range(len(self._names)) if inside is None else range(inside + 1, self._ends[inside]):
-            raw = self._attributes[tag]
+        for tag in self._tags if inside is None else self._within(inside):
+            raw = self._tokens[tag]["attributes"]
             if raw and (word in raw or "&" in raw) and self._names[tag][0] != "/":
                 yield tag

@@ -29,7 +29,9 @@ def spread_over_cores(snapshots: DataFrame) -> DataFrame:
 
 def parse_snapshot_lines(lines: DataFrame) -> DataFrame:
     """Each text ``line`` with the page columns found in it, and whether it is an ``intact`` page."""
-    page = F.from_json("value", SNAPSHOTS.schema, {"timeZone": "UTC", "allowSingleQuotes": "false"})
-    # As a generator, the line is parsed once however often its fields are used.
-    fields = lines.select(F.col("value").alias("line"), F.inline_outer(F.array(page)))
+    # Spark ignores whatever follows a JSON object. Inside an array, before a second element, nothing can.
+    options = {"timeZone": "UTC", "allowSingleQuotes": "false"}
+    pair = F.from_json(F.concat(F.lit("["), "value", F.lit(",{}]")), f"array<struct<{SNAPSHOTS.schema}>>", options)
+    parsed = lines.select(F.col("value").alias("line"), pair.alias("pair"))
+    fields = parsed.select("line", F.inline_outer(F.when(F.size("pair") == 2, F.slice("pair", 1, 1))))
     return fields.withColumn("intact", F.least(*map(F.isnotnull, SNAPSHOTS.required)))

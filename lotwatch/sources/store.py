@@ -8,16 +8,18 @@ simply be started again. The store has one writer at a time and never deletes a
 
 import json
 import uuid
+from bisect import bisect_left
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from datetime import date, datetime, time
+from itertools import count
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from lotwatch.functions.times import instant, utc_date
-from lotwatch.session import session_setting
+from lotwatch.session import micros_in_parquet
 from lotwatch.sources.files import Folder
 from lotwatch.sources.tables import Table
 
@@ -47,19 +49,20 @@ def _may_hold(folder: str, days: DayFilter | None) -> bool:
     return days is None or days(day)
 
 
+def _version_file(number: int) -> str:
+    return f"{_VERSIONS}/{number:012d}.json"
+
+
 class Version:
-    """The tables as they stood when this object was made. Later commits don't affect its reads.
+    """The tables after a given number of commits. Later commits don't affect its reads.
 
     ``notes`` holds small values that must change together with the tables, such as the last batch
     that a stream has applied.
     """
 
-    def __init__(self, spark: SparkSession, root: Folder):
-        self.spark = spark
-        self._root = root
-        published = [name for name in root.names(_VERSIONS) if name.endswith(".json")]
-        state = json.loads(root.read_text(f"{_VERSIONS}/{published[-1]}")) if published else {}
-        self.number: int = state.get("number", 0)
+    def __init__(self, spark: SparkSession, root: Folder, number: int):
+        self.spark, self.number, self._root = spark, number, root
+        state = json.loads(root.read_text(_version_file(number))) if number else {}
         self.folders: dict[str, list[str]] = state.get("folders", {})
         self.notes: dict[str, int] = state.get("notes", {})
 
@@ -86,6 +89,12 @@ class Version:
         start, end = instant(datetime.combine(first, time.min)), instant(datetime.combine(last, time.max))
         return self.read(table, lambda day: first <= day <= last).where(F.col(table.day_column).between(start, end))
 
+    def appended_since(self, table: Table, number: int) -> DataFrame | None:
+        """The rows added after an earlier version, or ``None`` if the table was also changed in other ways."""
+        earlier = set(Version(self.spark, self._root, number).folders.get(table.name, []))
+        folders = self._selected(table, None)
+        return self._scan(table, [new for new in folders if new not in earlier]) if earlier <= set(folders) else None
+
     def _selected(self, table: Table, days: DayFilter | None) -> list[str]:
         return [folder for folder in self.folders.get(table.name, []) if _may_hold(folder, days)]
 
@@ -109,9 +118,9 @@ class Commit(Version):
         """Leave the table without rows."""
         self.folders[table.name] = []
 
-    def adopt(self, table: Table, path: str) -> None:
+    def adopt(self, table: Table, paths: list[str]) -> None:
         """Make existing files the table's content without copying them. They are only ever read."""
-        self.folders[table.name] = [Folder(self.spark, path).uri]
+        self.folders[table.name] = [Folder(self.spark, path).uri for path in paths]
         self.notes.pop(self._id_note(table), None)
 
     def append(self, table: Table, rows: DataFrame) -> Written:
@@ -165,10 +174,9 @@ class Commit(Version):
         return Written(self._scan(table, added), seen["rows"])
 
     def _publish(self) -> None:
-        number = self.number + 1
         draft = f"{_VERSIONS}/{uuid.uuid4().hex}.draft"
-        self._root.write_text(draft, json.dumps({"number": number, "folders": self.folders, "notes": self.notes}))
-        self._root.rename(draft, f"{_VERSIONS}/{number:012d}.json")
+        self._root.write_text(draft, json.dumps({"folders": self.folders, "notes": self.notes}))
+        self._root.rename(draft, _version_file(self.number + 1))
 
 
 def _save(table: Table, rows: DataFrame, path: str) -> dict[str, int]:
@@ -184,9 +192,7 @@ def _save(table: Table, rows: DataFrame, path: str) -> dict[str, int]:
     if table.id_column:
         counts.append(F.max(table.id_column).alias("highest id"))
     observation = Observation()
-
-    # Spark's default timestamp encoding carries no statistics, so time filters could skip nothing.
-    with session_setting(rows.sparkSession, "spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS"):
+    with micros_in_parquet(rows.sparkSession):
         rows.observe(observation, *counts).write.save(path, table.file_format, partitionBy=partition_columns)
     return observation.get
 
@@ -199,9 +205,18 @@ class MarketStore:
         self._root = Folder(spark, root)
         self.root = self._root.uri
 
+    def _newest(self) -> int:
+        """Versions are numbered without gaps, so a few probes find the last one however many there are."""
+
+        def is_missing(number: int) -> bool:
+            return not self._root.exists(_version_file(number))
+
+        beyond = next(number for number in (2**power for power in count()) if is_missing(number))
+        return bisect_left(range(1, beyond), True, lo=beyond // 2, key=is_missing)
+
     def current(self) -> Version:
         """The newest published version, for reading several tables consistently."""
-        return Version(self.spark, self._root)
+        return Version(self.spark, self._root, self._newest())
 
     def read(self, table: Table, days: DayFilter | None = None) -> DataFrame:
         """One table of the newest published version."""
@@ -213,7 +228,7 @@ class MarketStore:
 
         Raises ``FileExistsError`` if another writer published in the meantime.
         """
-        commit = Commit(self.spark, self._root)
+        commit = Commit(self.spark, self._root, self._newest())
         before = (dict(commit.folders), dict(commit.notes))
         yield commit
         if (commit.folders, commit.notes) != before:

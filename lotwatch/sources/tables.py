@@ -157,6 +157,11 @@ def table_path(data_dir: str, table: Table) -> str:
     return f"{data_dir.rstrip('/')}/{table.name}.parquet"
 
 
+def read_files(spark: SparkSession, path: str, table: Table) -> DataFrame:
+    """Scan Parquet files under a table's declared schema."""
+    return spark.read.schema(table.schema).parquet(path)
+
+
 def read_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
-    """Scan a source table under its declared schema."""
-    return spark.read.schema(table.schema).parquet(table_path(data_dir, table))
+    """Scan one table of a folder of source tables."""
+    return read_files(spark, table_path(data_dir, table), table)

@@ -1,6 +1,6 @@
 """Structured Streaming jobs that keep a store current.
 
 Each job is a ``StreamJob``: a micro-batch changes the job's output and its state in one commit,
-together with the batch number. State lives in tables and not in Spark's state store because it
-must often be kept forever, and because a table lets one item's rows be handled by many tasks.
+together with the batch number. Spark's state store is used where a watermark bounds the state and
+no key is hot. State per item lives in tables, which let many tasks share one item's rows.
 """

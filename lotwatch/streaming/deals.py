@@ -47,6 +47,7 @@ class HourlyVolume(StreamJob):
     """
 
     name = "hourly_volume"
+    feed_tables = (DEALS,)
 
     def prepare(self, deals: DataFrame) -> DataFrame:
         # Copies can differ in quantity, so that is judged only once the first copy is known.
@@ -72,6 +73,7 @@ class BuyoutBursts(StreamJob):
     """
 
     name = "buyout_bursts"
+    feed_tables = (DEALS,)
 
     def __init__(self, store: MarketStore, max_pause_seconds: int = 60, min_deals: int = 5):
         super().__init__(store)

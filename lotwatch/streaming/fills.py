@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lotwatch.functions.prices import unit_price
-from lotwatch.functions.times import instant, shifted
+from lotwatch.functions.times import instant
 from lotwatch.operators.cleaning import poll_quotes
-from lotwatch.operators.quote_matching import QUOTE_LIFETIME, with_first_fill
+from lotwatch.operators.quote_matching import QUOTE_LIFETIME, quote_fills
 from lotwatch.sources.store import Commit
-from lotwatch.sources.tables import Table
+from lotwatch.sources.tables import DEALS, QUOTE_POLLS, Table
 from lotwatch.streaming.job import StreamJob
 from lotwatch.streaming.quotes import QUOTE_COLUMNS
 
@@ -29,6 +29,7 @@ class QuoteFills(StreamJob):
     """
 
     name = "quote_fills"
+    feed_tables = (QUOTE_POLLS, DEALS)
 
     def prepare(self, polls: DataFrame, deals: DataFrame) -> DataFrame:
         quotes = poll_quotes(polls).select(F.lit(True), "poll_id", "item_url", "fetched_at", "min_price")
@@ -59,6 +60,6 @@ class QuoteFills(StreamJob):
 
 
 def _fills(events: DataFrame) -> DataFrame:
-    quotes = events.where("is_quote").drop("is_quote").toDF(*QUOTE_COLUMNS).distinct()
+    quotes = events.where("is_quote").drop("is_quote").toDF(*QUOTE_COLUMNS)
     deals = events.where(~F.col("is_quote")).drop("is_quote").toDF("deal_id", "item_url", "deal_ts", "unit_price")
-    return with_first_fill(quotes, deals).where(F.isnotnull("deal_id"))
+    return quote_fills(quotes, deals)

@@ -3,7 +3,7 @@
 from abc import ABC, abstractmethod
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -13,20 +13,23 @@ from lotwatch.sources.store import Commit, MarketStore
 from lotwatch.sources.tables import Table
 
 
-def read_feed(spark: SparkSession, path: str, table: Table, max_batch_size: str | None = None) -> DataFrame:
-    """The Parquet files that appear under ``path`` as a stream, in batches of at most a size such as ``"50g"``."""
-    reader = spark.readStream.schema(table.schema).option("recursiveFileLookup", True)
-    return (reader.option("maxBytesPerTrigger", max_batch_size) if max_batch_size else reader).parquet(path)
-
-
 class StreamJob(ABC):
     """A continuous job over a store. Started again on the same store, it resumes where it stopped."""
 
     name: str
+    feed_tables: tuple[Table, ...]
 
     def __init__(self, store: MarketStore):
         self.store = store
 
+    def read_feeds(self, *folders: str, max_batch_bytes: int | None = None) -> list[DataFrame]:
+        """The Parquet files that appear in one folder per feed, as streams under the declared schemas."""
+        options = {"recursiveFileLookup": True} | ({"maxBytesPerTrigger": max_batch_bytes} if max_batch_bytes else {})
+        return [
+            self.store.spark.readStream.load(folder, "parquet", table.schema, **options)
+            for folder, table in zip(folders, self.feed_tables, strict=True)
+        ]
+
     def prepare(self, *feeds: DataFrame) -> DataFrame:
         """The stream that is cut into batches; by default the job's only feed as it is."""
         (feed,) = feeds
@@ -47,7 +50,9 @@ class StreamJob(ABC):
         """Process the feeds ``every`` so often, such as ``"1 minute"``; by default, what is there and then stop."""
         writer = self.prepare(*feeds).writeStream.foreachBatch(self._apply_once)
         writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-        return writer.start(checkpointLocation=f"{self.store.root}/_checkpoints/{self.name}")
+        # No job has anything to write for a batch without input.
+        with session_setting(self.store.spark, "spark.sql.streaming.noDataMicroBatches.enabled", "false"):
+            return writer.start(checkpointLocation=f"{self.store.root}/_checkpoints/{self.name}")
 
     def finish(self) -> None:
         """Declare that the feeds have ended for good. Call it only while the job is stopped."""

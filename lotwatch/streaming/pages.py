@@ -5,16 +5,17 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lotwatch.distributed.throttle import throttle
 from lotwatch.functions.times import shifted
-from lotwatch.operators.items import REFRESH_WAIT, first_new_cards, select_watchlist
-from lotwatch.operators.pages import BASE_URL, PAGE_ORDER, extract_catalog, is_ok_page, parse_item_pages
+from lotwatch.operators.items import REFRESH_WAIT, first_new_cards, select_watchlist, throttle_quotes
+from lotwatch.operators.marks import not_overtaken
+from lotwatch.operators.pages import BASE_URL, PAGE_ORDER, extract_catalog, page_fault
 from lotwatch.operators.signals import BuyRule
 from lotwatch.plans import refresh
-from lotwatch.session import cached
+from lotwatch.plans.page_load import append_deals, screen_pages
+from lotwatch.session import checkpointed
 from lotwatch.sources.snapshots import spread_over_cores
 from lotwatch.sources.store import Commit, MarketStore
-from lotwatch.sources.tables import ITEMS, TRACED_DEALS, Table
+from lotwatch.sources.tables import ITEMS, SNAPSHOTS, TRACED_DEALS, Table
 from lotwatch.streaming.job import StreamJob
 
 REGISTRATIONS = Table(
@@ -32,15 +33,15 @@ class IngestDeals(StreamJob):
     """
 
     name = "ingest_deals"
+    feed_tables = (SNAPSHOTS,)
 
     def __init__(self, store: MarketStore, zone: str = "UTC"):
         super().__init__(store)
         self.zone = zone
 
     def apply(self, batch: DataFrame, commit: Commit) -> None:
-        with cached(parse_item_pages(spread_over_cores(batch))) as pages:
-            chosen = pages.where(is_ok_page())
-            refresh.append_page_deals(commit, pages, chosen, refresh.page_fault(), zone=self.zone, page_by_page=True)
+        load = screen_pages(commit, spread_over_cores(batch), page_fault(), self.zone)
+        append_deals(commit, not_overtaken(load.rows))
 
     def result(self) -> DataFrame:
         """The stored deals that came from pages, each with its ``page_id``."""
@@ -55,6 +56,7 @@ class BuySignals(StreamJob):
     """
 
     name = "buy_signals"
+    feed_tables = (SNAPSHOTS,)
 
     def __init__(
         self,
@@ -74,13 +76,10 @@ class BuySignals(StreamJob):
             return
         watched = select_watchlist(commit.read(ITEMS), self.watchlist)
         is_due = F.isnull("last_updated") | (F.col("fetched_at") >= shifted("last_updated", self.wait))
-        fault = refresh.refresh_fault()
-        with (
-            cached(refresh.pages_of(spread_over_cores(batch), watched, is_due)) as pages,
-            cached(throttle(pages.where(fault.isNull()), "item_url", PAGE_ORDER, self.wait)) as accepted,
-        ):
-            refresh.append_page_deals(commit, pages, accepted, fault, zone=self.zone, page_by_page=True)
-            refresh.store_page_quotes(commit, accepted)
+        load = refresh.screen_item_pages(commit, spread_over_cores(batch), watched, is_due, self.zone)
+        accepted = checkpointed(throttle_quotes(load.pages, PAGE_ORDER, self.wait))
+        append_deals(commit, not_overtaken(load.rows.join(accepted, "page_id", "left_semi")))
+        refresh.store_page_quotes(commit, accepted)
         refresh.store_signals(commit, self.watchlist, as_of, self.rule)
 
     def result(self) -> DataFrame:
@@ -91,6 +90,7 @@ class RegisterItems(StreamJob):
     """Inserts an item for the first catalog card that arrives with a new URL, and announces it once."""
 
     name = "register_items"
+    feed_tables = (SNAPSHOTS,)
 
     def __init__(self, store: MarketStore, base_url: str = BASE_URL):
         super().__init__(store)

@@ -6,19 +6,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lotwatch.distributed.keyed import last_per_key, salted_join
-from lotwatch.distributed.ordered import Running, over_time
-from lotwatch.distributed.quantiles import nearest_rank, values_at_ranks
-from lotwatch.distributed.throttle import throttle
-from lotwatch.functions.times import shifted, utc_date
-from lotwatch.operators.cleaning import poll_quotes
-from lotwatch.operators.deals import with_unit_prices
-from lotwatch.operators.items import REFRESH_WAIT, is_after_last_update
+from lotwatch.functions.times import MINUTE, shifted, utc_date
+from lotwatch.operators.cleaning import POLL_ORDER, poll_quotes
+from lotwatch.operators.items import REFRESH_WAIT, is_after_last_update, throttle_quotes
+from lotwatch.operators.quote_matching import bargain_changes
 from lotwatch.operators.signals import BuyRule
-from lotwatch.plans.quotes import POLL_ORDER, append_price_log, as_observations
+from lotwatch.plans.quotes import append_price_log, as_observations
 from lotwatch.plans.upkeep import RETENTION_DAYS, expire_observations, is_expired
-from lotwatch.session import cached
+from lotwatch.session import cached, checkpointed
 from lotwatch.sources.store import Commit, MarketStore
-from lotwatch.sources.tables import DEALS, ITEMS, TRACED_PRICE_LOG, Table
+from lotwatch.sources.tables import DEALS, ITEMS, QUOTE_POLLS, TRACED_PRICE_LOG, Table
 from lotwatch.streaming.job import StreamJob
 
 QUOTE_COLUMNS = {"poll_id": "bigint", "item_url": "string", "fetched_at": "timestamp", "min_price": "double"}
@@ -38,6 +35,7 @@ class ThrottleQuotes(StreamJob):
     """
 
     name = "throttle_quotes"
+    feed_tables = (QUOTE_POLLS,)
 
     def __init__(self, store: MarketStore, wait: timedelta = REFRESH_WAIT):
         super().__init__(store)
@@ -53,9 +51,8 @@ class ThrottleQuotes(StreamJob):
             waits = recent.groupBy("item_url").agg(shifted(F.max("fetched_at"), self.wait).alias("due_at"))
             waiting = salted_join(batch, waits, ["item_url"], "left", spread_by=["poll_id"])
             due = waiting.where(F.isnull("due_at") | (F.col("fetched_at") >= F.col("due_at"))).drop("due_at")
-        with cached(due) as quotes:
-            commit.append(THROTTLED_QUOTES, throttle(quotes, "item_url", POLL_ORDER, self.wait))
-            self.advance_clocks(commit, quotes, clock=F.col("fetched_at"))
+        commit.append(THROTTLED_QUOTES, throttle_quotes(due, POLL_ORDER, self.wait))
+        self.advance_clocks(commit, batch, clock=F.col("fetched_at"))
 
     def result(self) -> DataFrame:
         return self.store.read(THROTTLED_QUOTES)
@@ -65,6 +62,7 @@ class ItemQuotes(StreamJob):
     """Keeps each item's price at its newest quote, whatever the order in which polls arrive."""
 
     name = "item_quotes"
+    feed_tables = (QUOTE_POLLS,)
 
     def prepare(self, polls: DataFrame) -> DataFrame:
         return poll_quotes(polls)
@@ -86,28 +84,25 @@ class PriceLog(StreamJob):
     """Logs each poll once under its item's name, and drops what is more than ``days`` behind the newest poll."""
 
     name = "price_log"
+    feed_tables = (QUOTE_POLLS,)
 
     def __init__(self, store: MarketStore, days: float = RETENTION_DAYS):
         super().__init__(store)
         self.retention = timedelta(days=days)
 
+    def prepare(self, polls: DataFrame) -> DataFrame:
+        # A poll behind this watermark has expired, so Spark may forget it and drop its late copies.
+        delay = f"{self.retention // MINUTE + 2} minutes"
+        return polls.withWatermark("fetched_at", delay).dropDuplicates(POLL_ORDER)
+
     def apply(self, batch: DataFrame, commit: Commit) -> None:
-        self.advance_clocks(commit, batch, clock=F.col("fetched_at"))
-        first_day = batch.agg(utc_date(F.min("fetched_at"))).first()[0]
-        if first_day is None:
-            return
-        clock = self.clock(commit, "clock")
-        cutoff = clock - self.retention
-        expire_observations(commit, cutoff)
-
-        # A repeated poll is either still in the log or, like its first copy, too old for it.
-        logged = commit.read_days(TRACED_PRICE_LOG, first_day).select("poll_id")
-        observations = (
-            as_observations(batch.distinct(), commit.read(ITEMS))
-            .where(F.isnotnull("name") & F.isnotnull("price") & ~is_expired(cutoff))
-            .join(logged, "poll_id", "left_anti")
-        )
-        append_price_log(commit, observations, clock, ["poll_id"])
+        with cached(batch) as polls:
+            self.advance_clocks(commit, polls, clock=F.col("fetched_at"))
+            if clock := self.clock(commit, "clock"):
+                cutoff = clock - self.retention
+                expire_observations(commit, cutoff)
+                is_wanted = F.isnotnull("name") & F.isnotnull("price") & ~is_expired(cutoff)
+                append_price_log(commit, as_observations(polls, commit.read(ITEMS)).where(is_wanted), clock, ["poll_id"])
 
     def result(self) -> DataFrame:
         """The log, in which ``source`` and ``source_id`` name each observation's poll or stored id."""
@@ -123,6 +118,7 @@ class BargainAlerts(StreamJob):
     """
 
     name = "bargain_alerts"
+    feed_tables = (QUOTE_POLLS,)
 
     def __init__(self, store: MarketStore, rule: BuyRule = BuyRule()):
         super().__init__(store)
@@ -132,28 +128,14 @@ class BargainAlerts(StreamJob):
         return poll_quotes(polls).where(F.col("min_price") > 0)
 
     def apply(self, batch: DataFrame, commit: Commit) -> None:
-        quotes = batch.distinct().withColumn("deal_date", F.date_sub(utc_date("fetched_at"), 1))
-        priced = salted_join(quotes, self._day_prices(batch, commit), ["item_url", "deal_date"], "left", spread_by=["poll_id"])
-        verdicts = {"buy_below": self.rule.buy_below(), "bargain": self.rule.signal() == "BUY"}
+        day_before = F.date_sub(utc_date("fetched_at"), 1)
+        deals = commit.read_days(DEALS, *batch.agg(F.min(day_before), F.max(day_before)).first())
         on_bargain = commit.read(ITEMS_ON_BARGAIN)
-        with cached(priced.withColumns(verdicts)) as judged:
-            previous = {"previous": Running(F.max, F.struct(*POLL_ORDER, "bargain"))}
-            bargains = over_time(judged, ["item_url"], POLL_ORDER, previous).where("bargain")
-            carried = on_bargain.withColumn("carried", F.lit(True))
-            compared = salted_join(bargains, carried, ["item_url"], "left", spread_by=["poll_id"])
-            commit.append(BARGAIN_ALERTS, compared.where(~F.coalesce("previous.bargain", "carried", F.lit(False))))
+        changes = checkpointed(bargain_changes(batch, deals, on_bargain, self.rule))
+        commit.append(BARGAIN_ALERTS, changes.where("bargain"))
 
-            latest = last_per_key(judged.select("item_url", *POLL_ORDER, "bargain"), ["item_url"], POLL_ORDER)
-            still = on_bargain.join(latest, "item_url", "full").where(F.coalesce("bargain", F.lit(True)))
-            commit.replace(ITEMS_ON_BARGAIN, still)
+        latest = last_per_key(changes.select("item_url", *POLL_ORDER, "bargain"), ["item_url"], POLL_ORDER)
+        commit.replace(ITEMS_ON_BARGAIN, on_bargain.join(latest, "item_url", "full").where(F.coalesce("bargain", F.lit(True))))
 
     def result(self) -> DataFrame:
         return self.store.read(BARGAIN_ALERTS)
-
-    def _day_prices(self, batch: DataFrame, commit: Commit) -> DataFrame:
-        """The percentile price per item and date, from only those stored days that the batch looks back to."""
-        day_before = F.date_sub(utc_date("fetched_at"), 1)
-        first_day, last_day = batch.agg(F.min(day_before), F.max(day_before)).first()
-        deals = with_unit_prices(commit.read_days(DEALS, first_day, last_day)).withColumn("deal_date", utc_date("deal_ts"))
-        rank = {"percentile_price": nearest_rank(self.rule.percentile)}
-        return values_at_ranks(deals, ["item_url", "deal_date"], "unit_price", rank, size_as="deal_count")

@@ -5,16 +5,14 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lotwatch.session import scratch_folder
+from lotwatch.session import micros_in_parquet, scratch_folder
 from lotwatch.sources.files import Folder
-from lotwatch.sources.tables import Table
-from lotwatch.streaming.job import StreamJob, read_feed
+from lotwatch.streaming.job import StreamJob
 
 
 class Recording(NamedTuple):
-    """The rows of a declared table, and the numeric or time column in whose order they arrived."""
+    """The rows of one feed, and the numeric or time column in whose order they arrived."""
 
-    table: Table
     rows: DataFrame
     arrival: str
 
@@ -22,14 +20,15 @@ class Recording(NamedTuple):
 def replay(job: StreamJob, *recordings: Recording, batches: int = 3) -> DataFrame:
     """Deliver each recording to ``job`` as a feed, in about equal batches, and return the final result.
 
-    The job is stopped after each delivery and resumed from its checkpoint, as a scheduler would do.
+    The job is stopped after each delivery and resumed from its checkpoint, as under a scheduler.
     """
     spark = job.store.spark
     work = Folder(spark, scratch_folder(spark, "replay"))
     for feed, recording in enumerate(recordings):
-        _with_batch_number(recording, batches).write.partitionBy("batch").parquet(f"{work.uri}/waiting/{feed}")
+        with micros_in_parquet(spark):
+            _with_batch_number(recording, batches).write.partitionBy("batch").parquet(f"{work.uri}/waiting/{feed}")
         work.make(f"delivered/{feed}")
-    feeds = [read_feed(spark, f"{work.uri}/delivered/{feed}", each.table) for feed, each in enumerate(recordings)]
+    feeds = job.read_feeds(*(f"{work.uri}/delivered/{feed}" for feed in range(len(recordings))))
 
     for batch in range(batches):
         for feed in range(len(recordings)):
@@ -44,6 +43,5 @@ def _with_batch_number(recording: Recording, batches: int) -> DataFrame:
     """Cut the recording at quantiles of its arrival column, which needs neither a sort nor a shuffle."""
     arrival = F.col(recording.arrival).cast("double")
     shares = [number / batches for number in range(1, batches)]
-    bounds = recording.rows.select(arrival.alias("arrival")).approxQuantile("arrival", shares, 0.01 / batches)
-    number = sum(((arrival > bound).cast("int") for bound in bounds), F.lit(0))
-    return recording.table.conform(recording.rows).withColumn("batch", number)
+    bounds = recording.rows.select(arrival.alias("arrival")).approxQuantile("arrival", shares, 0.05 / batches)
+    return recording.rows.withColumn("batch", F.size(F.filter(F.lit(bounds), lambda bound: bound < arrival)))

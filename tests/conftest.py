@@ -4,6 +4,9 @@ import pytest
 
 from lotwatch.session import build_session
 from lotwatch.sources.store import MarketStore
+from tests.odd_market import odd_tables, write_tables
+
+pytest.register_assert_rewrite("tests.comparison")
 
 
 @pytest.fixture(scope="session")
@@ -12,6 +15,7 @@ def spark(tmp_path_factory):
         "local[*]",
         {
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
             "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": "8",
             # Half an hour off UTC, with a clock change in March: no result may depend on it.
@@ -28,6 +32,11 @@ def data_root():
     return os.environ["TEST_DATA_DIR"]
 
 
+@pytest.fixture(scope="session")
+def odd_dir(tmp_path_factory):
+    return write_tables(tmp_path_factory.mktemp("odd"), odd_tables(seed=1))
+
+
 @pytest.fixture
 def store(spark, tmp_path):
     return MarketStore(spark, str(tmp_path / "store"))

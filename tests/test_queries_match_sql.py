@@ -3,9 +3,11 @@
 import pyarrow.compute as pc
 import pytest
 
+from lotwatch.distributed.hot_keys import HOT_ROWS_SETTING
 from lotwatch.queries import estimates, models
 from lotwatch.queries.registry import QUERIES
 from lotwatch.queries.sql import load_sql
+from lotwatch.session import session_setting
 from tests.comparison import assert_same_rows, connect
 
 EXACT = [name for name, query in QUERIES.items() if query.__module__ not in (estimates.__name__, models.__name__)]
@@ -36,4 +38,10 @@ def check_against_sql(spark, data_dir, name):
 
 @pytest.mark.parametrize("name", EXACT)
 def test_query_matches_its_sql(spark, data_root, name):
-    assert len(check_against_sql(spark, f"{data_root}/sf0.01", name)) > 0
+    check_against_sql(spark, f"{data_root}/sf0.001", name)
+
+
+@pytest.mark.parametrize("name", EXACT)
+def test_query_matches_its_sql_on_odd_rows_with_a_hot_item(spark, odd_dir, name):
+    with session_setting(spark, HOT_ROWS_SETTING, "70"):
+        assert len(check_against_sql(spark, odd_dir, name)) > 0
