@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 SALTS = 8
 ID_LANES = 65_536
+BROADCAST_BYTES = 16 * 2**20
 
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **totals: Column) -> DataFrame:
@@ -51,6 +52,18 @@ def salted_join(
     return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
 
 
+def selective_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], *, spread_by: Sequence[str]) -> DataFrame:
+    """An inner ``salted_join`` for a lookup that is usually a tiny part of a large table.
+
+    Spark would judge it by the large table and shuffle all facts before learning better. So the
+    lookup is measured first, and broadcast if it is within ``BROADCAST_BYTES``.
+    """
+    size = lookup.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+    if size <= BROADCAST_BYTES:
+        return facts.join(F.broadcast(lookup), list(keys))
+    return salted_join(facts, lookup, keys, "inner", spread_by=spread_by)
+
+
 def with_group_totals(
     rows: DataFrame, keys: Sequence[str], totals: Mapping[str, Column], *, spread_by: Sequence[str], hot: bool
 ) -> DataFrame:

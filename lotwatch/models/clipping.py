@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lotwatch.distributed.keyed import salted_join
+from lotwatch.distributed.keyed import selective_join
 from lotwatch.distributed.quantiles import price_band
 from lotwatch.operators.deals import genuine_deals
 from lotwatch.session import checkpointed
@@ -44,7 +44,7 @@ def clipped_reference_prices(deals: DataFrame, sigmas: float = 3.0) -> DataFrame
         unsettled = outcome.where(~F.col("settled")).select("item_url", *start)
         if unsettled.isEmpty():
             return reduce(DataFrame.unionByName, finished)
-        resumed = salted_join(prices, unsettled, ["item_url"], "inner", spread_by=["deal_id"])
+        resumed = selective_join(prices, unsettled, ["item_url"], spread_by=["deal_id"])
         remaining = resumed.where(F.col("unit_price").between(F.col("floor"), F.col("ceiling")))
 
 

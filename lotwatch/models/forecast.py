@@ -7,7 +7,7 @@ the smallest error over all items is used.
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from lotwatch.functions.prices import price_from_log
@@ -17,32 +17,25 @@ from lotwatch.session import checkpointed
 
 HALF_LIVES_DAYS = (0.5, 1.0, 2.0, 4.0, 8.0)
 
-# The number of an item's latest trading days that a forecast rests on.
-MEMORY = 14
-
 
 def next_day_price_forecast(deals: DataFrame, target: date, percentile: float = 0.9) -> DataFrame:
-    """Per item traded before ``target``: its ``last_price``, the ``forecast_price``, and the ``actual_price`` if known."""
-    latest_days = Window.partitionBy("item_url").orderBy("deal_date")
-    day = F.struct(
-        F.unix_date("deal_date").alias("number"), F.sqrt("deal_count").alias("weight"), F.log("day_price").alias("log_price")
-    )
+    """Per item traded before ``target``: its ``last_price``, ``forecast_price`` and, if known, ``actual_price``."""
+    item_days, deal_date = Window.partitionBy("item_url").orderBy("deal_date"), F.col("deal_date")
+    all_days = item_days.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     history = checkpointed(
         day_prices(genuine_deals(deals), percentile)
-        .where(F.col("deal_date") <= target)
+        .where(deal_date <= target)
         .withColumns(
             {
-                "memory": F.collect_list(day).over(latest_days.rowsBetween(1 - MEMORY, 0)),
-                "next_date": F.lead("deal_date").over(latest_days),
-                "next_price": F.lead("day_price").over(latest_days),
+                "age": F.date_diff(F.max(F.when(deal_date < target, deal_date)).over(all_days), deal_date),
+                "next_price": F.lead("day_price").over(item_days),
             }
         )
-        .where(F.col("deal_date") < target)
-        .withColumn("forecasts", F.array(*map(_smoothed, HALF_LIVES_DAYS)))
-        .drop("memory")
+        .where(deal_date < target)
+        .withColumn("forecasts", F.array(*(_smoothed(half_life, item_days) for half_life in HALF_LIVES_DAYS)))
     )
 
-    is_last = F.isnull("next_date") | (F.col("next_date") == target)
+    is_last = F.col("age") == 0
     candidates = [F.col("forecasts")[index] for index in range(len(HALF_LIVES_DAYS))]
     errors = history.where(~is_last).agg(*(F.avg(F.abs(each - F.log("next_price"))) for each in candidates)).first()
     best = min(range(len(candidates)), key=lambda index: errors[index] or 0.0)
@@ -54,11 +47,8 @@ def next_day_price_forecast(deals: DataFrame, target: date, percentile: float =
     )
 
 
-def _smoothed(half_life: float) -> Column:
-    """The weighted mean log price of the days in ``memory``."""
-
-    def weight(day: Column) -> Column:
-        return day.weight * F.pow(0.5, (F.unix_date("deal_date") - day.number) / half_life)
-
-    weighted = F.aggregate("memory", F.lit(0.0), lambda total, day: total + weight(day) * day.log_price)
-    return weighted / F.aggregate("memory", F.lit(0.0), lambda total, day: total + weight(day))
+def _smoothed(half_life: float, days_so_far: WindowSpec) -> Column:
+    """The weighted mean log price up to each day. A day so old that its weight underflows keeps its own."""
+    weight, log_price = F.sqrt("deal_count") * F.pow(0.5, F.col("age") / half_life), F.log("day_price")
+    mean = F.try_divide(F.sum(weight * log_price).over(days_so_far), F.sum(weight).over(days_so_far))
+    return F.coalesce(mean, log_price)

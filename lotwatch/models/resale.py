@@ -4,6 +4,7 @@ A logistic regression on how the price needed for that margin compares with what
 in the day and the week before the quote. Only whole hours before the quote are looked at.
 """
 
+import math
 from datetime import datetime
 
 from pyspark.ml.classification import LogisticRegression
@@ -11,10 +12,11 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lotwatch.distributed.hot_keys import colocated, split_by_heat
 from lotwatch.distributed.keyed import salted_join
 from lotwatch.functions.times import HOUR, as_utc, instant, period_number
 from lotwatch.operators.deals import paid_deals
-from lotwatch.operators.quote_matching import RESALE_HORIZON, with_best_resale_price
+from lotwatch.operators.quote_matching import RESALE_HORIZON, deals_around, with_best_resale_price
 from lotwatch.session import checkpointed
 
 LOOKBACK_HOURS = (24, 168)
@@ -40,43 +42,46 @@ def resale_chances(
         raise ValueError("the outcomes of all training quotes must be known before scoring starts")
     is_training, is_scored = F.col("fetched_at") < instant(train_until), F.col("fetched_at") >= instant(score_from)
     wanted = (F.col("min_price") > 0) & (is_training | is_scored) & (F.col("fetched_at") < instant(score_until))
-    quotes, sales = quotes.where(wanted).distinct(), paid_deals(deals)
-
-    resold = F.coalesce(F.col("best_price") * buy_factor > F.col("min_price"), F.lit(False))
-    labelled = with_best_resale_price(quotes, sales).withColumns({"resold": resold, "hour": period_number("fetched_at", HOUR)})
-    described = salted_join(labelled, _market_before(quotes, sales), ["item_url", "hour"], "inner", spread_by=["poll_id"])
-    features = _features(F.log(F.col("min_price")) - F.log(F.lit(buy_factor)))
-    examples = checkpointed(described.select(*quotes.columns, "resold", features.alias("features")))
-
+    quotes = checkpointed(quotes.where(wanted).distinct())
+    sales = paid_deals(deals_around(quotes, deals, (max(LOOKBACK_HOURS) + 1) * HOUR, RESALE_HORIZON))
+    examples = checkpointed(_examples(quotes, sales, buy_factor))
     chance = _fit(examples.where(is_training))
     return examples.where(is_scored).select("poll_id", "item_url", "min_price", "resold", chance.alias("chance"))
 
 
-def _market_before(quotes: DataFrame, sales: DataFrame) -> DataFrame:
-    """For each item and hour with quotes, statistics of the log prices in each lookback before that hour."""
+@split_by_heat("item_url")
+def _examples(quotes: DataFrame, sales: DataFrame, buy_factor: float, *, hot: bool) -> DataFrame:
+    """The quotes with their outcome and their ``features``."""
+    resold = F.coalesce(F.col("best_price") * buy_factor > F.col("min_price"), F.lit(False))
+    labelled = with_best_resale_price(quotes, sales, hot=hot).withColumn("hour", period_number("fetched_at", HOUR))
+    market = _market_before(quotes, sales, hot)
+    described = salted_join(labelled, market, ["item_url", "hour"], "inner", spread_by=["poll_id"], hot=hot)
+    features = _features(F.log("min_price") - math.log(buy_factor))
+    return described.select(*quotes.columns, resold.alias("resold"), features.alias("features"))
+
+
+def _market_before(quotes: DataFrame, sales: DataFrame, hot: bool) -> DataFrame:
+    """For each item and hour with quotes, the count, sum and summed squares of the log prices in each lookback."""
     log_price = F.col("log_price")
+    paid = sales.select("item_url", period_number("deal_ts", HOUR).alias("hour"), F.log("unit_price").alias("log_price"))
+    quoted = quotes.select("item_url", period_number("fetched_at", HOUR).alias("hour"))
+    sums = {"deals": F.count(log_price), "total": F.sum(log_price), "squares": F.sum(log_price * log_price)}
     hours = (
-        sales.select("item_url", period_number("deal_ts", HOUR).alias("hour"), F.log("unit_price").alias("log_price"))
-        .unionByName(quotes.select("item_url", period_number("fetched_at", HOUR).alias("hour")), allowMissingColumns=True)
+        colocated(paid.unionByName(quoted, allowMissingColumns=True), "item_url", hot)
         .groupBy("item_url", "hour")
-        .agg(
-            F.bool_or(log_price.isNull()).alias("quoted"),
-            F.count(log_price).alias("deals"),
-            F.sum(log_price).alias("total"),
-            F.sum(log_price * log_price).alias("squares"),
-            F.max(log_price).alias("highest"),
-        )
+        .agg(F.bool_or(log_price.isNull()).alias("quoted"), *(total.alias(name) for name, total in sums.items()))
     )
 
-    def statistics(length: int) -> Column:
-        before = Window.partitionBy("item_url").orderBy("hour").rangeBetween(-length, -1)
-        deals, total, squares = (F.sum(column).over(before) for column in ("deals", "total", "squares"))
-        mean = F.try_divide(total, deals)
-        spread = F.sqrt(F.greatest(F.try_divide(squares, deals) - mean * mean, F.lit(_LEAST_SPREAD**2)))
-        highest = F.max("highest").over(before)
-        return F.struct(deals.alias("deals"), mean.alias("mean"), spread.alias("spread"), highest.alias("highest"))
+    # Spark adds up a sliding frame anew for every row; the difference of two running sums takes one pass.
+    def running_sum(name: str, hours_back: int) -> Column:
+        frame = Window.partitionBy("item_url").orderBy("hour").rangeBetween(Window.unboundedPreceding, -hours_back)
+        return F.coalesce(F.sum(name).over(frame), F.lit(0))
 
-    past = {f"past_{length}": statistics(length) for length in LOOKBACK_HOURS}
+    past = {
+        f"{name}_{length}": running_sum(name, 1) - running_sum(name, length + 1)
+        for name in sums
+        for length in LOOKBACK_HOURS
+    }
     return hours.withColumns(past).where("quoted").select("item_url", "hour", *past)
 
 
@@ -84,9 +89,10 @@ def _features(needed: Column) -> Column:
     """How far the log price ``needed`` lies below recent ones. ``tanh`` keeps freak prices from dominating."""
     features = []
     for length in LOOKBACK_HOURS:
-        past = F.col(f"past_{length}")
-        room = F.tanh((past["mean"] - needed) / (3 * past["spread"]))
-        features += [room, F.tanh((past["highest"] - needed) / past["spread"]), F.log1p(past["deals"]), F.signum(past["deals"])]
+        deals = F.col(f"deals_{length}")
+        mean = F.try_divide(f"total_{length}", deals)
+        spread = F.sqrt(F.greatest(F.try_divide(f"squares_{length}", deals) - mean * mean, F.lit(_LEAST_SPREAD**2)))
+        features += [F.tanh((mean - needed) / (3 * spread)), F.log(spread), F.log1p(deals), F.signum(deals)]
     return F.array(*(F.coalesce(feature, F.lit(0.0)) for feature in features))
 
 

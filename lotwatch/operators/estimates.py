@@ -61,18 +61,14 @@ def approx_distinct_deals(deals: DataFrame) -> DataFrame:
         F.hll_sketch_agg(F.xxhash64("item_url"), HLL_LOG_SIZE).alias("items"),
     )
 
-    def estimate(sketch: str) -> Column:
-        return F.least(F.hll_sketch_estimate(F.hll_union_agg(sketch)), F.sum("rows"))
-
-    return (
-        daily.withColumn("period", F.explode(F.array(F.col("day").cast("string"), F.lit("all"))))
-        .groupBy("period")
-        .agg(
-            F.sum("rows").alias("stored_rows"),
-            estimate("sales").alias("distinct_deals"),
-            estimate("items").alias("distinct_items"),
-        )
-    )
+    stored = F.coalesce(F.sum("rows"), F.lit(0))
+    measures = [
+        stored.alias("stored_rows"),
+        F.least(F.hll_sketch_estimate(F.hll_union_agg("sales")), stored).alias("distinct_deals"),
+        F.least(F.hll_sketch_estimate(F.hll_union_agg("items")), stored).alias("distinct_items"),
+    ]
+    by_day = daily.groupBy("day").agg(*measures).withColumn("day", F.col("day").cast("string"))
+    return daily.agg(F.lit("all").alias("period"), *measures).union(by_day)
 
 
 def filter_block_count(sales: int) -> int:

@@ -43,16 +43,22 @@ def daily_price_bars(deals: DataFrame, *, hot: bool) -> DataFrame:
     )
 
 
-def hourly_volume(sales: DataFrame) -> DataFrame:
-    """Volume and price range per item and UTC hour, from deals that are free of copies."""
-    by_hour = genuine_deals(sales).groupBy("item_url", hour_start("deal_ts").alias("hour_start"))
-    return by_hour.agg(*volume(), F.min("unit_price").alias("low_price"), F.max("unit_price").alias("high_price"))
-
-
-def combine_hourly_volume(hours: DataFrame) -> DataFrame:
-    """Merge rows of ``hourly_volume`` that cover different sales of the same item and hour."""
-    by_hour = hours.groupBy("item_url", "hour_start")
-    return by_hour.agg(*combined_volume(), F.min("low_price").alias("low_price"), F.max("high_price").alias("high_price"))
+def add_to_hourly_volume(hours: DataFrame, sales: DataFrame) -> DataFrame:
+    """Volume and price range per item and UTC hour, from earlier totals and the ``sales`` that they lack."""
+    single_sales = genuine_deals(sales).select(
+        "item_url",
+        hour_start("deal_ts").alias("hour_start"),
+        F.lit(1).alias("deal_count"),
+        F.col("quantity").alias("pieces"),
+        F.col("price").alias("turnover"),
+        F.col("unit_price").alias("low_price"),
+        F.col("unit_price").alias("high_price"),
+    )
+    return (
+        hours.unionByName(single_sales)
+        .groupBy("item_url", "hour_start")
+        .agg(*combined_volume(), F.min("low_price").alias("low_price"), F.max("high_price").alias("high_price"))
+    )
 
 
 @split_by_heat("item_url")

@@ -11,7 +11,7 @@ from lotwatch.distributed.ordered import Running, over_time, with_totals_as_of
 from lotwatch.functions.prices import unit_price
 from lotwatch.functions.times import DAY, HOUR, MICROSECOND, SECOND, elapsed, period_number, shifted, utc_date
 from lotwatch.operators.cleaning import POLL_ORDER
-from lotwatch.operators.deals import with_unit_prices
+from lotwatch.operators.deals import LOOKBACK, with_unit_prices
 from lotwatch.operators.price_history import day_prices, trailing_percentiles
 from lotwatch.operators.signals import BuyRule
 from lotwatch.session import checkpointed
@@ -38,12 +38,23 @@ def deals_with_prevailing_quote(
     )
 
 
-@split_by_heat("item_url")
-def backtest_buy_signals(quotes: DataFrame, deals: DataFrame, rule: BuyRule = BuyRule(), *, hot: bool) -> DataFrame:
+def deals_around(quotes: DataFrame, deals: DataFrame, before: timedelta, after: timedelta) -> DataFrame:
+    """The deals from ``before`` the first quote to ``after`` the last, as a filter that reaches the scan."""
+    first, last = quotes.agg(F.unix_micros(F.min("fetched_at")), F.unix_micros(F.max("fetched_at"))).first()
+    start, end = (F.timestamp_micros(F.lit(micros).cast("bigint")) for micros in (first, last))
+    return deals.where(F.col("deal_ts").between(shifted(start, -before), shifted(end, after)))
+
+
+def backtest_buy_signals(quotes: DataFrame, deals: DataFrame, rule: BuyRule = BuyRule()) -> DataFrame:
     """Apply the buy rule to each distinct quote, on the 24 whole hours before it.
 
     For a buy, ``resold_at`` is the first deal within the next day that paid the percentile price or more.
     """
+    return _backtest(quotes, deals_around(quotes, deals, LOOKBACK + HOUR, RESALE_HORIZON), rule)
+
+
+@split_by_heat("item_url")
+def _backtest(quotes: DataFrame, deals: DataFrame, rule: BuyRule, *, hot: bool) -> DataFrame:
     hourly = quotes.withColumn("hour", period_number("fetched_at", HOUR) - 1)
     prices = trailing_percentiles(deals, rule.percentile, hourly, hot=hot)
     judged = salted_join(hourly.distinct(), prices, ["item_url", "hour"], "left", spread_by=["poll_id"], hot=hot)

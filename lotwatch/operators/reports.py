@@ -6,7 +6,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lotwatch.distributed.keyed import salted_join
+from lotwatch.distributed.keyed import selective_join
 from lotwatch.distributed.ordered import number_rows
 from lotwatch.distributed.quantiles import values_at_ranks
 
@@ -14,8 +14,8 @@ from lotwatch.distributed.quantiles import values_at_ranks
 def item_deal_history(items: DataFrame, deals: DataFrame, name: str) -> DataFrame:
     """All deals of the items with this name, newest first. An item without deals gets one empty row."""
     named = items.where(F.col("name") == name).select("name", "item_url")
-    # As one left join, this could only broadcast the deals; as two joins, Spark can broadcast the items.
-    sold = salted_join(deals.drop("name"), named, ["item_url"], "inner", spread_by=["deal_id"])
+    # A left join cannot broadcast its left side, so the unsold items are added separately.
+    sold = selective_join(deals.drop("name"), named, ["item_url"], spread_by=["deal_id"])
     unsold = named.join(sold.select("item_url").distinct(), "item_url", "left_anti")
     return (
         sold.unionByName(unsold, allowMissingColumns=True)

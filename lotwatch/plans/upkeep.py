@@ -1,6 +1,6 @@
 """Keeping the store clean. Every job can run alone; ``run_store_upkeep`` runs the regular ones in order."""
 
-from datetime import datetime, timedelta
+from datetime import date, datetime, timedelta
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -29,8 +29,7 @@ class Removal(NamedTuple):
 def repair_row_colors(store: MarketStore) -> Written:
     """Strip style syntax from the stored colors. The rows read back tell which deals ``changed``."""
     with store.commit() as commit:
-        repaired = rules.repair_row_colors(commit.read(TRACED_DEALS))
-        return commit.replace(TRACED_DEALS.extended(changed="boolean"), repaired)
+        return commit.rewrite(TRACED_DEALS.extended(changed="boolean"), rules.repair_row_colors)
 
 
 def deduplicate_deals(store: MarketStore) -> Removal:
@@ -110,10 +109,14 @@ def is_expired(cutoff: datetime) -> Column:
 
 def expire_observations(commit: Commit, cutoff: datetime) -> Removal:
     """Drop the observations before the UTC time ``cutoff``. Partitions of later days are not touched."""
-    expired, old_days = is_expired(cutoff), lambda day: day <= cutoff.date()
-    removed = commit.read(TRACED_PRICE_LOG, old_days).where(expired).count()
+
+    def is_old(day: date) -> bool:
+        return day <= cutoff.date()
+
+    expired = is_expired(cutoff)
+    removed = commit.read(TRACED_PRICE_LOG, is_old).where(expired).count()
     if removed:
-        commit.rewrite(TRACED_PRICE_LOG, old_days, lambda log: log.where(~expired))
+        commit.rewrite(TRACED_PRICE_LOG, lambda log: log.where(~expired), is_old)
     return Removal(commit.read(TRACED_PRICE_LOG), removed)
 
 

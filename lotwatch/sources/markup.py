@@ -16,19 +16,19 @@ _MARKUP = rf"""
   | [!?/a-zA-Z].*
 """
 
-# Nearly all of a page is tidy two-cell rows without ids. Taking each as one token halves the time.
-_NO_ID = r"""(?:[ ](?!id=)[a-z-]++="[^"<>]*+")*+"""
-_INLINE = rf"[^<]*+(?:<(?:b{_NO_ID}>[^<]*+</b|span{_NO_ID}>[^<]*+</span|!--[^>-]++--)>[^<]*+)*+"
+# Nearly all of a page is tidy two-cell rows. Taking each as one token halves the time.
+_CLASS = r"""(?:[ ]class="[^"]*+")?+"""
+_INLINE = rf"[^<]*+(?:<(?:b>[^<]*+</b|span{_CLASS}>[^<]*+</span|!--[^>-]++--)>[^<]*+)*+"
 _TIDY_ROW = rf"""
-    tr{_NO_ID}> [^<]*+ <td(?P<first_attributes>{_NO_ID})>(?P<first>{_INLINE})</td>
-    [^<]*+ <td{_NO_ID}>(?P<second>{_INLINE})</td> [^<]*+ </tr>
+    tr{_CLASS}> [^<]*+ <td{_CLASS}(?:[ ]style="(?P<style>[^"&]*+)")?> (?P<first>{_INLINE}) </td>
+    [^<]*+ <td{_CLASS}> (?P<second>{_INLINE}) </td> [^<]*+ </tr>
 """
 
 _TAG = re.compile(f"<(?:{_MARKUP})", re.DOTALL | re.VERBOSE)
 _TOKEN = re.compile(f"<(?:{_TIDY_ROW}|{_MARKUP})", re.DOTALL | re.VERBOSE)
 _ATTRIBUTE = re.compile(rf"""([^{_SPACE}/=]+)(?:[{_SPACE}]*=[{_SPACE}]*(?:"([^"]*)"|'([^']*)'|([^{_SPACE}]*)))?""")
-_WORD = re.compile(f"[^{_SPACE}]+")
-_UNTIDY_TEXT = re.compile(r"[<&\t\n\f\r]")
+_SPACES = re.compile(f"[{_SPACE}]+")
+_UNTIDY_SPACE = re.compile(f"[{_SPACE}](?:[{_SPACE}]+|(?<! ))")
 _OVERLONG_CODE_POINT = re.compile(r"&#[0-9]{100,};?")
 
 _ROW = "whole row"
@@ -52,10 +52,8 @@ def _decoded(text: str) -> str:
 
 
 def _text_of(markup: str) -> str:
-    if "  " not in markup and not _UNTIDY_TEXT.search(markup):
-        return markup.strip(" ")
     between_tags = _TAG.split(markup)[:: _TAG.groups + 1]
-    return " ".join(_WORD.findall("".join(map(_decoded, between_tags))))
+    return _UNTIDY_SPACE.sub(" ", "".join(map(_decoded, between_tags))).strip(" ")
 
 
 class Page:
@@ -66,7 +64,7 @@ class Page:
 
     def __init__(self, html: str, whole_rows: bool = False):
         self._html = html
-        self._tokens = list((_TOKEN if whole_rows else _TAG).finditer(html))
+        self._tokens = list((_TOKEN if whole_rows and "\0" not in html else _TAG).finditer(html))
         self._names = [_ROW if token.lastgroup == "second" else (token["name"] or "").lower() for token in self._tokens]
         # Of a run of whole rows, only the first can end another element.
         pairs = enumerate(pairwise(["", *self._names]))
@@ -78,8 +76,11 @@ class Page:
         """For every start tag, the number of the token before which its element ends."""
         names, ends, opened = self._names, [len(self._names)] * len(self._names), []
         for tag in self._tags:
-            name, is_end = names[tag], names[tag][0] == "/"
-            if rule := ((name[1:],), ()) if is_end else _IMPLIED_ENDS.get(name):
+            name = names[tag]
+            if name[0] == "/" and opened and names[opened[-1]] == name[1:]:
+                ends[opened.pop()] = tag
+                continue
+            if rule := ((name[1:],), ()) if name[0] == "/" else _IMPLIED_ENDS.get(name):
                 for element in reversed(opened):
                     if names[element] in rule[0]:
                         while opened and opened[-1] >= element:
@@ -89,13 +90,13 @@ class Page:
                         break
             if name in _VOID:
                 ends[tag] = tag
-            elif not is_end:
+            elif name[0] != "/":
                 opened.append(tag)
         return ends
 
-    def attributes(self, element: int, group: str = "attributes") -> dict[str, str]:
+    def attributes(self, element: int) -> dict[str, str]:
         """The element's decoded attributes by lower-case name. Of a repeated name the first counts."""
-        raw = self._tokens[element][group]
+        raw = self._tokens[element]["attributes"]
         if raw not in self._parsed:
             found = reversed(_ATTRIBUTE.findall(raw))
             self._parsed[raw] = {name.lower(): _decoded("".join(value)) for name, *value in found}
@@ -114,14 +115,16 @@ class Page:
     def with_class(self, wanted: str, inside: int | None = None) -> Iterator[int]:
         """The elements that have this class, in the whole page or inside one element."""
         tags = self._mentions(wanted, inside)
-        return (tag for tag in tags if wanted in _WORD.findall(self.attributes(tag).get("class", "")))
+        return (tag for tag in tags if wanted in _SPACES.split(self.attributes(tag).get("class", "")))
 
     def rows(self, inside: int) -> Iterator[tuple[str, str, str | None] | None]:
-        """For each ``tr`` in an element, the texts of its first two cells and the first one's style, if it has two."""
+        """For each ``tr`` in an element: the texts of its first two cells and the first one's style, or ``None``."""
+        # The cells of all whole rows are cleaned in one go, apart by a character that the page lacks.
+        tidy = [self._tokens[row] for row in self._within(inside) if self._names[row] == _ROW]
+        texts = iter(_text_of("\0".join([f"{row['first']}\0{row['second']}" for row in tidy])).split("\0"))
         for row in self._within(inside):
             if self._names[row] == _ROW:
-                token, style = self._tokens[row], self.attributes(row, "first_attributes").get("style")
-                yield _text_of(token["first"]), _text_of(token["second"]), style
+                yield next(texts).strip(" "), next(texts).strip(" "), self._tokens[row]["style"]
             elif self._names[row] == "tr":
                 cells = self._cells(row)
                 yield (*map(self.text, cells[:2]), self.attributes(cells[0]).get("style")) if len(cells) >= 2 else None

@@ -24,6 +24,7 @@ from lotwatch.sources.files import Folder
 from lotwatch.sources.tables import Table
 
 DayFilter = Callable[[date], bool]
+Change = Callable[[DataFrame], DataFrame]
 
 _VERSIONS = "_versions"
 _DAY = "day"
@@ -125,7 +126,7 @@ class Commit(Version):
 
     def append(self, table: Table, rows: DataFrame) -> Written:
         """Add rows, creating the table if it is absent."""
-        return self._write(table, rows, instead_of=[])
+        return self._write(table, _grouped_by_day(table, rows), instead_of=[])
 
     def append_missing(self, table: Table, rows: DataFrame) -> Written:
         """Add the rows whose key is not stored yet."""
@@ -135,12 +136,16 @@ class Commit(Version):
 
     def replace(self, table: Table, rows: DataFrame) -> Written:
         """Make ``rows`` the whole table, creating it if it is absent."""
-        return self._write(table, rows, instead_of=self._selected(table, None))
+        return self._write(table, _grouped_by_day(table, rows), instead_of=self._selected(table, None))
 
-    def rewrite(self, table: Table, days: DayFilter, change: Callable[[DataFrame], DataFrame]) -> Written:
-        """Replace what ``read(table, days)`` returns by its changed form, leaving other partitions alone."""
+    def rewrite(self, table: Table, change: Change, days: DayFilter | None = None, *, regroup: bool = False) -> Written:
+        """Replace what ``read(table, days)`` returns by its changed form, leaving other partitions alone.
+
+        Rows are written as they were read, without a shuffle. A change that shuffles them should ``regroup``.
+        """
         folders = self._selected(table, days)
-        return self._write(table, change(self._scan(table, folders)), instead_of=folders)
+        changed = change(self._scan(table, folders))
+        return self._write(table, (_grouped_by_day if regroup else _with_day)(table, changed), instead_of=folders)
 
     def last_id(self, table: Table) -> int:
         """The highest id in the table. It is scanned for once, and from then on remembered."""
@@ -156,7 +161,7 @@ class Commit(Version):
 
     def _write(self, table: Table, rows: DataFrame, instead_of: list[str]) -> Written:
         target = f"{table.name}/{uuid.uuid4().hex}"
-        seen = _save(table, table.conform(rows), f"{self._root.uri}/{target}")
+        seen = _save(table, rows, f"{self._root.uri}/{target}")
         if broken := [column for column in table.required if seen[f"null {column}"]]:
             raise ConstraintError(f"{table.name} requires a value in: {', '.join(broken)}")
 
@@ -179,14 +184,20 @@ class Commit(Version):
         self._root.rename(draft, _version_file(self.number + 1))
 
 
+def _with_day(table: Table, rows: DataFrame) -> DataFrame:
+    """``rows`` as they are stored: the declared columns, and the partition column if the table has one."""
+    conformed = table.conform(rows)
+    return conformed.withColumn(_DAY, utc_date(table.day_column)) if table.day_column else conformed
+
+
+def _grouped_by_day(table: Table, rows: DataFrame) -> DataFrame:
+    """The same, rebalanced so that a quiet day gets one file and a busy day is spread over many tasks."""
+    return _with_day(table, rows).hint("rebalance", _DAY) if table.day_column else _with_day(table, rows)
+
+
 def _save(table: Table, rows: DataFrame, path: str) -> dict[str, int]:
     """Write ``rows`` to a new folder, and return what was counted in the same pass."""
-    partition_columns = []
-    if table.day_column:
-        # Rebalancing gives a quiet day one file and spreads a busy day over many tasks.
-        rows = rows.withColumn(_DAY, utc_date(table.day_column)).hint("rebalance", _DAY)
-        partition_columns = [_DAY]
-
+    partition_columns = [_DAY] if table.day_column else []
     counts = [F.count("*").alias("rows")]
     counts += [F.count_if(F.isnull(column)).alias(f"null {column}") for column in table.required]
     if table.id_column:

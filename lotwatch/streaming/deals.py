@@ -7,13 +7,7 @@ from pyspark.sql import functions as F
 
 from lotwatch.functions.times import instant, period_number, shifted, utc_date
 from lotwatch.operators.deals import first_copies, genuine_deals, has_placeholder_time
-from lotwatch.operators.price_history import (
-    VOLUME_COLUMNS,
-    combine_hourly_volume,
-    combined_volume,
-    hourly_volume,
-    volume,
-)
+from lotwatch.operators.price_history import VOLUME_COLUMNS, add_to_hourly_volume, combined_volume, volume
 from lotwatch.session import cached
 from lotwatch.sources.store import Commit, MarketStore
 from lotwatch.sources.tables import DEALS, SALE_KEY, Table
@@ -54,12 +48,15 @@ class HourlyVolume(StreamJob):
         return deals.where(~has_placeholder_time() & (F.col("price") > 0)).select(*VOLUME_COLUMNS)
 
     def apply(self, batch: DataFrame, commit: Commit) -> None:
-        days = set(batch.agg(F.collect_set(utc_date("deal_ts"))).first()[0])
-        seen = commit.read(SEEN_SALES, lambda day: day in days)
+        is_touched = set(batch.agg(F.collect_set(utc_date("deal_ts"))).first()[0]).__contains__
+        seen = commit.read(SEEN_SALES, is_touched)
         new_sales = commit.append(SEEN_SALES, first_copies(batch).join(seen, SALE_KEY, "left_anti"))
+
+        def with_new_sales(hours: DataFrame) -> DataFrame:
+            return add_to_hourly_volume(hours, new_sales.rows)
+
         if new_sales.row_count:
-            added = hourly_volume(new_sales.rows)
-            commit.rewrite(HOURLY_VOLUME, lambda day: day in days, lambda hours: combine_hourly_volume(hours.unionByName(added)))
+            commit.rewrite(HOURLY_VOLUME, with_new_sales, is_touched, regroup=True)
 
     def result(self) -> DataFrame:
         return self.store.read(HOURLY_VOLUME)

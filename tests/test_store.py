@@ -66,7 +66,7 @@ def test_rewriting_some_days_leaves_the_files_of_the_others(store):
     fill(store, PRICE_LOG, [{"name": "a", "price": 1, "observed_at": time} for time in (ago(days=9), NOW, None)])
     (recent_file,) = (path for path in store.read(PRICE_LOG).inputFiles() if "day=2025-03-31" in path)
     with store.commit() as commit:
-        commit.rewrite(PRICE_LOG, lambda day: day < NOW.date(), lambda log: log.where("observed_at IS NULL"))
+        commit.rewrite(PRICE_LOG, lambda log: log.where("observed_at IS NULL"), lambda day: day < NOW.date())
     assert values(store.read(PRICE_LOG), "obs_id") == [2, 3]
     assert recent_file in store.read(PRICE_LOG).inputFiles()
 
