@@ -19,6 +19,7 @@ from lotwatch.session import build_session
 from lotwatch.sources.snapshots import FORMATS, read_snapshots
 from lotwatch.sources.store import MarketStore
 from lotwatch.sources.tables import COLOR_TIERS, ITEM_EXPORT, LEGACY_DEALS, QUOTE_POLLS, WATCHLIST, read_files
+from lotwatch.stored_tables import STORED_TABLES
 from lotwatch.streaming.deals import BuyoutBursts, HourlyVolume
 from lotwatch.streaming.fills import QuoteFills
 from lotwatch.streaming.pages import BuySignals, IngestDeals, RegisterItems
@@ -64,6 +65,7 @@ OPTIONS = {
     "batch_bytes": {"type": int, "help": "the most input that one micro-batch takes"},
     "final": {"action": "store_true", "help": "the feeds have ended, so also write what was held back"},
     "name": {"required": True, "choices": list(QUERIES), "metavar": "NAME", "help": "one of: %(choices)s"},
+    "table": {"required": True, "choices": list(STORED_TABLES), "metavar": "TABLE", "help": "one of: %(choices)s"},
     "data": {"required": True, "help": "a store, or a folder of <table>.parquet"},
     "item": {"help": "the item name, for item_deal_history"},
     "out": {"help": "a new folder for the whole result as Parquet; without it the first rows are shown"},
@@ -89,6 +91,13 @@ def _call(function: Callable, *arguments, **offered):
     return function(*arguments, **{name: value for name, value in offered.items() if name in taken})
 
 
+def _deliver(result: DataFrame, out: str | None) -> None:
+    if out:
+        result.write.parquet(out)
+    else:
+        result.show(truncate=False)
+
+
 def _print_report(store: MarketStore, signals: DataFrame) -> None:
     for signal, items in signals.groupBy("signal").count().orderBy("signal").collect():
         print(f"{signal}: {items}")
@@ -217,6 +226,18 @@ def _summarize(store):
     summaries.build_sale_filter(store)
 
 
+@_command
+def _compact(store, table):
+    """Merge the small folders that frequent appends have left in a table."""
+    print("rows:", upkeep.compact_table(store, STORED_TABLES[table]).row_count)
+
+
+@_command
+def _show(store, table, out):
+    """Show or export a stored table."""
+    _deliver(store.read(STORED_TABLES[table]), out)
+
+
 @_command
 def _status(store):
     """List the folders of every table, and those no longer in use."""
@@ -242,11 +263,7 @@ def _stream(store, job, feeds, every, batch_bytes, final, watchlist, percentile,
 def _query(name, data, as_of, percentile, buy_factor, item, out):
     """Run a ready-made query. It never changes the data."""
     settings = {"as_of": as_of, "percentile": percentile, "buy_factor": buy_factor} | ({"name": item} if item else {})
-    result = _call(QUERIES[name], SparkSession.active(), data, **settings)
-    if out:
-        result.write.parquet(out)
-    else:
-        result.show(truncate=False)
+    _deliver(_call(QUERIES[name], SparkSession.active(), data, **settings), out)
 
 
 def _parser() -> argparse.ArgumentParser:

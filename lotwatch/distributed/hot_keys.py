@@ -48,8 +48,8 @@ def split_by_heat(key: str) -> Callable[[Operator], Operator]:
     """Decorate an operator that treats each value of ``key`` on its own and has a keyword argument ``hot``.
 
     If the caller leaves ``hot`` out, the operator runs with ``hot=False`` on the calm keys of its
-    table arguments and with ``hot=True`` on the hot ones, and the results are united. The key must
-    never be null. Tables without that column are passed whole.
+    table arguments and with ``hot=True`` on the hot ones, and the results are united. Tables without
+    that column are passed whole. Finding the hot keys runs one small job at once.
     """
 
     def is_keyed(argument: object) -> bool:
@@ -68,10 +68,11 @@ def split_by_heat(key: str) -> Callable[[Operator], Operator]:
                 def part(argument: object) -> object:
                     return argument.where(wanted) if is_keyed(argument) else argument
 
-                return operator(*map(part, arguments), hot=heat, **{name: part(value) for name, value in options.items()})
+                named = {name: part(value) for name, value in options.items()}
+                return operator(*map(part, arguments), hot=heat, **named)
 
             is_hot = F.col(key).isin(hot_keys)
-            return run_on(~is_hot, False).unionByName(run_on(is_hot, True))
+            return run_on(~is_hot.eqNullSafe(True), False).unionByName(run_on(is_hot, True))
 
         return split
 

@@ -83,7 +83,8 @@ def with_totals_as_of(
     timeline = asked.withColumn("_is_probe", F.lit(True)).unionByName(values, allowMissingColumns=True)
     events_first = F.isnull("_is_probe") if backwards else F.isnotnull("_is_probe")
     running = {name: Running(total.combine, F.col(name)) for name, total in totals.items()}
-    scanned = over_time(timeline.withColumn("_turn", events_first), keys, [time, "_turn"], running, hot=hot, backwards=backwards)
+    in_turn = timeline.withColumn("_turn", events_first)
+    scanned = over_time(in_turn, keys, [time, "_turn"], running, hot=hot, backwards=backwards)
     answered = scanned.where("_is_probe")
     return (probes.join(answered, instant) if hot else answered).select(*probes.columns, *totals)
 
@@ -101,7 +102,9 @@ def _accumulated(rows: DataFrame, keys: Sequence[str], order: Order, totals: Map
     return rows.withColumns({name: total.combine(name).over(earlier) for name, total in totals.items()})
 
 
-def _accumulated_by_slices(rows: DataFrame, keys: Sequence[str], order: Order, totals: Mapping[str, Running]) -> DataFrame:
+def _accumulated_by_slices(
+    rows: DataFrame, keys: Sequence[str], order: Order, totals: Mapping[str, Running]
+) -> DataFrame:
     # A slice's opening row carries the totals of all earlier slices and sorts before its real rows.
     slice_keys = [*keys, "_slice"]
     openings = _accumulated(_combined(rows, slice_keys, totals), keys, ["_slice"], totals)

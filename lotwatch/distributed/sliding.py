@@ -105,7 +105,7 @@ def _select_in_ranges(
 ) -> tuple[np.ndarray, np.ndarray]:
     """The value at each weighted ``rank`` within ``values[low:high]``, and the rank among its equals.
 
-    This is range selection on a wavelet matrix (Claude, Navarro and Ordóñez, 2015). Each pass
+    This is range selection as in "The wavelet matrix" (Information Systems 47, 2015). Each pass
     decides one bit of every answer, then moves the values with a zero in that bit to the front.
     """
     distinct, codes = np.unique(values, return_inverse=True)

@@ -22,6 +22,9 @@ from lotwatch.session import checkpointed
 # Keeps floating-point noise from removing deals whose prices are all equal.
 SLACK = 1e-9
 
+# What an item carries from one scan of the deals to the next, before the first.
+_START = {"deal_count": 0, "rounds": 0, "floor": 0.0, "ceiling": np.inf}
+
 _OUTCOME = """
     item_url string, deal_count bigint, kept_count bigint, rounds int,
     reference_price double, low_price double, high_price double,
@@ -32,8 +35,7 @@ _OUTCOME = """
 def clipped_reference_prices(deals: DataFrame, sigmas: float = 3.0) -> DataFrame:
     """Per item, the geometric mean and range of the unit prices that survive clipping at ``sigmas`` in log space."""
     prices = genuine_deals(deals).select("item_url", "deal_id", "unit_price")
-    start = {"deal_count": F.lit(0), "rounds": F.lit(0), "floor": F.lit(0.0), "ceiling": F.lit(np.inf)}
-    remaining, finished = prices.withColumns(start), []
+    remaining, finished = prices.withColumns({name: F.lit(value) for name, value in _START.items()}), []
 
     def clip(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return (_clip(batch, sigmas) for batch in batches)
@@ -41,7 +43,7 @@ def clipped_reference_prices(deals: DataFrame, sigmas: float = 3.0) -> DataFrame
     while True:
         outcome = checkpointed(_bands(remaining).mapInArrow(clip, _OUTCOME))
         finished.append(outcome.where("settled").drop("settled", "floor", "ceiling"))
-        unsettled = outcome.where(~F.col("settled")).select("item_url", *start)
+        unsettled = outcome.where(~F.col("settled")).select("item_url", *_START)
         if unsettled.isEmpty():
             return reduce(DataFrame.unionByName, finished)
         resumed = selective_join(prices, unsettled, ["item_url"], spread_by=["deal_id"])
@@ -50,7 +52,7 @@ def clipped_reference_prices(deals: DataFrame, sigmas: float = 3.0) -> DataFrame
 
 def _bands(prices: DataFrame) -> DataFrame:
     """One row per item with the moments of its bands. Their number depends only on its price range."""
-    progress, log_price = ["item_url", "deal_count", "rounds", "floor", "ceiling"], F.log("unit_price")
+    progress, log_price = ["item_url", *_START], F.log("unit_price")
     return (
         prices.groupBy(*progress, price_band(F.col("unit_price")))
         .agg(
@@ -69,7 +71,7 @@ def _clip(items: pa.RecordBatch, sigmas: float) -> pa.RecordBatch:
     """Clip all items of a batch side by side, each until it settles or a cut splits one of its bands."""
     owner = items["bands"].value_parent_indices().to_numpy()
     deals, mean, variance, low, high = (field.to_numpy() for field in items["bands"].flatten().flatten())
-    deal_count, rounds, floor, ceiling = (items[name].to_numpy() for name in ("deal_count", "rounds", "floor", "ceiling"))
+    deal_count, rounds, floor, ceiling = (items[name].to_numpy() for name in _START)
 
     def per_item(values: np.ndarray) -> np.ndarray:
         return np.bincount(owner, values, len(items))

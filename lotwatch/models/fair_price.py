@@ -42,7 +42,8 @@ def fair_prices(deals: DataFrame, tiers: DataFrame, train_until: datetime) -> Da
     for feature, effect in effects.items():
         log_price += effect * F.coalesce(F.col(feature) - usual[feature], F.lit(0.0))
 
-    priced = salted_join(described.where(~is_training), _usual_deals(item_days), ["item_url"], "left", spread_by=["deal_id"])
+    later = described.where(~is_training)
+    priced = salted_join(later, _usual_deals(item_days), ["item_url"], "left", spread_by=["deal_id"])
     return priced.select("deal_id", "item_url", "unit_price", price_from_log(log_price).alias("predicted_price"))
 
 

@@ -63,7 +63,8 @@ def _examples(quotes: DataFrame, sales: DataFrame, buy_factor: float, *, hot: bo
 def _market_before(quotes: DataFrame, sales: DataFrame, hot: bool) -> DataFrame:
     """For each item and hour with quotes, the count, sum and summed squares of the log prices in each lookback."""
     log_price = F.col("log_price")
-    paid = sales.select("item_url", period_number("deal_ts", HOUR).alias("hour"), F.log("unit_price").alias("log_price"))
+    paid = sales.select("item_url", period_number("deal_ts", HOUR), F.log("unit_price"))
+    paid = paid.toDF("item_url", "hour", "log_price")
     quoted = quotes.select("item_url", period_number("fetched_at", HOUR).alias("hour"))
     sums = {"deals": F.count(log_price), "total": F.sum(log_price), "squares": F.sum(log_price * log_price)}
     hours = (
@@ -101,7 +102,7 @@ def _fit(training: DataFrame) -> Column:
     examples, successes = training.agg(F.count("*"), F.count_if("resold")).first()
     if successes in (0, examples):
         return F.lit((successes + 1) / (examples + 2))
-    labelled = training.select(array_to_vector("features").alias("features"), F.col("resold").cast("double").alias("label"))
+    labelled = training.withColumns({"features": array_to_vector("features"), "label": F.col("resold").cast("double")})
     model = LogisticRegression(regParam=1e-3, tol=1e-4).fit(labelled)
     terms = (F.col("features")[index] * float(weight) for index, weight in enumerate(model.coefficients))
     return 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))

@@ -21,7 +21,9 @@ def item_profiles(deals: DataFrame, *, hot: bool) -> DataFrame:
     """The ``FEATURES`` of every item. Its spread is the ratio of its 90th to its 10th percentile price."""
     genuine = genuine_deals(deals)
     ranks = {"cheap": nearest_rank(0.1), "dear": nearest_rank(0.9)}
-    means = genuine.groupBy("item_url").agg(F.avg("unit_price").alias("mean_price"), F.avg("quantity").alias("mean_quantity"))
+    means = genuine.groupBy("item_url").agg(
+        F.avg("unit_price").alias("mean_price"), F.avg("quantity").alias("mean_quantity")
+    )
     return (
         values_at_ranks(genuine, ["item_url"], "unit_price", ranks, size_as="deal_count", hot=hot)
         .join(means, "item_url")

@@ -129,8 +129,8 @@ def unmatched_watchlist_names(watchlist: DataFrame, items: DataFrame) -> DataFra
         .groupBy("loose")
         .agg(F.sum("items").alias("near_items"), F.min("name").alias("suggestion"))
     )
-    matched = salted_join(unmatched.withColumn("loose", loose_name(F.col("name"))), near, ["loose"], "left", spread_by=["name"])
-    return matched.fillna(0, "near_items").drop("loose")
+    loosened = unmatched.withColumn("loose", loose_name(F.col("name")))
+    return salted_join(loosened, near, ["loose"], "left", spread_by=["name"]).fillna(0, "near_items").drop("loose")
 
 
 def item_identity_groups(namings: DataFrame) -> DataFrame:

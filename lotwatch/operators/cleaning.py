@@ -69,12 +69,14 @@ def decode_plain_deals(rows: DataFrame, zone: str = "UTC") -> DataFrame:
     """Flag as ``valid`` the rows whose whole label is a time, and give only those their deal columns."""
     timed = with_parsed(rows, deal_ts=labels.plain_label_time(F.col("label_text"), zone))
     valid = F.col("deal_ts").isNotNull()
-    return timed.withColumns({"valid": valid} | {name: F.when(valid, value) for name, value in PLAIN_DEAL_VALUES.items()})
+    fixed_values = {name: F.when(valid, value) for name, value in PLAIN_DEAL_VALUES.items()}
+    return timed.withColumns({"valid": valid, **fixed_values})
 
 
 def extract_row_colors(rows: DataFrame) -> DataFrame:
     """Read ``style`` two ways: ``row_color`` strips its syntax, ``first_color`` takes its first value."""
-    return rows.withColumns({"row_color": style_color(F.col("style")), "first_color": first_style_value(F.col("style"))})
+    style = F.col("style")
+    return rows.withColumns({"row_color": style_color(style), "first_color": first_style_value(style)})
 
 
 def timed_rows(history: DataFrame, zone: str = "UTC") -> DataFrame:

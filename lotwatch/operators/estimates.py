@@ -28,7 +28,7 @@ def approx_percentile_prices(deals: DataFrame, shares: Mapping[str, float]) -> D
         with_unit_prices(deals)
         .groupBy("item_url")
         .agg(F.count("*").alias("deal_count"), estimates.alias("estimates"))
-        .select("item_url", "deal_count", *(F.col("estimates")[index].alias(name) for index, name in enumerate(shares)))
+        .select("item_url", "deal_count", *_named_estimates(shares))
     )
 
 
@@ -43,9 +43,12 @@ def trailing_sketch_quantiles(sketches: DataFrame, shares: Mapping[str, float],
     window = Window.partitionBy("item_url").orderBy(F.unix_date("deal_date")).rangeBetween(1 - days, 0)
     merged = F.kll_merge_agg_double("sketch", KLL_SIZE).over(window)
     estimates = F.kll_sketch_get_quantile_double(merged, F.lit(list(shares.values())))
-    return sketches.withColumns({"deal_count": F.sum("deal_count").over(window), "estimates": estimates}).select(
-        "item_url", "deal_date", "deal_count", *(F.col("estimates")[index].alias(name) for index, name in enumerate(shares))
-    )
+    windows = sketches.withColumns({"deal_count": F.sum("deal_count").over(window), "estimates": estimates})
+    return windows.select("item_url", "deal_date", "deal_count", *_named_estimates(shares))
+
+
+def _named_estimates(shares: Mapping[str, float]) -> list[Column]:
+    return [F.col("estimates")[index].alias(name) for index, name in enumerate(shares)]
 
 
 def _sale_hash(*salts: Column) -> Column:
@@ -83,7 +86,8 @@ def _with_filter_address(sales: DataFrame, blocks: int) -> DataFrame:
 def _word_masks() -> dict[str, Column]:
     """The one bit that a sale sets in each word of its block, chosen by six hash bits per word."""
     return {
-        word: F.expr(f"shiftleft(1L, int(shiftright(_bits, {6 * number}) & 63))") for number, word in enumerate(FILTER_WORDS)
+        word: F.expr(f"shiftleft(1L, int(shiftright(_bits, {6 * number}) & 63))")
+        for number, word in enumerate(FILTER_WORDS)
     }
 
 

@@ -77,7 +77,9 @@ def merge_item_states(items: DataFrame, states: DataFrame) -> DataFrame:
     measured = ["last_updated", "min_price", "liquidity"]
     best = states.groupBy("item_url").agg(F.max(F.struct(*measured, "name")).alias("_state"))
     action = (
-        F.when(F.isnull("name"), "inserted").when(is_after_last_update("_state.last_updated"), "updated").otherwise("kept")
+        F.when(F.isnull("name"), "inserted")
+        .when(is_after_last_update("_state.last_updated"), "updated")
+        .otherwise("kept")
     )
     return (
         items.join(best, "item_url", "full")

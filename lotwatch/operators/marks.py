@@ -46,7 +46,8 @@ def not_overtaken(rows: DataFrame, *, hot: bool) -> DataFrame:
     """The history rows that also reach the mark as the item's earlier pages have moved it.
 
     A page's newest sale is either stored already or appended, so the mark is a running maximum.
+    Taken oldest first, the rows of one page cannot overtake each other.
     """
-    pages = rows.groupBy("item_url", *PAGE_ORDER).agg(F.max("deal_ts").alias("newest"))
-    marked = over_time(pages, ["item_url"], PAGE_ORDER, {"page_mark": Running(F.max, F.col("newest"))}, hot=hot)
-    return rows.join(marked.select("page_id", "page_mark"), "page_id").where(reaches("page_mark")).drop("page_mark")
+    mark = {"page_mark": Running(F.max, F.col("deal_ts"))}
+    marked = over_time(rows, ["item_url"], [*PAGE_ORDER, "deal_ts"], mark, hot=hot)
+    return marked.where(reaches("page_mark")).drop("page_mark")

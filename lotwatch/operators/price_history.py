@@ -69,7 +69,9 @@ def day_prices(deals: DataFrame, percentile: float, *, hot: bool) -> DataFrame:
     return values_at_ranks(dated, ["item_url", "deal_date"], "unit_price", rank, size_as="deal_count", hot=hot)
 
 
-def trailing_percentiles(deals: DataFrame, percentile: float, windows: DataFrame | None = None, *, hot: bool) -> DataFrame:
+def trailing_percentiles(
+    deals: DataFrame, percentile: float, windows: DataFrame | None = None, *, hot: bool
+) -> DataFrame:
     """``deal_count`` and ``percentile_price`` for each 24-hour window that holds any deals.
 
     A window is given by ``item_url`` and the number of its last ``hour``. Without ``windows``,
@@ -92,7 +94,8 @@ def trailing_percentiles(deals: DataFrame, percentile: float, windows: DataFrame
 def rolling_percentile_prices(deals: DataFrame, percentile: float = 0.9, *, hot: bool) -> DataFrame:
     """The trailing 24-hour percentile price at the end of every hour in which an item was sold."""
     window_end = period_start(F.col("hour") + 1, HOUR).alias("window_end")
-    return trailing_percentiles(deals, percentile, hot=hot).select("item_url", window_end, "deal_count", "percentile_price")
+    prices = trailing_percentiles(deals, percentile, hot=hot)
+    return prices.select("item_url", window_end, "deal_count", "percentile_price")
 
 
 @split_by_heat("name")

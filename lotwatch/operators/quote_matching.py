@@ -100,7 +100,8 @@ def bargain_changes(
     ``on_bargain`` lists the items that were bargains before their first quote here.
     """
     dated = colocated(quotes, "item_url", hot).withColumn("deal_date", F.date_sub(utc_date("fetched_at"), 1))
-    prices = day_prices(with_unit_prices(deals), rule.percentile, hot=hot).withColumnRenamed("day_price", "percentile_price")
+    prices = day_prices(with_unit_prices(deals), rule.percentile, hot=hot)
+    prices = prices.withColumnRenamed("day_price", "percentile_price")
     priced = salted_join(dated, prices, ["item_url", "deal_date"], "left", spread_by=["poll_id"], hot=hot)
     judged = priced.distinct().withColumns({"buy_below": rule.buy_below(), "bargain": rule.signal() == "BUY"})
 

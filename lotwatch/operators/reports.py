@@ -61,7 +61,9 @@ def color_counts(deals: DataFrame) -> DataFrame:
 
 def tier_coverage(tiers: DataFrame, deals: DataFrame) -> DataFrame:
     """Add to each rarity tier the number of deals, and of items, stored with exactly its color."""
-    usage = deals.groupBy("row_color").agg(F.count("*").alias("deal_count"), F.count_distinct("item_url").alias("item_count"))
+    usage = deals.groupBy("row_color").agg(
+        F.count("*").alias("deal_count"), F.count_distinct("item_url").alias("item_count")
+    )
     counts = ["deal_count", "item_count"]
     return tiers.join(usage, "row_color", "left").fillna(0, counts).select(*tiers.columns, *counts)
 

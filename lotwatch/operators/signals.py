@@ -122,7 +122,7 @@ def buy_signals(items: DataFrame, deals: DataFrame, as_of: datetime, rule: BuyRu
     @split_by_heat("item_url")
     def statistics(recent: DataFrame, *, hot: bool) -> DataFrame:
         # If the items are few enough to broadcast, no other item's deals are shuffled.
-        wanted = salted_join(recent, items.select("item_url"), ["item_url"], "left_semi", spread_by=["deal_ts"], hot=hot)
+        wanted = salted_join(recent, items, ["item_url"], "left_semi", spread_by=["deal_ts"], hot=hot)
         return typical_lot_size(wanted, rule, hot=hot)
 
     return (

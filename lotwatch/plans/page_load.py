@@ -22,21 +22,24 @@ class PageLoad(NamedTuple):
     """Pages that were read and screened, ready to be stored.
 
     ``pages`` has the quote of each page without a fault, and ``rows`` their readable history rows
-    that reach the item's mark.
+    that reach the item's mark. ``rejects`` has the faulty pages and the unreadable rows.
     """
 
     pages: DataFrame
     rows: DataFrame
+    rejects: DataFrame
 
 
 def load_page_deals(store: MarketStore, snapshots: DataFrame, zone: str = "UTC") -> Written:
     """Append the new deals on all readable item pages, whose clock is in ``zone``. A second load adds nothing."""
     with store.commit() as commit:
-        return append_deals(commit, screen_pages(commit, snapshots, page_fault(), zone).rows)
+        load = screen_pages(commit, snapshots, page_fault(), zone)
+        commit.append_missing(REJECTS, load.rejects)
+        return append_deals(commit, load.rows)
 
 
 def screen_pages(commit: Commit, snapshots: DataFrame, fault: Column, zone: str) -> PageLoad:
-    """Parse item pages once. Set aside those with a ``fault`` and the unreadable rows of the others.
+    """Parse item pages once, and sort out those with a ``fault``.
 
     Most rows of a page were loaded before and fall below the mark, so what is kept is small.
     """
@@ -52,10 +55,10 @@ def screen_pages(commit: Commit, snapshots: DataFrame, fault: Column, zone: str)
         .where(starts_page() | is_new | ~is_readable)
         .select(*dict.fromkeys([*page_columns, *row_columns, *texts]), "problem", is_new.alias("is_new"))
     )
-    commit.append_missing(REJECTS, rejected(kept.fillna(WHOLE_PAGE, "row_pos"), F.col("problem"), texts, "row_pos"))
     return PageLoad(
         pages=kept.where(starts_page() & (is_readable | F.isnotnull("row_pos"))).select(*page_columns),
         rows=kept.where("is_new").select(*row_columns),
+        rejects=rejected(kept.fillna(WHOLE_PAGE, "row_pos"), F.col("problem"), texts, "row_pos"),
     )
 
 

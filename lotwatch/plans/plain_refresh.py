@@ -20,7 +20,8 @@ def plain_pages(snapshots: DataFrame, zone: str = "UTC") -> DataFrame:
     """Item pages read by the strict rules: their plain ``deals``, ``min_price``, ``liquidity`` and any ``fault``."""
 
     def timed(row: Column) -> Column:
-        return F.struct(plain_label_time(row.label_text, zone).alias("deal_ts"), strict_number_text(row.price_text).alias("number"))
+        deal_ts, number = plain_label_time(row.label_text, zone), strict_number_text(row.price_text)
+        return F.struct(deal_ts.alias("deal_ts"), number.alias("number"))
 
     def priced(row: Column) -> Column:
         return F.struct(row.deal_ts.alias("deal_ts"), exact_decimal(row.number).cast("double").alias("price"))
@@ -60,8 +61,11 @@ def refresh_with_liquidity(store: MarketStore, snapshots: DataFrame, zone: str =
             .select("item_url", "page_id", "position", "deal.*")
             .withColumns({column: F.lit(value) for column, value in PLAIN_DEAL_VALUES.items()})
         )
-        appended = commit.append(TRACED_DEALS, with_new_ids(deals, "deal_id", commit.last_id(DEALS), ["page_id", "position"]))
-        updated = update_item_quotes(commit.read(ITEMS), accepted, PAGE_ORDER, values=["min_price", "liquidity"], only_newer=False)
+        numbered = with_new_ids(deals, "deal_id", commit.last_id(DEALS), ["page_id", "position"])
+        appended = commit.append(TRACED_DEALS, numbered)
+
+        measured = ["min_price", "liquidity"]
+        updated = update_item_quotes(commit.read(ITEMS), accepted, PAGE_ORDER, values=measured, only_newer=False)
         items = commit.replace(ITEMS, updated).rows
 
     counts = appended.rows.groupBy("item_url").agg(F.count("*").alias("appended_deals"))

@@ -18,6 +18,7 @@ from lotwatch.operators.items import (
 from lotwatch.operators.pages import PAGE_ORDER, page_fault
 from lotwatch.operators.signals import BuyRule, buy_signals, render_report
 from lotwatch.plans.page_load import PageLoad, append_deals, screen_pages
+from lotwatch.plans.rejects import REJECTS
 from lotwatch.sources.store import Commit, MarketStore
 from lotwatch.sources.tables import DEALS, ITEMS, Table
 
@@ -111,6 +112,7 @@ def _refresh(
 ) -> DataFrame:
     due = items_due_for_refresh(select_watchlist(commit.read(ITEMS), watchlist), as_of, wait)
     load = screen_item_pages(commit, snapshots, due, is_after_last_update(), zone)
+    commit.append_missing(REJECTS, load.rejects)
     new_deals = append_deals(commit, load.rows).rows.groupBy("item_url").agg(F.count("*").alias("new_deals"))
     items = store_page_quotes(commit, load.pages).withColumnRenamed("updated", "refreshed")
     return items.join(new_deals, "item_url", "left").fillna(0, "new_deals")

@@ -54,11 +54,8 @@ def describe_tables(store: MarketStore, tables: Sequence[Table] = CORE_TABLES) -
 
     def describe(table: Table) -> DataFrame:
         rows = version.read(table)
-        columns = [
-            F.struct(F.lit(name).alias("column_name"), F.lit(position).alias("position"), F.lit(kind).alias("column_type"))
-            for position, (name, kind) in enumerate(rows.dtypes, 1)
-        ]
-        counted = rows.agg(F.count("*").alias("row_count"))
-        return counted.select(F.lit(table.name).alias("table_name"), F.inline(F.array(*columns)), "row_count")
+        columns = [F.struct(*map(F.lit, (name, place, kind))) for place, (name, kind) in enumerate(rows.dtypes, 1)]
+        return rows.groupBy().count().select(F.lit(table.name), F.inline(F.array(*columns)), "count")
 
-    return reduce(DataFrame.unionByName, map(describe, tables))
+    described = reduce(DataFrame.union, map(describe, tables))
+    return described.toDF("table_name", "column_name", "position", "column_type", "row_count")

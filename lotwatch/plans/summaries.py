@@ -21,7 +21,9 @@ DAILY_PRICE_BARS = Table(
     },
     key=tuple(_ITEM_DAY),
 )
-PRICE_SKETCHES = Table("price_sketches", {**_ITEM_DAY, "deal_count": "bigint", "sketch": "binary"}, key=tuple(_ITEM_DAY))
+PRICE_SKETCHES = Table(
+    "price_sketches", {**_ITEM_DAY, "deal_count": "bigint", "sketch": "binary"}, key=tuple(_ITEM_DAY)
+)
 SALE_FILTER = Table("sale_filter", dict.fromkeys(("block", *estimates.FILTER_WORDS), "bigint"), key=("block",))
 
 _FILTER_BLOCKS = "sale_filter.blocks"

@@ -76,6 +76,12 @@ def rebuild_color_tiers(store: MarketStore, tiers: DataFrame) -> Written:
         return commit.replace(COLOR_TIERS, rules.renumber_color_tiers(tiers))
 
 
+def compact_table(store: MarketStore, table: Table) -> Written:
+    """Merge the many small folders that frequent appends leave into few, without changing a row."""
+    with store.commit() as commit:
+        return commit.replace(table, commit.read(table).hint("rebalance"))
+
+
 def run_store_upkeep(store: MarketStore, as_of: datetime, retention_days: float = RETENTION_DAYS) -> dict[str, int]:
     """Repair colors, deduplicate, backfill names, quarantine items, expire the log and report rare items.
 
@@ -123,10 +129,10 @@ def expire_observations(commit: Commit, cutoff: datetime) -> Removal:
 def _quarantine_items(commit: Commit, column: str) -> Removal:
     items = commit.read(ITEMS)
     unmeasured = items.where(is_unmeasured(column))
-    commit.create(QUARANTINED_ITEMS)
     if moved := unmeasured.count():
         # An item that was registered anew and is moved again replaces its earlier row.
         earlier = commit.read(QUARANTINED_ITEMS).join(unmeasured, "item_url", "left_anti")
         commit.replace(QUARANTINED_ITEMS, earlier.unionByName(unmeasured))
         commit.replace(ITEMS, items.where(~is_unmeasured(column)))
+    commit.create(QUARANTINED_ITEMS)
     return Removal(commit.read(ITEMS), moved)

@@ -29,6 +29,11 @@ def percentile_prices(spark: SparkSession, data_dir: str, as_of: datetime = AS_O
     return prices.join(signals.deal_time_span(recent), "item_url")
 
 
+def deal_time_span(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+    """The first and last deal of the last day per item, which shows how fresh its percentile price is."""
+    return signals.deal_time_span(recent_unit_prices(spark, data_dir, as_of))
+
+
 def deals_near_percentile(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """The deals of the last day that were made at their item's percentile price."""
     return signals.deals_near_percentile(recent_unit_prices(spark, data_dir, as_of))

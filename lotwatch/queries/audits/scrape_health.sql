@@ -1,5 +1,6 @@
 WITH page_rows AS {{extract_deal_rows}}, row_counts AS (
-    SELECT page_id, count(*) AS total, count(*) FILTER (label_status <> 'ok') AS labels, count(*) - count(price) AS prices
+    SELECT page_id, count(*) AS total, count(*) FILTER (label_status <> 'ok') AS labels,
+        count(*) - count(price) AS prices
     FROM {{decoded_rows: page_rows}}
     GROUP BY page_id
 )

@@ -10,6 +10,9 @@ WITH scale AS (
     FROM colored LEFT JOIN scale USING (color)
     GROUP BY item_url, tier, level
 ), bases AS (
-    SELECT item_url, first(median_price ORDER BY tier, level) AS base_price FROM variants WHERE tier > 0 GROUP BY item_url
+    SELECT item_url, first(median_price ORDER BY tier, level) AS base_price
+    FROM variants
+    WHERE tier > 0
+    GROUP BY item_url
 )
 SELECT variants.*, median_price / base_price AS premium FROM variants LEFT JOIN bases USING (item_url)

@@ -1,8 +1,10 @@
 """Profiles of the stored deals and items."""
 
+from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lotwatch.operators import liquidity, reports
 from lotwatch.queries.context import AS_OF, source
@@ -36,6 +38,21 @@ def catalog_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.catalog_stats(source(spark, data_dir, ITEMS))
 
 
+def upper_median(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The median price and median liquidity of all items, where items without a value count as lowest."""
+    return _per_item_measure(reports.upper_median, source(spark, data_dir, ITEMS))
+
+
+def count_cheapest_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many items share the lowest price, and the lowest liquidity. Many at 0 point to failed reads."""
+    return _per_item_measure(reports.count_cheapest_items, source(spark, data_dir, ITEMS))
+
+
+def _per_item_measure(summary: Callable[[DataFrame, str], DataFrame], items: DataFrame) -> DataFrame:
+    rows = (summary(items, name).select(F.lit(name).alias("measure"), "*") for name in ("min_price", "liquidity"))
+    return DataFrame.unionByName(*rows)
+
+
 def rank_by_liquidity(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole catalog, from the slowest-selling item to the fastest."""
     return reports.rank_by_liquidity(source(spark, data_dir, ITEMS))

@@ -6,6 +6,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lotwatch.operators import items
 from lotwatch.operators import upkeep as rules
 from lotwatch.operators.reports import tier_coverage
 from lotwatch.plans import setup, upkeep
@@ -54,6 +55,12 @@ def quarantine_bad_deals(spark: SparkSession, data_dir: str) -> DataFrame:
     return moved.rows.select(*DEALS.columns, *rules.DEAL_FAULTS)
 
 
+def mark_unmeasured_items(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A preview of the item quarantine: every item, and whether its liquidity was never measured."""
+    marked = items.mark_unmeasured_items(source(spark, data_dir, ITEMS))
+    return marked.select("item_url", "name", "liquidity", "unmeasured")
+
+
 def quarantine_unmeasured_items(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every item and its ``location``, after those without a liquidity were moved to quarantine."""
     store = scratch_store(spark, data_dir, ITEMS)

@@ -7,6 +7,7 @@ simply be started again. The store has one writer at a time and never deletes a
 """
 
 import json
+import logging
 import uuid
 from bisect import bisect_left
 from collections.abc import Callable, Iterator
@@ -26,6 +27,7 @@ from lotwatch.sources.tables import Table
 DayFilter = Callable[[date], bool]
 Change = Callable[[DataFrame], DataFrame]
 
+_LOG = logging.getLogger(__name__)
 _VERSIONS = "_versions"
 _DAY = "day"
 
@@ -113,7 +115,11 @@ class Commit(Version):
 
     def create(self, table: Table) -> None:
         """Create the table without rows, unless it exists."""
-        self.folders.setdefault(table.name, [])
+        if not self.exists(table):
+            # One empty file shows the columns to readers other than this library.
+            target = self._new_folder(table)
+            table.empty(self.spark).write.save(f"{self._root.uri}/{target}", table.file_format)
+            self.folders[table.name] = [target]
 
     def clear(self, table: Table) -> None:
         """Leave the table without rows."""
@@ -159,8 +165,13 @@ class Commit(Version):
     def _id_note(table: Table) -> str:
         return f"{table.name}.last_id"
 
+    @staticmethod
+    def _new_folder(table: Table) -> str:
+        return f"{table.name}/{uuid.uuid4().hex}"
+
     def _write(self, table: Table, rows: DataFrame, instead_of: list[str]) -> Written:
-        target = f"{table.name}/{uuid.uuid4().hex}"
+        """Write to a new folder, which joins the table only if all required values are there."""
+        target = self._new_folder(table)
         seen = _save(table, rows, f"{self._root.uri}/{target}")
         if broken := [column for column in table.required if seen[f"null {column}"]]:
             raise ConstraintError(f"{table.name} requires a value in: {', '.join(broken)}")
@@ -176,12 +187,14 @@ class Commit(Version):
             self.notes[self._id_note(table)] = max(self.last_id(table), seen["highest id"])
         dropped = set(instead_of)
         self.folders[table.name] = [old for old in self._selected(table, None) if old not in dropped] + added
+        _LOG.info("wrote %d rows of %s to %s", seen["rows"], table.name, target)
         return Written(self._scan(table, added), seen["rows"])
 
     def _publish(self) -> None:
         draft = f"{_VERSIONS}/{uuid.uuid4().hex}.draft"
         self._root.write_text(draft, json.dumps({"folders": self.folders, "notes": self.notes}))
         self._root.rename(draft, _version_file(self.number + 1))
+        _LOG.info("published version %d of %s", self.number + 1, self._root.uri)
 
 
 def _with_day(table: Table, rows: DataFrame) -> DataFrame:

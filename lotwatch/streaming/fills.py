@@ -16,7 +16,8 @@ QUOTE_FILLS = Table("quote_fills", {**QUOTE_COLUMNS, "deal_id": "bigint", "wait_
 
 # Quotes and deals in one shape, so that they can share a stream. ``price`` is per piece.
 FILL_BACKLOG = Table(
-    "fill_backlog", {"is_quote": "boolean", "id": "bigint", "item_url": "string", "time": "timestamp", "price": "double"}
+    "fill_backlog",
+    {"is_quote": "boolean", "id": "bigint", "item_url": "string", "time": "timestamp", "price": "double"},
 )
 
 

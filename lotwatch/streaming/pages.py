@@ -12,6 +12,7 @@ from lotwatch.operators.pages import BASE_URL, PAGE_ORDER, extract_catalog, page
 from lotwatch.operators.signals import BuyRule
 from lotwatch.plans import refresh
 from lotwatch.plans.page_load import append_deals, screen_pages
+from lotwatch.plans.rejects import REJECTS
 from lotwatch.session import checkpointed
 from lotwatch.sources.snapshots import spread_over_cores
 from lotwatch.sources.store import Commit, MarketStore
@@ -41,6 +42,7 @@ class IngestDeals(StreamJob):
 
     def apply(self, batch: DataFrame, commit: Commit) -> None:
         load = screen_pages(commit, spread_over_cores(batch), page_fault(), self.zone)
+        commit.append(REJECTS, load.rejects)
         append_deals(commit, not_overtaken(load.rows))
 
     def result(self) -> DataFrame:
@@ -77,6 +79,7 @@ class BuySignals(StreamJob):
         watched = select_watchlist(commit.read(ITEMS), self.watchlist)
         is_due = F.isnull("last_updated") | (F.col("fetched_at") >= shifted("last_updated", self.wait))
         load = refresh.screen_item_pages(commit, spread_over_cores(batch), watched, is_due, self.zone)
+        commit.append(REJECTS, load.rejects)
         accepted = checkpointed(throttle_quotes(load.pages, PAGE_ORDER, self.wait))
         append_deals(commit, not_overtaken(load.rows.join(accepted, "page_id", "left_semi")))
         refresh.store_page_quotes(commit, accepted)

@@ -102,7 +102,8 @@ class PriceLog(StreamJob):
                 cutoff = clock - self.retention
                 expire_observations(commit, cutoff)
                 is_wanted = F.isnotnull("name") & F.isnotnull("price") & ~is_expired(cutoff)
-                append_price_log(commit, as_observations(polls, commit.read(ITEMS)).where(is_wanted), clock, ["poll_id"])
+                observations = as_observations(polls, commit.read(ITEMS)).where(is_wanted)
+                append_price_log(commit, observations, clock, ["poll_id"])
 
     def result(self) -> DataFrame:
         """The log, in which ``source`` and ``source_id`` name each observation's poll or stored id."""
@@ -135,7 +136,8 @@ class BargainAlerts(StreamJob):
         commit.append(BARGAIN_ALERTS, changes.where("bargain"))
 
         latest = last_per_key(changes.select("item_url", *POLL_ORDER, "bargain"), ["item_url"], POLL_ORDER)
-        commit.replace(ITEMS_ON_BARGAIN, on_bargain.join(latest, "item_url", "full").where(F.coalesce("bargain", F.lit(True))))
+        still_on = on_bargain.join(latest, "item_url", "full").where(F.coalesce("bargain", F.lit(True)))
+        commit.replace(ITEMS_ON_BARGAIN, still_on)
 
     def result(self) -> DataFrame:
         return self.store.read(BARGAIN_ALERTS)

@@ -8,6 +8,9 @@ from tests.odd_market import odd_tables, write_tables
 
 pytest.register_assert_rewrite("tests.comparison")
 
+# The tests run many tiny jobs, for which the JVM's quick compiler is the faster one.
+QUICK_START = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -15,7 +18,7 @@ def spark(tmp_path_factory):
         "local[*]",
         {
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
+            "spark.driver.extraJavaOptions": QUICK_START,
             "spark.driver.memory": "4g",
             "spark.sql.shuffle.partitions": "8",
             # Half an hour off UTC, with a clock change in March: no result may depend on it.

@@ -12,35 +12,38 @@ from lotwatch.sources import tables
 from tests.market import GRAY, SITE, ago, arrow_table, card, history_row, item_html, label, url
 
 # The first item holds a third of all rows. The last two sort differently by code point and in UTF-16.
-ITEM_IDS = ["busy"] * 6 + ["a", "b", "c", "d", "e", "f", "g", "A", "", "x y", "～", "\U0001f600"]
+ITEM_IDS = ["busy"] * 6 + ["a", "b", "c", "d", "e", "f", "g", "A", "", "x y", "\uff5e", "\U0001f600"]
 NAMES = [
     "Янтарный предохранитель",
     "Ёмкий фильтр",
-    "Ёмкий фильтр",
+    "Е\u0308мкий фильтр",
     "ёмкий\xa0 ФИЛЬТР ",
     "O'Hara & <Co>",
     "50% {sale}",
-    "～",
+    "\uff5e",
     "\U0001f600",
     "",
 ]
 UNIT_PRICES = [100, 100, 100, 100, 100.005, 100.01, 99.99, 90, 90, 110, 120.5, 500, 501, 19, 20, 0, -5, 1234567.891]
 QUANTITIES = [1, 1, 1, 1, 1, 2, 5, 5, 3, 0, -2]
 COLORS = [GRAY] * 14 + ["red", "red", "blue", "#EEEEEE", "", "color: red;", "color:red;", "COLOR: red;", " color: red;"]
-STYLES = [f"color: {GRAY};"] * 4 + [None, "", "inherit", "color: red; top: 0;", "\xa0color:a:b\t", "background-color: x"]
+ODD_STYLES = [None, "", "inherit", "color: red; top: 0;", "\xa0color:a:b\t", "background-color: x"]
+STYLES = [f"color: {GRAY};"] * 4 + ODD_STYLES
 GOOD_PRICES = ["100 ₽", "100,00 ₽", "90", "90 ₽", "81", "100,005", "110", "120,5 ₽", "1 234,50 ₽", "20", "500"]
-ODD_PRICES = [None, "", "—", "0", "-5", "1e2", ",5", "5.", ".", "1.234,50", "470 руб.", "1\xa0000", "1&nbsp;000", "\t90\n"]
+SPACED_PRICES = ["1\xa0000", "1&nbsp;000", "\t90\n"]
+ODD_PRICES = [None, "", "—", "0", "-5", "1e2", ",5", "5.", ".", "1.234,50", "470 руб.", *SPACED_PRICES]
 SUFFIXES = [""] * 8 + [" x5", "x2", "\xa0+7", " x0", " X5", " х5", " x5 +3", " x2147483648", " +99999999999", " "]
 ODD_LABELS = [None, "", "вчера", "31.02.2025, 10:00:00 x5", "30.03.2025, 24:00:00", "01.01.0000, 00:00:00"]
-ODD_TIMES = [datetime(1970, 1, 1, tzinfo=UTC), datetime(2025, 1, 1, tzinfo=UTC), datetime(1969, 12, 31, 23, 59, tzinfo=UTC)]
+ODD_TIMES = [datetime(*fields, tzinfo=UTC) for fields in ((1970, 1, 1), (2025, 1, 1), (1969, 12, 31, 23, 59))]
 DIALOGS = ['style="display: none;"'] * 6 + ["hidden", 'style="VISIBILITY: hidden"', 'style="display: block"']
-EXPORTED_NUMBERS = ["5", " 5 ", "24", "7.5", "-.5e+1", "5.", None, "", "0001-01-01 00:00:00", "1e999", "NaN", "1,5", "5d"]
+NOT_MEASURED = "0001-01-01 00:00:00"
+EXPORTED_NUMBERS = ["5", " 5 ", "24", "7.5", "-.5e+1", "5.", None, "", NOT_MEASURED, "1e999", "NaN", "1,5", "5d"]
 EXPORTED_TIMES = [
     "2025-03-30 23:00:00",
     "2025-03-30 23:00:00.0000009",
     "2025-03-30 23:00:00.5",
     "2025-03-30 23:59:59.9999999",
-    "0001-01-01 00:00:00",
+    NOT_MEASURED,
     "2025-02-30 00:00:00",
     "2025-03-30 23:00:00.",
     "2025-03-30",
@@ -67,7 +70,9 @@ def odd_tables(seed):
         return pick(GOOD_PRICES if dice.random() < 0.85 else ODD_PRICES)
 
     def label_text():
-        return pick(["", "", "", "", "Продано "]) + label(moment(), pick(SUFFIXES)) if dice.random() < 0.9 else pick(ODD_LABELS)
+        if dice.random() >= 0.9:
+            return pick(ODD_LABELS)
+        return pick(["", "", "", "", "Продано "]) + label(moment(), pick(SUFFIXES))
 
     def deal(deal_id):
         item_id, quantity = pick(ITEM_IDS[:-1]), pick(QUANTITIES)
@@ -112,7 +117,8 @@ def odd_tables(seed):
 
     def observation(obs_id):
         when = pick([None, instant(), instant(), instant(hours=(166, 167, 168, 169, 900))])
-        return {"obs_id": obs_id, "name": pick(NAMES[:1] * 4 + NAMES), "price": pick([5, 5, 0, -1]), "observed_at": when}
+        name = pick(NAMES[:1] * 4 + NAMES)
+        return {"obs_id": obs_id, "name": name, "price": pick([5, 5, 0, -1]), "observed_at": when}
 
     def fetch():
         return {"item_url": url(pick(ITEM_IDS)), "fetched_at": instant()}
@@ -120,9 +126,10 @@ def odd_tables(seed):
     polls = [{"poll_id": poll_id, **fetch(), "quote_text": price_text()} for poll_id in ids(300)]
     visits = [fetch() for _ in range(120)]
     history = [
-        {"row_id": row_id, **pick(visits), "label_text": label_text(), "price_text": price_text(), "style": pick(STYLES)}
+        dict(pick(visits), row_id=row_id, label_text=label_text(), price_text=price_text(), style=pick(STYLES))
         for row_id in ids(300)
     ]
+    watched = [*NAMES[:2], *NAMES[4:], NAMES[0], "ЁМКИЙ  фильтр", "нет", "нет"]
     tiers = [(GRAY, 2), ("red", 5), ("red", 3), ("blue", None), (None, 3), ("", -1)]
     return [
         (tables.DEALS, [deal(deal_id) for deal_id in ids(900)]),
@@ -130,7 +137,7 @@ def odd_tables(seed):
         (tables.ITEMS, [item(item_id) for item_id in sorted({*ITEM_IDS, "unsold"} - {"c", "g"})]),
         (tables.ITEM_EXPORT, [exported_item() for _ in range(150)]),
         (tables.ITEM_LINKS, [{"item_id": each, "name": pick("abd"), "item_url": url(pick("agz"))} for each in "abz"]),
-        (tables.WATCHLIST, [{"name": name} for name in [*NAMES[:2], *NAMES[4:], NAMES[0], "ЁМКИЙ  фильтр", "нет", "нет"]]),
+        (tables.WATCHLIST, [{"name": name} for name in watched]),
         (tables.COLOR_TIERS, [{"row_color": color, "sort_order": order} for color, order in tiers]),
         (tables.PRICE_LOG, [observation(obs_id) for obs_id in ids(300)]),
         (tables.QUOTE_POLLS, polls + dice.choices(polls, k=60)),

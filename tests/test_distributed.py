@@ -79,7 +79,7 @@ def test_sliding_percentiles_are_exact_across_arrow_batches(spark, dice, hot):
 @both_routes
 @pytest.mark.parametrize("backwards", [False, True])
 def test_running_totals(spark, dice, hot, backwards):
-    rows = [(dice.choice("aab"), NOW + timedelta(seconds=dice.randrange(-50, 50) * 10), number) for number in range(400)]
+    rows = [(dice.choice("aab"), NOW + timedelta(seconds=dice.randrange(-500, 500, 10)), row) for row in range(400)]
     totals = {"total": Running(F.sum, F.col("id"))}
     found = over_time(table(spark, "key time id", rows), ["key"], ["time", "id"], totals, hot=hot, backwards=backwards)
 
@@ -108,7 +108,7 @@ def test_totals_as_of_include_the_probes_own_instant(spark, dice, hot, backwards
     )
 
     def total(key, time):
-        seen = [event[2] for event in events if event[0] == key and (event[1] >= time if backwards else event[1] <= time)]
+        seen = [amount for own, when, amount in events if own == key and (when >= time if backwards else when <= time)]
         return sum(seen) if seen else None
 
     assert values(found, "id", "total") == [(number, total(key, time)) for key, time, number in probes]
@@ -160,7 +160,8 @@ def test_a_salted_join_equals_the_plain_join(spark, dice, how):
 
 
 def test_new_ids_are_unique_and_independent_of_partitioning(spark):
-    first, second = (values(with_new_ids(spark.range(0, 150_000, 1, parts), "new", 41, ["id"]), "id", "new") for parts in (2, 7))
+    layouts = (spark.range(150_000, numPartitions=parts) for parts in (2, 7))
+    first, second = (values(with_new_ids(rows, "new", 41, ["id"]), "id", "new") for rows in layouts)
     assert first == second
     assert len({new for _, new in first if new > 41}) == 150_000
 

@@ -34,7 +34,7 @@ def busy_dir(tmp_path_factory):
         )
     ]
     history = [
-        {"item_url": deal["item_url"], "label_text": label(deal["deal_ts"]), "price_text": repr(deal["price"] + number % 2)}
+        {**deal, "label_text": label(deal["deal_ts"]), "price_text": repr(deal["price"] + number % 2)}
         for number, deal in enumerate(deals[:40_000])
     ]
     return write_tables(tmp_path_factory.mktemp("busy"), [(DEALS, deals), (HISTORY_ROWS, history)])
@@ -58,7 +58,8 @@ def test_percentiles_are_real_prices_within_one_percent_of_their_rank(spark, dat
         prices = exact[row["item_url"]]
         assert row["p50_price"] <= row["p80_price"] <= row["p90_price"]
         for percent in (50, 80, 90):
-            first, last = bisect_left(prices, row[f"p{percent}_price"]) + 1, bisect_right(prices, row[f"p{percent}_price"])
+            estimate = row[f"p{percent}_price"]
+            first, last = bisect_left(prices, estimate) + 1, bisect_right(prices, estimate)
             assert first <= last
             assert first - rank_of(1, prices) <= rank_of(percent, prices) <= last + rank_of(1, prices)
 
@@ -80,7 +81,8 @@ def test_weekly_quantiles_are_within_two_percent_of_their_rank(spark, data_dir):
         assert row["p50_price"] <= row["p90_price"]
         for percent in (50, 90):
             rank, slack = rank_of(percent, prices), rank_of(2, prices)
-            assert prices[max(rank - slack, 1) - 1] <= row[f"p{percent}_price"] <= prices[min(rank + slack, len(prices)) - 1]
+            allowed = prices[max(rank - slack, 1) - 1 : rank + slack]
+            assert allowed[0] <= row[f"p{percent}_price"] <= allowed[-1]
 
 
 def test_distinct_counts_are_within_two_percent(spark, data_dir):
@@ -106,7 +108,8 @@ def test_the_sale_filter_misses_no_stored_sale_and_passes_few_others(spark, data
     found = records(estimates.approx_seen_deal_filter(spark, data_dir))
     assert sorted(row["row_id"] for row in found) == sorted(is_stored)
     assert all(row["maybe_stored"] for row in found if is_stored[row["row_id"]])
-    new = {(row["item_url"], row["deal_ts"], row["price"]): row["maybe_stored"] for row in found if not is_stored[row["row_id"]]}
+    new_rows = (row for row in found if not is_stored[row["row_id"]])
+    new = {(row["item_url"], row["deal_ts"], row["price"]): row["maybe_stored"] for row in new_rows}
     assert sum(new.values()) <= 0.01 * len(new) + 5
 
 

@@ -26,9 +26,15 @@ JOBS = {
         [ITEMS, REJECTS],
     ),
     "load_item_links": (lambda store, read: catalog.load_item_links(store, read(SNAPSHOTS)), [ITEM_LINKS]),
-    "log_quote_prices": (lambda store, read: quotes.log_quote_prices(store, read(SNAPSHOTS), NOW), [REJECTS, PRICE_LOG]),
+    "log_quote_prices": (
+        lambda store, read: quotes.log_quote_prices(store, read(SNAPSHOTS), NOW),
+        [REJECTS, PRICE_LOG],
+    ),
     "update_item_quotes": (lambda store, read: quotes.update_item_quotes(store, read(tables.QUOTE_POLLS)), [ITEMS]),
-    "migrate_legacy_deals": (lambda store, read: imports.migrate_legacy_deals(store, read(tables.LEGACY_DEALS)), [DEALS]),
+    "migrate_legacy_deals": (
+        lambda store, read: imports.migrate_legacy_deals(store, read(tables.LEGACY_DEALS)),
+        [DEALS],
+    ),
     "merge_item_export": (lambda store, read: imports.merge_item_export(store, read(tables.ITEM_EXPORT)), [ITEMS]),
     "quarantine_bad_deals": (lambda store, read: upkeep.quarantine_bad_deals(store), [upkeep.QUARANTINED_DEALS, DEALS]),
     "deduplicate_deals": (lambda store, read: upkeep.deduplicate_deals(store), [DEALS]),
@@ -143,7 +149,8 @@ def test_the_plain_collector_rejects_a_whole_page_for_one_price(spark, store):
     ]
     items = plain_refresh.refresh_with_liquidity(store, frame(spark, SNAPSHOTS, pages))
     assert values(items, "min_price", "liquidity", "last_updated", "appended_deals") == [(7, 1.5, ago(hours=1), 3)]
-    assert values(store.read(DEALS), "price", "enchant_level", "row_color") == [(price, 0, "#EEEEEE") for price in (-6, 5, 5)]
+    stored = values(store.read(DEALS), "price", "enchant_level", "row_color")
+    assert stored == [(price, 0, "#EEEEEE") for price in (-6, 5, 5)]
     assert len(set(values(store.read(DEALS), "deal_id"))) == 3
     assert values(store.read(REJECTS), "page_id", "reason") == [(2, "inexact_price")]
 
@@ -170,9 +177,18 @@ def test_deduplication_reports_how_many_rows_it_removed(store):
     assert values(store.read(DEALS), "deal_id", "quantity") == [(3, 2), (4, 1)]
 
 
+def test_compaction_keeps_the_rows_in_fewer_files(store):
+    for item_id in "abc":
+        fill(store, ITEMS, [{"item_url": item_id}])
+    upkeep.compact_table(store, ITEMS)
+    assert values(store.read(ITEMS), "item_url") == ["a", "b", "c"]
+    assert len(store.read(ITEMS).inputFiles()) == 1
+
+
 def test_rows_that_fail_a_strict_rule_are_stored_as_written(spark, store):
-    history = frame(spark, HISTORY_ROWS, [{"label_text": label(NOW), "price_text": "от 5"}, {"label_text": "x", "price_text": "5"}])
-    export = frame(spark, tables.ITEM_EXPORT, [{"item_url": "a", "name": "b", "min_price": text} for text in ("1", " n/a")])
+    cells = [{"label_text": label(NOW), "price_text": "от 5"}, {"label_text": "x", "price_text": "5"}]
+    dumped = [{"item_url": "a", "name": "b", "min_price": text} for text in ("1", " n/a")]
+    history, export = frame(spark, HISTORY_ROWS, cells), frame(spark, tables.ITEM_EXPORT, dumped)
     validation.validate_prices(store, history)
     validation.validate_plain_labels(store, history)
     imports.import_item_export(store, export)
@@ -183,7 +199,7 @@ def test_rows_that_fail_a_strict_rule_are_stored_as_written(spark, store):
 
 
 def test_damaged_json_lines_are_set_aside(spark, store, tmp_path):
-    page = {"page_id": 1, "url": "u", "fetched_at": "2025-03-30T23:59:59.999999", "html": 'я\r\n" \U0001f600'}
+    page = {"page_id": 1, "url": "u", "fetched_at": "2025-03-30T23:59:59.999999", "html": 'я\r\n"\u2028\U0001f600'}
     intact = [json.dumps(page, ensure_ascii=False), json.dumps(page | {"page_id": 2, "html": ""})]
     # The damaged lines are made up for the test.
     damaged = [
@@ -208,7 +224,7 @@ def test_damaged_json_lines_are_set_aside(spark, store, tmp_path):
 
 @pytest.mark.parametrize(
     ("rows", "complaint"),
-    [([{"item_url": "a"}, {"item_url": "a"}], "repeats the key"), ([{"item_url": "a", "name": None}], "requires a value")],
+    [([{"item_url": "a"}] * 2, "repeats the key"), ([{"item_url": "a", "name": None}], "requires a value")],
 )
 def test_setup_refuses_a_broken_table_and_is_redone_later(store, tmp_path, rows, complaint):
     with pytest.raises(ConstraintError, match=complaint):

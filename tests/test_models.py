@@ -81,7 +81,8 @@ def test_the_price_index_is_the_least_squares_fit(spark, sample_dir):
 
 def test_the_price_index_follows_chains_of_items_and_skips_unconnected_days(spark):
     sales = [("a", 5, 10), ("a", 4, 20), ("b", 4, 500), ("b", 3, 750), ("c", 3, 7), ("d", 2, 1), ("d", 1, 2)]
-    deals = frame(spark, DEALS, [{"item_url": key, "deal_ts": ago(days=days), "price": price} for key, days, price in sales])
+    rows = [{"item_url": key, "deal_ts": ago(days=days), "price": price} for key, days, price in sales]
+    deals = frame(spark, DEALS, rows)
     found = values(price_index.market_price_index(deals), "deal_date", "price_index")
     assert [index for _, index in found] == pytest.approx([50, 100, 150, None, None])
 
@@ -100,8 +101,9 @@ def test_fair_prices_are_finite_for_unseen_items_and_ignore_later_prices(spark,
     deals = source(spark, odd_dir, DEALS).unionByName(
         frame(spark, DEALS, [{"deal_id": -99, "item_url": "unseen", "row_color": "?", "enchant_level": 2**31 - 1}])
     )
+    tiers = source(spark, odd_dir, COLOR_TIERS)
     plain, changed = (
-        as_pandas(fair_price.fair_prices(rows, source(spark, odd_dir, COLOR_TIERS), ago(days=1)), "deal_id").predicted_price
+        as_pandas(fair_price.fair_prices(rows, tiers, ago(days=1)), "deal_id").predicted_price
         for rows in (deals, dearer_from(deals, ago(days=1)))
     )
     assert np.isfinite(np.log(plain)).all()
@@ -116,7 +118,8 @@ def test_the_forecast_beats_the_last_price_without_seeing_the_target_day(spark,
     np.testing.assert_array_equal(found.actual_price, day_prices["2025-03-30"][last.index])
     assert log_error(found.forecast_price, found.actual_price) < 0.95 * log_error(found.last_price, found.actual_price)
 
-    changed = forecast.next_day_price_forecast(dearer_from(source(spark, sample_dir, DEALS), ago(days=1)), date(2025, 3, 30))
+    dearer = dearer_from(source(spark, sample_dir, DEALS), ago(days=1))
+    changed = forecast.next_day_price_forecast(dearer, date(2025, 3, 30))
     np.testing.assert_allclose(as_pandas(changed, "item_url").forecast_price, found.forecast_price, rtol=1e-9)
 
 

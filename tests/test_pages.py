@@ -76,7 +76,7 @@ def test_table_rows(html, expected):
 
 
 CELL_TEXTS = st.text("ab<>&;\"' \n\t\xa0\0₽#1", max_size=12)
-WRAPPERS = st.sampled_from(["{}", "<b>{}</b>", '<span class="sum">{}</span><!-- note -->', "<i><u>{}</u></i>", "{}<br>"])
+WRAPPERS = st.sampled_from(["{}", "<b>{}</b>", '<span class="sum">{}</span><!-- c -->', "<i><u>{}</u></i>", "{}<br>"])
 ROW_SHAPES = st.sampled_from(
     [
         '<tr><td style="{}">{}</td><td>{}</td></tr>',

@@ -36,8 +36,8 @@ def check_against_sql(spark, data_dir, name):
     return actual
 
 
-@pytest.mark.parametrize("name", EXACT)
-def test_query_matches_its_sql(spark, data_root, name):
+@pytest.mark.parametrize("name", [name for name in EXACT if not name.startswith("stream_")])
+def test_batch_query_matches_its_sql(spark, data_root, name):
     check_against_sql(spark, f"{data_root}/sf0.001", name)
 
 

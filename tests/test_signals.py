@@ -48,7 +48,8 @@ def test_a_clock_without_a_zone_is_utc(market):
 
 
 def test_report_lines(market):
-    assert [line for _, line in values(signals.render_report(signals.buy_signals(*market, NOW)), "item_url", "line")] == [
+    report = signals.render_report(signals.buy_signals(*market, NOW))
+    assert [line for _, line in values(report, "item_url", "line")] == [
         "Аук 850.00 ₽, покупали 1 000.00 ₽ х 5 штук. |A| Покупай ниже 900.00 ₽. Есть варианты",
         "Аук 900.00 ₽, покупали 1 000.00 ₽ х 1 штук. |B| Покупай ниже 900.00 ₽. Жди рынка",
         "Нет данных за последние сутки для C.",
@@ -57,13 +58,14 @@ def test_report_lines(market):
 
 
 def test_a_watchlist_can_be_a_list_of_exact_names(spark):
-    items = frame(spark, ITEMS, [{"item_url": str(key), "name": name} for key, name in enumerate(["O'Hara", "o'hara"] * 2)])
+    names = ["O'Hara", "o'hara"] * 2
+    items = frame(spark, ITEMS, [{"item_url": str(key), "name": name} for key, name in enumerate(names)])
     assert values(item_rules.select_watchlist(items, ["O'Hara", "O'Hara", "unknown"]), "item_url") == ["0", "2"]
     assert values(item_rules.select_watchlist(items, []), "item_url") == []
 
 
 def test_an_item_is_due_from_exactly_sixty_minutes(spark):
-    updates = {"almost": ago(minutes=60, microseconds=-1), "exactly": ago(minutes=60), "never": None, "ahead": ago(hours=-2)}
+    updates = {"almost": ago(hours=1, microseconds=-1), "exactly": ago(hours=1), "never": None, "ahead": ago(hours=-2)}
     items = frame(spark, ITEMS, [{"item_url": key, "last_updated": time} for key, time in updates.items()])
     due = item_rules.items_due_for_refresh(items, NOW)
     assert values(due, "item_url", "age_minutes") == [("exactly", 60), ("never", None)]
@@ -71,7 +73,13 @@ def test_an_item_is_due_from_exactly_sixty_minutes(spark):
 
 @pytest.mark.parametrize(
     ("prices", "median", "cheapest"),
-    [([1, 2, 3, 4], 3, 1), ([None, None, 1, 2, 3], 1, 1), ([None, None, 7], None, 1), ([0, 0, 5], 0, 2), ([None], None, 0)],
+    [
+        ([1, 2, 3, 4], 3, 1),
+        ([None, None, 1, 2, 3], 1, 1),
+        ([None, None, 7], None, 1),
+        ([0, 0, 5], 0, 2),
+        ([None], None, 0),
+    ],
 )
 def test_the_median_counts_missing_prices(spark, prices, median, cheapest):
     stats = reports.catalog_stats(frame(spark, ITEMS, [{"min_price": price} for price in prices]))

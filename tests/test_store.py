@@ -54,7 +54,8 @@ def test_the_newest_of_many_versions_is_found(store):
 
 
 def test_reading_some_days_opens_only_their_files(store):
-    times = [ago(days=3), ago(days=1, microseconds=1), ago(days=1), ago(microseconds=1), NOW, datetime(1, 1, 1, tzinfo=UTC)]
+    ancient = datetime(1, 1, 1, tzinfo=UTC)
+    times = [ago(days=3), ago(days=1, microseconds=1), ago(days=1), ago(microseconds=1), NOW, ancient]
     fill(store, DEALS, [{"deal_ts": time} for time in times])
     yesterday = store.current().read_days(DEALS, ago(days=1).date(), ago(days=1).date())
     assert values(yesterday, "deal_ts") == times[2:4]

@@ -125,7 +125,8 @@ def test_failed_labels_fall_back_to_the_placeholder_times(spark):
 
 def test_labels_are_converted_from_the_zone_of_the_page(spark):
     rows = frame(spark, HISTORY_ROWS, [{"label_text": "05.03.2025, 01:00:00"}])
-    assert records(cleaning.decode_deal_labels(rows, "Europe/Moscow"))[0]["deal_ts"] == datetime(2025, 3, 4, 22, tzinfo=UTC)
+    decoded = cleaning.decode_deal_labels(rows, "Europe/Moscow")
+    assert records(decoded)[0]["deal_ts"] == datetime(2025, 3, 4, 22, tzinfo=UTC)
 
 
 def test_plain_labels(spark):
@@ -146,7 +147,7 @@ def test_row_colors(spark):
     expected = {
         "color: red; top: 0;": ("red top: 0", "red"),
         "background-color: black; color: red;": ("background-black red", "black"),
-        "\xa0COLOR: Red　": ("COLOR: Red", "Red"),
+        "\xa0COLOR: Red\u3000": ("COLOR: Red", "Red"),
         "a:b:c": ("a:b:c", "b"),
         "inherit; color: red": ("inherit red", None),
         "color:": ("color:", ""),
@@ -184,7 +185,7 @@ def test_price_format(spark):
 
 
 def test_loose_names(spark):
-    expected = {" ЁМКИЙ\xa0\t фильтр ": "ёмкий фильтр", "TITLE": "title", "": ""}
+    expected = {" Е\u0308МКИЙ\xa0\t фильтр ": "ёмкий фильтр", "TITLE": "title", "": ""}
     assert evaluated(spark, loose_name, expected) == expected
 
 
@@ -211,4 +212,5 @@ def test_exported_times(spark):
         "2025-02-29 00:00:00": (None, "bad_time"),
     }
     columns = ("last_updated", "status")
-    assert outcomes(spark, cleaning.parse_item_export, "last_updated", expected, *columns, table=ITEM_EXPORT) == expected
+    found = outcomes(spark, cleaning.parse_item_export, "last_updated", expected, *columns, table=ITEM_EXPORT)
+    assert found == expected
