@@ -6,7 +6,7 @@ A command is a function below. Its parameter names select its options from ``OPT
 import argparse
 import inspect
 from collections.abc import Callable, Sequence
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -59,6 +59,7 @@ OPTIONS = {
     "zone": {"default": "UTC", "help": "the time zone of the times shown on pages"},
     "base_url": {"default": BASE_URL, "help": "the address that item URLs start with"},
     "days": {"type": float, "default": upkeep.RETENTION_DAYS, "help": "how long price observations are kept"},
+    "since": {"type": date.fromisoformat, "help": "keep the daily summaries of all dates before this one"},
     "job": {"required": True, "choices": list(STREAM_JOBS), "help": "the streaming job"},
     "feeds": {"required": True, "nargs": "+", "help": "the folder of each feed; quote_fills takes polls, then deals"},
     "every": {"help": "keep running at this interval, such as '1 minute', and don't stop when the feeds are drained"},
@@ -219,10 +220,10 @@ def _quarantine_deals(store):
 
 
 @_command
-def _summarize(store):
+def _summarize(store, since):
     """Rebuild the daily price bars, the price sketches and the filter of stored sales."""
-    summaries.build_daily_price_bars(store)
-    summaries.build_price_sketches(store)
+    summaries.build_daily_price_bars(store, since)
+    summaries.build_price_sketches(store, since)
     summaries.build_sale_filter(store)
 
 

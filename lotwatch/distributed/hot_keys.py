@@ -14,12 +14,15 @@ from pyspark.sql import functions as F
 
 # The session setting for the number of rows above which a key is hot. With 0, every key is.
 HOT_ROWS_SETTING = "spark.lotwatch.hotKeyRows"
-DEFAULT_HOT_ROWS = 250_000
+DEFAULT_HOT_ROWS = 500_000
+
+# A key with this share of all rows would hold up its stage, so it is hot at an eighth of that size.
+DOMINANT_SHARE = 0.1
 
 # With more hot keys than this, none is listed and all keys are treated as hot.
 MOST_LISTED_KEYS = 5_000
 
-# A key right at the limit shows up this often in the size probe; one of twice the size is never missed.
+# The smallest hot key shows up about this often in the size probe.
 _PROBE_HITS = 200
 
 Operator = Callable[..., DataFrame]
@@ -33,10 +36,14 @@ def find_hot_keys(key: str, *tables: DataFrame) -> list | None:
     hot_rows = int(tables[0].sparkSession.conf.get(HOT_ROWS_SETTING, str(DEFAULT_HOT_ROWS)))
     if hot_rows <= 0:
         return None
-    share = min(1.0, _PROBE_HITS / hot_rows)
-    probe = reduce(DataFrame.union, (table.select(key) for table in tables)).sample(share, seed=0)
-    hot = probe.groupBy(key).count().where(F.col("count") > hot_rows * share).take(MOST_LISTED_KEYS + 1)
-    return [row[key] for row in hot] if len(hot) <= MOST_LISTED_KEYS else None
+    least_rows = hot_rows / 8
+    thinning = min(1.0, _PROBE_HITS / least_rows)
+    probe = reduce(DataFrame.union, (table.select(key) for table in tables)).sample(thinning, seed=0)
+    sizes = probe.rollup(key).agg(F.grouping(key).alias("is_total"), (F.count("*") / thinning).alias("size"))
+    largest = sizes.where(F.col("size") > least_rows).orderBy(F.desc("is_total"), F.desc("size"))
+    total, *candidates = largest.take(MOST_LISTED_KEYS + 2) or [None]
+    hot = [row[key] for row in candidates if row["size"] > min(hot_rows, total["size"] * DOMINANT_SHARE)]
+    return hot if len(hot) <= MOST_LISTED_KEYS else None
 
 
 def colocated(rows: DataFrame, key: str, hot: bool) -> DataFrame:

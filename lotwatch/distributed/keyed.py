@@ -11,17 +11,20 @@ BROADCAST_BYTES = 16 * 2**20
 
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **totals: Column) -> DataFrame:
-    """The lowest row by ``order`` for each key, with any further aggregates named in ``totals``."""
+    """The lowest row by ``order`` for each key, with any further aggregates named in ``totals``.
+
+    ``order`` is never null, and only rows that are copies of each other tie in it.
+    """
     return _pick(F.min_by, rows, keys, order, totals)
 
 
 def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **totals: Column) -> DataFrame:
-    """The highest row by ``order`` for each key; null is lower than any value."""
+    """The highest row by ``order`` for each key."""
     return _pick(F.max_by, rows, keys, order, totals)
 
 
 def _pick(
-    best: Callable[[Column, Column], Column],
+    best: Callable[..., Column],
     rows: DataFrame,
     keys: Sequence[str],
     order: Sequence[str],
@@ -29,10 +32,14 @@ def _pick(
 ) -> DataFrame:
     # Unlike a ranking window, an aggregate is reduced to one row per key before the shuffle.
     others = [column for column in rows.columns if column not in keys]
-    picked = rows.groupBy(*keys).agg(
-        best(F.struct(*others), F.struct(*order)).alias("_row"), *(total.alias(name) for name, total in totals.items())
-    )
-    return picked.select(*(column if column in keys else f"_row.{column}" for column in rows.columns), *totals)
+    named_totals = [total.alias(name) for name, total in totals.items()]
+    if len(order) == 1:
+        # Without structs, Spark can hash rows of numbers and need not sort them.
+        picked = rows.groupBy(*keys).agg(*(best(column, order[0]).alias(column) for column in others), *named_totals)
+    else:
+        row = best(F.struct(*others), F.struct(*order)).alias("_row")
+        picked = rows.groupBy(*keys).agg(row, *named_totals).select("*", "_row.*")
+    return picked.select(*rows.columns, *totals)
 
 
 def salted_join(

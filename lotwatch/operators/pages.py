@@ -5,6 +5,7 @@ in Spark expressions.
 """
 
 from collections.abc import Callable, Iterator
+from functools import partial
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -40,15 +41,15 @@ _ITEM_PAGE_PARTS = """
 _CATALOG_PAGE_PARTS = "cards array<struct<onclick: string, name: string>>"
 
 
-def _item_page_parts(html: str) -> dict:
+def _item_page_parts(html: str, with_history: bool) -> dict:
     page = Page(html, whole_rows=True)
     dialog, quote, history = map(page.with_id, (WAIT_DIALOG_ID, QUOTE_ID, HISTORY_ID))
-    rows = [] if history is None else list(page.rows(history))
+    rows = page.rows(history) if with_history and history is not None else ()
     dialog_attributes = None if dialog is None else page.attributes(dialog)
     return {
         "dialog": dialog_attributes and ("hidden" in dialog_attributes, dialog_attributes.get("style", "")),
         "quote_text": None if quote is None else page.text(quote) or None,
-        "has_history": bool(rows),
+        "has_history": history is not None and page.has_rows(history),
         "history": [row for row in rows if row],
     }
 
@@ -81,8 +82,11 @@ def _is_item_page() -> Column:
     return F.col("url").contains(ITEM_QUERY)
 
 
-def parse_item_pages(snapshots: DataFrame) -> DataFrame:
-    """One row per item page: its ``page_status``, its quote, and its ``history`` as an array of raw rows."""
+def parse_item_pages(snapshots: DataFrame, with_history: bool = True) -> DataFrame:
+    """One row per item page: its ``page_status``, its quote, and its ``history`` as an array of raw rows.
+
+    Unless ``with_history``, that array is left empty, which halves the work.
+    """
     pages = snapshots.where(_is_item_page()).select("page_id", F.col("url").alias("item_url"), "fetched_at", "html")
     style = F.regexp_replace("dialog.style", f"{WHITE_SPACE_PATTERN}+", "")
     dialog_shown = ~(F.col("dialog.hidden") | style.rlike("(?i)display:none|visibility:hidden"))
@@ -93,7 +97,7 @@ def parse_item_pages(snapshots: DataFrame) -> DataFrame:
         .otherwise("ok")
     )
     return (
-        _with_parts(pages, _item_page_parts, _ITEM_PAGE_PARTS)
+        _with_parts(pages, partial(_item_page_parts, with_history=with_history), _ITEM_PAGE_PARTS)
         .withColumns({"page_status": status, "min_price": lenient_price("quote_text")})
         .drop("dialog", "has_history")
     )
@@ -107,7 +111,7 @@ def page_fault() -> Column:
 def classify_snapshots(snapshots: DataFrame) -> DataFrame:
     """Label every page ``catalog``, ``rate_limited``, ``no_quote``, ``no_history`` or ``ok``."""
     catalog = snapshots.where(~_is_item_page()).drop("html").withColumn("page_status", F.lit("catalog"))
-    items = parse_item_pages(snapshots).withColumnRenamed("item_url", "url")
+    items = parse_item_pages(snapshots, with_history=False).withColumnRenamed("item_url", "url")
     return catalog.unionByName(items.select(*catalog.columns))
 
 

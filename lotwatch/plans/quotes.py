@@ -42,7 +42,7 @@ def append_price_log(commit: Commit, observations: DataFrame, as_of: datetime, u
 def log_quote_prices(store: MarketStore, snapshots: DataFrame, as_of: datetime) -> Written:
     """Log the cheapest listing of every item page that has not been logged yet."""
     fault = F.when(F.isnull("price"), "inexact_quote").when(F.isnull("name"), "unknown_item")
-    quotes = extract_quotes(parse_item_pages(snapshots))
+    quotes = extract_quotes(parse_item_pages(snapshots, with_history=False))
     with store.commit() as commit, cached(as_observations(quotes, commit.read(ITEMS))) as observations:
         commit.append_missing(REJECTS, rejected(observations, fault, ["quote_text"]))
         logged = commit.read(TRACED_PRICE_LOG).select("page_id")

@@ -1,10 +1,13 @@
 """Tables derived from the stored deals, which answer later questions without reading the deals again."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from lotwatch.operators import estimates
 from lotwatch.operators.price_history import daily_price_bars
-from lotwatch.sources.store import MarketStore, Written
+from lotwatch.sources.store import Change, MarketStore, Written
 from lotwatch.sources.tables import DEALS, Table
 
 _ITEM_DAY = {"item_url": "string", "deal_date": "date"}
@@ -29,16 +32,22 @@ SALE_FILTER = Table("sale_filter", dict.fromkeys(("block", *estimates.FILTER_WOR
 _FILTER_BLOCKS = "sale_filter.blocks"
 
 
-def build_daily_price_bars(store: MarketStore) -> Written:
-    """Replace the table of daily price bars."""
-    with store.commit() as commit:
-        return commit.replace(DAILY_PRICE_BARS, daily_price_bars(commit.read(DEALS)))
+def build_daily_price_bars(store: MarketStore, since: date | None = None) -> Written:
+    """Rebuild the daily price bars: all of them, or only those from the UTC date ``since`` on."""
+    return _rebuild_days(store, DAILY_PRICE_BARS, daily_price_bars, since)
+
+
+def build_price_sketches(store: MarketStore, since: date | None = None) -> Written:
+    """Rebuild the price sketches per item and date: all of them, or only those from ``since`` on."""
+    return _rebuild_days(store, PRICE_SKETCHES, estimates.daily_price_sketches, since)
 
 
-def build_price_sketches(store: MarketStore) -> Written:
-    """Replace the table of price sketches per item and date."""
+def _rebuild_days(store: MarketStore, table: Table, summarise: Change, since: date | None) -> Written:
     with store.commit() as commit:
-        return commit.replace(PRICE_SKETCHES, estimates.daily_price_sketches(commit.read(DEALS)))
+        if since is None:
+            return commit.replace(table, summarise(commit.read(DEALS)))
+        earlier = commit.read(table).where(F.col("deal_date") < since)
+        return commit.replace(table, earlier.unionByName(summarise(commit.read_days(DEALS, since))))
 
 
 def build_sale_filter(store: MarketStore) -> Written:

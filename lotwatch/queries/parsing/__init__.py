@@ -20,7 +20,7 @@ def extract_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def extract_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cheapest listing on every item page."""
-    return pages.extract_quotes(pages.parse_item_pages(saved_pages(spark, data_dir)))
+    return pages.extract_quotes(pages.parse_item_pages(saved_pages(spark, data_dir), with_history=False))
 
 
 def extract_deal_rows(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lotwatch.operators.price_history import VOLUME_COLUMNS
 from lotwatch.queries.context import scratch_store, source
 from lotwatch.sources.tables import DEALS, ITEMS, PRICE_LOG, QUOTE_POLLS, SNAPSHOTS, WATCHLIST, Table
 from lotwatch.streaming.deals import BuyoutBursts, HourlyVolume
@@ -15,6 +16,11 @@ def _recorded(spark: SparkSession, data_dir: str, table: Table, arrival: str) ->
     return Recording(source(spark, data_dir, table), arrival)
 
 
+def _recorded_sales(spark: SparkSession, data_dir: str, arrival: str) -> Recording:
+    """The deals without the columns that no job on their feed looks at."""
+    return Recording(source(spark, data_dir, DEALS).select(*VOLUME_COLUMNS), arrival)
+
+
 def stream_ingest_deals(spark: SparkSession, data_dir: str) -> DataFrame:
     """The deals appended while pages arrive, each page moving its item's mark."""
     job = IngestDeals(scratch_store(spark, data_dir, DEALS))
@@ -59,15 +65,15 @@ def stream_bargain_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_hourly_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hourly sales totals per item, kept current while repeated and late deals arrive."""
-    return replay(HourlyVolume(scratch_store(spark, data_dir)), _recorded(spark, data_dir, DEALS, "deal_id"))
+    return replay(HourlyVolume(scratch_store(spark, data_dir)), _recorded_sales(spark, data_dir, "deal_id"))
 
 
 def stream_buyout_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The runs of rapid sales of one item, which show that someone bought out its listings."""
-    return replay(BuyoutBursts(scratch_store(spark, data_dir)), _recorded(spark, data_dir, DEALS, "deal_ts"))
+    return replay(BuyoutBursts(scratch_store(spark, data_dir)), _recorded_sales(spark, data_dir, "deal_ts"))
 
 
 def stream_quote_fills(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quotes whose price a deal paid within the hour, and how long that took."""
-    polls, deals = _recorded(spark, data_dir, QUOTE_POLLS, "fetched_at"), _recorded(spark, data_dir, DEALS, "deal_ts")
+    polls, deals = _recorded(spark, data_dir, QUOTE_POLLS, "fetched_at"), _recorded_sales(spark, data_dir, "deal_ts")
     return replay(QuoteFills(scratch_store(spark, data_dir)), polls, deals)

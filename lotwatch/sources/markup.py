@@ -117,6 +117,10 @@ class Page:
         tags = self._mentions(wanted, inside)
         return (tag for tag in tags if wanted in _SPACES.split(self.attributes(tag).get("class", "")))
 
+    def has_rows(self, inside: int) -> bool:
+        """Whether an element holds any ``tr``."""
+        return any(self._names[row] in ("tr", _ROW) for row in self._within(inside))
+
     def rows(self, inside: int) -> Iterator[tuple[str, str, str | None] | None]:
         """For each ``tr`` in an element: the texts of its first two cells and the first one's style, or ``None``."""
         # The cells of all whole rows are cleaned in one go, apart by a character that the page lacks.

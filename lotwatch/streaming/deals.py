@@ -2,13 +2,13 @@
 
 from datetime import timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lotwatch.functions.times import instant, period_number, shifted, utc_date
 from lotwatch.operators.deals import first_copies, genuine_deals, has_placeholder_time
 from lotwatch.operators.price_history import VOLUME_COLUMNS, add_to_hourly_volume, combined_volume, volume
-from lotwatch.session import cached
+from lotwatch.session import checkpointed
 from lotwatch.sources.store import Commit, MarketStore
 from lotwatch.sources.tables import DEALS, SALE_KEY, Table
 from lotwatch.streaming.job import StreamJob
@@ -84,21 +84,23 @@ class BuyoutBursts(StreamJob):
         sales = first_copies(batch.select(*VOLUME_COLUMNS).unionByName(commit.read(NEWEST_SALES)))
         is_settled = F.col("deal_ts") < instant(clock)
         has_ended = F.col("burst_end") < instant(clock - self.max_pause)
-        with cached(self._runs(sales.where(is_settled), commit.read(OPEN_BURSTS))) as runs:
-            self._report(commit, runs.where(has_ended))
-            commit.replace(OPEN_BURSTS, runs.where(~has_ended))
+        runs = self._runs(sales.where(is_settled), commit.read(OPEN_BURSTS))
+        notable = checkpointed(runs.where(self._is_burst() | ~has_ended))
+        commit.append(BUYOUT_BURSTS, notable.where(has_ended))
+        commit.replace(OPEN_BURSTS, notable.where(~has_ended))
         commit.replace(NEWEST_SALES, sales.where(~is_settled))
 
     def flush(self, commit: Commit) -> None:
-        self._report(commit, self._runs(commit.read(NEWEST_SALES), commit.read(OPEN_BURSTS)))
+        runs = self._runs(commit.read(NEWEST_SALES), commit.read(OPEN_BURSTS))
+        commit.append(BUYOUT_BURSTS, runs.where(self._is_burst()))
         commit.clear(NEWEST_SALES)
         commit.clear(OPEN_BURSTS)
 
     def result(self) -> DataFrame:
         return self.store.read(BUYOUT_BURSTS)
 
-    def _report(self, commit: Commit, runs: DataFrame) -> None:
-        commit.append(BUYOUT_BURSTS, runs.where(F.col("deal_count") >= self.min_deals))
+    def _is_burst(self) -> Column:
+        return F.col("deal_count") >= self.min_deals
 
     def _runs(self, sales: DataFrame, open_runs: DataFrame) -> DataFrame:
         """The runs that ``sales`` form with each other and with earlier open runs.

@@ -166,6 +166,15 @@ def test_new_ids_are_unique_and_independent_of_partitioning(spark):
     assert len({new for _, new in first if new > 41}) == 150_000
 
 
+@pytest.mark.parametrize(("hot_rows", "expected"), [(1000, [0, 1]), (10_000, [0]), (1_000_000, []), (0, None)])
+def test_a_key_is_hot_by_its_size_or_its_share(spark, hot_rows, expected):
+    number = F.col("id")
+    key = F.when(number < 30_000, 0).when(number < 33_000, 1).otherwise(number)
+    rows = spark.range(100_000).select(key.alias("key"))
+    with session_setting(spark, hot_keys.HOT_ROWS_SETTING, str(hot_rows)):
+        assert hot_keys.find_hot_keys("key", rows) == expected
+
+
 def test_hot_keys_take_the_hot_route_and_all_rows_take_one(spark, monkeypatch):
     @hot_keys.split_by_heat("key")
     def route(rows, *, hot):

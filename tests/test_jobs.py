@@ -4,7 +4,18 @@ import json
 
 import pytest
 
-from lotwatch.plans import catalog, imports, page_load, plain_refresh, quotes, refresh, setup, upkeep, validation
+from lotwatch.plans import (
+    catalog,
+    imports,
+    page_load,
+    plain_refresh,
+    quotes,
+    refresh,
+    setup,
+    summaries,
+    upkeep,
+    validation,
+)
 from lotwatch.plans.rejects import REJECTS, WHOLE_PAGE
 from lotwatch.queries.context import scratch_store, source
 from lotwatch.sources import tables
@@ -177,6 +188,14 @@ def test_deduplication_reports_how_many_rows_it_removed(store):
     assert values(store.read(DEALS), "deal_id", "quantity") == [(3, 2), (4, 1)]
 
 
+def test_daily_bars_can_be_rebuilt_from_a_date_on(store):
+    fill(store, DEALS, [{"deal_ts": ago(days=1)}, {"deal_ts": NOW}])
+    summaries.build_daily_price_bars(store)
+    fill(store, DEALS, [{"deal_id": 3, "deal_ts": ago(hours=1)}, {"deal_id": 4, "price": 5}])
+    bars = summaries.build_daily_price_bars(store, since=NOW.date()).rows
+    assert values(bars, "deal_date", "deal_count") == [(ago(days=1).date(), 1), (NOW.date(), 2)]
+
+
 def test_compaction_keeps_the_rows_in_fewer_files(store):
     for item_id in "abc":
         fill(store, ITEMS, [{"item_url": item_id}])

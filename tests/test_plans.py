@@ -91,3 +91,19 @@ def test_a_salted_join_spreads_one_key_over_several_tasks(spark):
     ):
         joined = keyed.salted_join(facts, lookup, ["key"], "inner", spread_by=["id"])
         assert max(row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()) < 5_000
+
+
+def test_adaptive_execution_splits_a_salted_join_further(spark, capsys):
+    facts = spark.range(400_000).withColumn("key", F.greatest(F.col("id") % 1000, F.lit(900)))
+    with (
+        session_setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"),
+        session_setting(spark, "spark.sql.shuffle.partitions", "64"),
+        session_setting(spark, "spark.sql.adaptive.forceOptimizeSkewedJoin", "false"),
+        session_setting(spark, "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "100k"),
+        session_setting(spark, "spark.sql.adaptive.advisoryPartitionSizeInBytes", "50k"),
+    ):
+        compared = keyed.with_group_totals(facts, ["key"], {"mean": F.avg("id")}, spread_by=["id"], hot=True)
+        above_mean = compared.where(F.col("id") > F.col("mean")).groupBy("key").count()
+        above_mean.collect()
+    above_mean.explain()
+    assert "skew=true" in capsys.readouterr().out
