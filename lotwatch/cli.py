@@ -52,6 +52,7 @@ OPTIONS = {
     "pages": {"required": True, "help": "a file or folder of saved pages"},
     "page_format": {"choices": FORMATS, "default": "parquet", "help": "how the pages are saved"},
     "rows": {"required": True, "help": "a Parquet file or folder with the rows to take in"},
+    "scale": {"help": "a Parquet file with the rarity tiers; without it the standard six are used"},
     "watchlist": {"help": "the watched names: Parquet with a name column, or a .txt file with one per line"},
     "as_of": {"type": _moment, "default": "now", "help": "the job's clock in ISO form; UTC unless it names a zone"},
     "percentile": {"type": float, "default": BuyRule.percentile, "help": "the percentile of recent unit prices"},
@@ -189,9 +190,10 @@ def _migrate(store, rows):
 
 
 @_command
-def _rebuild_tiers(store, rows):
+def _rebuild_tiers(store, scale):
     """Replace the rarity scale."""
-    print("tiers:", upkeep.rebuild_color_tiers(store, read_files(store.spark, rows, COLOR_TIERS)).row_count)
+    tiers = read_files(store.spark, scale, COLOR_TIERS) if scale else None
+    print("tiers:", upkeep.rebuild_color_tiers(store, tiers).row_count)
 
 
 @_command

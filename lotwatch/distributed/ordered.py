@@ -1,8 +1,9 @@
 """Running aggregates, as-of lookups and row numbers.
 
-A window ordered within one key runs in one task, which is fine for a calm key. The rows of a hot
-key are cut into slices instead. Each slice is summarised, the summaries tell every slice what came
-before it, and the slices are then scanned side by side. Only the summaries ever meet in one task.
+A window ordered within one key runs in one task, which is fine for a calm key. The rows of hot
+keys are cut into ordered slices of about equal size instead. Each slice is summarised, the
+summaries tell every slice what came before it, and the slices are then scanned side by side. Only
+the summaries, one per slice, ever meet in one task.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -11,7 +12,6 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lotwatch.functions.times import MINUTE, period_number
 from lotwatch.session import checkpointed
 
 Order = Sequence[Column | str]
@@ -24,37 +24,31 @@ class Running(NamedTuple):
     value: Column
 
 
-def over_time(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    totals: Mapping[str, Running],
-    *,
-    hot: bool,
-    backwards: bool = False,
-) -> DataFrame:
-    """Add each named total over the key's earlier rows, or its later rows if ``backwards``.
+Totals = Mapping[str, Running]
 
-    ``order`` starts with a timestamp, by whose minute hot keys are sliced. A total over no rows is null.
+
+def with_running_totals(rows: DataFrame, keys: Sequence[str], order: Order, totals: Totals, *, hot: bool) -> DataFrame:
+    """Add each named total over the key's earlier rows in ``order``. A total over no rows is null.
+
+    Without keys the whole table is one sequence, which is always hot.
     """
-    directed = [F.desc(column) if backwards else column for column in order]
-    valued = _with_values(rows, totals)
     if not hot:
-        return _accumulated(valued, keys, directed, totals)
-    minute = period_number(order[0], MINUTE)
-    return _accumulated_by_slices(valued.withColumn("_slice", -minute if backwards else minute), keys, directed, totals)
+        return _accumulated(_with_values(rows, totals), keys, order, totals)
 
-
-def over_table(rows: DataFrame, order: Order, totals: Mapping[str, Running]) -> DataFrame:
-    """Add each named total over all earlier rows of the table. ``order`` is unique."""
     # Spark picks the range bounds at random, so the slices are stored before two steps rely on them.
-    sliced = checkpointed(rows.repartitionByRange(*order).withColumn("_slice", F.spark_partition_id()))
-    return _accumulated_by_slices(_with_values(sliced, totals), [], order, totals)
+    sliced = checkpointed(rows.repartitionByRange(*keys, *order).withColumn("_slice", F.spark_partition_id()))
+    values, slice_keys = _with_values(sliced, totals), [*keys, "_slice"]
+
+    # A slice's opening row carries the totals of all earlier slices and sorts before its real rows.
+    openings = _accumulated(_combined(values, slice_keys, totals), keys, ["_slice"], totals)
+    opened = values.withColumn("_is_real", F.lit(True)).unionByName(openings, allowMissingColumns=True)
+    scanned = _accumulated(opened, slice_keys, [F.asc_nulls_first("_is_real"), *order], totals)
+    return scanned.where("_is_real").drop("_is_real", "_slice")
 
 
 def number_rows(rows: DataFrame, order: Order, name: str) -> DataFrame:
     """Number the whole table from 1, without gaps, in the unique ``order``."""
-    counted = over_table(rows, order, {name: Running(F.sum, F.lit(1))})
+    counted = with_running_totals(rows, [], order, {name: Running(F.sum, F.lit(1))}, hot=True)
     return counted.withColumn(name, F.coalesce(name, F.lit(0)) + 1)
 
 
@@ -63,7 +57,7 @@ def with_totals_as_of(
     events: DataFrame,
     keys: Sequence[str],
     time: str,
-    totals: Mapping[str, Running],
+    totals: Totals,
     *,
     hot: bool,
     backwards: bool = False,
@@ -74,40 +68,27 @@ def with_totals_as_of(
     event's time is the latest event, which makes this an as-of join. Probes and events share one
     timeline, so no pairs of them are formed.
     """
-    instant = [*keys, time]
-    asked, values = probes, _with_values(events, totals).select(*instant, *totals)
+    values = _with_values(events, totals).select(*keys, time, *totals)
     if hot:
-        # Slices of time cannot split the rows of one instant, so those are merged first.
-        asked, values = probes.select(*instant).distinct(), _combined(values, instant, totals)
+        values = _combined(values, [*keys, time], totals)
 
-    timeline = asked.withColumn("_is_probe", F.lit(True)).unionByName(values, allowMissingColumns=True)
-    events_first = F.isnull("_is_probe") if backwards else F.isnotnull("_is_probe")
+    # Events have no turn and so come first at their instant. Hashed turns let slices divide its probes.
+    turn = F.xxhash64(*probes.columns) if hot else F.lit(0)
+    timeline = probes.withColumn("_turn", turn).unionByName(values, allowMissingColumns=True)
+    order = [F.desc(time) if backwards else time, F.asc_nulls_first("_turn")]
     running = {name: Running(total.combine, F.col(name)) for name, total in totals.items()}
-    in_turn = timeline.withColumn("_turn", events_first)
-    scanned = over_time(in_turn, keys, [time, "_turn"], running, hot=hot, backwards=backwards)
-    answered = scanned.where("_is_probe")
-    return (probes.join(answered, instant) if hot else answered).select(*probes.columns, *totals)
+    scanned = with_running_totals(timeline, keys, order, running, hot=hot)
+    return scanned.where(F.isnotnull("_turn")).select(*probes.columns, *totals)
 
 
-def _with_values(rows: DataFrame, totals: Mapping[str, Running]) -> DataFrame:
+def _with_values(rows: DataFrame, totals: Totals) -> DataFrame:
     return rows.withColumns({name: total.value for name, total in totals.items()})
 
 
-def _combined(rows: DataFrame, keys: Sequence[str], totals: Mapping[str, Running]) -> DataFrame:
+def _combined(rows: DataFrame, keys: Sequence[str], totals: Totals) -> DataFrame:
     return rows.groupBy(*keys).agg(*(total.combine(name).alias(name) for name, total in totals.items()))
 
 
-def _accumulated(rows: DataFrame, keys: Sequence[str], order: Order, totals: Mapping[str, Running]) -> DataFrame:
+def _accumulated(rows: DataFrame, keys: Sequence[str], order: Order, totals: Totals) -> DataFrame:
     earlier = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     return rows.withColumns({name: total.combine(name).over(earlier) for name, total in totals.items()})
-
-
-def _accumulated_by_slices(
-    rows: DataFrame, keys: Sequence[str], order: Order, totals: Mapping[str, Running]
-) -> DataFrame:
-    # A slice's opening row carries the totals of all earlier slices and sorts before its real rows.
-    slice_keys = [*keys, "_slice"]
-    openings = _accumulated(_combined(rows, slice_keys, totals), keys, ["_slice"], totals)
-    opened = rows.withColumn("_is_real", F.lit(True)).unionByName(openings, allowMissingColumns=True)
-    scanned = _accumulated(opened, slice_keys, [F.asc_nulls_first("_is_real"), *order], totals)
-    return scanned.where("_is_real").drop("_is_real", "_slice")

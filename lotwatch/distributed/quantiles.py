@@ -61,12 +61,12 @@ def values_at_ranks(
 
 
 def with_values_at_ranks(
-    rows: DataFrame, keys: Sequence[str], value: str, ranks: Mapping[str, Rank], *, size_as: str, hot: bool
+    rows: DataFrame, keys: Sequence[str], value: str, ranks: Mapping[str, Rank], *, size_as: str, row_id: str, hot: bool
 ) -> DataFrame:
-    """Add to every row what ``values_at_ranks`` gives for its group."""
+    """Add to every row what ``values_at_ranks`` gives for its group. Hot groups are spread by ``row_id``."""
     if hot:
         groups = values_at_ranks(rows, keys, value, ranks, size_as=size_as, hot=True)
-        extended = salted_join(rows, groups, keys, "inner", spread_by=[value])
+        extended = salted_join(rows, groups, keys, "inner", spread_by=[row_id])
     else:
         whole_group = _whole(Window.partitionBy(*keys).orderBy(value))
         picks = {name: pick.over(whole_group) for name, pick in _picks(value, ranks).items()}

@@ -5,8 +5,18 @@ from pyspark.sql import functions as F
 
 from lotwatch.functions.text import trim_white_space, without
 
+# The standard rarity scale, from the commonest tier to the rarest, with each tier's row color.
+STANDARD_SCALE = {
+    "gray": "rgb(238, 238, 238)",
+    "green": "rgb(113, 214, 113)",
+    "blue": "rgb(127, 127, 228)",
+    "purple": "rgb(194, 94, 176)",
+    "red": "rgb(228, 79, 94)",
+    "gold": "rgb(220, 191, 91)",
+}
+
 # The commonest rarity as pages spell it, and as the plain collector stores it.
-GRAY = "rgb(238, 238, 238)"
+GRAY = STANDARD_SCALE["gray"]
 PLAIN_GRAY = "#EEEEEE"
 
 # The style syntax around a color, in the order in which it is removed.

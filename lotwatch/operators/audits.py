@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from lotwatch.distributed.components import component_roots
 from lotwatch.distributed.hot_keys import colocated, split_by_heat
 from lotwatch.distributed.keyed import last_per_key, salted_join, with_group_totals
-from lotwatch.distributed.ordered import Running, over_table, over_time
+from lotwatch.distributed.ordered import Running, with_running_totals
 from lotwatch.functions.text import loose_name
 from lotwatch.functions.times import hour_start
 from lotwatch.operators.cleaning import shown_deals, timed_rows
@@ -26,10 +26,9 @@ def audit_mark_losses(history: DataFrame) -> DataFrame:
     stored or lies below the mark, so a mark is simply a running maximum over earlier visits.
     """
     showings = checkpointed(shown_deals(history).groupBy(*VISIT, "deal_ts", "price").agg(F.count("*").alias("rows")))
-    newest = Running(F.max, F.col("newest"))
-    visits = showings.groupBy(*VISIT).agg(F.max("deal_ts").alias("newest"))
-    visits = over_time(visits, ["item_url"], ["fetched_at"], {"item_mark": newest}, hot=True)
-    visits = over_table(visits, ["fetched_at", "item_url"], {"table_mark": newest})
+    visits = _visits_with_item_marks(showings)
+    table_mark = {"table_mark": Running(F.max, F.col("newest"))}
+    visits = with_running_totals(visits, [], ["fetched_at", "item_url"], table_mark, hot=True)
     return (
         salted_join(showings, visits, VISIT, "inner", spread_by=["deal_ts", "price"])
         .groupBy(*SALE_KEY)
@@ -47,12 +46,19 @@ def audit_mark_losses(history: DataFrame) -> DataFrame:
     )
 
 
+@split_by_heat("item_url")
+def _visits_with_item_marks(showings: DataFrame, *, hot: bool) -> DataFrame:
+    visits = showings.groupBy(*VISIT).agg(F.max("deal_ts").alias("newest"))
+    item_mark = {"item_mark": Running(F.max, F.col("newest"))}
+    return with_running_totals(visits, ["item_url"], ["fetched_at"], item_mark, hot=hot)
+
+
 @split_by_heat("item_url")
 def history_coverage_gaps(history: DataFrame, *, hot: bool) -> DataFrame:
     """The periods between an item's visits that none of its history pages reached into."""
     spans = timed_rows(history).groupBy(*VISIT).agg(F.min("deal_ts").alias("gap_end"), F.max("deal_ts").alias("newest"))
     covered_until = {"gap_start": Running(F.max, F.col("newest"))}
-    covered = over_time(spans, ["item_url"], ["gap_end", "fetched_at"], covered_until, hot=hot)
+    covered = with_running_totals(spans, ["item_url"], ["gap_end", "fetched_at"], covered_until, hot=hot)
     seconds = F.unix_seconds("gap_end") - F.unix_seconds("gap_start")
     return covered.where(seconds > 0).select("item_url", "gap_start", "gap_end", seconds.alias("gap_seconds"))
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from lotwatch.distributed.hot_keys import split_by_heat
 from lotwatch.distributed.keyed import first_per_key, salted_join
-from lotwatch.distributed.ordered import Running, over_time
+from lotwatch.distributed.ordered import Running, with_running_totals
 from lotwatch.operators.pages import PAGE_ORDER, ROW_ORDER
 from lotwatch.sources.tables import SALE_KEY
 
@@ -21,10 +21,10 @@ def reaches(mark: str) -> Column:
 
 
 def new_deals_since_mark(incoming: DataFrame, deals: DataFrame) -> DataFrame:
-    """Test incoming deals against their item's mark and against one mark for the whole table."""
+    """Test timed history rows against their item's mark and against one mark for the whole table."""
     marks = latest_deal_time(deals)
     return (
-        salted_join(incoming, marks, ["item_url"], "left", spread_by=["deal_ts"])
+        salted_join(incoming, marks, ["item_url"], "left", spread_by=["row_id"])
         .withColumn("global_mark", deals.agg(F.max("deal_ts")).scalar())
         .withColumns({"new_for_item": reaches("item_mark"), "new_for_table": reaches("global_mark")})
     )
@@ -49,5 +49,5 @@ def not_overtaken(rows: DataFrame, *, hot: bool) -> DataFrame:
     Taken oldest first, the rows of one page cannot overtake each other.
     """
     mark = {"page_mark": Running(F.max, F.col("deal_ts"))}
-    marked = over_time(rows, ["item_url"], [*PAGE_ORDER, "deal_ts"], mark, hot=hot)
+    marked = with_running_totals(rows, ["item_url"], [*PAGE_ORDER, "deal_ts"], mark, hot=hot)
     return marked.where(reaches("page_mark")).drop("page_mark")

@@ -64,7 +64,7 @@ def price_outliers(deals: DataFrame, factor: float = 5, min_peers: int = 5, *, h
     price, median = F.col("unit_price"), F.col("median_price")
     direction = F.when(price > median * factor, "high").when(price * factor < median, "low")
     return (
-        with_values_at_ranks(dated, same_goods, "unit_price", MEDIAN, size_as="peer_count", hot=hot)
+        with_values_at_ranks(dated, same_goods, "unit_price", MEDIAN, size_as="peer_count", row_id="deal_id", hot=hot)
         .select("deal_id", "item_url", "deal_ts", price, median, "peer_count", direction.alias("direction"))
         .where((F.col("peer_count") >= min_peers) & F.isnotnull("direction"))
     )

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lotwatch.distributed.hot_keys import colocated, split_by_heat
-from lotwatch.distributed.ordered import Running, over_time
+from lotwatch.distributed.ordered import Running, with_running_totals
 from lotwatch.distributed.quantiles import nearest_rank, values_at_ranks
 from lotwatch.distributed.sliding import sliding_percentiles
 from lotwatch.functions.times import HOUR, hour_start, period_number, period_start, utc_date
@@ -107,13 +107,13 @@ def price_log_intervals(price_log: DataFrame, *, hot: bool) -> DataFrame:
         .agg(F.max_by("price", "obs_id").alias("price"))
     )
     previous = {"previous": Running(F.max, F.struct("observed_at", "price"))}
-    compared = over_time(observations, ["name"], ["observed_at"], previous, hot=hot)
+    compared = with_running_totals(observations, ["name"], ["observed_at"], previous, hot=hot)
 
     # All observations of a period see the same next change of price, which therefore names the period.
     is_change = ~F.col("price").eqNullSafe(F.col("previous.price"))
     next_change = {"valid_to": Running(F.min, F.when(is_change, F.col("observed_at")))}
     return (
-        over_time(compared, ["name"], ["observed_at"], next_change, hot=hot, backwards=True)
+        with_running_totals(compared, ["name"], [F.desc("observed_at")], next_change, hot=hot)
         .groupBy("name", "valid_to", "price")
         .agg(
             F.min("observed_at").alias("valid_from"),

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from lotwatch.distributed.hot_keys import colocated, split_by_heat
 from lotwatch.distributed.keyed import salted_join
-from lotwatch.distributed.ordered import Running, over_time, with_totals_as_of
+from lotwatch.distributed.ordered import Running, with_running_totals, with_totals_as_of
 from lotwatch.functions.prices import unit_price
 from lotwatch.functions.times import DAY, HOUR, MICROSECOND, SECOND, elapsed, period_number, shifted, utc_date
 from lotwatch.operators.cleaning import POLL_ORDER
@@ -106,7 +106,7 @@ def bargain_changes(
     judged = priced.distinct().withColumns({"buy_below": rule.buy_below(), "bargain": rule.signal() == "BUY"})
 
     previous = {"previous": Running(F.max, F.struct(*POLL_ORDER, "bargain"))}
-    sequenced = over_time(judged, ["item_url"], POLL_ORDER, previous, hot=hot)
+    sequenced = with_running_totals(judged, ["item_url"], POLL_ORDER, previous, hot=hot)
     carried = on_bargain.withColumn("carried", F.lit(True))
     return (
         salted_join(sequenced, carried, ["item_url"], "left", spread_by=["poll_id"], hot=hot)
@@ -154,9 +154,9 @@ def quote_fills(
     def price_cell(price: Column) -> Column:
         return F.floor(price / (2 * tolerance))
 
-    quoted, block = F.col("min_price"), period_number("fetched_at", lifetime)
+    offer, quoted, block = ["item_url", "min_price"], F.col("min_price"), period_number("fetched_at", lifetime)
     offers = (
-        quotes.select("item_url", "min_price", F.explode(F.array(block, block + 1)).alias("block"))
+        quotes.select(*offer, F.explode(F.array(block, block + 1)).alias("block"))
         .distinct()
         .withColumn("cell", F.explode(F.sequence(price_cell(quoted - tolerance), price_cell(quoted + tolerance))))
     )
@@ -168,8 +168,7 @@ def quote_fills(
     )
     first = {"fill": Running(F.min, F.struct("deal_ts", "deal_id"))}
     return (
-        with_totals_as_of(quotes, paying, ["item_url", "min_price"], "fetched_at", first, hot=hot, backwards=True)
+        with_totals_as_of(quotes.distinct(), paying, offer, "fetched_at", first, hot=hot, backwards=True)
         .where(F.col("fill.deal_ts") <= shifted("fetched_at", lifetime))
         .select(*quotes.columns, "fill.deal_id", elapsed("fetched_at", "fill.deal_ts", SECOND).alias("wait_seconds"))
-        .distinct()
     )

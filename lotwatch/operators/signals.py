@@ -9,7 +9,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lotwatch.distributed.hot_keys import split_by_heat
-from lotwatch.distributed.keyed import salted_join
 from lotwatch.distributed.quantiles import nearest_rank, values_at_ranks, with_values_at_ranks
 from lotwatch.functions.prices import format_price
 from lotwatch.operators.deals import recent_unit_prices
@@ -69,7 +68,9 @@ def deal_time_span(recent: DataFrame) -> DataFrame:
 def _beside_percentile(recent: DataFrame, rule: BuyRule, hot: bool) -> DataFrame:
     """The deals with their item's ``deal_count`` and ``percentile_price``, and whether they are ``near`` it."""
     rank = {"percentile_price": nearest_rank(rule.percentile)}
-    compared = with_values_at_ranks(recent, ["item_url"], "unit_price", rank, size_as="deal_count", hot=hot)
+    compared = with_values_at_ranks(
+        recent, ["item_url"], "unit_price", rank, size_as="deal_count", row_id="deal_id", hot=hot
+    )
     return compared.withColumn("near", F.abs(F.col("unit_price") - F.col("percentile_price")) < rule.tolerance)
 
 
@@ -121,8 +122,8 @@ def buy_signals(items: DataFrame, deals: DataFrame, as_of: datetime, rule: BuyRu
 
     @split_by_heat("item_url")
     def statistics(recent: DataFrame, *, hot: bool) -> DataFrame:
-        # If the items are few enough to broadcast, no other item's deals are shuffled.
-        wanted = salted_join(recent, items, ["item_url"], "left_semi", spread_by=["deal_ts"], hot=hot)
+        # If the items are few enough to broadcast, no other calm item's deals are shuffled.
+        wanted = recent if hot else recent.join(items, "item_url", "left_semi")
         return typical_lot_size(wanted, rule, hot=hot)
 
     return (

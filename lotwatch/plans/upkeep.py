@@ -6,6 +6,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lotwatch.functions.colors import STANDARD_SCALE
 from lotwatch.functions.times import as_utc, instant
 from lotwatch.operators import upkeep as rules
 from lotwatch.operators.items import is_unmeasured
@@ -70,8 +71,11 @@ def expire_price_log(store: MarketStore, as_of: datetime, days: float = RETENTIO
         return expire_observations(commit, as_utc(as_of) - timedelta(days=days))
 
 
-def rebuild_color_tiers(store: MarketStore, tiers: DataFrame) -> Written:
-    """Replace the stored rarity scale, if there is one, by ``tiers`` numbered in their order."""
+def rebuild_color_tiers(store: MarketStore, tiers: DataFrame | None = None) -> Written:
+    """Replace any stored rarity scale by ``tiers``, or by the standard scale, numbered in its order."""
+    if tiers is None:
+        standard = [(order, name, color, order) for order, (name, color) in enumerate(STANDARD_SCALE.items(), 1)]
+        tiers = store.spark.createDataFrame(standard, COLOR_TIERS.schema)
     with store.commit() as commit:
         return commit.replace(COLOR_TIERS, rules.renumber_color_tiers(tiers))
 

@@ -75,22 +75,27 @@ class Page:
     def _find_ends(self) -> list[int]:
         """For every start tag, the number of the token before which its element ends."""
         names, ends, opened = self._names, [len(self._names)] * len(self._names), []
+
+        def close(wanted: tuple[str, ...], parents: tuple[str, ...], tag: int) -> None:
+            """End the innermost open element of a wanted name and all inside it, unless a parent comes first."""
+            for element in reversed(opened):
+                if names[element] in wanted:
+                    while opened and opened[-1] >= element:
+                        ends[opened.pop()] = tag
+                    return
+                if names[element] in parents:
+                    return
+
         for tag in self._tags:
             name = names[tag]
-            if name[0] == "/" and opened and names[opened[-1]] == name[1:]:
-                ends[opened.pop()] = tag
+            if name[0] == "/":
+                close((name[1:],), (), tag)
                 continue
-            if rule := ((name[1:],), ()) if name[0] == "/" else _IMPLIED_ENDS.get(name):
-                for element in reversed(opened):
-                    if names[element] in rule[0]:
-                        while opened and opened[-1] >= element:
-                            ends[opened.pop()] = tag
-                        break
-                    if names[element] in rule[1]:
-                        break
+            if name in _IMPLIED_ENDS:
+                close(*_IMPLIED_ENDS[name], tag)
             if name in _VOID:
                 ends[tag] = tag
-            elif name[0] != "/":
+            else:
                 opened.append(tag)
         return ends
 

@@ -8,6 +8,7 @@ simply be started again. The store has one writer at a time and never deletes a
 
 import json
 import logging
+import re
 import uuid
 from bisect import bisect_left
 from collections.abc import Callable, Iterator
@@ -30,6 +31,7 @@ Change = Callable[[DataFrame], DataFrame]
 _LOG = logging.getLogger(__name__)
 _VERSIONS = "_versions"
 _DAY = "day"
+_WRITE_NAME = re.compile("[0-9a-f]{32}")
 
 
 class ConstraintError(ValueError):
@@ -52,6 +54,10 @@ def _may_hold(folder: str, days: DayFilter | None) -> bool:
     return days is None or days(day)
 
 
+def _day_folders(root: Folder, write: str) -> list[str]:
+    return [f"{write}/{name}" for name in root.names(write) if name.startswith(f"{_DAY}=")]
+
+
 def _version_file(number: int) -> str:
     return f"{_VERSIONS}/{number:012d}.json"
 
@@ -176,13 +182,8 @@ class Commit(Version):
         if broken := [column for column in table.required if seen[f"null {column}"]]:
             raise ConstraintError(f"{table.name} requires a value in: {', '.join(broken)}")
 
-        if not seen["rows"]:
-            added = []
-        elif table.day_column:
-            added = [f"{target}/{name}" for name in self._root.names(target) if name.startswith(f"{_DAY}=")]
-        else:
-            added = [target]
-
+        added = (_day_folders(self._root, target) if table.day_column else [target]) if seen["rows"] else []
+        # The highest id can be kept up from here only if that of all earlier rows is known.
         if added and table.id_column and (self._id_note(table) in self.notes or not self.exists(table)):
             self.notes[self._id_note(table)] = max(self.last_id(table), seen["highest id"])
         dropped = set(instead_of)
@@ -260,7 +261,9 @@ class MarketStore:
 
     def unused_folders(self) -> list[str]:
         """Folders that were replaced or left by a stopped job. They may be removed while no job runs."""
-        used = {folder.partition(f"/{_DAY}=")[0] for folders in self.current().folders.values() for folder in folders}
-        tables = [name for name in self._root.names() if not name.startswith("_")]
-        written = [f"{table}/{name}" for table in tables for name in self._root.names(table)]
-        return [f"{self.root}/{folder}" for folder in written if folder not in used]
+        used = {folder for folders in self.current().folders.values() for folder in folders}
+        unused = []
+        for table in self._root.names():
+            for write in (f"{table}/{name}" for name in self._root.names(table) if _WRITE_NAME.fullmatch(name)):
+                unused += [folder for folder in _day_folders(self._root, write) or [write] if folder not in used]
+        return [f"{self.root}/{folder}" for folder in unused]

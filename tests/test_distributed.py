@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from lotwatch.distributed import hot_keys
 from lotwatch.distributed.components import component_roots
 from lotwatch.distributed.keyed import salted_join, with_new_ids
-from lotwatch.distributed.ordered import Running, number_rows, over_time, with_totals_as_of
+from lotwatch.distributed.ordered import Running, number_rows, with_running_totals, with_totals_as_of
 from lotwatch.distributed.quantiles import nearest_rank, values_at_ranks
 from lotwatch.distributed.sliding import sliding_percentiles
 from lotwatch.distributed.throttle import throttle
@@ -23,6 +23,13 @@ from tests.market import NOW, values
 both_routes = pytest.mark.parametrize("hot", [False, True])
 
 
+@pytest.fixture(autouse=True)
+def many_partitions(spark):
+    """Keep Spark from merging these tiny shuffles into one task, which would hide mistakes at the seams."""
+    with session_setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
+        yield
+
+
 @pytest.fixture
 def dice():
     return random.Random(7)
@@ -81,7 +88,8 @@ def test_sliding_percentiles_are_exact_across_arrow_batches(spark, dice, hot):
 def test_running_totals(spark, dice, hot, backwards):
     rows = [(dice.choice("aab"), NOW + timedelta(seconds=dice.randrange(-500, 500, 10)), row) for row in range(400)]
     totals = {"total": Running(F.sum, F.col("id"))}
-    found = over_time(table(spark, "key time id", rows), ["key"], ["time", "id"], totals, hot=hot, backwards=backwards)
+    order = [F.desc(column) if backwards else column for column in ("time", "id")]
+    found = with_running_totals(table(spark, "key time id", rows), ["key"], order, totals, hot=hot)
 
     def total(row):
         others = [other[2] for other in rows if other[0] == row[0] and (other > row if backwards else other < row)]
@@ -116,9 +124,8 @@ def test_totals_as_of_include_the_probes_own_instant(spark, dice, hot, backwards
 
 def test_rows_are_numbered_across_many_slices(spark, dice):
     rows = [(dice.choice([24, 24, 24, 1, 2]), number) for number in range(2000)]
-    with session_setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
-        numbered = number_rows(table(spark, "tied id", rows), [F.desc("tied"), "id"], "position")
-        found = values(numbered, "position", "id")
+    numbered = number_rows(table(spark, "tied id", rows), [F.desc("tied"), "id"], "position")
+    found = values(numbered, "position", "id")
     assert found == [(place, row[1]) for place, row in enumerate(sorted(rows, key=lambda row: (-row[0], row[1])), 1)]
 
 
@@ -146,8 +153,7 @@ def test_components_of_a_long_chain_a_star_and_a_random_graph(spark, dice):
     for ends in edges:
         merged = set(ends).union(*(members[end] for end in ends))
         members.update(dict.fromkeys(merged, merged))
-    with session_setting(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", "50"):
-        found = values(component_roots(table(spark, "one other", edges)), "node", "root")
+    found = values(component_roots(table(spark, "one other", edges)), "node", "root")
     assert found == sorted((node, min(group)) for node, group in members.items() if node != min(group))
 
 

@@ -253,3 +253,10 @@ def test_setup_refuses_a_broken_table_and_is_redone_later(store, tmp_path, rows,
     assert len(setup.init_market_store(store, write_tables(tmp_path, [(ITEMS, [{"item_url": "a"}])]))) == 6
     assert setup.init_market_store(store, write_tables(tmp_path, [(ITEMS, [{"item_url": "b"}])])) == []
     assert (store.read(DEALS).count(), values(store.read(ITEMS), "item_url")) == (1, ["a"])
+
+
+def test_the_standard_scale_replaces_a_stored_one(store):
+    fill(store, tables.COLOR_TIERS, [{"tier_name": "old"}])
+    upkeep.rebuild_color_tiers(store)
+    names = [name for _, name in values(store.read(tables.COLOR_TIERS), "tier_id", "tier_name")]
+    assert names == ["gray", "green", "blue", "purple", "red", "gold"]

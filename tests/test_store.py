@@ -63,7 +63,7 @@ def test_reading_some_days_opens_only_their_files(store):
     assert values(store.read(DEALS), "deal_ts") == sorted(times)
 
 
-def test_rewriting_some_days_leaves_the_files_of_the_others(store):
+def test_rewriting_some_days_leaves_the_files_of_the_others(store, tmp_path):
     fill(store, PRICE_LOG, [{"name": "a", "price": 1, "observed_at": time} for time in (ago(days=9), NOW, None)])
     (recent_file,) = (path for path in store.read(PRICE_LOG).inputFiles() if "day=2025-03-31" in path)
     with store.commit() as commit:
@@ -71,6 +71,10 @@ def test_rewriting_some_days_leaves_the_files_of_the_others(store):
     assert values(store.read(PRICE_LOG), "obs_id") == [2, 3]
     assert recent_file in store.read(PRICE_LOG).inputFiles()
 
+    (tmp_path / "store" / "price_log" / "notes").mkdir()
+    unused = [folder.rpartition("/")[2] for folder in store.unused_folders()]
+    assert unused == ["day=2025-03-22", "day=__HIVE_DEFAULT_PARTITION__"]
+
 
 def test_ids_are_not_handed_out_again_after_their_rows_are_gone(store):
     fill(store, DEALS, [{"deal_id": 7}, {"deal_id": 90}])
