@@ -60,7 +60,7 @@ OPTIONS = {
     "zone": {"default": "UTC", "help": "the time zone of the times shown on pages"},
     "base_url": {"default": BASE_URL, "help": "the address that item URLs start with"},
     "days": {"type": float, "default": upkeep.RETENTION_DAYS, "help": "how long price observations are kept"},
-    "since": {"type": date.fromisoformat, "help": "keep the daily summaries of all dates before this one"},
+    "since": {"type": date.fromisoformat, "help": "leave all UTC dates before this one as they are"},
     "job": {"required": True, "choices": list(STREAM_JOBS), "help": "the streaming job"},
     "feeds": {"required": True, "nargs": "+", "help": "the folder of each feed; quote_fills takes polls, then deals"},
     "every": {"help": "keep running at this interval, such as '1 minute', and don't stop when the feeds are drained"},
@@ -204,9 +204,9 @@ def _upkeep(store, as_of, days):
 
 
 @_command
-def _deduplicate(store):
+def _deduplicate(store, since):
     """Keep only the first stored copy of each sale."""
-    print("deals removed:", upkeep.deduplicate_deals(store).removed_rows)
+    print("deals removed:", upkeep.deduplicate_deals(store, since).removed_rows)
 
 
 @_command

@@ -62,7 +62,7 @@ def salted_join(
 def selective_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], *, spread_by: Sequence[str]) -> DataFrame:
     """An inner ``salted_join`` for a lookup that is usually a tiny part of a large table.
 
-    Spark would judge it by the large table and shuffle all facts before learning better. So the
+    Spark would size it by the large table and shuffle all facts before learning better. So the
     lookup is measured first, and broadcast if it is within ``BROADCAST_BYTES``.
     """
     size = lookup.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0

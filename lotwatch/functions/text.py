@@ -3,7 +3,6 @@
 import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
 # Every character with the Unicode White_Space property.
 WHITE_SPACE = (
@@ -40,7 +39,6 @@ def is_blank(text: Column) -> Column:
     return F.coalesce(F.trim(text), F.lit("")) == ""
 
 
-@F.pandas_udf(StringType())
 def _composed_lower_case(names: pd.Series) -> pd.Series:
     """Spark has no Unicode normalisation, so this one step runs in Python."""
     return names.astype("string").str.normalize("NFC").str.lower()
@@ -48,4 +46,5 @@ def _composed_lower_case(names: pd.Series) -> pd.Series:
 
 def loose_name(name: Column) -> Column:
     """The form in which names are equal whatever their case, spacing and Unicode composition."""
-    return F.trim(F.regexp_replace(_composed_lower_case(name), f"{WHITE_SPACE_PATTERN}+", " "))
+    composed = F.pandas_udf(_composed_lower_case, "string")(name)
+    return F.trim(F.regexp_replace(composed, f"{WHITE_SPACE_PATTERN}+", " "))

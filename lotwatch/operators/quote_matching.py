@@ -12,7 +12,7 @@ from lotwatch.functions.prices import unit_price
 from lotwatch.functions.times import DAY, HOUR, MICROSECOND, SECOND, elapsed, period_number, shifted, utc_date
 from lotwatch.operators.cleaning import POLL_ORDER
 from lotwatch.operators.deals import LOOKBACK, with_unit_prices
-from lotwatch.operators.price_history import day_prices, trailing_percentiles
+from lotwatch.operators.price_history import trailing_percentiles
 from lotwatch.operators.signals import BuyRule
 from lotwatch.session import checkpointed
 
@@ -57,15 +57,15 @@ def backtest_buy_signals(quotes: DataFrame, deals: DataFrame, rule: BuyRule = Bu
 def _backtest(quotes: DataFrame, deals: DataFrame, rule: BuyRule, *, hot: bool) -> DataFrame:
     hourly = quotes.withColumn("hour", period_number("fetched_at", HOUR) - 1)
     prices = trailing_percentiles(deals, rule.percentile, hourly, hot=hot)
-    judged = salted_join(hourly.distinct(), prices, ["item_url", "hour"], "left", spread_by=["poll_id"], hot=hot)
-    judged = checkpointed(judged.fillna(0, "deal_count").withColumn("signal", rule.signal()))
+    rated = salted_join(hourly.distinct(), prices, ["item_url", "hour"], "left", spread_by=["poll_id"], hot=hot)
+    rated = checkpointed(rated.fillna(0, "deal_count").withColumn("signal", rule.signal()))
 
     is_buy = F.col("signal") == "BUY"
-    chances = _resale_chances(judged.where(is_buy), deals)
+    chances = _resale_chances(rated.where(is_buy), deals)
     first = {"resold_at": Running(F.min, F.col("deal_ts"))}
     in_time = F.col("resold_at") <= shifted("fetched_at", RESALE_HORIZON)
     return (
-        with_totals_as_of(judged, chances, ["item_url", "hour"], "fetched_at", first, hot=hot, backwards=True)
+        with_totals_as_of(rated, chances, ["item_url", "hour"], "fetched_at", first, hot=hot, backwards=True)
         .withColumn("resold_at", F.when(is_buy & in_time, F.col("resold_at")))
         .select(*quotes.columns, "deal_count", "percentile_price", "signal", "resold_at")
     )
@@ -93,20 +93,19 @@ def _resale_chances(buys: DataFrame, deals: DataFrame) -> DataFrame:
 
 @split_by_heat("item_url")
 def bargain_changes(
-    quotes: DataFrame, deals: DataFrame, on_bargain: DataFrame, rule: BuyRule = BuyRule(), *, hot: bool
+    quotes: DataFrame, prices: DataFrame, on_bargain: DataFrame, rule: BuyRule = BuyRule(), *, hot: bool
 ) -> DataFrame:
     """The quotes with which an item becomes a ``bargain`` or stops being one, by the previous UTC day's threshold.
 
-    ``on_bargain`` lists the items that were bargains before their first quote here.
+    ``prices`` has the ``percentile_price`` per item and ``deal_date``. ``on_bargain`` lists the
+    items that were bargains before their first quote here.
     """
     dated = colocated(quotes, "item_url", hot).withColumn("deal_date", F.date_sub(utc_date("fetched_at"), 1))
-    prices = day_prices(with_unit_prices(deals), rule.percentile, hot=hot)
-    prices = prices.withColumnRenamed("day_price", "percentile_price")
     priced = salted_join(dated, prices, ["item_url", "deal_date"], "left", spread_by=["poll_id"], hot=hot)
-    judged = priced.distinct().withColumns({"buy_below": rule.buy_below(), "bargain": rule.signal() == "BUY"})
+    rated = priced.distinct().withColumns({"buy_below": rule.buy_below(), "bargain": rule.signal() == "BUY"})
 
     previous = {"previous": Running(F.max, F.struct(*POLL_ORDER, "bargain"))}
-    sequenced = with_running_totals(judged, ["item_url"], POLL_ORDER, previous, hot=hot)
+    sequenced = with_running_totals(rated, ["item_url"], POLL_ORDER, previous, hot=hot)
     carried = on_bargain.withColumn("carried", F.lit(True))
     return (
         salted_join(sequenced, carried, ["item_url"], "left", spread_by=["poll_id"], hot=hot)

@@ -21,7 +21,7 @@ RARE_ITEMS = Table("rare_items", {"item_type": "string", "item_url": "string", "
 
 
 class Removal(NamedTuple):
-    """The rows that remain in a table, and how many were removed from it."""
+    """The rows that remain of those a job looked at, and how many it removed."""
 
     rows: DataFrame
     removed_rows: int
@@ -33,11 +33,18 @@ def repair_row_colors(store: MarketStore) -> Written:
         return commit.rewrite(TRACED_DEALS.extended(changed="boolean"), rules.repair_row_colors)
 
 
-def deduplicate_deals(store: MarketStore) -> Removal:
-    """Keep only the first stored copy of each sale. The remaining rows tell their ``removed_copies``."""
+def deduplicate_deals(store: MarketStore, since: date | None = None) -> Removal:
+    """Keep only the first stored copy of each sale. The rewritten rows tell their ``removed_copies``.
+
+    Copies share their day, so with ``since`` the partitions of earlier UTC dates are left alone.
+    """
+    table = TRACED_DEALS.extended(removed_copies="bigint")
+
+    def without_copies(deals: DataFrame) -> DataFrame:
+        return rules.deduplicate_deals(deals.drop("removed_copies"))
+
     with store.commit() as commit:
-        first_copies = rules.deduplicate_deals(commit.read(TRACED_DEALS))
-        kept = commit.replace(TRACED_DEALS.extended(removed_copies="bigint"), first_copies).rows
+        kept = commit.rewrite(table, without_copies, lambda day: day >= (since or date.min), regroup=True).rows
     return Removal(kept, kept.agg(F.sum("removed_copies")).first()[0] or 0)
 
 

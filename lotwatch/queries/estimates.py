@@ -26,7 +26,7 @@ def approx_distinct_deals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_seen_deal_filter(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each readable history row may be stored already, judged by a stored Bloom filter alone."""
+    """Whether each readable history row may be stored already, going by a stored Bloom filter alone."""
     store = scratch_store(spark, data_dir, DEALS)
     summaries.build_sale_filter(store)
     incoming = cleaning.shown_deals(source(spark, data_dir, HISTORY_ROWS))

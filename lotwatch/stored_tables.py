@@ -39,6 +39,7 @@ SET_ASIDE = (
 )
 JOB_STATE = (
     page_load.MARK_SALES,
+    quotes.ALERT_PRICES,
     quotes.ITEMS_ON_BARGAIN,
     deals.SEEN_SALES,
     deals.OPEN_BURSTS,

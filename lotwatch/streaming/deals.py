@@ -44,7 +44,7 @@ class HourlyVolume(StreamJob):
     feed_tables = (DEALS,)
 
     def prepare(self, deals: DataFrame) -> DataFrame:
-        # Copies can differ in quantity, so that is judged only once the first copy is known.
+        # Copies can differ in quantity, so that is tested only once the first copy is known.
         return deals.where(~has_placeholder_time() & (F.col("price") > 0)).select(*VOLUME_COLUMNS)
 
     def apply(self, batch: DataFrame, commit: Commit) -> None:

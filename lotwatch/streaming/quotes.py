@@ -1,6 +1,6 @@
 """Jobs on a feed of quick price checks, in which a poll can be delivered more than once."""
 
-from datetime import timedelta
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from lotwatch.distributed.keyed import last_per_key, salted_join
 from lotwatch.functions.times import MINUTE, shifted, utc_date
 from lotwatch.operators.cleaning import POLL_ORDER, poll_quotes
+from lotwatch.operators.deals import with_unit_prices
 from lotwatch.operators.items import REFRESH_WAIT, is_after_last_update, throttle_quotes
+from lotwatch.operators.price_history import day_prices
 from lotwatch.operators.quote_matching import bargain_changes
 from lotwatch.operators.signals import BuyRule
 from lotwatch.plans.quotes import append_price_log, as_observations
@@ -22,6 +24,7 @@ QUOTE_COLUMNS = {"poll_id": "bigint", "item_url": "string", "fetched_at": "times
 
 THROTTLED_QUOTES = Table("throttled_quotes", QUOTE_COLUMNS, key=("poll_id",), day_column="fetched_at")
 BARGAIN_ALERTS = Table("bargain_alerts", {**QUOTE_COLUMNS, "buy_below": "double"}, key=("poll_id",))
+ALERT_PRICES = Table("alert_prices", {"item_url": "string", "deal_date": "date", "percentile_price": "double"})
 ITEMS_ON_BARGAIN = Table("items_on_bargain", {"item_url": "string"}, key=("item_url",))
 
 # The item table with the poll that each price came from. It is null for a price that was set otherwise.
@@ -129,10 +132,8 @@ class BargainAlerts(StreamJob):
         return poll_quotes(polls).where(F.col("min_price") > 0)
 
     def apply(self, batch: DataFrame, commit: Commit) -> None:
-        day_before = F.date_sub(utc_date("fetched_at"), 1)
-        deals = commit.read_days(DEALS, *batch.agg(F.min(day_before), F.max(day_before)).first())
         on_bargain = commit.read(ITEMS_ON_BARGAIN)
-        changes = checkpointed(bargain_changes(batch, deals, on_bargain, self.rule))
+        changes = checkpointed(bargain_changes(batch, self._day_prices(batch, commit), on_bargain, self.rule))
         commit.append(BARGAIN_ALERTS, changes.where("bargain"))
 
         latest = last_per_key(changes.select("item_url", *POLL_ORDER, "bargain"), ["item_url"], POLL_ORDER)
@@ -141,3 +142,15 @@ class BargainAlerts(StreamJob):
 
     def result(self) -> DataFrame:
         return self.store.read(BARGAIN_ALERTS)
+
+    def _day_prices(self, batch: DataFrame, commit: Commit) -> DataFrame:
+        """The percentile prices of the days that the batch looks back to. Each day's deals are read only once."""
+        day_before, note = F.date_sub(utc_date("fetched_at"), 1), f"{self.name}.last_priced_day"
+        first, last = batch.agg(F.min(day_before), F.max(day_before)).first()
+        first_unpriced = date.fromordinal(commit.notes.get(note, 0) + 1)
+        if last and last >= first_unpriced:
+            deals = with_unit_prices(commit.read_days(DEALS, max(first, first_unpriced), last))
+            new = day_prices(deals, self.rule.percentile).select("item_url", "deal_date", "day_price")
+            commit.replace(ALERT_PRICES, commit.read(ALERT_PRICES).where(F.col("deal_date") >= first).union(new))
+            commit.notes[note] = last.toordinal()
+        return commit.read(ALERT_PRICES)

@@ -3,6 +3,7 @@
 import json
 
 import pytest
+from pyspark import TaskContext
 
 from lotwatch.plans import (
     catalog,
@@ -107,6 +108,20 @@ def test_a_run_stopped_between_two_writes_ends_like_an_unbroken_one(new_store, r
     assert contents(stopped, changed) == contents(unbroken, changed)
 
 
+def test_a_load_whose_tasks_fail_halfway_stores_the_same_deals_and_ids(new_store, read):
+    def lose_first_attempt(batches):
+        for batch in batches:
+            yield batch
+            if TaskContext.get().attemptNumber() == 0:
+                raise RuntimeError("executor lost")
+
+    unbroken, shaken, snapshots = new_store(), new_store(), read(SNAPSHOTS)
+    expected = page_load.load_page_deals(unbroken, snapshots)
+    unreliable = snapshots.repartition(3).mapInArrow(lose_first_attempt, SNAPSHOTS.schema)
+    assert page_load.load_page_deals(shaken, unreliable).row_count == expected.row_count
+    assert contents(shaken, [DEALS, REJECTS]) == contents(unbroken, [DEALS, REJECTS])
+
+
 def test_marks_are_per_item_and_follow_both_appends_and_rewrites(spark, store):
     def load(*pages):
         return values(page_load.load_page_deals(store, frame(spark, SNAPSHOTS, pages)).rows, "price")
@@ -188,6 +203,12 @@ def test_deduplication_reports_how_many_rows_it_removed(store):
     assert values(store.read(DEALS), "deal_id", "quantity") == [(3, 2), (4, 1)]
 
 
+def test_deduplication_can_leave_earlier_days_alone(store):
+    fill(store, DEALS, [{"deal_ts": ago(days=1)}, {"deal_ts": NOW}] * 2)
+    assert upkeep.deduplicate_deals(store, since=NOW.date()).removed_rows == 1
+    assert values(store.read(DEALS), "deal_id") == [1, 2, 3]
+
+
 def test_daily_bars_can_be_rebuilt_from_a_date_on(store):
     fill(store, DEALS, [{"deal_ts": ago(days=1)}, {"deal_ts": NOW}])
     summaries.build_daily_price_bars(store)

@@ -1,5 +1,7 @@
 """Batch boundaries and restarts don't change what a streaming job stores."""
 
+from itertools import groupby
+from operator import itemgetter
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -90,6 +92,21 @@ def test_a_job_that_crashes_before_and_after_a_commit_ends_right(spark, odd_dir,
     assert_same_rows(job.result().select(*expected.column_names).toArrow(), expected)
 
 
+def test_the_sql_for_ingested_deals_equals_loading_one_page_after_another(odd_dir):
+    database = connect(odd_dir)
+    stored = set(database.sql("SELECT item_url, deal_ts, price FROM deals").fetchall())
+    shown = database.sql(load_sql("readable_page_deals")).order("fetched_at, page_id, row_pos")
+    appended = []
+    for (page_id, url), rows in groupby(shown.select("page_id, item_url, deal_ts, price").fetchall(), itemgetter(0, 1)):
+        mark = max((time for item_url, time, _ in stored if item_url == url), default=None)
+        for _, _, time, price in rows:
+            if (mark is None or time >= mark) and (url, time, price) not in stored:
+                stored.add((url, time, price))
+                appended.append((page_id, url, time, price))
+    stated = database.sql(load_sql("stream_ingest_deals")).select("page_id, item_url, deal_ts, price")
+    assert sorted(stated.fetchall()) == sorted(appended)
+
+
 def test_a_burst_is_written_once_the_feed_has_moved_past_it(store, tmp_path):
     def sales(item_url, minutes_ago):
         return [{"item_url": item_url, "deal_ts": ago(minutes=minutes)} for minutes in minutes_ago]
