@@ -1,10 +1,12 @@
 """Per-key picks, lookups and ids that never send all rows of a key to one task."""
 
 from collections.abc import Callable, Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+# A power of two, so that a salt is the low bits of a hash.
 SALTS = 8
 ID_LANES = 65_536
 BROADCAST_BYTES = 16 * 2**20
@@ -54,7 +56,7 @@ def salted_join(
     """
     if not hot:
         return facts.join(lookup, list(keys), how)
-    salted = facts.withColumn("_salt", F.pmod(F.hash(*spread_by), F.lit(SALTS)))
+    salted = facts.withColumn("_salt", F.hash(*spread_by).bitwiseAND(SALTS - 1))
     copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
     return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
 
@@ -71,12 +73,21 @@ def selective_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], *,
     return salted_join(facts, lookup, keys, "inner", spread_by=spread_by)
 
 
+def with_keys_present(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """State that the keys are not null, before ``rows`` are joined to a summary of themselves.
+
+    Spark would add this filter to one side only. The sides would then differ and each be computed.
+    """
+    return reduce(DataFrame.where, map(F.isnotnull, keys), rows)
+
+
 def with_group_totals(
     rows: DataFrame, keys: Sequence[str], totals: Mapping[str, Column], *, spread_by: Sequence[str], hot: bool
 ) -> DataFrame:
     """Add to every row the named aggregates over its whole group."""
     if not hot:
         return rows.withColumns({name: total.over(Window.partitionBy(*keys)) for name, total in totals.items()})
+    rows = with_keys_present(rows, keys)
     groups = rows.groupBy(*keys).agg(*(total.alias(name) for name, total in totals.items()))
     return salted_join(rows, groups, keys, "inner", spread_by=spread_by)
 

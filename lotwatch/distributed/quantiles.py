@@ -14,7 +14,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from lotwatch.distributed.keyed import salted_join
+from lotwatch.distributed.keyed import salted_join, with_keys_present
 
 # Turns the size of a group into an ascending rank, counted from 1.
 Rank = Callable[[Column], Column]
@@ -83,7 +83,7 @@ def _whole(window: WindowSpec) -> WindowSpec:
 
 
 def _never_null(number: Column) -> Column:
-    # For a nullable join key Spark adds a filter to only one branch, and then scans the input twice.
+    # Unlike a filter on the band, this costs nothing per input row; see ``with_keys_present``.
     return F.coalesce(number, F.lit(0))
 
 
@@ -100,7 +100,7 @@ def _placed_by_bands(
     rows: DataFrame, keys: Sequence[str], value: str, ranks: Mapping[str, Rank], band: Callable[[Column], Column]
 ) -> DataFrame:
     """The distinct values of the bands that hold a wanted rank, each with the last ``_place`` that it takes."""
-    counts = rows.groupBy(*keys, value).agg(F.count("*").alias("_rows"))
+    counts = with_keys_present(rows, keys).groupBy(*keys, value).agg(F.count("*").alias("_rows"))
     counts = counts.withColumn("_band", _never_null(band(F.col(value))))
 
     by_band = Window.partitionBy(*keys).orderBy("_band")

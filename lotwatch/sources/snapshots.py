@@ -19,12 +19,12 @@ def read_snapshots(spark: SparkSession, path: str, file_format: str = "parquet")
 
 
 def spread_over_cores(snapshots: DataFrame) -> DataFrame:
-    """Deal pages out to all cores if their scan would leave many idle. Larger inputs are never shuffled.
+    """Deal pages out evenly if their scan is less than two tasks per core. Larger inputs are never shuffled.
 
-    Pages compress tenfold and are slow to parse, so a few small files can hold a lot of work.
+    Pages compress tenfold and are slow to parse, so one small row group can hold up all other cores.
     """
     cores = snapshots.sparkSession.sparkContext.defaultParallelism
-    return snapshots.repartition(cores, "page_id") if snapshots.rdd.getNumPartitions() <= cores // 2 else snapshots
+    return snapshots.repartition(cores, "page_id") if snapshots.rdd.getNumPartitions() < 2 * cores else snapshots
 
 
 def parse_snapshot_lines(lines: DataFrame) -> DataFrame:

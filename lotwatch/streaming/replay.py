@@ -9,6 +9,9 @@ from lotwatch.session import micros_in_parquet, scratch_folder
 from lotwatch.sources.files import Folder
 from lotwatch.streaming.job import StreamJob
 
+# A batch has only a few files, and small row groups let many tasks share each of them.
+ROW_GROUP_BYTES = 4 * 2**20
+
 
 class Recording(NamedTuple):
     """The rows of one feed, and the numeric or time column in whose order they arrived."""
@@ -26,7 +29,8 @@ def replay(job: StreamJob, *recordings: Recording, batches: int = 3) -> DataFram
     work = Folder(spark, scratch_folder(spark, "replay"))
     for feed, recording in enumerate(recordings):
         with micros_in_parquet(spark):
-            _with_batch_number(recording, batches).write.partitionBy("batch").parquet(f"{work.uri}/waiting/{feed}")
+            writer = _with_batch_number(recording, batches).write.option("parquet.block.size", ROW_GROUP_BYTES)
+            writer.partitionBy("batch").parquet(f"{work.uri}/waiting/{feed}")
         work.make(f"delivered/{feed}")
     feeds = job.read_feeds(*(f"{work.uri}/delivered/{feed}" for feed in range(len(recordings))))
 
