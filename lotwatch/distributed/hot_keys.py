@@ -6,7 +6,9 @@ as their ``hot`` argument says, and give the same results both ways. ``split_by_
 key the right way.
 """
 
-from collections.abc import Callable
+import math
+from collections import defaultdict
+from collections.abc import Callable, Sequence
 from functools import reduce, wraps
 
 from pyspark.sql import Column, DataFrame
@@ -25,27 +27,69 @@ MOST_LISTED_KEYS = 5_000
 # The smallest hot key shows up about this often in the size probe.
 _PROBE_HITS = 200
 
+# A key that shows up less often than this in the probe is too rare to be salted.
+_LEAST_HITS = 8
+
+# The most salts of any key, and the number that each gets when the setting makes all keys hot.
+MOST_SALTS = 2**16
+_EVEN_SALTS = 8
+
 Operator = Callable[..., DataFrame]
 
 
+def _hot_rows(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get(HOT_ROWS_SETTING, str(DEFAULT_HOT_ROWS)))
+
+
+def _largest_keys(keys: DataFrame, hot_rows: int, least_share: float) -> tuple[float, dict]:
+    """The estimated number of rows in the single column ``keys``, and that of each of its largest values.
+
+    A value is listed if it has more than ``least_share`` of the rows of the smallest hot key.
+    """
+    least_rows = hot_rows / 8
+    thinning = min(1.0, _PROBE_HITS / least_rows)
+    probe = keys.toDF("key").sample(thinning, seed=0)
+    sizes = probe.rollup("key").agg(F.grouping("key").alias("is_total"), (F.count("*") / thinning).alias("size"))
+    largest = sizes.where(F.col("size") > least_rows * least_share).orderBy(F.desc("is_total"), F.desc("size"))
+    total, *candidates = largest.take(MOST_LISTED_KEYS + 2) or [{"size": 0}]
+    return total["size"], {row["key"]: row["size"] for row in candidates}
+
+
 def find_hot_keys(key: str, *tables: DataFrame) -> list | None:
     """The values of ``key`` that are hot in ``tables`` together, or ``None`` if there are too many to list.
 
     Sizes are estimated from a thinned scan of that one column. They choose a plan, never a result.
     """
-    hot_rows = int(tables[0].sparkSession.conf.get(HOT_ROWS_SETTING, str(DEFAULT_HOT_ROWS)))
+    hot_rows = _hot_rows(tables[0])
     if hot_rows <= 0:
         return None
-    least_rows = hot_rows / 8
-    thinning = min(1.0, _PROBE_HITS / least_rows)
-    probe = reduce(DataFrame.union, (table.select(key) for table in tables)).sample(thinning, seed=0)
-    sizes = probe.rollup(key).agg(F.grouping(key).alias("is_total"), (F.count("*") / thinning).alias("size"))
-    largest = sizes.where(F.col("size") > least_rows).orderBy(F.desc("is_total"), F.desc("size"))
-    total, *candidates = largest.take(MOST_LISTED_KEYS + 2) or [None]
-    hot = [row[key] for row in candidates if row["size"] > min(hot_rows, total["size"] * DOMINANT_SHARE)]
+    total, sizes = _largest_keys(reduce(DataFrame.union, (table.select(key) for table in tables)), hot_rows, 1)
+    hot = [value for value, size in sizes.items() if size > min(hot_rows, total * DOMINANT_SHARE)]
     return hot if len(hot) <= MOST_LISTED_KEYS else None
 
 
+def salts_per_key(rows: DataFrame, keys: Sequence[str]) -> Column | None:
+    """Over how many tasks a join should spread each key of ``rows``, or ``None`` if one will do for all.
+
+    A key gets enough salts to keep each part within an even share of the shuffle, and calm. Only
+    the largest keys are listed, but any other holds under one row in ``MOST_LISTED_KEYS``.
+    """
+    hot_rows = _hot_rows(rows)
+    if hot_rows <= 0:
+        return F.lit(_EVEN_SALTS)
+    key = F.xxhash64(*keys)
+    total, sizes = _largest_keys(rows.select(key), hot_rows, _LEAST_HITS / _PROBE_HITS)
+    rows_per_salt = min(hot_rows, total / int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+
+    # Powers of two leave few classes of keys, and so few set lookups per row.
+    classes = defaultdict(list)
+    for value, size in sizes.items():
+        if size > rows_per_salt:
+            classes[min(MOST_SALTS, 2 ** math.ceil(math.log2(size / rows_per_salt)))].append(value)
+    choices = [F.when(key.isin(values), salts) for salts, values in classes.items()]
+    return F.coalesce(*choices, F.lit(1)) if choices else None
+
+
 def colocated(rows: DataFrame, key: str, hot: bool) -> DataFrame:
     """Bring each calm key's rows together, so that no later step within a key needs a shuffle of its own."""
     return rows if hot else rows.repartition(key)

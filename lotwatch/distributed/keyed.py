@@ -6,8 +6,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# A power of two, so that a salt is the low bits of a hash.
-SALTS = 8
+from lotwatch.distributed.hot_keys import salts_per_key
+
 ID_LANES = 65_536
 BROADCAST_BYTES = 16 * 2**20
 
@@ -45,32 +45,46 @@ def _pick(
 
 
 def salted_join(
-    facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str, *, spread_by: Sequence[str], hot: bool = True
+    facts: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str,
+    *,
+    spread_by: Sequence[str],
+    hot: bool = True,
+    sized_like: DataFrame | None = None,
 ) -> DataFrame:
     """Join many ``facts`` per key to the one ``lookup`` row of that key. ``how`` is inner or any left join.
 
-    The facts of a key are dealt out over ``SALTS`` tasks by the columns in ``spread_by``. The salt
-    also gives the join a shuffle of its own, which adaptive execution is free to split further; it
-    cannot split a shuffle that the join shares with an aggregation on the same key. Nothing is
-    broadcast unless Spark finds it small enough. Keys known not to be ``hot`` need no salt.
+    The facts of a heavy key are dealt out by the columns in ``spread_by``, over as many tasks as
+    their number calls for. Only such a key's lookup row is copied. The sizes come from a probe of
+    the keys of ``facts``, or of ``sized_like`` where that is cheaper to scan. Keys known not to be
+    ``hot`` need no probe. Nothing is broadcast unless Spark finds it small enough.
     """
-    if not hot:
+    salts = salts_per_key(facts if sized_like is None else sized_like, keys) if hot else None
+    if salts is None:
         return facts.join(lookup, list(keys), how)
-    salted = facts.withColumn("_salt", F.hash(*spread_by).bitwiseAND(SALTS - 1))
-    copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    salted = facts.withColumn("_salt", F.pmod(F.hash(*spread_by), salts))
+    copies = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
 
 
-def selective_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str], *, spread_by: Sequence[str]) -> DataFrame:
-    """An inner ``salted_join`` for a lookup that is usually a tiny part of a large table.
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Measure whether ``rows`` are within ``BROADCAST_BYTES``."""
+    return (rows.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0) <= BROADCAST_BYTES
+
+
+def selective_join(
+    facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", *, spread_by: Sequence[str]
+) -> DataFrame:
+    """A ``salted_join`` for a lookup that is usually a tiny part of a large table.
 
     Spark would size it by the large table and shuffle all facts before learning better. So the
-    lookup is measured first, and broadcast if it is within ``BROADCAST_BYTES``.
+    lookup is measured first, and broadcast if it fits.
     """
-    size = lookup.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
-    if size <= BROADCAST_BYTES:
-        return facts.join(F.broadcast(lookup), list(keys))
-    return salted_join(facts, lookup, keys, "inner", spread_by=spread_by)
+    if fits_broadcast(lookup):
+        return facts.join(F.broadcast(lookup), list(keys), how)
+    return salted_join(facts, lookup, keys, how, spread_by=spread_by)
 
 
 def with_keys_present(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
