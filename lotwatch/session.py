@@ -55,7 +55,8 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
 def checkpointed(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` now and cut their lineage, in a way that survives the loss of executors."""
     shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+    # With the identities of its source's columns, the result could not be joined back to a union.
+    return rows.checkpoint().toDF(*rows.columns)
 
 
 @contextmanager
