@@ -102,9 +102,7 @@ class PositionalIndex:
         )
         id_type = wanted.schema["phrase_id"].dataType.simpleString()
         schema = f"segment bigint, first_word bigint, doc_id bigint, phrase_id {id_type}, start bigint, stop bigint"
-        # Both sides stem from the same rows, and Spark tells their columns apart only if one has its own names.
-        sought = visits.toDF(*visits.columns)
-        together = postings.groupBy("segment", "block").cogroup(sought.groupBy("segment", "block"))
+        together = postings.groupBy("segment", "block").cogroup(visits.groupBy("segment", "block"))
         return together.applyInArrow(lambda rows, asked: _search_segment(rows, asked, slop), schema)
 
 
