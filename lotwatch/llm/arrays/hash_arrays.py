@@ -12,6 +12,7 @@ from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache
 from pathlib import Path
+from urllib.parse import quote
 
 import numpy as np
 import pyarrow as pa
@@ -113,7 +114,8 @@ class HashArrays:
 
     def _locate(self, shard: int) -> tuple[fs.FileSystem, str]:
         # Arrow's name for Hadoop's s3a scheme is s3.
-        return fs.FileSystem.from_uri(f"{self.folder}/{shard}.arrow".replace("s3a://", "s3://", 1))
+        folder = quote(self.folder, safe=":/@").replace("s3a://", "s3://", 1)
+        return fs.FileSystem.from_uri(f"{folder}/{shard}.arrow")
 
     def _map_shard(self, shard: int) -> list[np.ndarray]:
         with pa.memory_map(mappable_path(*self._locate(shard))) as file:
