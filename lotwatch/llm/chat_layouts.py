@@ -1,8 +1,8 @@
 """Turning chat records of many layouts into canonical turns, by the fingerprint of their schema.
 
-A record is a JSON text. The sorted paths of its nested fields are hashed, and the hash selects the
-layout that says where its roles and texts are. A new layout is one more declaration. Everything
-here is a column expression, so a table that mixes layouts is converted in one scan.
+A record is a JSON text or a variant. The sorted paths of its nested fields are hashed, and the hash
+selects the layout that says where its roles and texts are. A new layout is one more declaration.
+Everything here is a column expression, so a table that mixes layouts is converted in one scan.
 """
 
 from collections.abc import Mapping, Sequence
@@ -132,11 +132,13 @@ def canonical_turns(records: DataFrame, layouts: Layouts = LAYOUTS) -> DataFrame
     reads stay out of the fingerprint, so further metadata does no harm. A field counts as present
     even if it is null. A record that is null, no JSON or of no layout keeps its row, with a null
     ``layout`` and null ``turns``; count those by fingerprint to see what still needs a layout.
+    Spark's JSON parser refuses strings of over 20 million characters, and a variant holds 128 MiB.
     """
     owners = _path_sets(layouts)
     known = sorted(frozenset().union(*owners))
     present = field_paths(F.col("record"), depth=max(path.count(".") for path in known) + 1)
-    parsed = records.select("conv_id", "position", F.try_parse_json("record").alias("record"))
+    record = F.col("record") if dict(records.dtypes)["record"] == "variant" else F.try_parse_json("record")
+    parsed = records.select("conv_id", "position", record.alias("record"))
     marked = parsed.withColumn("fingerprint", _fingerprint(F.array_intersect(F.lit(known), present)))
 
     fingerprints = F.array(*(_fingerprint(F.lit(list(paths))) for paths in owners))
@@ -154,5 +156,5 @@ def as_records(table: DataFrame, conv_id: str, fields: Sequence[str], position:
     return table.select(
         F.col(conv_id).alias("conv_id"),
         (F.col(position) if position else F.lit(0)).alias("position"),
-        F.to_json(F.struct(*fields), {"ignoreNullFields": "false"}).alias("record"),
+        F.to_variant_object(F.struct(*fields)).alias("record"),
     )
