@@ -23,6 +23,10 @@ PASSAGE_REGIONS = 32
 _PREFIX_BYTES = (5, 7)
 _WORDS_PER_STEP = 2**13
 
+# So many rows are tested for evidence that a narrower margin would let chance findings through.
+_EVIDENCE_DEVIATIONS = 4.0
+_COMMON_TEXTS = 50
+
 Weights = dict[str, np.ndarray]
 
 
@@ -34,10 +38,10 @@ class CnnSettings:
     dimensions: int = 8
     widths: tuple[int, ...] = (1, 2, 3)
     filters_per_width: int = 8
-    steps: int = 500
+    steps: int = 300
     texts_per_step: int = 32
     learning_rate: float = 0.02
-    embedding_rate: float = 0.5
+    embedding_rate: float = 1.0
     weight_decay: float = 0.02
     word_dropout: float = 0.15
     seed: int = 0
@@ -154,29 +158,35 @@ def initial_weights(settings: CnnSettings, dice: np.random.Generator) -> Weights
     weights = {
         "embeddings": np.zeros((settings.buckets, settings.dimensions)),
         "filters": filters * (np.arange(len(filters))[:, None, None] < widths),
-        "filter_bias": -np.tile(np.linspace(0.2, 2, settings.filters_per_width), len(settings.widths)),
+        "filter_bias": -np.tile(np.linspace(0, 2, settings.filters_per_width), len(settings.widths)),
         "output": np.full(2 * len(widths), 0.05),
         "output_bias": np.array([-3.0]),
     }
     return {name: value.astype(np.float32) for name, value in weights.items()}
 
 
-def _bucket_evidence(sample: HashedTexts, labels: np.ndarray, bucket_count: int) -> np.ndarray:
-    """For each embedding row, a cautious estimate from 0 to 1 of how much it points to the positive class.
+def _initial_embeddings(
+    sample: HashedTexts, labels: np.ndarray, settings: CnnSettings, dice: np.random.Generator
+) -> np.ndarray:
+    """Embeddings whose first dimension is a cautious estimate of how much a row points to the positive class.
 
-    Max pooling passes a gradient to few words, so from a blank start a network would rather memorise
-    rare words than find the telling ones. This is the lower Wilson bound of the positive share
-    among the texts that use a row, as far as it exceeds that share among all rows.
+    Max pooling passes a gradient to few words, so from a random start a network would rather memorise
+    rare words than find the telling ones. The estimate is the lower Wilson bound of the positive
+    share among the texts that use a row, as far as it exceeds the usual share. Only rows that many
+    positive texts use start with other dimensions, from which phrases of common words are learned.
     """
-    counts = np.zeros((2, bucket_count))
+    counts = np.zeros((2, settings.buckets))
     for row, label in enumerate(labels):
         counts[label, sample.buckets[:, sample.texts.part(slice(row, row + 1)).values]] += 1
-    texts, z = counts.sum(axis=0), 3.0
+    texts, z = counts.sum(axis=0), _EVIDENCE_DEVIATIONS
     spread = z * np.sqrt(counts.prod(axis=0) / np.maximum(texts, 1) + z * z / 4)
     bound = (counts[1] + z * z / 2 - spread) / (texts + z * z)
-    usual = (counts[1].sum() + 1) / (texts.sum() + 2)
-    evidence = np.maximum(bound - usual, 0)
-    return evidence / max(evidence.max(), 0.1)
+    evidence = np.maximum(bound - (counts[1].sum() + 1) / (texts.sum() + 2), 0)
+
+    embeddings, common = np.zeros((settings.buckets, settings.dimensions), np.float32), counts[1] >= _COMMON_TEXTS
+    embeddings[common] = dice.normal(0, 0.1, embeddings[common].shape)
+    embeddings[:, 0] = evidence / max(evidence.max(), 0.1)
+    return embeddings
 
 
 def train_cnn(sample: HashedTexts, labels: np.ndarray, settings: CnnSettings) -> Weights:
@@ -191,7 +201,7 @@ def train_cnn(sample: HashedTexts, labels: np.ndarray, settings: CnnSettings) ->
         weights["output_bias"][:] = 10 if labels.any() else -10
         return weights
 
-    weights["embeddings"][:, 0] = _bucket_evidence(sample, labels, settings.buckets)
+    weights["embeddings"] = _initial_embeddings(sample, labels, settings, dice)
     within_width = weights["filters"] != 0
     moments = {name: np.zeros((2, *value.shape)) for name, value in weights.items() if name != "embeddings"}
     positives = settings.texts_per_step // 4
