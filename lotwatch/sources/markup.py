@@ -1,16 +1,18 @@
 """Finds elements in one saved page. Spark's ``xpath`` functions accept only well-formed XML."""
 
 import re
+from collections import defaultdict
 from collections.abc import Iterator
 from html import unescape
 from itertools import pairwise
 
 _SPACE = r"\t\n\f\r "
+_ATTRIBUTES = rf"""(?:[^>=]++|=[{_SPACE}]*+(?:"[^"]*+"|'[^']*+')?)*+"""
 
 # What can follow "<". Only a tag has a name, which for an end tag starts with "/". The rest is skipped.
 _MARKUP = rf"""
     (?i:script(?=[{_SPACE}/>]).*?(?:</script[^>]*>|\Z)|style(?=[{_SPACE}/>]).*?(?:</style[^>]*>|\Z))
-  | (?P<name>/?[a-zA-Z][^{_SPACE}/>]*+) (?P<attributes>(?:[^>=]++|=[{_SPACE}]*+(?:"[^"]*+"|'[^']*+')?)*+) >
+  | (?P<name>/?[a-zA-Z][^{_SPACE}/>]*+) (?P<attributes>{_ATTRIBUTES}) >
   | !--(?:-?>|.*?-->|.*)
   | [!?/][^>]*>
   | [!?/a-zA-Z].*
@@ -29,26 +31,53 @@ _TOKEN = re.compile(f"<(?:{_TIDY_ROW}|{_MARKUP})", re.DOTALL | re.VERBOSE)
 _ATTRIBUTE = re.compile(rf"""([^{_SPACE}/=]+)(?:[{_SPACE}]*=[{_SPACE}]*(?:"([^"]*)"|'([^']*)'|([^{_SPACE}]*)))?""")
 _SPACES = re.compile(f"[{_SPACE}]+")
 _UNTIDY_SPACE = re.compile(f"[{_SPACE}](?:[{_SPACE}]+|(?<! ))")
-_OVERLONG_CODE_POINT = re.compile(r"&#[0-9]{100,};?")
+_LONG_CODE_POINT = re.compile("&#([0-9]{8,})")
+
+# Inside these elements, what looks like markup is text. The first pattern tells whether a page has any.
+_HAS_LITERAL_MARKUP = re.compile(r"<(textarea|title)[^<]*+<(?!/\1>)", re.IGNORECASE)
+_LITERAL_OR_TAG = re.compile(
+    rf"""<(?:(?i:(?P<box>textarea|title) (?=[{_SPACE}/>]) {_ATTRIBUTES} >
+        (?P<literal>.*?) (?=</(?P=box)[{_SPACE}/>]|\Z)) | {_MARKUP})""",
+    re.DOTALL | re.VERBOSE,
+)
 
 _ROW = "whole row"
 _VOID = {*"area base br col embed hr img input link meta source track wbr".split(), _ROW}
 
-# Elements whose end tag may be left out: the siblings that a new one ends, and its possible parents.
+# The elements that end an open paragraph, by the HTML standard.
+_BLOCKS = set(
+    """address article aside blockquote center dd details dialog dir div dl dt fieldset figcaption figure footer form
+    h1 h2 h3 h4 h5 h6 header hgroup hr li main menu nav ol p pre search section summary table ul""".split()
+)
+
+# Other elements whose end tag may be left out: the siblings that a new one ends, and its possible parents.
 _CELLS, _SECTIONS = ("td", "th"), ("thead", "tbody", "tfoot")
 _IMPLIED_ENDS = {
     **dict.fromkeys(_CELLS, (_CELLS, ("tr", "table"))),
     **dict.fromkeys(("tr", _ROW), (("tr",), (*_SECTIONS, "table"))),
     **dict.fromkeys(_SECTIONS, (_SECTIONS, ("table",))),
-    "li": (("li",), ("ul", "ol")),
-    "p": (("p",), ("div", "td", "body")),
+    **dict.fromkeys(("dd", "dt"), (("dd", "dt"), ("dl", *_CELLS))),
+    "li": (("li",), ("ul", "ol", *_CELLS)),
 }
 
+# The open elements past which an end tag does not reach. Only a table's own parts can end a cell.
+_CELL_SCOPE = (*_CELLS, "table")
+_END_TAG_SCOPES = {"table": (), **dict.fromkeys((*_CELLS, "tr", *_SECTIONS), ("table",))}
+
+
+def _short_code_point(reference: re.Match) -> str:
+    """The same character in few digits, since ``unescape`` raises on thousands. Eight already exceed Unicode."""
+    return f"&#{reference[1].lstrip('0')[:8] or 0}"
+
 
 def _decoded(text: str) -> str:
     text = text.replace("&nbsp;", "\N{NO-BREAK SPACE}")
-    # A character number of thousands of digits would make ``unescape`` raise.
-    return unescape(_OVERLONG_CODE_POINT.sub("\N{REPLACEMENT CHARACTER}", text)) if "&" in text else text
+    return unescape(_LONG_CODE_POINT.sub(_short_code_point, text)) if "&" in text else text
+
+
+def _with_literal_escaped(token: re.Match) -> str:
+    literal = token["literal"] or ""
+    return token[0].removesuffix(literal) + literal.replace("<", "&lt;")
 
 
 def _text_of(markup: str) -> str:
@@ -63,6 +92,8 @@ class Page:
     """
 
     def __init__(self, html: str, whole_rows: bool = False):
+        if _HAS_LITERAL_MARKUP.search(html):
+            html = _LITERAL_OR_TAG.sub(_with_literal_escaped, html)
         self._html = html
         self._tokens = list((_TOKEN if whole_rows and "\0" not in html else _TAG).finditer(html))
         self._names = [_ROW if token.lastgroup == "second" else (token["name"] or "").lower() for token in self._tokens]
@@ -75,28 +106,32 @@ class Page:
     def _find_ends(self) -> list[int]:
         """For every start tag, the number of the token before which its element ends."""
         names, ends, opened = self._names, [len(self._names)] * len(self._names), []
+        open_by_name = defaultdict(lambda: [-1])
+
+        def innermost(wanted: tuple[str, ...]) -> int:
+            return max([open_by_name[name][-1] for name in wanted], default=-1)
 
-        def close(wanted: tuple[str, ...], parents: tuple[str, ...], tag: int) -> None:
-            """End the innermost open element of a wanted name and all inside it, unless a parent comes first."""
-            for element in reversed(opened):
-                if names[element] in wanted:
-                    while opened and opened[-1] >= element:
-                        ends[opened.pop()] = tag
-                    return
-                if names[element] in parents:
-                    return
+        def close(element: int, scope: tuple[str, ...], tag: int) -> None:
+            """End an open element and all inside it, unless one of those is named in ``scope``."""
+            if element >= 0 and (element == opened[-1] or element > innermost(scope)):
+                while opened and opened[-1] >= element:
+                    ends[open_by_name[names[opened.pop()]].pop()] = tag
 
         for tag in self._tags:
             name = names[tag]
             if name[0] == "/":
-                close((name[1:],), (), tag)
+                close(open_by_name[name[1:]][-1], _END_TAG_SCOPES.get(name[1:], _CELL_SCOPE), tag)
                 continue
+            if name in _BLOCKS:
+                close(open_by_name["p"][-1], (*_CELL_SCOPE, "button"), tag)
             if name in _IMPLIED_ENDS:
-                close(*_IMPLIED_ENDS[name], tag)
+                siblings, parents = _IMPLIED_ENDS[name]
+                close(innermost(siblings), parents, tag)
             if name in _VOID:
                 ends[tag] = tag
             else:
                 opened.append(tag)
+                open_by_name[name].append(tag)
         return ends
 
     def attributes(self, element: int) -> dict[str, str]:

@@ -1,6 +1,7 @@
 """Reading saved pages. The malformed markup is made up for the tests."""
 
 import re
+import time
 from html import escape
 
 import pytest
@@ -50,6 +51,14 @@ def rows_by_id(html):
         ('<tr><td>a</td><td><b id="x">b</b></td></tr>', "b"),
         ('<div id="x"><table><tr><td>a</td> <td>b</td></tr></table></div>', "a b"),
         (f'<p id="x">&#{"9" * 5000};</p>', "\N{REPLACEMENT CHARACTER}"),
+        (f'<p id="x">&#{"0" * 5000}53;&#00000000;</p>', "5\N{REPLACEMENT CHARACTER}"),
+        ('<p id="x">100 ₽<div>за 1 шт</div>', "100 ₽"),
+        ('<p id="x"><b>a<ul><li>b</ul>', "a"),
+        ('<p id="x">a<button><div>b</div></button>c<hr>d', "abc"),
+        ('<textarea><p id="x">a</p></textarea><TITLE><p id="x">b</title ><p id="x">c</p>', "c"),
+        ('<textarea id="x" title="<>">a<b>&lt;<!-- c --></textarea>d', "a<b><<!-- c -->"),
+        ('<!-- <textarea> --><script>"<title>"</script><p id="x">a</p>', "a"),
+        ('<textarea><p id="x">a</p>', None),
         ('<p id="xx">a</p><p id="X">a</p><p data-id="x">a</p><p id="y" id="x">a</p>', None),
         ("<p title=\"<b id='x'>a</b>\">b</p>", None),
         ('<!-- <p id="x">a</p> --><SCRIPT>"<p id=x>"</SCRIPT><!-- <p id="x">', None),
@@ -69,12 +78,29 @@ def test_element_text(html, expected):
         ('<table><tbody id="x"><tbody><tr><td>a</td><td>b</td></tr></table>', []),
         ('<table id="x"><tr><td style>a<table><tr><td>b</table></td><td>c</td></tr></table>', [("ab", "c", ""), None]),
         ('<table id="x"><tr><td>a</td><td>b', [("a", "b", None)]),
+        (
+            '<div><table id="x"><tr><td>a<td>b<tr><td>c</div></td><td>d</body></tr></div><tr><td>e<td>f</table></div>',
+            [("a", "b", None), ("c", "d", None), ("e", "f", None)],
+        ),
+        ('<table id="x"><tr><td>a<table></tr></td></table><td>b</table>', [("a", "b", None)]),
     ],
 )
 def test_table_rows(html, expected):
     assert rows_by_id(html) == expected
 
 
+def test_a_card_s_name_ends_where_a_block_ends_its_paragraph():
+    page = Page('<p class="nameItemText">Болт<div>редкий</div>')
+    assert list(map(page.text, page.with_class("nameItemText"))) == ["Болт"]
+
+
+@pytest.mark.parametrize("unmatched", ["<i></b>", "<i><li>", "<title>", "<td></p>"])
+def test_a_large_page_of_unmatched_tags_is_read_quickly(unmatched):
+    started = time.process_time()
+    Page(unmatched * (300_000 // len(unmatched)), whole_rows=True)
+    assert time.process_time() - started < 1
+
+
 CELL_TEXTS = st.text("ab<>&;\"' \n\t\xa0\0₽#1", max_size=12)
 WRAPPERS = st.sampled_from(["{}", "<b>{}</b>", '<span class="sum">{}</span><!-- c -->', "<i><u>{}</u></i>", "{}<br>"])
 ROW_SHAPES = st.sampled_from(
