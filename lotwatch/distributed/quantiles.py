@@ -29,10 +29,16 @@ def price_band(price: Column) -> Column:
 
 
 def exact_share(share: float) -> tuple[int, int]:
-    """A percentile as numerator and denominator. In doubles, ``ceil(100 * 0.55)`` would be 56."""
+    """A percentile as numerator and denominator. In doubles, ``ceil(100 * 0.55)`` would be 56.
+
+    A share that is finer than millionths is refused, never rounded.
+    """
     if not 0 <= share <= 1:
         raise ValueError(f"a percentile is a share from 0 to 1, not {share}")
-    return Fraction(share).limit_denominator(100_000).as_integer_ratio()
+    fraction = Fraction(share).limit_denominator(1_000_000)
+    if float(fraction) != float(share):
+        raise ValueError(f"the percentile {share} has more than six decimals")
+    return fraction.as_integer_ratio()
 
 
 def nearest_rank(share: float) -> Rank:
