@@ -10,6 +10,7 @@ from lotwatch.distributed.hot_keys import salts_per_key
 
 ID_LANES = 65_536
 BROADCAST_BYTES = 16 * 2**20
+FILTER_WORDS = 2**19
 
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **totals: Column) -> DataFrame:
@@ -59,7 +60,7 @@ def salted_join(
     The facts of a heavy key are dealt out by the columns in ``spread_by``, over as many tasks as
     their number calls for. Only such a key's lookup row is copied. The sizes come from a probe of
     the keys of ``facts``, or of ``sized_like`` where that is cheaper to scan. Keys known not to be
-    ``hot`` need no probe. Nothing is broadcast unless Spark finds it small enough.
+    ``hot`` need no probe. Key types must be equal. Nothing is broadcast unless Spark finds it small.
     """
     salts = salts_per_key(facts if sized_like is None else sized_like, keys) if hot else None
     if salts is None:
@@ -74,16 +75,34 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return (rows.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0) <= BROADCAST_BYTES
 
 
+def maybe_matching(facts: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The ``facts`` whose key is in ``lookup``, and a few others, without shuffling them.
+
+    A Bloom filter of ``FILTER_WORDS`` is broadcast, whatever the lookup's size. Of the other facts
+    it passes one in 450 at a million keys, and one in five at ten million. Key types must be equal.
+    """
+    digest = F.xxhash64(*keys)
+    word = F.pmod(digest, F.lit(FILTER_WORDS)).alias("_word")
+    places = (F.shiftrightunsigned(digest, shift).cast("int") for shift in (40, 46, 52))
+    bits = reduce(Column.bitwiseOR, (F.call_function("shiftleft", F.lit(1).cast("bigint"), at % 64) for at in places))
+    words = F.broadcast(lookup.groupBy(word).agg(F.bit_or(bits).alias("_bits")))
+    tested = facts.select("*", word).join(words, "_word")
+    return tested.where(bits.bitwiseAND(F.col("_bits")) == bits).drop("_word", "_bits")
+
+
 def selective_join(
     facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", *, spread_by: Sequence[str]
 ) -> DataFrame:
     """A ``salted_join`` for a lookup that is usually a tiny part of a large table.
 
     Spark would size it by the large table and shuffle all facts before learning better. So the
-    lookup is measured first, and broadcast if it fits.
+    lookup is measured first, and broadcast if it fits. If not, facts that a join would drop are
+    thinned out before the shuffle.
     """
     if fits_broadcast(lookup):
         return facts.join(F.broadcast(lookup), list(keys), how)
+    if how in ("inner", "left_semi"):
+        facts = maybe_matching(facts, lookup, keys)
     return salted_join(facts, lookup, keys, how, spread_by=spread_by)
 
 
