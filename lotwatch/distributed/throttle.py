@@ -1,20 +1,21 @@
 """Keeping at most one row per key and waiting time.
 
-Which row is kept depends on the one kept before, so the rule is a chain that must be walked in
-order. For a hot key it is first walked over the seconds in which the key has any rows: once as
-early as the true chain could run, and once as late. Only rows in the seconds between the two walks
-can be kept, and the exact chain is then walked over those alone.
+Which row is kept depends on the one kept before, so the rule is a chain. That of a calm key is
+walked in one task. For a hot key, every distinct time is first given its successor, the first time
+at least the wait later. The chain is then followed by pointer doubling, in a number of passes that
+grows with the logarithm of its length, and the key's rows never meet in one task.
 """
 
-import math
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lotwatch.distributed.keyed import first_per_key
-from lotwatch.functions.times import MICROSECOND, SECOND
+from lotwatch.distributed.keyed import first_per_key, salted_join, selective_join
+from lotwatch.distributed.ordered import Running, with_totals_as_of
+from lotwatch.functions.times import MICROSECOND, shifted
+from lotwatch.session import checkpointed
 
 
 def throttle(rows: DataFrame, key: str, order: Sequence[str], wait: timedelta, *, hot: bool) -> DataFrame:
@@ -27,41 +28,32 @@ def throttle(rows: DataFrame, key: str, order: Sequence[str], wait: timedelta, *
         raise ValueError("the waiting time must be positive")
     time, columns = order[0], rows.columns
     if hot:
-        rows = rows.withColumn("_second", F.unix_seconds(time))
-        possible = rows.join(_possible_seconds(rows, key, wait), [key, "_second"], "left_semi")
-        rows = first_per_key(possible, [key, time], order)
-
-    row = F.struct(*order, *(column for column in columns if column not in (key, *order)))
-    kept = _walk(F.col("_rows"), wait // MICROSECOND, lambda each: F.unix_micros(each[time]))
-    gathered = rows.groupBy(key).agg(F.sort_array(F.collect_list(row)).alias("_rows"))
-    return gathered.select(key, F.inline(kept)).select(*columns)
-
-
-def _possible_seconds(rows: DataFrame, key: str, wait: timedelta) -> DataFrame:
-    """The seconds that can hold a kept row."""
-    earliest = _walk(F.col("_seconds"), math.floor(wait / SECOND))
-    latest = _walk(F.col("_seconds"), math.ceil(wait / SECOND) + 1)
-    spans = F.zip_with(earliest, latest, lambda low, high: F.struct(low.alias("low"), high.alias("high")))
-
-    def is_possible(second: Column) -> Column:
-        # Once the late walk has run out of rows, every remaining second is possible.
-        return F.exists("_spans", lambda span: second.between(span.low, F.coalesce(span.high, second)))
-
-    return (
-        rows.select(key, "_second")
-        .distinct()
-        .groupBy(key)
-        .agg(F.sort_array(F.collect_list("_second")).alias("_seconds"))
-        .withColumn("_spans", spans)
-        .select(key, F.explode(F.filter("_seconds", is_possible)).alias("_second"))
-    )
-
-
-def _walk(ascending: Column, step: int, position: Callable[[Column], Column] = lambda each: each) -> Column:
-    """The first element of a sorted array, then always the first that lies ``step`` or more after the last."""
-
-    def advance(kept: Column, element: Column) -> Column:
-        is_due = position(element) - position(F.element_at(kept, -1)) >= max(step, 1)
-        return F.when(is_due, F.concat(kept, F.array(element))).otherwise(kept)
-
-    return F.aggregate(ascending, F.slice(ascending, 1, 1), advance)
+        kept_times = _chain(checkpointed(rows.select(key, time).distinct()), key, time, wait)
+        on_chain = selective_join(rows, kept_times, [key, time], "left_semi", spread_by=order)
+        return first_per_key(on_chain, [key, time], order).select(*columns)
+
+    def advance(kept: Column, row: Column) -> Column:
+        is_due = F.unix_micros(row[time]) - F.unix_micros(F.element_at(kept, -1)[time]) >= wait // MICROSECOND
+        return F.when(is_due, F.concat(kept, F.array(row))).otherwise(kept)
+
+    entry = F.struct(*order, *(column for column in columns if column not in (key, *order)))
+    gathered = rows.groupBy(key).agg(F.sort_array(F.collect_list(entry)).alias("_rows"))
+    return gathered.select(key, F.inline(F.aggregate("_rows", F.slice("_rows", 1, 1), advance))).select(*columns)
+
+
+def _chain(times: DataFrame, key: str, time: str, wait: timedelta) -> DataFrame:
+    """Those of the distinct ``times`` that lie on their key's chain."""
+    due = times.select(key, time, shifted(time, wait).alias("_at"))
+    events, successor = times.withColumn("_at", F.col(time)), {"_next": Running(F.min, F.col(time))}
+    jumps = with_totals_as_of(due, events, [key], "_at", successor, hot=True, backwards=True)
+    jumps = checkpointed(jumps.select(key, time, "_next").where(F.isnotnull("_next")))
+    reached = checkpointed(times.groupBy(key).agg(F.min(time).alias(time)))
+
+    # With the first n times of each chain reached, jumps of n steps lead to the next n.
+    while True:
+        arrivals = checkpointed(jumps.join(reached, [key, time], "left_semi").select(key, "_next"))
+        if arrivals.isEmpty():
+            return reached
+        reached = reached.union(arrivals)
+        twice = salted_join(jumps, jumps.toDF(key, "_next", "_further"), [key, "_next"], "inner", spread_by=[time])
+        jumps = checkpointed(twice.select(key, time, F.col("_further").alias("_next")))

@@ -10,11 +10,11 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from lotwatch.distributed import hot_keys
+from lotwatch.distributed import hot_keys, keyed
 from lotwatch.distributed.components import component_roots
-from lotwatch.distributed.keyed import salted_join, with_new_ids
+from lotwatch.distributed.keyed import with_new_ids
 from lotwatch.distributed.ordered import Running, number_rows, with_running_totals, with_totals_as_of
-from lotwatch.distributed.quantiles import nearest_rank, values_at_ranks
+from lotwatch.distributed.quantiles import exact_share, nearest_rank, values_at_ranks
 from lotwatch.distributed.sliding import sliding_percentiles
 from lotwatch.distributed.throttle import throttle
 from lotwatch.session import session_setting
@@ -158,13 +158,28 @@ def test_components_of_a_long_chain_a_star_and_a_random_graph(spark, dice):
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
-def test_a_salted_join_equals_the_plain_join(spark, dice, how):
+@pytest.mark.parametrize("join", [keyed.salted_join, keyed.selective_join])
+def test_a_salted_join_equals_the_plain_join(spark, dice, monkeypatch, join, how):
+    monkeypatch.setattr(keyed, "BROADCAST_BYTES", -1)
     facts = table(spark, "key id", [(dice.choice(["a", "a", "b", "c", None]), number) for number in range(200)])
     lookup = table(spark, "key label", [("a", 1), ("b", 2), ("d", 3), (None, 4)])
-    plain, salted = facts.join(lookup, "key", how), salted_join(facts, lookup, ["key"], how, spread_by=["id"])
+    with session_setting(spark, hot_keys.HOT_ROWS_SETTING, "10"):
+        plain, salted = facts.join(lookup, "key", how), join(facts, lookup, ["key"], how, spread_by=["id"])
     assert values(salted, *plain.columns) == values(plain, *plain.columns)
 
 
+def test_the_key_filter_passes_every_match_and_few_others(spark):
+    passed = keyed.maybe_matching(spark.range(2_000_000), spark.range(1_000_000), ["id"])
+    counts = dict(passed.groupBy(F.col("id") < 1_000_000).count().collect())
+    assert counts[True] == 1_000_000 and counts[False] < 3000
+
+
+def test_a_percentile_is_exact_or_refused():
+    assert list(map(exact_share, (0.55, 0.999999, 1 / 3))) == [(11, 20), (999_999, 1_000_000), (1, 3)]
+    with pytest.raises(ValueError, match="six decimals"):
+        exact_share(0.9999999)
+
+
 def test_new_ids_are_unique_and_independent_of_partitioning(spark):
     layouts = (spark.range(150_000, numPartitions=parts) for parts in (2, 7))
     first, second = (values(with_new_ids(rows, "new", 41, ["id"]), "id", "new") for rows in layouts)
