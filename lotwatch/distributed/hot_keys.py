@@ -14,6 +14,8 @@ from functools import reduce, wraps
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lotwatch.session import checkpointed
+
 # The session setting for the number of rows above which a key is hot. With 0, every key is.
 HOT_ROWS_SETTING = "spark.lotwatch.hotKeyRows"
 DEFAULT_HOT_ROWS = 500_000
@@ -95,12 +97,15 @@ def colocated(rows: DataFrame, key: str, hot: bool) -> DataFrame:
     return rows if hot else rows.repartition(key)
 
 
-def split_by_heat(key: str) -> Callable[[Operator], Operator]:
+def split_by_heat(key: str, *, store_input: bool = False) -> Callable[[Operator], Operator]:
     """Decorate an operator that treats each value of ``key`` on its own and has a keyword argument ``hot``.
 
     If the caller leaves ``hot`` out, the operator runs with ``hot=False`` on the calm keys of its
     table arguments and with ``hot=True`` on the hot ones, and the results are united. Tables without
     that column are passed whole. Finding the hot keys runs one small job at once.
+
+    The two routes read their input several times. With ``store_input``, which suits a narrow
+    selection from a large table, that is computed once if there are hot keys.
     """
 
     def is_keyed(argument: object) -> bool:
@@ -112,6 +117,8 @@ def split_by_heat(key: str) -> Callable[[Operator], Operator]:
             if hot is not None:
                 return operator(*arguments, hot=hot, **options)
             hot_keys = find_hot_keys(key, *filter(is_keyed, (*arguments, *options.values())))
+            if store_input and hot_keys != []:
+                arguments = [checkpointed(argument) if is_keyed(argument) else argument for argument in arguments]
             if not hot_keys:
                 return operator(*arguments, hot=hot_keys is None, **options)
 

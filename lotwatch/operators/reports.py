@@ -9,13 +9,20 @@ from pyspark.sql import functions as F
 from lotwatch.distributed.keyed import selective_join
 from lotwatch.distributed.ordered import number_rows
 from lotwatch.distributed.quantiles import values_at_ranks
+from lotwatch.session import checkpointed
+
+# Up to this many URLs become a filter that reaches the scan. More are left to the join alone.
+MOST_PUSHED_URLS = 1000
 
 
 def item_deal_history(items: DataFrame, deals: DataFrame, name: str) -> DataFrame:
     """All deals of the items with this name, newest first. An item without deals gets one empty row."""
     named = items.where(F.col("name") == name).select("name", "item_url")
+    lots = deals.select("deal_id", "item_url", "deal_ts", "price", "quantity")
+    if len(few := named.take(MOST_PUSHED_URLS + 1)) <= MOST_PUSHED_URLS:
+        lots = lots.where(F.col("item_url").isin([item.item_url for item in few]))
     # A left join cannot broadcast its left side, so the unsold items are added separately.
-    sold = selective_join(deals.drop("name"), named, ["item_url"], spread_by=["deal_id"])
+    sold = checkpointed(selective_join(lots, named, ["item_url"], spread_by=["deal_id"]))
     unsold = named.join(sold.select("item_url").distinct(), "item_url", "left_anti")
     return (
         sold.unionByName(unsold, allowMissingColumns=True)

@@ -53,7 +53,7 @@ class ReportWording:
     no_quote: str = "—"
 
 
-@split_by_heat("item_url")
+@split_by_heat("item_url", store_input=True)
 def percentile_prices(recent: DataFrame, shares: Mapping[str, float], *, hot: bool) -> DataFrame:
     """Each item's ``deal_count`` and, under each name, the exact nearest-rank percentile of its unit prices."""
     ranks = {name: nearest_rank(share) for name, share in shares.items()}
@@ -74,7 +74,7 @@ def _beside_percentile(recent: DataFrame, rule: BuyRule, hot: bool) -> DataFrame
     return compared.withColumn("near", F.abs(F.col("unit_price") - F.col("percentile_price")) < rule.tolerance)
 
 
-@split_by_heat("item_url")
+@split_by_heat("item_url", store_input=True)
 def deals_near_percentile(recent: DataFrame, rule: BuyRule = BuyRule(), *, hot: bool) -> DataFrame:
     """The deals made at their item's percentile price: the evidence behind its typical lot size."""
     return _beside_percentile(recent, rule, hot).where("near").drop("near", "deal_count")
@@ -93,14 +93,14 @@ def _lot_sizes(recent: DataFrame, rule: BuyRule, hot: bool) -> DataFrame:
     )
 
 
-@split_by_heat("item_url")
+@split_by_heat("item_url", store_input=True)
 def lot_size_histogram(recent: DataFrame, rule: BuyRule = BuyRule(), *, hot: bool) -> DataFrame:
     """Deals per item and lot size: all of them, and as ``near_count`` those at the percentile price."""
     sizes = _lot_sizes(recent, rule, hot)
     return sizes.select("item_url", "quantity", F.col("deals").alias("deal_count"), "near_count")
 
 
-@split_by_heat("item_url")
+@split_by_heat("item_url", store_input=True)
 def typical_lot_size(recent: DataFrame, rule: BuyRule = BuyRule(), *, hot: bool) -> DataFrame:
     """Each item's ``deal_count``, ``percentile_price`` and the commonest lot size at that price.
 
@@ -117,17 +117,21 @@ def typical_lot_size(recent: DataFrame, rule: BuyRule = BuyRule(), *, hot: bool)
     return sizes.groupBy("item_url", "deal_count", "percentile_price").agg(typical.alias("typical_quantity"))
 
 
+def _recent_lots(deals: DataFrame, as_of: datetime) -> DataFrame:
+    return recent_unit_prices(deals, as_of).select("deal_id", "item_url", "quantity", "unit_price")
+
+
 def buy_signals(items: DataFrame, deals: DataFrame, as_of: datetime, rule: BuyRule = BuyRule()) -> DataFrame:
     """Add the last day's statistics, the threshold ``buy_below`` and the ``signal`` to each of ``items``."""
 
-    @split_by_heat("item_url")
+    @split_by_heat("item_url", store_input=True)
     def statistics(recent: DataFrame, *, hot: bool) -> DataFrame:
         # If the items are few enough to broadcast, no other calm item's deals are shuffled.
         wanted = recent if hot else recent.join(items, "item_url", "left_semi")
         return typical_lot_size(wanted, rule, hot=hot)
 
     return (
-        items.join(statistics(recent_unit_prices(deals, as_of)), "item_url", "left")
+        items.join(statistics(_recent_lots(deals, as_of)), "item_url", "left")
         .fillna(0, "deal_count")
         .withColumns({"buy_below": rule.buy_below(), "signal": rule.signal()})
     )
@@ -158,7 +162,7 @@ def top_bargains(
     items: DataFrame, deals: DataFrame, as_of: datetime, count: int = 100, rule: BuyRule = BuyRule()
 ) -> DataFrame:
     """The ``count`` buys with the highest ``lot_gain``, which one typical lot earns when resold."""
-    lots = typical_lot_size(recent_unit_prices(deals, as_of), rule)
+    lots = typical_lot_size(_recent_lots(deals, as_of), rule)
     gain = (F.col("percentile_price") - F.col("min_price")) * F.col("typical_quantity")
     order = [F.desc("lot_gain"), "item_url"]
     return (
@@ -182,7 +186,7 @@ def signal_parameter_sweep(
 ) -> DataFrame:
     """How many items get each signal, for every pair of percentile and buy factor, both in percent."""
     shares = {f"p{percentile}": percentile / 100 for percentile in percentiles}
-    prices = percentile_prices(recent_unit_prices(deals, as_of), shares)
+    prices = percentile_prices(_recent_lots(deals, as_of), shares)
     traded, quote = F.isnotnull("deal_count"), F.col("min_price")
 
     def counts(percentile: int, factor_percent: int) -> Column:

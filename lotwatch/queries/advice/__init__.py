@@ -4,6 +4,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lotwatch.functions.times import as_utc
 from lotwatch.operators import deals, items, signals
 from lotwatch.operators.signals import BuyRule
 from lotwatch.plans import refresh
@@ -11,6 +12,10 @@ from lotwatch.queries.context import AS_OF, scratch_store, source
 from lotwatch.sources.tables import DEALS, ITEMS, WATCHLIST
 
 
+def _last_days(spark: SparkSession, data_dir: str, as_of: datetime) -> DataFrame:
+    return source(spark, data_dir, DEALS, lambda day: day >= (as_utc(as_of) - deals.LOOKBACK).date())
+
+
 def select_watchlist(spark: SparkSession, data_dir: str) -> DataFrame:
     """The items whose name is exactly in the watchlist."""
     return items.select_watchlist(source(spark, data_dir, ITEMS), source(spark, data_dir, WATCHLIST))
@@ -18,7 +23,7 @@ def select_watchlist(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def recent_unit_prices(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """The deals of the last day with the price of one piece."""
-    recent = deals.recent_unit_prices(source(spark, data_dir, DEALS), as_of)
+    recent = deals.recent_unit_prices(_last_days(spark, data_dir, as_of), as_of)
     return recent.select("deal_id", "item_url", "deal_ts", "quantity", "price", "unit_price")
 
 
@@ -54,7 +59,7 @@ def buy_signals(
 ) -> DataFrame:
     """For each watched item, whether its cheapest listing is below the buy threshold."""
     watched, rule = select_watchlist(spark, data_dir), BuyRule(percentile, buy_factor)
-    advice = signals.buy_signals(watched, source(spark, data_dir, DEALS), as_of, rule)
+    advice = signals.buy_signals(watched, _last_days(spark, data_dir, as_of), as_of, rule)
     return advice.drop("liquidity", "last_updated")
 
 
@@ -66,9 +71,9 @@ def write_buy_report(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF
 
 def top_bargains(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """The 100 best buys in the whole catalog, by the gain on one typical lot."""
-    return signals.top_bargains(source(spark, data_dir, ITEMS), source(spark, data_dir, DEALS), as_of)
+    return signals.top_bargains(source(spark, data_dir, ITEMS), _last_days(spark, data_dir, as_of), as_of)
 
 
 def signal_parameter_sweep(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
     """How the number of buy signals depends on the percentile and the buy factor."""
-    return signals.signal_parameter_sweep(source(spark, data_dir, ITEMS), source(spark, data_dir, DEALS), as_of)
+    return signals.signal_parameter_sweep(source(spark, data_dir, ITEMS), _last_days(spark, data_dir, as_of), as_of)

@@ -6,17 +6,20 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lotwatch.session import scratch_folder
 from lotwatch.sources.snapshots import spread_over_cores
-from lotwatch.sources.store import MarketStore
+from lotwatch.sources.store import DayFilter, MarketStore
 from lotwatch.sources.tables import SNAPSHOTS, Table, read_table, table_path
 
 # The clock of queries that are given none. The SQL beside them uses the same one.
 AS_OF = datetime(2025, 3, 31, tzinfo=UTC)
 
 
-def source(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
-    """A table of ``data_dir``, which is either a store or a folder of ``<table>.parquet``."""
+def source(spark: SparkSession, data_dir: str, table: Table, days: DayFilter | None = None) -> DataFrame:
+    """A table of ``data_dir``, which is either a store or a folder of ``<table>.parquet``.
+
+    Of a store, only the folders of the wanted ``days`` are listed. That is no filter on rows.
+    """
     version = MarketStore(spark, data_dir).current()
-    return version.read(table) if version.exists(table) else read_table(spark, data_dir, table)
+    return version.read(table, days) if version.exists(table) else read_table(spark, data_dir, table)
 
 
 def saved_pages(spark: SparkSession, data_dir: str) -> DataFrame:
