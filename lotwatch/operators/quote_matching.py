@@ -61,7 +61,7 @@ def _backtest(quotes: DataFrame, deals: DataFrame, rule: BuyRule, *, hot: bool)
     rated = checkpointed(rated.fillna(0, "deal_count").withColumn("signal", rule.signal()))
 
     is_buy = F.col("signal") == "BUY"
-    chances = _resale_chances(rated.where(is_buy), deals)
+    chances = _resale_chances(rated.where(is_buy), deals, hot)
     first = {"resold_at": Running(F.min, F.col("deal_ts"))}
     in_time = F.col("resold_at") <= shifted("fetched_at", RESALE_HORIZON)
     return (
@@ -71,20 +71,23 @@ def _backtest(quotes: DataFrame, deals: DataFrame, rule: BuyRule, *, hot: bool)
     )
 
 
-def _resale_chances(buys: DataFrame, deals: DataFrame) -> DataFrame:
-    """The deals that paid what an item's buys of one hour ask, each with the last quote time that it can serve."""
-    own_hour = F.col("hour") + 1
-    asked = (
-        buys.select("item_url", "hour", "percentile_price")
-        .distinct()
-        .withColumn("deal_hour", F.explode(F.sequence(own_hour, own_hour + RESALE_HORIZON // HOUR)))
-    )
-    # Within their own hour the quotes need each time that met the price; after it, only the first.
+def _resale_chances(buys: DataFrame, deals: DataFrame, hot: bool) -> DataFrame:
+    """The deals that paid what an item's buys of one hour ask, each with the last quote time that it can serve.
+
+    Within their own hour the quotes need each time that met the price. After it they need only the
+    first, which is always a deal that set a new high within its hour. So only those few deals are
+    compared with the 24 earlier hours.
+    """
+    keys, own_hour, price = ["item_url", "deal_hour"], F.col("hour") + 1, F.col("unit_price")
+    asked = buys.select("item_url", "hour", "percentile_price").distinct()
+    later_hours = F.explode(F.sequence(own_hour + 1, own_hour + RESALE_HORIZON // HOUR))
+    sales = with_unit_prices(deals).select("item_url", "deal_ts", price, period_number("deal_ts", HOUR).alias(keys[1]))
+    highs = with_running_totals(sales, keys, ["deal_ts", F.desc(price)], {"high": Running(F.max, price)}, hot=hot)
+    highs = highs.where(F.isnull("high") | (price > F.col("high"))).drop("high")
     return (
-        with_unit_prices(deals)
-        .withColumn("deal_hour", period_number("deal_ts", HOUR))
-        .join(asked, ["item_url", "deal_hour"])
-        .where(F.col("unit_price") >= F.col("percentile_price"))
+        salted_join(sales, asked.withColumn("deal_hour", own_hour), keys, "inner", spread_by=["deal_ts"], hot=hot)
+        .unionByName(highs.join(asked.withColumn("deal_hour", later_hours), keys))
+        .where(price >= F.col("percentile_price"))
         .groupBy("item_url", "hour", F.when(F.col("deal_hour") == own_hour, F.col("deal_ts")).alias("_own_time"))
         .agg(F.min("deal_ts").alias("deal_ts"))
         .withColumn("fetched_at", shifted("deal_ts", -MICROSECOND))
