@@ -1,7 +1,7 @@
 """Sorting items into kinds of market by k-means on their activity, price, price spread and lot size."""
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -15,6 +15,10 @@ FEATURES = ["deal_count", "mean_price", "price_spread", "mean_quantity"]
 # A feature whose logarithm varies less than this is constant but for floating-point noise.
 _NOISE = 1e-12
 
+# The search runs to ever finer tolerances until this share of the items would stay in their segments.
+SETTLED_SHARE = 0.98
+_TOLERANCES = (0.02, 0.001, 0.0)
+
 
 @split_by_heat("item_url")
 def item_profiles(deals: DataFrame, *, hot: bool) -> DataFrame:
@@ -44,5 +48,19 @@ def item_market_segments(deals: DataFrame, segments: int = 5, seed: int = 0) ->
         return (value - mean) / deviation if deviation > _NOISE else F.lit(0.0)
 
     points = profiles.withColumn("features", array_to_vector(F.array(*map(standardised, logs, means, deviations))))
-    model = KMeans(k=segments, seed=seed, maxIter=100, tol=0.02, predictionCol="segment").fit(points)
+    for tolerance in _TOLERANCES:
+        model = KMeans(k=segments, seed=seed, maxIter=300, tol=tolerance, predictionCol="segment").fit(points)
+        if _settled_share(model.transform(points)) >= SETTLED_SHARE:
+            break
     return model.transform(points).drop("features")
+
+
+def _settled_share(assigned: DataFrame) -> float:
+    """The share of items that lie nearest to the mean of their own segment."""
+    axes = [vector_to_array("features")[axis] for axis in range(len(FEATURES))]
+    distances = [
+        F.struct(sum((axis - at) ** 2 for axis, at in zip(axes, mean, strict=True)), F.lit(segment).alias("segment"))
+        for segment, *mean in assigned.groupBy("segment").agg(*map(F.avg, axes)).collect()
+    ]
+    nearest = F.array_min(F.array(*distances))["segment"]
+    return assigned.agg(F.avg((nearest == F.col("segment")).cast("int"))).first()[0]
