@@ -4,9 +4,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lotwatch.distributed.hot_keys import split_by_heat
-from lotwatch.distributed.keyed import first_per_key, salted_join
+from lotwatch.distributed.keyed import first_per_key, salted_join, selective_join
 from lotwatch.distributed.ordered import Running, with_running_totals
 from lotwatch.operators.pages import PAGE_ORDER, ROW_ORDER
+from lotwatch.session import checkpointed
 from lotwatch.sources.tables import SALE_KEY
 
 
@@ -32,8 +33,8 @@ def new_deals_since_mark(incoming: DataFrame, deals: DataFrame) -> DataFrame:
 
 def sales_on_marks(deals: DataFrame) -> DataFrame:
     """The distinct sales exactly on their item's mark: all that a load must know about the stored deals."""
-    marks = latest_deal_time(deals).withColumnRenamed("item_mark", "deal_ts")
-    return deals.join(marks, ["item_url", "deal_ts"], "left_semi").select(*SALE_KEY).distinct()
+    marks = checkpointed(latest_deal_time(deals).withColumnRenamed("item_mark", "deal_ts"))
+    return selective_join(deals.select(*SALE_KEY), marks, marks.columns, "left_semi", spread_by=["price"]).distinct()
 
 
 def unseen_deals(rows: DataFrame, mark_sales: DataFrame) -> DataFrame:

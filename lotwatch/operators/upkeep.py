@@ -1,14 +1,15 @@
-"""Repairs of the stored tables. Each returns the changed rows; ``plans.upkeep`` stores them."""
+"""Repairs of the stored tables. Each tells what would change; ``plans.upkeep`` stores that."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lotwatch.distributed.keyed import first_per_key, salted_join
+from lotwatch.distributed.keyed import salted_join, selective_join
 from lotwatch.distributed.ordered import number_rows
 from lotwatch.functions.colors import repaired_color
 from lotwatch.operators.deals import has_placeholder_time
+from lotwatch.session import checkpointed
 from lotwatch.sources.tables import SALE_KEY
 
 DEAL_FAULTS = ("placeholder_time", "bad_price", "bad_quantity", "unknown_item")
@@ -20,9 +21,16 @@ def repair_row_colors(deals: DataFrame) -> DataFrame:
     return deals.withColumns({"row_color": repaired, "changed": repaired != F.col("row_color")})
 
 
-def deduplicate_deals(deals: DataFrame, key: Sequence[str] = SALE_KEY) -> DataFrame:
-    """Keep the lowest ``deal_id`` of each sale, with the number of its ``removed_copies``."""
-    return first_per_key(deals, key, ["deal_id"], removed_copies=F.count("*") - 1)
+def surplus_copies(deals: DataFrame, key: Sequence[str] = SALE_KEY) -> DataFrame:
+    """``deal_id, deal_ts`` of each deal that equals one with a lower id in ``key``, and that lowest ``keep_id``.
+
+    Only the key columns are read, and only the sales that repeat are joined back.
+    """
+    sales = deals.select("deal_id", "deal_ts", F.struct(*key).alias("sale"))
+    groups = sales.groupBy("sale").agg(F.min("deal_id").alias("keep_id"), F.count("*").alias("copies"))
+    repeated = checkpointed(groups.where(F.col("copies") > 1).drop("copies"))
+    copies = selective_join(sales, repeated, ["sale"], spread_by=["deal_id"])
+    return copies.where(F.col("deal_id") != F.col("keep_id")).drop("sale")
 
 
 def duplicate_groups(deals: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ from lotwatch.operators.cleaning import parse_item_export
 from lotwatch.operators.deals import first_copies
 from lotwatch.operators.items import merge_item_states
 from lotwatch.operators.upkeep import backfill_deal_names
+from lotwatch.plans.edits import store_items
 from lotwatch.session import cached
 from lotwatch.sources.snapshots import parse_snapshot_lines
 from lotwatch.sources.store import MarketStore, Written
@@ -46,7 +47,7 @@ def merge_item_export(store: MarketStore, export: DataFrame) -> DataFrame:
     """Upsert a dump's good rows into the item table. Returns the table with the ``action`` taken on each item."""
     states = parse_item_export(export).where(F.col("status") == "ok")
     with store.commit() as commit:
-        return commit.replace(ITEMS.extended(action="string"), merge_item_states(commit.read(ITEMS), states)).rows
+        return store_items(commit, merge_item_states(commit.read(ITEMS), states), F.col("action") != "kept")
 
 
 def import_snapshot_files(store: MarketStore, path: str) -> Written:

@@ -1,11 +1,13 @@
 """Loading the deal histories of item pages, which overlap each other and what is stored."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lotwatch.distributed.keyed import salted_join, with_new_ids
+from lotwatch.distributed.keyed import fits_broadcast, maybe_matching, salted_join, with_new_ids
 from lotwatch.operators.marks import latest_deal_time, reaches, sales_on_marks, unseen_deals
 from lotwatch.operators.pages import ROW_ORDER, decode_page_lines, page_fault, parse_item_pages, starts_page
 from lotwatch.plans.rejects import REJECTS, WHOLE_PAGE, rejected
@@ -38,8 +40,10 @@ def load_page_deals(store: MarketStore, snapshots: DataFrame, zone: str = "UTC")
         return append_deals(commit, load.rows)
 
 
-def screen_pages(commit: Commit, snapshots: DataFrame, fault: Column, zone: str) -> PageLoad:
-    """Parse item pages once, and sort out those with a ``fault``.
+def screen_pages(
+    commit: Commit, snapshots: DataFrame, fault: Column, zone: str, only: DataFrame | None = None
+) -> PageLoad:
+    """Parse item pages once, and sort out those with a ``fault``. ``only`` limits that to its ``page_id, url``.
 
     Most rows of a page were loaded before and fall below the mark, so what is kept is small.
     """
@@ -47,11 +51,11 @@ def screen_pages(commit: Commit, snapshots: DataFrame, fault: Column, zone: str)
     row_columns = [*SALE_KEY, "quantity", "enchant_level", "row_color", *ROW_ORDER]
     texts = ["quote_text", "label_text", "price_text"]
     marks = latest_deal_time(_current_mark_sales(commit))
-    lines = decode_page_lines(parse_item_pages(snapshots), fault, zone)
+    pages = _with_marks(snapshots, marks) if only is None else _chosen_with_marks(snapshots, marks, only)
     is_readable = F.isnull("problem")
     is_new = F.isnotnull("row_pos") & is_readable & reaches("item_mark")
     kept = checkpointed(
-        salted_join(lines, marks, ["item_url"], "left", spread_by=["page_id"])
+        decode_page_lines(pages, fault, zone)
         .where(starts_page() | is_new | ~is_readable)
         .select(*dict.fromkeys([*page_columns, *row_columns, *texts]), "problem", is_new.alias("is_new"))
     )
@@ -68,9 +72,49 @@ def append_deals(commit: Commit, rows: DataFrame) -> Written:
     return commit.append(TRACED_DEALS, with_new_ids(new_deals, "deal_id", commit.last_id(DEALS), SALE_KEY))
 
 
+@contextmanager
+def marks_kept(commit: Commit) -> Iterator[None]:
+    """Declare that the block rewrites deals without adding or losing a sale, so the next load need not scan them."""
+    folders, appended = commit.folders.get(DEALS.name), _appended_since_marks(commit)
+    yield
+    if commit.folders.get(DEALS.name) != folders and commit.exists(MARK_SALES) and appended is not None:
+        _advance_marks(commit, appended)
+        commit.notes[_MARKS_VERSION] = commit.number + 1
+
+
+def _with_marks(snapshots: DataFrame, marks: DataFrame) -> DataFrame:
+    """The parsed pages with their ``item_mark``. They are parsed where they are read, and joined once each."""
+    pages = parse_item_pages(snapshots)
+    if fits_broadcast(marks):
+        return pages.join(F.broadcast(marks), "item_url", "left")
+    urls = snapshots.select(F.col("url").alias("item_url"))
+    return salted_join(pages, marks, ["item_url"], "left", spread_by=["page_id"], sized_like=urls)
+
+
+def _chosen_with_marks(snapshots: DataFrame, marks: DataFrame, chosen: DataFrame) -> DataFrame:
+    """The same for the ``chosen`` pages. Parsing is the costly step, so the others are dropped in the scan."""
+    named = chosen.select("page_id", F.col("url").alias("item_url"))
+    marked = checkpointed(salted_join(named, marks, ["item_url"], "left", spread_by=["page_id"]).drop("item_url"))
+    if fits_broadcast(marked):
+        marked = F.broadcast(marked)
+        return parse_item_pages(snapshots.join(marked, "page_id", "left_semi")).join(marked, "page_id")
+    return parse_item_pages(maybe_matching(snapshots, marked, ["page_id"])).join(marked, "page_id")
+
+
+def _appended_since_marks(commit: Commit) -> DataFrame | None:
+    return commit.appended_since(DEALS, commit.notes.get(_MARKS_VERSION, 0))
+
+
+def _advance_marks(commit: Commit, appended: DataFrame) -> None:
+    if not appended.isEmpty():
+        commit.replace(MARK_SALES, sales_on_marks(commit.read(MARK_SALES).unionByName(appended.select(*SALE_KEY))))
+
+
 def _current_mark_sales(commit: Commit) -> DataFrame:
-    """Bring the marks up to date, reading only the deals appended since unless the table was rewritten."""
-    appended = commit.appended_since(DEALS, commit.notes.get(_MARKS_VERSION, 0))
-    deals = commit.read(DEALS) if appended is None else commit.read(MARK_SALES).unionByName(appended.select(*SALE_KEY))
+    """Bring the marks up to date, reading only the deals appended since unless sales may have been removed."""
+    appended = _appended_since_marks(commit)
+    if appended is None or not commit.exists(MARK_SALES):
+        commit.clear(MARK_SALES)
+    _advance_marks(commit, commit.read(DEALS) if appended is None else appended)
     commit.notes[_MARKS_VERSION] = commit.number
-    return commit.replace(MARK_SALES, sales_on_marks(deals)).rows
+    return commit.read(MARK_SALES)

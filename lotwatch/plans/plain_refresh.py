@@ -10,6 +10,7 @@ from lotwatch.operators.cleaning import PLAIN_DEAL_VALUES
 from lotwatch.operators.items import update_item_quotes
 from lotwatch.operators.liquidity import liquidity_hours
 from lotwatch.operators.pages import PAGE_ORDER, page_fault, parse_item_pages
+from lotwatch.plans.edits import store_items
 from lotwatch.plans.rejects import REJECTS, rejected
 from lotwatch.session import cached
 from lotwatch.sources.store import MarketStore
@@ -66,7 +67,7 @@ def refresh_with_liquidity(store: MarketStore, snapshots: DataFrame, zone: str =
 
         measured = ["min_price", "liquidity"]
         updated = update_item_quotes(commit.read(ITEMS), accepted, PAGE_ORDER, values=measured, only_newer=False)
-        items = commit.replace(ITEMS, updated).rows
+        items = store_items(commit, updated, F.col("updated")).drop("updated")
 
     counts = appended.rows.groupBy("item_url").agg(F.count("*").alias("appended_deals"))
     return items.join(counts, "item_url", "left").fillna(0, "appended_deals")

@@ -12,6 +12,7 @@ from lotwatch.functions.times import instant
 from lotwatch.operators import items as item_rules
 from lotwatch.operators.cleaning import POLL_ORDER, poll_quotes, with_parsed
 from lotwatch.operators.pages import extract_quotes, parse_item_pages
+from lotwatch.plans.edits import store_items
 from lotwatch.plans.rejects import REJECTS, rejected
 from lotwatch.session import cached
 from lotwatch.sources.store import Commit, MarketStore, Written
@@ -22,7 +23,7 @@ def update_item_quotes(store: MarketStore, polls: DataFrame) -> DataFrame:
     """Give each item its newest polled price. Returns the item table, with the changed items ``updated``."""
     with store.commit() as commit:
         items = item_rules.update_item_quotes(commit.read(ITEMS), poll_quotes(polls), POLL_ORDER)
-        return commit.replace(ITEMS.extended(updated="boolean"), items).rows
+        return store_items(commit, items, F.col("updated"))
 
 
 def as_observations(quotes: DataFrame, items: DataFrame) -> DataFrame:
@@ -43,7 +44,8 @@ def log_quote_prices(store: MarketStore, snapshots: DataFrame, as_of: datetime)
     """Log the cheapest listing of every item page that has not been logged yet."""
     fault = F.when(F.isnull("price"), "inexact_quote").when(F.isnull("name"), "unknown_item")
     quotes = extract_quotes(parse_item_pages(snapshots, with_history=False))
-    with store.commit() as commit, cached(as_observations(quotes, commit.read(ITEMS))) as observations:
+    with store.commit() as commit, cached(quotes):
+        observations = as_observations(quotes, commit.read(ITEMS))
         commit.append_missing(REJECTS, rejected(observations, fault, ["quote_text"]))
         logged = commit.read(TRACED_PRICE_LOG).select("page_id")
         fresh = observations.where(fault.isNull()).join(logged, "page_id", "left_anti")

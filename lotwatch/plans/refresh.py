@@ -17,8 +17,10 @@ from lotwatch.operators.items import (
 )
 from lotwatch.operators.pages import PAGE_ORDER, page_fault
 from lotwatch.operators.signals import BuyRule, buy_signals, render_report
+from lotwatch.plans.edits import store_items
 from lotwatch.plans.page_load import PageLoad, append_deals, screen_pages
 from lotwatch.plans.rejects import REJECTS
+from lotwatch.session import checkpointed
 from lotwatch.sources.store import Commit, MarketStore
 from lotwatch.sources.tables import DEALS, ITEMS, Table
 
@@ -86,18 +88,18 @@ def refresh_and_advise(
 def screen_item_pages(commit: Commit, snapshots: DataFrame, items: DataFrame, wanted: Column, zone: str) -> PageLoad:
     """Screen the items' pages that meet ``wanted``, a test on ``fetched_at`` and ``last_updated``.
 
-    Parsing is the costly step, so all other pages are dropped before it. A page whose quote is no
-    number cannot refresh its item, and is set aside with its deals.
+    The choice is made without reading any HTML. A page whose quote is no number cannot refresh its
+    item, and is set aside with its deals.
     """
-    updates = items.select(F.col("item_url").alias("url"), "last_updated")
-    chosen = salted_join(snapshots, updates, ["url"], "inner", spread_by=["page_id"]).where(wanted)
-    return screen_pages(commit, chosen, F.coalesce(page_fault(), F.when(F.isnull("min_price"), "bad_quote")), zone)
+    updates, fetches = items.select(F.col("item_url").alias("url"), "last_updated"), snapshots.drop("html")
+    chosen = checkpointed(salted_join(fetches, updates, ["url"], "inner", spread_by=["page_id"]).where(wanted))
+    fault = F.coalesce(page_fault(), F.when(F.isnull("min_price"), "bad_quote"))
+    return screen_pages(commit, snapshots, fault, zone, only=chosen)
 
 
 def store_page_quotes(commit: Commit, pages: DataFrame) -> DataFrame:
     """Set each item's quote and update time from its newest page. Returns the item table with ``updated``."""
-    updated = update_item_quotes(commit.read(ITEMS), pages, PAGE_ORDER)
-    return commit.replace(ITEMS.extended(updated="boolean"), updated).rows
+    return store_items(commit, update_item_quotes(commit.read(ITEMS), pages, PAGE_ORDER), F.col("updated"))
 
 
 def store_signals(commit: Commit, watchlist: DataFrame, as_of: datetime, rule: BuyRule) -> DataFrame:

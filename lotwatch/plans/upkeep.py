@@ -1,18 +1,39 @@
-"""Keeping the store clean. Every job can run alone; ``run_store_upkeep`` runs the regular ones in order."""
+"""Keeping the store clean. Every job can run alone; ``run_store_upkeep`` runs the regular ones in order.
 
+The deal repairs first find the deals to edit from a few columns, and rewrite only the days that
+hold any. So a second run replaces no file.
+"""
+
+from collections.abc import Sequence
+from contextlib import nullcontext
 from datetime import date, datetime, timedelta
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lotwatch.distributed.keyed import selective_join
 from lotwatch.functions.colors import STANDARD_SCALE
 from lotwatch.functions.times import as_utc, instant
 from lotwatch.operators import upkeep as rules
 from lotwatch.operators.items import is_unmeasured
 from lotwatch.operators.reports import rare_items
+from lotwatch.plans.edits import edit_deals
+from lotwatch.plans.page_load import marks_kept
+from lotwatch.session import checkpointed
 from lotwatch.sources.store import Commit, MarketStore, Written
-from lotwatch.sources.tables import COLOR_TIERS, ITEMS, QUARANTINED_ITEMS, TRACED_DEALS, TRACED_PRICE_LOG, Table
+from lotwatch.sources.tables import (
+    COLOR_TIERS,
+    DEALS,
+    ITEMS,
+    POLLED_ITEMS,
+    QUARANTINED_ITEMS,
+    SALE_KEY,
+    TRACED_DEALS,
+    TRACED_PRICE_LOG,
+    Table,
+)
 
 RETENTION_DAYS = 7
 
@@ -27,31 +48,46 @@ class Removal(NamedTuple):
     removed_rows: int
 
 
-def repair_row_colors(store: MarketStore) -> Written:
-    """Strip style syntax from the stored colors. The rows read back tell which deals ``changed``."""
-    with store.commit() as commit:
-        return commit.rewrite(TRACED_DEALS.extended(changed="boolean"), rules.repair_row_colors)
+class Repair(NamedTuple):
+    """The deal table after a repair, and one row of ``edits`` for each deal that was changed or removed.
 
+    An edit has the deal's ``new_color``, whether it was ``renamed`` and to which ``new_name``, and
+    the ``keep_id`` of the deal in whose favour it was removed. What does not apply is null.
+    """
 
-def deduplicate_deals(store: MarketStore, since: date | None = None) -> Removal:
-    """Keep only the first stored copy of each sale. The rewritten rows tell their ``removed_copies``.
+    rows: DataFrame
+    edits: DataFrame
 
-    Copies share their day, so with ``since`` the partitions of earlier UTC dates are left alone.
-    """
-    table = TRACED_DEALS.extended(removed_copies="bigint")
+    @property
+    def removed_rows(self) -> int:
+        """How many copies were removed."""
+        return self.edits.where(F.isnotnull("keep_id")).count()
+
+
+_EDIT_KINDS = {"new_color": "string", "renamed": "boolean", "new_name": "string", "keep_id": "bigint"}
+_EDITS = Table("deal_edits", {"deal_id": "bigint", "deal_ts": "timestamp", **_EDIT_KINDS})
+
+
+def repair_row_colors(store: MarketStore) -> Repair:
+    """Strip style syntax from the stored colors."""
+    with store.commit() as commit:
+        return _repair(commit, _color_edits(commit))
 
-    def without_copies(deals: DataFrame) -> DataFrame:
-        return rules.deduplicate_deals(deals.drop("removed_copies"))
 
+def deduplicate_deals(store: MarketStore, since: date | None = None, key: Sequence[str] = SALE_KEY) -> Repair:
+    """Of the deals that are equal in ``key``, keep only the first stored.
+
+    With ``since``, the deals of earlier UTC dates are neither read nor changed.
+    """
     with store.commit() as commit:
-        kept = commit.rewrite(table, without_copies, lambda day: day >= (since or date.min), regroup=True).rows
-    return Removal(kept, kept.agg(F.sum("removed_copies")).first()[0] or 0)
+        deals = commit.read_days(DEALS, since) if since else commit.read(DEALS)
+        return _repair(commit, rules.surplus_copies(deals, key), copy_key=key)
 
 
-def backfill_deal_names(store: MarketStore) -> Written:
+def backfill_deal_names(store: MarketStore) -> Repair:
     """Set every stored deal's name from the item table, also in files that have no name column yet."""
     with store.commit() as commit:
-        return commit.replace(TRACED_DEALS, rules.backfill_deal_names(commit.read(TRACED_DEALS), commit.read(ITEMS)))
+        return _repair(commit, _name_edits(commit))
 
 
 def quarantine_bad_deals(store: MarketStore) -> Written:
@@ -59,11 +95,12 @@ def quarantine_bad_deals(store: MarketStore) -> Written:
     with store.commit() as commit:
         # Noting the highest id first keeps the ids of moved deals from being handed out again.
         commit.last_id(TRACED_DEALS)
-        flagged = rules.flag_bad_deals(commit.read(TRACED_DEALS), commit.read(ITEMS))
-        moved = commit.append(QUARANTINED_DEALS, flagged.where("faulty"))
-        if moved.row_count:
-            commit.replace(TRACED_DEALS, flagged.where(~F.col("faulty")))
-        return moved
+        deals = commit.read(TRACED_DEALS)
+        flagged = rules.flag_bad_deals(deals, commit.read(ITEMS)).where("faulty")
+        faults = checkpointed(flagged.select("deal_id", "deal_ts", "faulty", *rules.DEAL_FAULTS))
+        leaving = selective_join(deals, faults.drop("deal_ts"), ["deal_id"], spread_by=["deal_id"])
+        edit_deals(commit, faults, lambda rows: rows.where(F.isnull("faulty")))
+        return commit.append(QUARANTINED_DEALS, leaving)
 
 
 def quarantine_unmeasured_items(store: MarketStore, column: str = "liquidity") -> Removal:
@@ -79,8 +116,8 @@ def expire_price_log(store: MarketStore, as_of: datetime, days: float = RETENTIO
 
 
 def rebuild_color_tiers(store: MarketStore, tiers: DataFrame | None = None) -> Written:
-    """Replace any stored rarity scale by ``tiers``, or by the standard scale, numbered in its order."""
-    if tiers is None:
+    """Reload the rarity scale, numbered in its order: from ``tiers``, else as stored, else the standard one."""
+    if tiers is None and (tiers := store.read(COLOR_TIERS)).isEmpty():
         standard = [(order, name, color, order) for order, (name, color) in enumerate(STANDARD_SCALE.items(), 1)]
         tiers = store.spark.createDataFrame(standard, COLOR_TIERS.schema)
     with store.commit() as commit:
@@ -93,29 +130,31 @@ def compact_table(store: MarketStore, table: Table) -> Written:
         return commit.replace(table, commit.read(table).hint("rebalance"))
 
 
-def run_store_upkeep(store: MarketStore, as_of: datetime, retention_days: float = RETENTION_DAYS) -> dict[str, int]:
-    """Repair colors, deduplicate, backfill names, quarantine items, expire the log and report rare items.
+def run_store_upkeep(
+    store: MarketStore, as_of: datetime, retention_days: float = RETENTION_DAYS, key: Sequence[str] = SALE_KEY
+) -> dict[str, int]:
+    """Repair colors, deduplicate by ``key``, backfill names, quarantine items, expire the log and report rare items.
 
     Names are filled in before their items can be quarantined, and the report comes last because
-    it groups by name and color. The three deal repairs share one rewrite of the table. Returns how
-    many rows each step changed.
+    it groups by name and color. The three deal repairs share one rewrite. Returns how many rows
+    each step changed.
     """
     with store.commit() as commit:
-        repaired = rules.repair_row_colors(commit.read(TRACED_DEALS))
-        cleaned = rules.backfill_deal_names(rules.deduplicate_deals(repaired.drop("changed")), commit.read(ITEMS))
-        deals = commit.replace(TRACED_DEALS.extended(removed_copies="bigint", name_changed="boolean"), cleaned)
-        removed, renamed = deals.rows.agg(F.sum("removed_copies"), F.count_if("name_changed")).first()
+        copies = rules.surplus_copies(rules.repair_row_colors(commit.read(DEALS)), key)
+        deals, edits = _repair(commit, _color_edits(commit), copies, _name_edits(commit), copy_key=key)
+        counts = F.count("new_color"), F.count("keep_id"), F.count_if(F.col("renamed") & F.isnull("keep_id"))
+        recolored, removed, renamed = edits.agg(*counts).first()
         items = _quarantine_items(commit, "liquidity")
         log = expire_observations(commit, as_utc(as_of) - timedelta(days=retention_days))
         return {
-            "colors_repaired": repaired.where("changed").count(),
-            "deals_removed": removed or 0,
-            "deals_left": deals.row_count,
+            "colors_repaired": recolored,
+            "deals_removed": removed,
+            "deals_left": deals.count(),
             "names_changed": renamed,
             "items_quarantined": items.removed_rows,
             "items_left": items.rows.count(),
             "observations_expired": log.removed_rows,
-            "rare_item_rows": commit.replace(RARE_ITEMS, rare_items(deals.rows)).row_count,
+            "rare_item_rows": commit.replace(RARE_ITEMS, rare_items(deals)).row_count,
         }
 
 
@@ -137,13 +176,39 @@ def expire_observations(commit: Commit, cutoff: datetime) -> Removal:
     return Removal(commit.read(TRACED_PRICE_LOG), removed)
 
 
+def _color_edits(commit: Commit) -> DataFrame:
+    return rules.repair_row_colors(commit.read(DEALS)).where("changed").withColumnRenamed("row_color", "new_color")
+
+
+def _name_edits(commit: Commit) -> DataFrame:
+    named = rules.backfill_deal_names(commit.read(DEALS), commit.read(ITEMS))
+    return named.where("name_changed").withColumnsRenamed({"name_changed": "renamed", "name": "new_name"})
+
+
+def _repair(commit: Commit, *found: DataFrame, copy_key: Sequence[str] = SALE_KEY) -> Repair:
+    """Apply the edits that one or more repairs have ``found``, in one rewrite."""
+    edits = reduce(DataFrame.union, map(_EDITS.conform, found))
+    if len(found) > 1:
+        edits = edits.groupBy("deal_id", "deal_ts").agg(*(F.max(kind).alias(kind) for kind in _EDIT_KINDS))
+    edits = checkpointed(edits)
+
+    def apply(deals: DataFrame) -> DataFrame:
+        name = F.when(F.col("renamed"), F.col("new_name")).otherwise(F.col("name"))
+        kept = deals.where(F.isnull("keep_id"))
+        return kept.withColumns({"row_color": F.coalesce("new_color", "row_color"), "name": name})
+
+    # Under a coarser key than that of a sale, a removed copy may have been an item's newest sale.
+    with marks_kept(commit) if set(SALE_KEY) <= set(copy_key) else nullcontext():
+        edit_deals(commit, edits, apply)
+    return Repair(commit.read(TRACED_DEALS), edits)
+
+
 def _quarantine_items(commit: Commit, column: str) -> Removal:
-    items = commit.read(ITEMS)
-    unmeasured = items.where(is_unmeasured(column))
+    unmeasured = commit.read(ITEMS).where(is_unmeasured(column))
     if moved := unmeasured.count():
         # An item that was registered anew and is moved again replaces its earlier row.
         earlier = commit.read(QUARANTINED_ITEMS).join(unmeasured, "item_url", "left_anti")
         commit.replace(QUARANTINED_ITEMS, earlier.unionByName(unmeasured))
-        commit.replace(ITEMS, items.where(~is_unmeasured(column)))
+        commit.replace(POLLED_ITEMS, commit.read(POLLED_ITEMS).where(~is_unmeasured(column)))
     commit.create(QUARANTINED_ITEMS)
     return Removal(commit.read(ITEMS), moved)

@@ -1,17 +1,23 @@
 """Setting up and cleaning the store."""
 
+from collections.abc import Sequence
 from datetime import datetime
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lotwatch.distributed.keyed import selective_join
 from lotwatch.operators import items
 from lotwatch.operators import upkeep as rules
 from lotwatch.operators.reports import tier_coverage
 from lotwatch.plans import setup, upkeep
 from lotwatch.queries.context import AS_OF, scratch_store, source
-from lotwatch.sources.tables import COLOR_TIERS, DEALS, ITEMS, PRICE_LOG, QUARANTINED_ITEMS
+from lotwatch.sources.tables import COLOR_TIERS, DEALS, ITEMS, PRICE_LOG, QUARANTINED_ITEMS, SALE_KEY
+
+
+def _deals_with(deals: DataFrame, notes: DataFrame) -> DataFrame:
+    return selective_join(deals.select(*DEALS.columns), notes, ["deal_id"], "left", spread_by=["deal_id"])
 
 
 def init_market_store(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,10 +34,11 @@ def run_store_upkeep(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF
     return spark.createDataFrame(pa.table({"measure": list(counts), "row_count": list(counts.values())}))
 
 
-def deduplicate_deals(spark: SparkSession, data_dir: str) -> DataFrame:
+def deduplicate_deals(spark: SparkSession, data_dir: str, key: Sequence[str] = SALE_KEY) -> DataFrame:
     """The deal table with one row per sale, and how many copies of each were removed."""
-    remaining = upkeep.deduplicate_deals(scratch_store(spark, data_dir, DEALS))
-    return remaining.rows.select(*DEALS.columns, "removed_copies")
+    remaining, edits = upkeep.deduplicate_deals(scratch_store(spark, data_dir, DEALS), key=key)
+    counts = edits.groupBy(F.col("keep_id").alias("deal_id")).agg(F.count("*").alias("removed_copies"))
+    return _deals_with(remaining, counts).fillna(0, "removed_copies")
 
 
 def duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,7 +53,8 @@ def backfill_deal_names(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repair_row_colors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The deal table without style syntax in its colors."""
-    return upkeep.repair_row_colors(scratch_store(spark, data_dir, DEALS)).rows.select(*DEALS.columns, "changed")
+    repaired, edits = upkeep.repair_row_colors(scratch_store(spark, data_dir, DEALS))
+    return _deals_with(repaired, edits.select("deal_id", F.lit(True).alias("changed"))).fillna(False, "changed")
 
 
 def quarantine_bad_deals(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,7 @@
 """Small file operations on any file system that Spark itself can reach."""
 
+from datetime import UTC, datetime
+
 from pyspark.sql import SparkSession
 
 
@@ -24,6 +26,10 @@ class Folder:
             return []
         return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._child(subfolder)))
 
+    def modified(self, name: str) -> datetime:
+        """When an entry was last changed."""
+        return datetime.fromtimestamp(self._files.getFileStatus(self._child(name)).getModificationTime() / 1000, UTC)
+
     def make(self, subfolder: str) -> None:
         """Create a folder below this one, with its parents."""
         self._files.mkdirs(self._child(subfolder))
@@ -45,7 +51,11 @@ class Folder:
             stream.close()
 
     def rename(self, name: str, new_name: str) -> None:
-        """Give an entry a name that is not yet taken."""
+        """Give an entry a name that is not yet taken.
+
+        Two callers at the same instant can both succeed where renaming overwrites, as on a local
+        disk or S3. HDFS refuses the second.
+        """
         if self.exists(new_name):
             raise FileExistsError(f"{self.uri}/{new_name}")
         if not self._files.rename(self._child(name), self._child(new_name)):

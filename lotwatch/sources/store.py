@@ -13,11 +13,11 @@ import uuid
 from bisect import bisect_left
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
-from datetime import date, datetime, time
+from datetime import UTC, date, datetime, time, timedelta
 from itertools import count
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from lotwatch.functions.times import instant, utc_date
@@ -31,6 +31,7 @@ Change = Callable[[DataFrame], DataFrame]
 _LOG = logging.getLogger(__name__)
 _VERSIONS = "_versions"
 _DAY = "day"
+_BUCKET = "bucket"
 _WRITE_NAME = re.compile("[0-9a-f]{32}")
 
 
@@ -54,8 +55,16 @@ def _may_hold(folder: str, days: DayFilter | None) -> bool:
     return days is None or days(day)
 
 
-def _day_folders(root: Folder, write: str) -> list[str]:
-    return [f"{write}/{name}" for name in root.names(write) if name.startswith(f"{_DAY}=")]
+def _partition(table: Table) -> dict[str, Column]:
+    """The column that divides a table's files among folders, if it has one."""
+    if table.buckets:
+        return {_BUCKET: F.pmod(F.xxhash64(*table.key), F.lit(table.buckets))}
+    return {_DAY: utc_date(table.day_column)} if table.day_column else {}
+
+
+def _folders_of(root: Folder, write: str) -> list[str]:
+    """The partition folders of one write, or its own folder if it has none."""
+    return [f"{write}/{name}" for name in root.names(write) if name.startswith((f"{_DAY}=", f"{_BUCKET}="))] or [write]
 
 
 def _version_file(number: int) -> str:
@@ -138,7 +147,7 @@ class Commit(Version):
 
     def append(self, table: Table, rows: DataFrame) -> Written:
         """Add rows, creating the table if it is absent."""
-        return self._write(table, _grouped_by_day(table, rows), instead_of=[])
+        return self._write(table, _regrouped(table, rows), instead_of=[])
 
     def append_missing(self, table: Table, rows: DataFrame) -> Written:
         """Add the rows whose key is not stored yet."""
@@ -148,7 +157,7 @@ class Commit(Version):
 
     def replace(self, table: Table, rows: DataFrame) -> Written:
         """Make ``rows`` the whole table, creating it if it is absent."""
-        return self._write(table, _grouped_by_day(table, rows), instead_of=self._selected(table, None))
+        return self._write(table, _regrouped(table, rows), instead_of=self._selected(table, None))
 
     def rewrite(self, table: Table, change: Change, days: DayFilter | None = None, *, regroup: bool = False) -> Written:
         """Replace what ``read(table, days)`` returns by its changed form, leaving other partitions alone.
@@ -157,7 +166,16 @@ class Commit(Version):
         """
         folders = self._selected(table, days)
         changed = change(self._scan(table, folders))
-        return self._write(table, (_grouped_by_day if regroup else _with_day)(table, changed), instead_of=folders)
+        return self._write(table, (_regrouped if regroup else _as_stored)(table, changed), instead_of=folders)
+
+    def upsert(self, table: Table, rows: DataFrame) -> None:
+        """Store ``rows`` in a table with buckets, in place of any with their keys. Other buckets are left alone."""
+        touched = {str(bucket) for (bucket,) in rows.select(_partition(table)[_BUCKET]).distinct().collect()}
+        if touched:
+            parts = {folder: folder.rpartition(f"/{_BUCKET}=") for folder in self._selected(table, None)}
+            folders = [folder for folder, (_, is_bucket, bucket) in parts.items() if bucket in touched or not is_bucket]
+            others = self._scan(table, folders).join(rows, list(table.key), "left_anti")
+            self._write(table, _regrouped(table, others.unionByName(table.conform(rows))), instead_of=folders)
 
     def last_id(self, table: Table) -> int:
         """The highest id in the table. It is scanned for once, and from then on remembered."""
@@ -182,7 +200,7 @@ class Commit(Version):
         if broken := [column for column in table.required if seen[f"null {column}"]]:
             raise ConstraintError(f"{table.name} requires a value in: {', '.join(broken)}")
 
-        added = (_day_folders(self._root, target) if table.day_column else [target]) if seen["rows"] else []
+        added = _folders_of(self._root, target) if seen["rows"] else []
         # The highest id can be kept up from here only if that of all earlier rows is known.
         if added and table.id_column and (self._id_note(table) in self.notes or not self.exists(table)):
             self.notes[self._id_note(table)] = max(self.last_id(table), seen["highest id"])
@@ -198,27 +216,26 @@ class Commit(Version):
         _LOG.info("published version %d of %s", self.number + 1, self._root.uri)
 
 
-def _with_day(table: Table, rows: DataFrame) -> DataFrame:
+def _as_stored(table: Table, rows: DataFrame) -> DataFrame:
     """``rows`` as they are stored: the declared columns, and the partition column if the table has one."""
-    conformed = table.conform(rows)
-    return conformed.withColumn(_DAY, utc_date(table.day_column)) if table.day_column else conformed
+    return table.conform(rows).withColumns(_partition(table))
 
 
-def _grouped_by_day(table: Table, rows: DataFrame) -> DataFrame:
-    """The same, rebalanced so that a quiet day gets one file and a busy day is spread over many tasks."""
-    return _with_day(table, rows).hint("rebalance", _DAY) if table.day_column else _with_day(table, rows)
+def _regrouped(table: Table, rows: DataFrame) -> DataFrame:
+    """The same, rebalanced so that a small partition gets one file and a large one is spread over many tasks."""
+    stored, partition = _as_stored(table, rows), _partition(table)
+    return stored.hint("rebalance", *partition) if partition else stored
 
 
 def _save(table: Table, rows: DataFrame, path: str) -> dict[str, int]:
     """Write ``rows`` to a new folder, and return what was counted in the same pass."""
-    partition_columns = [_DAY] if table.day_column else []
     counts = [F.count("*").alias("rows")]
     counts += [F.count_if(F.isnull(column)).alias(f"null {column}") for column in table.required]
     if table.id_column:
         counts.append(F.max(table.id_column).alias("highest id"))
     observation = Observation()
     with micros_in_parquet(rows.sparkSession):
-        rows.observe(observation, *counts).write.save(path, table.file_format, partitionBy=partition_columns)
+        rows.observe(observation, *counts).write.save(path, table.file_format, partitionBy=list(_partition(table)))
     return observation.get
 
 
@@ -259,11 +276,22 @@ class MarketStore:
         if (commit.folders, commit.notes) != before:
             commit._publish()
 
-    def unused_folders(self) -> list[str]:
-        """Folders that were replaced or left by a stopped job. They may be removed while no job runs."""
-        used = {folder for folders in self.current().folders.values() for folder in folders}
+    def unused_folders(self, grace: timedelta | None = None) -> list[str]:
+        """Folders that were replaced or left by a stopped job. Adopted files are never among them.
+
+        They may be removed while no job runs. With a ``grace`` period, only those are listed that
+        nobody has written or been pointed to for so long. These may be removed at any time, as long
+        as no job or reader lasts longer.
+        """
+        since = datetime.now(UTC) - (grace or timedelta(0))
+        used = set()
+        for number in range(self._newest(), 0, -1):
+            used.update(*Version(self.spark, self._root, number).folders.values())
+            if not grace or self._root.modified(_version_file(number)) < since:
+                break
         unused = []
         for table in self._root.names():
             for write in (f"{table}/{name}" for name in self._root.names(table) if _WRITE_NAME.fullmatch(name)):
-                unused += [folder for folder in _day_folders(self._root, write) or [write] if folder not in used]
+                if not grace or self._root.modified(write) < since:
+                    unused += [folder for folder in _folders_of(self._root, write) if folder not in used]
         return [f"{self.root}/{folder}" for folder in unused]

@@ -13,7 +13,7 @@ class Table:
 
     ``key`` is unique and ``required`` is never null. ``id_column`` names an id that the store
     hands out in rising order. ``day_column`` names the timestamp whose UTC date partitions the
-    stored files.
+    stored files. A table with ``buckets`` is partitioned by a hash of its key instead.
     """
 
     name: str
@@ -22,6 +22,7 @@ class Table:
     required: tuple[str, ...] = ()
     id_column: str | None = None
     day_column: str | None = None
+    buckets: int = 0
     file_format: str = "parquet"
 
     @property
@@ -32,14 +33,13 @@ class Table:
     def extended(self, **more_columns: str) -> "Table":
         """The same stored table with further optional columns.
 
-        Files that lack them read as null, and readers of the plain table never see them. A job can
-        thus note what it did to each row in the same pass that writes the row.
+        Files that lack them read as null, and readers of the plain table never see them.
         """
         return replace(self, columns={**self.columns, **more_columns})
 
     def like(self, name: str, **more_columns: str) -> "Table":
         """An unpartitioned table for rows moved out of this one."""
-        return replace(self, name=name, columns={**self.columns, **more_columns}, id_column=None, day_column=None)
+        return Table(name, {**self.columns, **more_columns}, self.key, self.required)
 
     def conform(self, rows: DataFrame) -> DataFrame:
         """``rows`` with exactly the declared columns and types. An absent column becomes null."""
@@ -89,8 +89,12 @@ ITEMS = Table(
     {"item_url": "string", "name": "string", "min_price": "double", "liquidity": "double", "last_updated": "timestamp"},
     key=("item_url",),
     required=("item_url", "name"),
+    buckets=16,
 )
 
+# The stored items with the poll that each price came from. It is null for a price that was set otherwise.
+POLLED_ITEMS = ITEMS.extended(poll_id="bigint")
+
 QUARANTINED_ITEMS = ITEMS.like("quarantined_items")
 
 ITEM_EXPORT = Table("item_export", dict.fromkeys(ITEMS.columns, "string"))

@@ -6,7 +6,7 @@ from lotwatch.streaming import deals, fills, pages, quotes
 
 MARKET = (
     tables.TRACED_DEALS,
-    quotes.POLLED_ITEMS,
+    tables.POLLED_ITEMS,
     tables.ITEM_LINKS,
     tables.TRACED_PRICE_LOG,
     tables.COLOR_TIERS,
@@ -39,6 +39,7 @@ SET_ASIDE = (
 )
 JOB_STATE = (
     page_load.MARK_SALES,
+    quotes.WAITING_ITEMS,
     quotes.ALERT_PRICES,
     quotes.ITEMS_ON_BARGAIN,
     deals.SEEN_SALES,

@@ -17,7 +17,7 @@ from lotwatch.plans.quotes import append_price_log, as_observations
 from lotwatch.plans.upkeep import RETENTION_DAYS, expire_observations, is_expired
 from lotwatch.session import cached, checkpointed
 from lotwatch.sources.store import Commit, MarketStore
-from lotwatch.sources.tables import DEALS, ITEMS, QUOTE_POLLS, TRACED_PRICE_LOG, Table
+from lotwatch.sources.tables import DEALS, ITEMS, POLLED_ITEMS, QUOTE_POLLS, TRACED_PRICE_LOG, Table
 from lotwatch.streaming.job import StreamJob
 
 QUOTE_COLUMNS = {"poll_id": "bigint", "item_url": "string", "fetched_at": "timestamp", "min_price": "double"}
@@ -26,15 +26,13 @@ THROTTLED_QUOTES = Table("throttled_quotes", QUOTE_COLUMNS, key=("poll_id",), da
 BARGAIN_ALERTS = Table("bargain_alerts", {**QUOTE_COLUMNS, "buy_below": "double"}, key=("poll_id",))
 ALERT_PRICES = Table("alert_prices", {"item_url": "string", "deal_date": "date", "percentile_price": "double"})
 ITEMS_ON_BARGAIN = Table("items_on_bargain", {"item_url": "string"}, key=("item_url",))
-
-# The item table with the poll that each price came from. It is null for a price that was set otherwise.
-POLLED_ITEMS = ITEMS.extended(poll_id="bigint")
+WAITING_ITEMS = Table("waiting_items", {"item_url": "string", "due_at": "timestamp"}, key=("item_url",))
 
 
 class ThrottleQuotes(StreamJob):
     """Passes on at most one quote per item and ``wait``, from polls that arrive in fetch order.
 
-    The only state is the job's own recent output, which tells until when each item must wait.
+    The state is one row for each item that must still wait.
     """
 
     name = "throttle_quotes"
@@ -48,14 +46,16 @@ class ThrottleQuotes(StreamJob):
         return poll_quotes(polls)
 
     def apply(self, batch: DataFrame, commit: Commit) -> None:
-        due = batch
-        if clock := self.clock(commit, "clock"):
-            recent = commit.read_days(THROTTLED_QUOTES, (clock - self.wait).date())
-            waits = recent.groupBy("item_url").agg(shifted(F.max("fetched_at"), self.wait).alias("due_at"))
-            waiting = salted_join(batch, waits, ["item_url"], "left", spread_by=["poll_id"])
-            due = waiting.where(F.isnull("due_at") | (F.col("fetched_at") >= F.col("due_at"))).drop("due_at")
-        commit.append(THROTTLED_QUOTES, throttle_quotes(due, POLL_ORDER, self.wait))
-        self.advance_clocks(commit, batch, clock=F.col("fetched_at"))
+        with cached(batch) as quotes:
+            waits = commit.read(WAITING_ITEMS)
+            tested = salted_join(quotes, waits, ["item_url"], "left", spread_by=["poll_id"])
+            due = tested.where(F.isnull("due_at") | (F.col("fetched_at") >= F.col("due_at"))).drop("due_at")
+            passed = commit.append(THROTTLED_QUOTES, throttle_quotes(due, POLL_ORDER, self.wait))
+        if passed.row_count:
+            # No later poll is older than the newest that passed, so waits that ended by then can be forgotten.
+            started = passed.rows.select("item_url", shifted("fetched_at", self.wait))
+            newest = passed.rows.agg(F.max("fetched_at")).scalar()
+            commit.replace(WAITING_ITEMS, waits.union(started).where(F.col("due_at") > newest))
 
     def result(self) -> DataFrame:
         return self.store.read(THROTTLED_QUOTES)
@@ -76,8 +76,9 @@ class ItemQuotes(StreamJob):
         wins_tie = (F.col("quote.fetched_at") == F.col("last_updated")) & (F.col("quote.poll_id") > F.col("poll_id"))
         wins = is_after_last_update("quote.fetched_at") | wins_tie
         sources = {"min_price": "quote.min_price", "last_updated": "quote.fetched_at", "poll_id": "quote.poll_id"}
-        updates = {column: F.when(wins, F.col(source)).otherwise(F.col(column)) for column, source in sources.items()}
-        commit.replace(POLLED_ITEMS, commit.read(POLLED_ITEMS).join(newest, "item_url", "left").withColumns(updates))
+        beaten = commit.read(POLLED_ITEMS).join(newest, "item_url").where(wins)
+        updated = beaten.withColumns({column: F.col(source) for column, source in sources.items()})
+        commit.upsert(POLLED_ITEMS, checkpointed(updated.drop("quote")))
 
     def result(self) -> DataFrame:
         return self.store.read(POLLED_ITEMS)

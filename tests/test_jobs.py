@@ -2,9 +2,11 @@
 
 import json
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark import TaskContext
 
+from lotwatch.distributed import keyed
 from lotwatch.plans import (
     catalog,
     imports,
@@ -85,21 +87,24 @@ def test_running_again_changes_nothing(new_store, read, job, changed):
     assert all(once[name] != before[name] for name in once)
     job(store, read)
     assert contents(store, changed) == once
+    for table in (tables.TRACED_DEALS, tables.POLLED_ITEMS):
+        for file in store.read(table).inputFiles():
+            assert set(pq.read_schema(file.removeprefix("file:")).names) <= set(table.columns)
 
 
 @pytest.mark.parametrize(("job", "changed"), [JOBS["refresh_and_advise"], UPKEEP], ids=["refresh", "upkeep"])
 def test_a_run_stopped_between_two_writes_ends_like_an_unbroken_one(new_store, read, monkeypatch, job, changed):
-    unbroken, stopped, replace = new_store(), new_store(), Commit.replace
+    unbroken, stopped, write = new_store(), new_store(), Commit._write
     before = contents(stopped, changed)
     job(unbroken, read)
 
-    def stop_before_the_items(commit, table, rows):
+    def stop_before_the_items(commit, table, rows, instead_of):
         if table.name == ITEMS.name:
             raise KeyboardInterrupt
-        return replace(commit, table, rows)
+        return write(commit, table, rows, instead_of)
 
     with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
-        patch.setattr(Commit, "replace", stop_before_the_items)
+        patch.setattr(Commit, "_write", stop_before_the_items)
         job(stopped, read)
     assert any("/deals/" in folder for folder in stopped.unused_folders())
     assert contents(stopped, changed) == before
@@ -209,6 +214,49 @@ def test_deduplication_can_leave_earlier_days_alone(store):
     assert values(store.read(DEALS), "deal_id") == [1, 2, 3]
 
 
+def test_copies_can_be_told_apart_by_further_columns_in_which_nulls_are_equal(store):
+    fill(store, DEALS, [{"quantity": 1}, {"quantity": 2}, {"quantity": 2}, {"quantity": 2, "name": "named"}])
+    upkeep.deduplicate_deals(store, key=[*tables.SALE_KEY, "quantity", "name"])
+    assert values(store.read(DEALS), "deal_id") == [1, 2, 4]
+
+
+@pytest.mark.parametrize("broadcast_bytes", [keyed.BROADCAST_BYTES, -1], ids=["few edits", "many edits"])
+@pytest.mark.parametrize(
+    ("job", "expected"),
+    [
+        (upkeep.repair_row_colors, [(2, "red", "watched"), (3, "red", "old"), (4, "red", "watched")]),
+        (upkeep.deduplicate_deals, [(2, "color: red;", "watched"), (4, "red", "watched")]),
+        (upkeep.backfill_deal_names, [(2, "color: red;", "watched"), (3, "red", "watched"), (4, "red", "watched")]),
+        (upkeep.quarantine_bad_deals, [(2, "color: red;", "watched"), (3, "red", "old")]),
+        (lambda store: upkeep.run_store_upkeep(store, NOW), [(2, "red", "watched"), (4, "red", "watched")]),
+    ],
+)
+def test_a_repair_rewrites_only_the_days_it_changes(store, monkeypatch, job, expected, broadcast_bytes):
+    monkeypatch.setattr(keyed, "BROADCAST_BYTES", broadcast_bytes)
+    fill(store, ITEMS, [{"item_url": "a", "liquidity": 1}])
+    flaws = [{"deal_ts": ago(days=1)}, {"row_color": "color: red;"}, {"name": "old"}, {"price": 0}]
+    fill(store, DEALS, [{"name": "watched", "row_color": "red"} | flaw for flaw in flaws])
+    clean_day, flawed_day = store.current().locations(DEALS)
+
+    job(store)
+    assert values(store.read(DEALS), "deal_id", "row_color", "name") == [(1, "red", "watched"), *expected]
+    repaired = store.current().locations(DEALS)
+    assert clean_day in repaired and flawed_day not in repaired
+    job(store)
+    assert store.current().locations(DEALS) == repaired
+
+
+def test_a_load_without_broadcasts_stores_the_same(new_store, read, monkeypatch):
+    for job, changed in (JOBS["refresh_and_advise"], JOBS["load_page_deals"]):
+        small, large = new_store(), new_store()
+        job(small, read)
+        with monkeypatch.context() as patch:
+            patch.setattr(keyed, "BROADCAST_BYTES", -1)
+            patch.setattr(keyed, "FILTER_WORDS", 1)
+            job(large, read)
+        assert contents(large, changed) == contents(small, changed)
+
+
 def test_daily_bars_can_be_rebuilt_from_a_date_on(store):
     fill(store, DEALS, [{"deal_ts": ago(days=1)}, {"deal_ts": NOW}])
     summaries.build_daily_price_bars(store)
@@ -219,10 +267,10 @@ def test_daily_bars_can_be_rebuilt_from_a_date_on(store):
 
 def test_compaction_keeps_the_rows_in_fewer_files(store):
     for item_id in "abc":
-        fill(store, ITEMS, [{"item_url": item_id}])
-    upkeep.compact_table(store, ITEMS)
-    assert values(store.read(ITEMS), "item_url") == ["a", "b", "c"]
-    assert len(store.read(ITEMS).inputFiles()) == 1
+        fill(store, DEALS, [{"item_url": item_id}])
+    upkeep.compact_table(store, DEALS)
+    assert values(store.read(DEALS), "item_url") == ["a", "b", "c"]
+    assert len(store.read(DEALS).inputFiles()) == 1
 
 
 def test_rows_that_fail_a_strict_rule_are_stored_as_written(spark, store):
@@ -276,8 +324,7 @@ def test_setup_refuses_a_broken_table_and_is_redone_later(store, tmp_path, rows,
     assert (store.read(DEALS).count(), values(store.read(ITEMS), "item_url")) == (1, ["a"])
 
 
-def test_the_standard_scale_replaces_a_stored_one(store):
-    fill(store, tables.COLOR_TIERS, [{"tier_name": "old"}])
+def test_a_store_without_a_scale_gets_the_standard_one(store):
     upkeep.rebuild_color_tiers(store)
     names = [name for _, name in values(store.read(tables.COLOR_TIERS), "tier_id", "tier_name")]
     assert names == ["gray", "green", "blue", "purple", "red", "gold"]

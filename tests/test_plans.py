@@ -6,27 +6,73 @@ import pytest
 from pyspark.sql import functions as F
 
 from lotwatch.distributed import keyed
-from lotwatch.distributed.hot_keys import HOT_ROWS_SETTING
-from lotwatch.queries import advice, history, parsing, reports
+from lotwatch.distributed.hot_keys import HOT_ROWS_SETTING, salts_per_key
+from lotwatch.plans.page_load import load_page_deals
+from lotwatch.plans.upkeep import run_store_upkeep
+from lotwatch.queries import advice, context, history, loading, parsing, reports, upkeep
+from lotwatch.queries.registry import QUERIES
 from lotwatch.session import session_setting
+from lotwatch.sources.tables import DEALS, ITEMS, WATCHLIST
+from tests.market import ago, fill, values
 
 
 @pytest.fixture
-def plan_of(spark, odd_dir, capsys):
-    """The plan of a query when, as with large tables, Spark broadcasts nothing of its own accord."""
+def without_adaptation(spark):
+    """As with large tables, Spark broadcasts nothing of its own accord, and runs the plan that it shows."""
+    with (
+        session_setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"),
+        session_setting(spark, "spark.sql.adaptive.enabled", "false"),
+        session_setting(spark, "spark.sql.maxMetadataStringLength", "1000"),
+    ):
+        yield
+
+
+@pytest.fixture
+def large_lookups(monkeypatch):
+    monkeypatch.setattr(keyed, "BROADCAST_BYTES", -1)
 
+
+@pytest.fixture
+def plan_of(spark, odd_dir, capsys, without_adaptation):
     def explain(query):
-        with (
-            session_setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"),
-            session_setting(spark, "spark.sql.adaptive.enabled", "false"),
-            session_setting(spark, "spark.sql.maxMetadataStringLength", "1000"),
-        ):
-            query(spark, odd_dir).explain()
+        query(spark, odd_dir).explain()
         return capsys.readouterr().out
 
     return explain
 
 
+class Steps(list):
+    """The physical plans of the steps of a job."""
+
+    def add(self, rows):
+        self.append(rows._jdf.queryExecution().executedPlan())
+        return rows
+
+    @property
+    def plans(self):
+        return "".join(map(str, self))
+
+    def shuffles(self, column):
+        """The plans below the shuffles that carry a column."""
+        found, nodes = [], list(self)
+        while nodes:
+            node = nodes.pop()
+            nodes += [node.children().apply(child) for child in range(node.children().size())]
+            if node.nodeName() == "Exchange" and column in node.schema().fieldNames():
+                found.append(str(node))
+        return found
+
+
+@pytest.fixture
+def steps(spark, monkeypatch, without_adaptation):
+    """Everything that jobs checkpoint or write from now on."""
+    seen, frame = Steps(), type(spark.range(0))
+    checkpoint, observe = frame.checkpoint, frame.observe
+    monkeypatch.setattr(frame, "checkpoint", lambda rows: checkpoint(seen.add(rows)))
+    monkeypatch.setattr(frame, "observe", lambda rows, *counts: observe(seen.add(rows), *counts))
+    return seen
+
+
 def deal_scans(plan):
     return re.findall(r"FileScan.*/deals\.parquet.*", plan)
 
@@ -69,28 +115,72 @@ def test_each_page_is_parsed_once_and_catalog_pages_not_at_all(plan_of):
     assert "StringContains(url,?item=)" in plan
 
 
-def test_the_history_of_a_few_items_shuffles_no_other_deals(plan_of):
-    plan = plan_of(reports.item_deal_history)
-    assert "BroadcastHashJoin" in plan
-    assert "_salt" not in plan
+def test_the_history_of_a_few_items_scans_only_their_deals_once(spark, odd_dir, steps):
+    steps.add(reports.item_deal_history(spark, odd_dir))
+    (scan,) = deal_scans(steps.plans)
+    assert re.search(r"(In|EqualTo)\(item_url", scan)
+    assert "BroadcastHashJoin" in steps.plans
 
 
-def test_a_lookup_over_the_size_limit_is_salted_and_not_broadcast(plan_of, monkeypatch):
-    monkeypatch.setattr(keyed, "BROADCAST_BYTES", 10)
-    plan = plan_of(reports.item_deal_history)
-    assert "Broadcast" not in plan
-    assert "_salt" in plan
+def test_a_lookup_over_the_size_limit_is_salted_and_only_its_filter_is_broadcast(spark, odd_dir, steps, large_lookups):
+    with session_setting(spark, HOT_ROWS_SETTING, "70"):
+        reports.item_deal_history(spark, odd_dir)
+    assert set(re.findall(r"BroadcastHashJoin \[(\w+)", steps.plans)) == {"_word"}
+    assert "_salt" in steps.plans
 
 
-def test_a_salted_join_spreads_one_key_over_several_tasks(spark):
-    facts = spark.range(10_000).withColumn("key", F.signum("id"))
-    lookup = spark.range(2).select(F.signum("id").alias("key"))
-    with (
-        session_setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"),
-        session_setting(spark, "spark.sql.adaptive.enabled", "false"),
-    ):
+def test_buy_signals_with_a_hot_item_still_scan_the_deals_once(spark, odd_dir, steps):
+    with session_setting(spark, HOT_ROWS_SETTING, "70"):
+        steps.add(advice.buy_signals(spark, odd_dir))
+    assert "_band" in steps.plans
+    assert len(deal_scans(steps.plans)) == 1
+
+
+@pytest.mark.parametrize("query", [loading.load_page_deals, loading.refresh_market])
+def test_a_load_shuffles_no_html_and_no_line_below_the_mark(spark, odd_dir, steps, large_lookups, monkeypatch, query):
+    monkeypatch.setattr(context, "spread_over_cores", lambda snapshots: snapshots)
+    query(spark, odd_dir)
+    assert steps.plans.count("MapInArrow") == 1
+    assert steps.shuffles("page_id") and not steps.shuffles("html") and not steps.shuffles("label_text")
+
+
+@pytest.mark.parametrize(
+    "query",
+    [upkeep.deduplicate_deals, upkeep.backfill_deal_names, upkeep.quarantine_bad_deals, upkeep.run_store_upkeep],
+)
+def test_a_repair_shuffles_all_columns_of_all_deals_at_most_once(spark, odd_dir, steps, large_lookups, query):
+    query(spark, odd_dir)
+    assert len([shuffle for shuffle in steps.shuffles("legacy_id") if "_bits" not in shuffle]) == 1
+
+
+def test_a_load_after_upkeep_reads_no_stored_deal(spark, odd_dir, steps):
+    store, pages = context.scratch_store(spark, odd_dir, DEALS, ITEMS), context.saved_pages(spark, odd_dir)
+    load_page_deals(store, pages)
+    assert run_store_upkeep(store, context.AS_OF)["deals_removed"]
+    steps.clear()
+    assert load_page_deals(store, pages).row_count == 0
+    assert "/mark_sales/" in steps.plans and "/deals" not in steps.plans
+
+
+def test_the_last_day_s_queries_list_only_its_folders(spark, store):
+    fill(store, ITEMS, [{"item_url": "a"}])
+    fill(store, WATCHLIST, [{"name": "watched"}])
+    fill(store, DEALS, [{"deal_ts": ago(days=days)} for days in range(5)])
+    for name, query in QUERIES.items():
+        if query.__module__ == advice.__name__ and name not in ("select_watchlist", "write_buy_report"):
+            days = re.findall(r"day=([-\d]+)", " ".join(query(spark, store.root).inputFiles()))
+            assert sorted(days) == ["2025-03-30", "2025-03-31"], name
+
+
+def test_a_salted_join_spreads_a_dominant_key_widely_and_copies_no_calm_one(spark, without_adaptation):
+    facts = spark.range(300_000).withColumn("key", F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id")))
+    lookup = spark.range(300_000).toDF("key")
+    with session_setting(spark, "spark.sql.shuffle.partitions", "64"):
+        salts = lookup.select("key", salts_per_key(facts, ["key"]).alias("salts"))
+        assert values(salts.where("salts > 1"), "key", "salts") == [(0, 32)]
         joined = keyed.salted_join(facts, lookup, ["key"], "inner", spread_by=["id"])
-        assert max(row["count"] for row in joined.groupBy(F.spark_partition_id()).count().collect()) < 5_000
+        shares = [row[1] for row in joined.groupBy(F.spark_partition_id()).agg(F.count_if(F.col("key") == 0)).collect()]
+    assert sum(shares) == 100_000 and sum(map(bool, shares)) > 16 and max(shares) < 15_000
 
 
 def test_adaptive_execution_splits_a_salted_join_further(spark, capsys):

@@ -1,10 +1,12 @@
 """The store's guarantees: whole commits, stable reads, checked columns and pruned days."""
 
-from datetime import UTC, datetime
+import os
+from datetime import UTC, datetime, timedelta
 from types import SimpleNamespace
 
 import pytest
 
+from lotwatch.plans import upkeep
 from lotwatch.session import shared_folder
 from lotwatch.sources.store import ConstraintError, MarketStore
 from lotwatch.sources.tables import DEALS, ITEMS, LEGACY_DEALS, PRICE_LOG, table_path
@@ -76,6 +78,30 @@ def test_rewriting_some_days_leaves_the_files_of_the_others(store, tmp_path):
     assert unused == ["day=2025-03-22", "day=__HIVE_DEFAULT_PARTITION__"]
 
 
+def test_folders_are_released_only_after_the_grace_period_and_adopted_files_never(spark, store, tmp_path):
+    def expire(days):
+        upkeep.expire_price_log(store, NOW, days)
+        return store.unused_folders(timedelta(hours=1))
+
+    def let_a_day_pass():
+        for entry in (tmp_path / "store").rglob("*"):
+            os.utime(entry, (0, entry.stat().st_mtime - 86_400))
+
+    log = [{"name": "a", "price": 1, "observed_at": ago(days=days)} for days in (9, 5, 0)]
+    with store.commit() as commit:
+        commit.adopt(PRICE_LOG, [table_path(write_tables(tmp_path, [(PRICE_LOG, log)]), PRICE_LOG)])
+    assert expire(days=7) == []
+    let_a_day_pass()
+    assert expire(days=3) == []
+    let_a_day_pass()
+    released = expire(days=3)
+    assert released and all(folder.startswith(f"{store.root}/price_log/") for folder in released)
+
+    on_disk = {file.parent.as_posix() for file in (tmp_path / "store").rglob("*.parquet")}
+    left = on_disk - {folder.removeprefix("file:") for folder in released}
+    assert values(spark.read.parquet(*left), "obs_id") == values(store.read(PRICE_LOG), "obs_id") == [3]
+
+
 def test_ids_are_not_handed_out_again_after_their_rows_are_gone(store):
     fill(store, DEALS, [{"deal_id": 7}, {"deal_id": 90}])
     with store.commit() as commit:

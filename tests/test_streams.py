@@ -17,7 +17,7 @@ from lotwatch.streaming.fills import FILL_BACKLOG, QuoteFills
 from lotwatch.streaming.pages import BuySignals, IngestDeals, RegisterItems
 from lotwatch.streaming.quotes import BargainAlerts, ItemQuotes, PriceLog, ThrottleQuotes
 from tests.comparison import assert_same_rows, connect
-from tests.market import NOW, ago, arrow_table, values
+from tests.market import NOW, ago, arrow_table, fill, values
 
 # The arrival order of each feed. Where any order is allowed, the price text gives an arbitrary one.
 ARRIVALS = {
@@ -122,6 +122,17 @@ def test_a_burst_is_written_once_the_feed_has_moved_past_it(store, tmp_path):
     assert values(job.result(), "item_url", "deal_count") == [("ended", 5), ("open", 7)]
 
 
+def test_a_batch_rewrites_only_the_buckets_of_the_items_that_it_changes(store, tmp_path):
+    fill(store, ITEMS, [{"item_url": str(number), "last_updated": ago(hours=1)} for number in range(200)])
+    feeds, before = Feeds(ItemQuotes(store), tmp_path), set(store.read(ITEMS).inputFiles())
+    feeds.deliver(arrow_table(QUOTE_POLLS, [{"item_url": "7", "fetched_at": ago(hours=2)}])).run()
+    assert set(store.read(ITEMS).inputFiles()) == before
+
+    feeds.deliver(arrow_table(QUOTE_POLLS, [{"item_url": "7"}])).run()
+    assert len(before) == ITEMS.buckets and len(before - set(store.read(ITEMS).inputFiles())) == 1
+    assert values(store.read(ITEMS), "min_price") == [None] * 199 + [100]
+
+
 def test_fills_wait_for_the_slower_feed_and_then_leave_the_backlog(store, tmp_path):
     job = QuoteFills(store)
     feeds = Feeds(job, tmp_path)
