@@ -6,11 +6,12 @@ A command is a function below. Its parameter names select its options from ``OPT
 import argparse
 import inspect
 from collections.abc import Callable, Sequence
-from datetime import UTC, date, datetime
+from datetime import UTC, date, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
 from lotwatch.functions.times import as_utc
+from lotwatch.operators.items import REFRESH_WAIT
 from lotwatch.operators.pages import BASE_URL
 from lotwatch.operators.signals import BuyRule
 from lotwatch.plans import catalog, imports, page_load, plain_refresh, quotes, refresh, setup, summaries, upkeep
@@ -18,7 +19,16 @@ from lotwatch.queries.registry import QUERIES
 from lotwatch.session import build_session
 from lotwatch.sources.snapshots import FORMATS, read_snapshots
 from lotwatch.sources.store import MarketStore
-from lotwatch.sources.tables import COLOR_TIERS, ITEM_EXPORT, LEGACY_DEALS, QUOTE_POLLS, WATCHLIST, read_files
+from lotwatch.sources.tables import (
+    COLOR_TIERS,
+    DEALS,
+    ITEM_EXPORT,
+    LEGACY_DEALS,
+    QUOTE_POLLS,
+    SALE_KEY,
+    WATCHLIST,
+    read_files,
+)
 from lotwatch.stored_tables import STORED_TABLES
 from lotwatch.streaming.deals import BuyoutBursts, HourlyVolume
 from lotwatch.streaming.fills import QuoteFills
@@ -46,18 +56,25 @@ def _moment(text: str) -> datetime:
     return datetime.now(UTC) if text == "now" else as_utc(datetime.fromisoformat(text))
 
 
+def _minutes(text: str) -> timedelta:
+    return timedelta(minutes=float(text))
+
+
 OPTIONS = {
     "store": {"required": True, "help": "the store's folder"},
     "source": {"help": "a folder of <table>.parquet to load"},
     "pages": {"required": True, "help": "a file or folder of saved pages"},
     "page_format": {"choices": FORMATS, "default": "parquet", "help": "how the pages are saved"},
     "rows": {"required": True, "help": "a Parquet file or folder with the rows to take in"},
-    "scale": {"help": "a Parquet file with the rarity tiers; without it the standard six are used"},
+    "scale": {"help": "a Parquet file with the rarity tiers; without it the stored ones, or the standard six"},
     "watchlist": {"help": "the watched names: Parquet with a name column, or a .txt file with one per line"},
     "as_of": {"type": _moment, "default": "now", "help": "the job's clock in ISO form; UTC unless it names a zone"},
     "percentile": {"type": float, "default": BuyRule.percentile, "help": "the percentile of recent unit prices"},
     "buy_factor": {"type": float, "default": BuyRule.buy_factor, "help": "the share of it below which to buy"},
     "zone": {"default": "UTC", "help": "the time zone of the times shown on pages"},
+    "wait": {"type": _minutes, "default": REFRESH_WAIT, "help": "the minutes between two updates of an item"},
+    "key": {"nargs": "+", "choices": list(DEALS.columns), "default": SALE_KEY, "help": "what copies are equal in"},
+    "grace": {"type": _minutes, "default": timedelta(days=1), "help": "the minutes that the longest job can last"},
     "base_url": {"default": BASE_URL, "help": "the address that item URLs start with"},
     "days": {"type": float, "default": upkeep.RETENTION_DAYS, "help": "how long price observations are kept"},
     "since": {"type": date.fromisoformat, "help": "leave all UTC dates before this one as they are"},
@@ -113,11 +130,11 @@ def _init(store, source):
 
 
 @_command
-def _refresh(store, pages, page_format, watchlist, as_of, percentile, buy_factor, zone):
+def _refresh(store, pages, page_format, watchlist, as_of, percentile, buy_factor, wait, zone):
     """Refresh the watched items from saved pages, then write the buy-or-wait report."""
     snapshots, names = read_snapshots(store.spark, pages, page_format), _read_watchlist(store.spark, watchlist)
     rule = BuyRule(percentile, buy_factor)
-    _print_report(store, refresh.refresh_and_advise(store, snapshots, names, as_of, rule, zone=zone))
+    _print_report(store, refresh.refresh_and_advise(store, snapshots, names, as_of, rule, wait=wait, zone=zone))
 
 
 @_command
@@ -197,16 +214,16 @@ def _rebuild_tiers(store, scale):
 
 
 @_command
-def _upkeep(store, as_of, days):
+def _upkeep(store, as_of, days, key):
     """Repair colors, deduplicate, backfill names, quarantine items, expire the log and report rare items."""
-    for measure, rows in upkeep.run_store_upkeep(store, as_of, days).items():
+    for measure, rows in upkeep.run_store_upkeep(store, as_of, days, key).items():
         print(f"{measure}: {rows}")
 
 
 @_command
-def _deduplicate(store, since):
+def _deduplicate(store, since, key):
     """Keep only the first stored copy of each sale."""
-    print("deals removed:", upkeep.deduplicate_deals(store, since).removed_rows)
+    print("deals removed:", upkeep.deduplicate_deals(store, since, key).removed_rows)
 
 
 @_command
@@ -251,9 +268,18 @@ def _status(store):
 
 
 @_command
-def _stream(store, job, feeds, every, batch_bytes, final, watchlist, percentile, buy_factor, zone, base_url, days):
+def _unused(store, grace):
+    """Print the folders that can be removed even while jobs run, one per line."""
+    for folder in store.unused_folders(grace):
+        print(folder)
+
+
+@_command
+def _stream(
+    store, job, feeds, every, batch_bytes, final, watchlist, percentile, buy_factor, wait, zone, base_url, days
+):
     """Run a streaming job on folders into which Parquet files are delivered."""
-    settings = {"rule": BuyRule(percentile, buy_factor), "zone": zone, "base_url": base_url, "days": days}
+    settings = {"rule": BuyRule(percentile, buy_factor), "wait": wait, "zone": zone, "base_url": base_url, "days": days}
     if job == BuySignals.name:
         settings["watchlist"] = _read_watchlist(store.spark, watchlist)
     running = _call(STREAM_JOBS[job], store, **settings)
@@ -263,9 +289,10 @@ def _stream(store, job, feeds, every, batch_bytes, final, watchlist, percentile,
 
 
 @_command
-def _query(name, data, as_of, percentile, buy_factor, item, out):
+def _query(name, data, as_of, percentile, buy_factor, wait, zone, key, item, out):
     """Run a ready-made query. It never changes the data."""
-    settings = {"as_of": as_of, "percentile": percentile, "buy_factor": buy_factor} | ({"name": item} if item else {})
+    settings = {"as_of": as_of, "percentile": percentile, "buy_factor": buy_factor, "wait": wait, "zone": zone}
+    settings |= {"key": key, **({"name": item} if item else {})}
     _deliver(_call(QUERIES[name], SparkSession.active(), data, **settings), out)
 
 

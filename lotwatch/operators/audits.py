@@ -19,13 +19,14 @@ from lotwatch.sources.tables import SALE_KEY
 VISIT = ["item_url", "fetched_at"]
 
 
-def audit_mark_losses(history: DataFrame) -> DataFrame:
+def audit_mark_losses(history: DataFrame, zone: str = "UTC") -> DataFrame:
     """Per item, the sales shown, and those that survive a mark per item and one mark for the whole table.
 
     Visits are taken to be loaded one after another in fetch order. A visit's newest deal either is
     stored or lies below the mark, so a mark is simply a running maximum over earlier visits.
     """
-    showings = checkpointed(shown_deals(history).groupBy(*VISIT, "deal_ts", "price").agg(F.count("*").alias("rows")))
+    shown = shown_deals(history, zone)
+    showings = checkpointed(shown.groupBy(*VISIT, "deal_ts", "price").agg(F.count("*").alias("rows")))
     visits = _visits_with_item_marks(showings)
     table_mark = {"table_mark": Running(F.max, F.col("newest"))}
     visits = with_running_totals(visits, [], ["fetched_at", "item_url"], table_mark, hot=True)
@@ -54,9 +55,10 @@ def _visits_with_item_marks(showings: DataFrame, *, hot: bool) -> DataFrame:
 
 
 @split_by_heat("item_url")
-def history_coverage_gaps(history: DataFrame, *, hot: bool) -> DataFrame:
+def history_coverage_gaps(history: DataFrame, zone: str = "UTC", *, hot: bool) -> DataFrame:
     """The periods between an item's visits that none of its history pages reached into."""
-    spans = timed_rows(history).groupBy(*VISIT).agg(F.min("deal_ts").alias("gap_end"), F.max("deal_ts").alias("newest"))
+    visits = timed_rows(history, zone).groupBy(*VISIT)
+    spans = visits.agg(F.min("deal_ts").alias("gap_end"), F.max("deal_ts").alias("newest"))
     covered_until = {"gap_start": Running(F.max, F.col("newest"))}
     covered = with_running_totals(spans, ["item_url"], ["gap_end", "fetched_at"], covered_until, hot=hot)
     seconds = F.unix_seconds("gap_end") - F.unix_seconds("gap_start")
@@ -64,14 +66,14 @@ def history_coverage_gaps(history: DataFrame, *, hot: bool) -> DataFrame:
 
 
 @split_by_heat("item_url")
-def reconcile_history(history: DataFrame, deals: DataFrame, *, hot: bool) -> DataFrame:
+def reconcile_history(history: DataFrame, deals: DataFrame, zone: str = "UTC", *, hot: bool) -> DataFrame:
     """Per visited item, how the sales that the site showed compare with the stored ones.
 
     A shown sale is ``matched`` if stored, ``lost`` if the mark has already passed it, and else
     ``pending``. A stored sale is ``unconfirmed`` if the site covered its time without showing it.
     """
     shown, stored, deal_ts = F.col("shown"), F.col("stored"), F.col("deal_ts")
-    from_site = shown_deals(history).select(*SALE_KEY, F.lit(True).alias("shown"))
+    from_site = shown_deals(history, zone).select(*SALE_KEY, F.lit(True).alias("shown"))
     from_store = deals.select(*SALE_KEY, F.lit(False).alias("shown"))
     sales = (
         colocated(from_site.unionByName(from_store), "item_url", hot)
@@ -109,12 +111,12 @@ def catalog_changes(cards: DataFrame, items: DataFrame) -> DataFrame:
     )
 
 
-def scrape_health(pages: DataFrame) -> DataFrame:
+def scrape_health(pages: DataFrame, zone: str = "UTC") -> DataFrame:
     """Per hour, the parsed item pages by status, and how many rows of the usable ones were unreadable."""
     status, is_row = F.when(starts_page(), F.col("page_status")), F.isnotnull("row_pos")
     statuses = ("ok", "rate_limited", "no_quote", "no_history")
     return (
-        decode_page_lines(pages, page_fault())
+        decode_page_lines(pages, page_fault(), zone)
         .groupBy(hour_start("fetched_at").alias("hour_start"))
         .agg(
             *(F.count_if(status == name).alias(f"{name}_pages") for name in statuses),

@@ -9,19 +9,19 @@ from lotwatch.queries.context import saved_pages, source
 from lotwatch.sources.tables import DEALS, HISTORY_ROWS, ITEM_LINKS, ITEMS, WATCHLIST
 
 
-def audit_mark_losses(spark: SparkSession, data_dir: str) -> DataFrame:
+def audit_mark_losses(spark: SparkSession, data_dir: str, zone: str = "UTC") -> DataFrame:
     """How many sales one mark for the whole table loses, compared with a mark per item."""
-    return audits.audit_mark_losses(source(spark, data_dir, HISTORY_ROWS))
+    return audits.audit_mark_losses(source(spark, data_dir, HISTORY_ROWS), zone)
 
 
-def history_coverage_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+def history_coverage_gaps(spark: SparkSession, data_dir: str, zone: str = "UTC") -> DataFrame:
     """The periods in which sales may have been missed, because more than a page sold between visits."""
-    return audits.history_coverage_gaps(source(spark, data_dir, HISTORY_ROWS))
+    return audits.history_coverage_gaps(source(spark, data_dir, HISTORY_ROWS), zone)
 
 
-def reconcile_history(spark: SparkSession, data_dir: str) -> DataFrame:
+def reconcile_history(spark: SparkSession, data_dir: str, zone: str = "UTC") -> DataFrame:
     """Per item, the shown sales that are stored, lost or pending, and the stored ones never shown."""
-    return audits.reconcile_history(source(spark, data_dir, HISTORY_ROWS), source(spark, data_dir, DEALS))
+    return audits.reconcile_history(source(spark, data_dir, HISTORY_ROWS), source(spark, data_dir, DEALS), zone)
 
 
 def catalog_changes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,9 +30,9 @@ def catalog_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.catalog_changes(cards, source(spark, data_dir, ITEMS))
 
 
-def scrape_health(spark: SparkSession, data_dir: str) -> DataFrame:
+def scrape_health(spark: SparkSession, data_dir: str, zone: str = "UTC") -> DataFrame:
     """Hour by hour, how many item pages and history rows were usable."""
-    return audits.scrape_health(pages.parse_item_pages(saved_pages(spark, data_dir)))
+    return audits.scrape_health(pages.parse_item_pages(saved_pages(spark, data_dir)), zone)
 
 
 def unmatched_watchlist_names(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -25,9 +25,9 @@ def approx_distinct_deals(spark: SparkSession, data_dir: str) -> DataFrame:
     return estimates.approx_distinct_deals(source(spark, data_dir, DEALS))
 
 
-def approx_seen_deal_filter(spark: SparkSession, data_dir: str) -> DataFrame:
+def approx_seen_deal_filter(spark: SparkSession, data_dir: str, zone: str = "UTC") -> DataFrame:
     """Whether each readable history row may be stored already, going by a stored Bloom filter alone."""
     store = scratch_store(spark, data_dir, DEALS)
     summaries.build_sale_filter(store)
-    incoming = cleaning.shown_deals(source(spark, data_dir, HISTORY_ROWS))
+    incoming = cleaning.shown_deals(source(spark, data_dir, HISTORY_ROWS), zone)
     return summaries.screen_sales(store, incoming.select("row_id", *SALE_KEY))

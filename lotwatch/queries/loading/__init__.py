@@ -1,6 +1,6 @@
 """Getting pages, polls and foreign tables into the store."""
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,28 +23,33 @@ from lotwatch.sources.tables import (
 )
 
 
-def refresh_and_advise(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+def refresh_and_advise(
+    spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, wait: timedelta = items.REFRESH_WAIT, zone: str = "UTC"
+) -> DataFrame:
     """Refresh the watched items from saved pages, then advise buying or waiting on each."""
     store, watchlist = scratch_store(spark, data_dir, ITEMS, DEALS), source(spark, data_dir, WATCHLIST)
-    return refresh.refresh_and_advise(store, saved_pages(spark, data_dir), watchlist, as_of).drop("last_updated")
+    signals = refresh.refresh_and_advise(store, saved_pages(spark, data_dir), watchlist, as_of, wait=wait, zone=zone)
+    return signals.drop("last_updated")
 
 
-def refresh_market(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:
+def refresh_market(
+    spark: SparkSession, data_dir: str, as_of: datetime = AS_OF, wait: timedelta = items.REFRESH_WAIT, zone: str = "UTC"
+) -> DataFrame:
     """The item table after the watched items that were due have taken their new deals and quotes."""
     store, watchlist = scratch_store(spark, data_dir, ITEMS, DEALS), source(spark, data_dir, WATCHLIST)
-    return refresh.refresh_market(store, saved_pages(spark, data_dir), watchlist, as_of)
+    return refresh.refresh_market(store, saved_pages(spark, data_dir), watchlist, as_of, wait=wait, zone=zone)
 
 
-def load_page_deals(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_page_deals(spark: SparkSession, data_dir: str, zone: str = "UTC") -> DataFrame:
     """The deals that the overlapping histories of all item pages add to the deal table."""
-    appended = page_load.load_page_deals(scratch_store(spark, data_dir, DEALS), saved_pages(spark, data_dir))
+    appended = page_load.load_page_deals(scratch_store(spark, data_dir, DEALS), saved_pages(spark, data_dir), zone)
     return appended.rows.select(*DEALS.columns)
 
 
-def refresh_with_liquidity(spark: SparkSession, data_dir: str) -> DataFrame:
+def refresh_with_liquidity(spark: SparkSession, data_dir: str, zone: str = "UTC") -> DataFrame:
     """The item table after the plain collector has stored deals, quotes and liquidity."""
     store = scratch_store(spark, data_dir, ITEMS, DEALS)
-    return plain_refresh.refresh_with_liquidity(store, saved_pages(spark, data_dir))
+    return plain_refresh.refresh_with_liquidity(store, saved_pages(spark, data_dir), zone)
 
 
 def register_catalog_items(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -107,8 +112,8 @@ def latest_deal_time(spark: SparkSession, data_dir: str) -> DataFrame:
     return marks.latest_deal_time(source(spark, data_dir, DEALS))
 
 
-def new_deals_since_mark(spark: SparkSession, data_dir: str) -> DataFrame:
+def new_deals_since_mark(spark: SparkSession, data_dir: str, zone: str = "UTC") -> DataFrame:
     """Whether each history row is new by its item's mark, and by the mark of the whole table."""
-    incoming = cleaning.timed_rows(source(spark, data_dir, HISTORY_ROWS))
+    incoming = cleaning.timed_rows(source(spark, data_dir, HISTORY_ROWS), zone)
     tested = marks.new_deals_since_mark(incoming, source(spark, data_dir, DEALS))
     return tested.select("row_id", "item_url", "deal_ts", "item_mark", "global_mark", "new_for_item", "new_for_table")

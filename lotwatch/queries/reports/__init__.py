@@ -68,9 +68,9 @@ def item_deal_history(spark: SparkSession, data_dir: str, name: str = "Янта
     return reports.item_deal_history(source(spark, data_dir, ITEMS), source(spark, data_dir, DEALS), name)
 
 
-def item_liquidity(spark: SparkSession, data_dir: str) -> DataFrame:
+def item_liquidity(spark: SparkSession, data_dir: str, zone: str = "UTC") -> DataFrame:
     """How many hours each item's latest history page reaches back."""
-    return liquidity.item_liquidity(source(spark, data_dir, ITEMS), source(spark, data_dir, HISTORY_ROWS))
+    return liquidity.item_liquidity(source(spark, data_dir, ITEMS), source(spark, data_dir, HISTORY_ROWS), zone)
 
 
 def liquidity_from_deals(spark: SparkSession, data_dir: str, as_of: datetime = AS_OF) -> DataFrame:

@@ -4,9 +4,9 @@ import pytest
 
 from lotwatch.cli import COMMANDS, main
 from lotwatch.plans.refresh import BUY_REPORT, BUY_SIGNALS
-from lotwatch.sources.tables import QUOTE_POLLS, SNAPSHOTS, table_path
+from lotwatch.sources.tables import COLOR_TIERS, DEALS, HISTORY_ROWS, ITEMS, QUOTE_POLLS, SNAPSHOTS, table_path
 from lotwatch.streaming.quotes import THROTTLED_QUOTES
-from tests.market import NOW, ago, card, item_page, values
+from tests.market import NOW, ago, card, fill, item_page, label, url, values
 from tests.odd_market import write_tables
 
 
@@ -41,3 +41,40 @@ def test_a_stream_drains_its_feed_and_stops(store, tmp_path_factory):
     feed = write_tables(tmp_path_factory.mktemp("feed"), [(QUOTE_POLLS, [{"fetched_at": ago(minutes=5)}, {}])])
     main(["stream", "--store", store.root, "--job", "throttle_quotes", "--feeds", feed, "--batch-bytes", "9999"])
     assert values(store.read(THROTTLED_QUOTES), "poll_id") == [1]
+
+
+def test_deals_loaded_in_a_zone_reconcile_in_that_zone(spark, store, tmp_path):
+    pages = table_path(write_tables(tmp_path, [(SNAPSHOTS, [item_page("a", NOW, [(NOW, 200)])])]), SNAPSHOTS)
+    fill(store, HISTORY_ROWS, [{"item_url": url("a"), "label_text": label(NOW), "price_text": "200"}])
+    zone, out = ["--zone", "Europe/Moscow"], str(tmp_path / "reconciled")
+    main(["load-deals", "--store", store.root, "--pages", pages, *zone])
+    main(["query", "--name", "reconcile_history", "--data", store.root, "--out", out, *zone])
+    assert values(store.read(DEALS), "deal_ts") == [ago(hours=3)]
+    assert values(spark.read.parquet(out), "matched", "lost", "pending") == [(1, 0, 0)]
+
+
+def test_a_shorter_wait_makes_an_item_due_sooner(store, tmp_path):
+    fill(store, ITEMS, [{"item_url": url("a"), "last_updated": ago(minutes=10)}])
+    pages = table_path(write_tables(tmp_path, [(SNAPSHOTS, [item_page("a", NOW, [(NOW, 200)])])]), SNAPSHOTS)
+    (tmp_path / "watched.txt").write_text("watched\n")
+    options = ["--pages", pages, "--watchlist", str(tmp_path / "watched.txt"), "--as-of", NOW.isoformat()]
+    for minutes, expected in (("11", None), ("10", 100)):
+        main(["refresh", "--store", store.root, *options, "--wait", minutes])
+        assert values(store.read(ITEMS), "min_price") == [expected]
+
+
+@pytest.mark.parametrize("command", ["deduplicate", "upkeep"])
+def test_the_key_of_copies_can_be_chosen(store, command):
+    fill(store, DEALS, [{"quantity": 1}, {"quantity": 2}, {"quantity": 2}])
+    main([command, "--store", store.root, "--key", "item_url", "deal_ts", "price", "quantity"])
+    assert values(store.read(DEALS), "deal_id") == [1, 2]
+
+
+def test_rebuilding_the_tiers_keeps_a_stored_scale_and_frees_its_old_folder(store, capsys):
+    fill(store, COLOR_TIERS, [{"tier_name": "rare", "sort_order": 9}, {"tier_name": "plain", "sort_order": 2}])
+    old_folders = store.current().locations(COLOR_TIERS)
+    main(["rebuild-tiers", "--store", store.root])
+    assert values(store.read(COLOR_TIERS), "tier_id", "tier_name") == [(1, "plain"), (2, "rare")]
+    main(["unused", "--store", store.root])
+    main(["unused", "--store", store.root, "--grace", "0"])
+    assert capsys.readouterr().out.splitlines() == ["tiers: 2", *old_folders]
