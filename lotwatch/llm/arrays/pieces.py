@@ -7,17 +7,20 @@ pattern sees it, and the tokens of a piece are the same wherever the piece occur
 
 import string
 from collections.abc import Callable, Iterable, Iterator
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
 
 from lotwatch.llm.arrays.ragged import Ragged
-from lotwatch.llm.arrays.words import SPACE, Words, text_batches
+from lotwatch.llm.arrays.words import BATCH_BYTES, SPACE, Words, text_batches
 
 # A task forgets the pieces it has seen once there are this many, or they have this many bytes.
-REMEMBERED_PIECES = 600_000
+REMEMBERED_PIECES = 350_000
 REMEMBERED_BYTES = 8 * 2**20
 
+_PIECES_PER_STEP = 2**15
+
 # The first bytes of the UTF-8 forms of white space outside ASCII.
 _WIDE_SPACE_LEADS = {0xC2, 0xE1, 0xE2, 0xE3}
 
@@ -46,13 +49,14 @@ def split_pieces(texts: Ragged) -> Words:
 def map_pieces(columns: Iterable[pa.Array], tokenize: Callable[[list[str]], list]) -> Iterator[tuple[list, Ragged]]:
     """For each batch of texts: what ``tokenize`` makes of its distinct pieces, and each text as their indexes."""
     known, known_bytes = {}, 0
-    for texts in text_batches(columns):
+    for texts in text_batches(columns, BATCH_BYTES // 2):
         if len(known) > REMEMBERED_PIECES or known_bytes > REMEMBERED_BYTES:
             known, known_bytes = {}, 0
         vocabulary, indexes = split_pieces(texts)
         pieces = vocabulary.to_numpy(zero_copy_only=False)
         results = list(map(known.get, pieces))
-        if new := [index for index, result in enumerate(results) if result is None]:
+        unknown = (index for index, result in enumerate(results) if result is None)
+        while new := list(islice(unknown, _PIECES_PER_STEP)):
             for index, result in zip(new, tokenize([piece.decode(errors="replace") for piece in pieces[new]])):
                 results[index] = known[pieces[index]] = result
             known_bytes += sum(map(len, pieces[new]))

@@ -24,7 +24,7 @@ from lotwatch.llm.arrays.segment_merge import merge_sequences
 # The pre-tokens of GPT-2's vocabulary and its relatives. No token spans two matches.
 SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
-_IDS_PER_DECODE = 2**20
+_VALUES_PER_STEP = 2**17
 
 
 class ByteBpe:
@@ -36,6 +36,8 @@ class ByteBpe:
         self._byte_ids = np.array([ids[bytes([byte])] for byte in range(256)], np.int32)
         halves = ((token[:cut], token[cut:]) for token in ids for cut in range(1, len(token)))
         self._pairs = PairRanks({(ids[a], ids[b]): ids[a + b] for a, b in halves if a in ids and b in ids})
+        tokens = {rank: token for token, rank in ids.items()}
+        self._spellings = Ragged.from_bytes([tokens.get(rank, "\ufffd".encode()) for rank in range(max(tokens) + 2)])
         # This engine knows the same Unicode letters and digits as tiktoken's, unlike Python's or Java's.
         self._splitter = Split(Regex(SPLIT_PATTERN), "isolated")
 
@@ -44,9 +46,7 @@ class ByteBpe:
 
         @F.arrow_udf("array<int>")
         def bpe_encode(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            for piece_ids, texts in map_pieces(columns, self._encode_pieces):
-                ids = Ragged.from_bytes(piece_ids, np.int32).take(texts.values).joined(texts.bounds)
-                yield pa.ListArray.from_arrays(ids.bounds.astype(np.int32), ids.values)
+            yield from self._encoded(columns)
 
         # Without this mark, Spark would encode a text again for each Python function that reads its ids.
         return bpe_encode.asNondeterministic()(text)
@@ -56,21 +56,38 @@ class ByteBpe:
 
         A null array gives no bytes. A null or unknown id gives those of U+FFFD.
         """
-        tokens = {rank: token for token, rank in self._ids.items()}
-        unknown = max(tokens) + 1
-        spellings = Ragged.from_bytes([tokens.get(rank, "�".encode()) for rank in range(unknown + 1)])
 
         @F.arrow_udf("binary")
-        def bpe_decode(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            for column in columns:
-                lengths = column.value_lengths().fill_null(0).to_numpy()
-                for rows in bounded_slices(lengths, _IDS_PER_DECODE):
-                    ids = column[rows].flatten().fill_null(-1).to_numpy()
-                    spelled = spellings.take(np.where((ids < 0) | (ids > unknown), unknown, ids))
-                    yield spelled.joined(bounds_of(lengths[rows])).to_arrow().cast(pa.binary())
+        def bpe_decode(ids: pa.Array) -> pa.Array:
+            return self._decoded(ids)
 
         return bpe_decode(token_ids)
 
+    def round_trip(self, text: Column | str) -> Column:
+        """A struct of the ``token_ids`` and of the bytes ``decoded`` from them, made by one worker and not two."""
+
+        @F.arrow_udf("token_ids array<int>, decoded binary")
+        def bpe_round_trip(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            for ids in self._encoded(columns):
+                yield pa.StructArray.from_arrays([ids, self._decoded(ids)], ["token_ids", "decoded"])
+
+        return bpe_round_trip(text)
+
+    def _encoded(self, columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for piece_ids, texts in map_pieces(columns, self._encode_pieces):
+            distinct = Ragged.from_bytes(piece_ids, np.int32)
+            for some in map(texts.part, bounded_slices(texts.lengths, _VALUES_PER_STEP)):
+                ids = distinct.take(some.values).joined(some.bounds)
+                yield pa.ListArray.from_arrays(ids.bounds.astype(np.int32), ids.values)
+
+    def _decoded(self, lists: pa.Array) -> pa.Array:
+        lengths, unknown, parts = lists.value_lengths().fill_null(0).to_numpy(), len(self._spellings) - 1, []
+        for rows in bounded_slices(lengths, _VALUES_PER_STEP):
+            ids = lists[rows].flatten().fill_null(-1).to_numpy()
+            spelled = self._spellings.take(np.where((ids < 0) | (ids > unknown), unknown, ids))
+            parts.append(spelled.joined(bounds_of(lengths[rows])).to_arrow().cast(pa.binary()))
+        return pa.concat_arrays(parts)
+
     def _encode_pieces(self, pieces: list[str]) -> list[bytes]:
         """Each piece's ids, packed as 32-bit numbers."""
         words, words_per_piece = [], []
@@ -93,11 +110,11 @@ def encode_documents(docs: DataFrame, bpe: ByteBpe) -> DataFrame:
     ``ids_sha256`` is the digest of the decimal ids joined by spaces. ``decoded_sha256`` is that of
     the bytes that the ids decode to, so it equals the text's own digest if nothing was lost.
     """
-    encoded = docs.select("doc_id", bpe.encode("text").alias("token_ids"))
+    encoded = docs.select("doc_id", bpe.round_trip("text").alias("trip")).select("doc_id", "trip.*")
     return encoded.select(
         "doc_id",
         "token_ids",
         F.size("token_ids").cast("bigint").alias("n_tokens"),
         F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
-        F.sha2(bpe.decode("token_ids"), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )

@@ -68,6 +68,12 @@ def test_ids_equal_those_of_tiktoken_and_decode_to_the_text(spark, tokenizer_dir
     assert in_any_order(encoded.drop("token_ids").collect()) == in_any_order(expected)
 
 
+def test_encoding_and_decoding_also_work_apart(spark, tokenizer_dir):
+    bpe = ByteBpe(tokenizer_dir / "byte_bpe_50k.tiktoken")
+    encoded = documents(spark, [(1, "Hello world"), (2, None)]).select(bpe.encode("text").alias("ids"))
+    assert sorted(encoded.select("ids", bpe.decode("ids")).collect()) == [([], b""), ([15496, 995], b"Hello world")]
+
+
 def test_decoding_marks_unknown_ids_and_keeps_broken_characters(spark, tokenizer_dir):
     ids = spark.createDataFrame([(None,), ([],), ([15496, None, -1, 99999],), ([127],)], "ids array<int>")
     decoded = ids.select(ByteBpe(tokenizer_dir / "byte_bpe_50k.tiktoken").decode("ids")).collect()
@@ -104,4 +110,4 @@ def test_empty_tables_stay_empty_and_each_text_is_encoded_once(spark, tokenizer_
     assert encode_documents(documents(spark, []), bpe).collect() == []
     assert count_tokens(documents(spark, []), counter, 1).collect() == []
     plan = plan_of(encode_documents(spark.range(9).selectExpr("id AS doc_id", "string(id) AS text"), bpe), capsys)
-    assert plan.count("bpe_encode(") == 1 and "Exchange" not in plan
+    assert plan.count("bpe_round_trip(") == 1 and "Exchange" not in plan
