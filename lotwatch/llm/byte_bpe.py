@@ -20,6 +20,7 @@ from lotwatch.llm.arrays.pair_ranks import PairRanks
 from lotwatch.llm.arrays.pieces import map_pieces
 from lotwatch.llm.arrays.ragged import Ragged, bounded_slices, bounds_of
 from lotwatch.llm.arrays.segment_merge import merge_sequences
+from lotwatch.llm.documents import in_small_batches
 
 # The pre-tokens of GPT-2's vocabulary and its relatives. No token spans two matches.
 SPLIT_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
@@ -110,8 +111,8 @@ def encode_documents(docs: DataFrame, bpe: ByteBpe) -> DataFrame:
     ``ids_sha256`` is the digest of the decimal ids joined by spaces. ``decoded_sha256`` is that of
     the bytes that the ids decode to, so it equals the text's own digest if nothing was lost.
     """
-    encoded = docs.select("doc_id", bpe.round_trip("text").alias("trip")).select("doc_id", "trip.*")
-    return encoded.select(
+    encoded = in_small_batches(docs).select("doc_id", bpe.round_trip("text").alias("trip"))
+    return encoded.select("doc_id", "trip.*").select(
         "doc_id",
         "token_ids",
         F.size("token_ids").cast("bigint").alias("n_tokens"),

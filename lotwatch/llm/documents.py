@@ -8,6 +8,11 @@ from pyspark.sql import functions as F
 
 from lotwatch.distributed.keyed import selective_join
 
+ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+# Spark ends a batch with the row that exceeds this, so most batches stay within the 8 MiB that tasks work on.
+ARROW_BATCH_BYTES = 7 * 2**20
+
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The table ``<name>.parquet`` of a folder, with all its columns."""
@@ -20,6 +25,16 @@ def on_all_cores(rows: DataFrame) -> DataFrame:
     return rows.repartition(cores) if rows.rdd.getNumPartitions() < cores else rows
 
 
+def in_small_batches(docs: DataFrame) -> DataFrame:
+    """Return ``docs``, after giving their session a small Arrow batch size unless it has chosen one.
+
+    By default, each task holds several buffers of 64 MiB of text outside the JVM's heap.
+    """
+    if docs.sparkSession.conf.get(ARROW_BATCH_SETTING, None) is None:
+        docs.sparkSession.conf.set(ARROW_BATCH_SETTING, ARROW_BATCH_BYTES)
+    return docs
+
+
 def doc_key() -> Column:
     """A document's id and a hash of its text, which tells rows apart even where ids are null or repeated."""
     return F.struct("doc_id", F.xxhash64("text").alias("text_hash")).alias("doc_key")

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from lotwatch.llm.arrays.hash_arrays import HashArrays, column_hashes, extended_hash
 from lotwatch.llm.arrays.ragged import Ragged
 from lotwatch.llm.arrays.words import text_batches
+from lotwatch.llm.documents import in_small_batches
 from lotwatch.llm.ngram_counts import START, Tally, count_ngrams, count_words, padded_tokens
 from lotwatch.sources.files import Folder
 
@@ -64,7 +65,7 @@ class KneserNeyModel:
         folder = Folder(docs.sparkSession, path)
         if folder.exists():
             raise FileExistsError(folder.uri)
-        words, word_tally = count_words(docs, f"{folder.uri}/words", shard_tokens)
+        words, word_tally = count_words(in_small_batches(docs), f"{folder.uri}/words", shard_tokens)
         grams, tallies = count_ngrams(docs, words, word_tally, order, f"{folder.uri}/grams", shard_tokens)
         tables = [[astuple(table), tally] for table, tally in zip([words, *grams], [word_tally, *tallies])]
         folder.write_text(_MANIFEST, json.dumps(tables))
@@ -120,5 +121,6 @@ class KneserNeyModel:
 
 def score_documents(docs: DataFrame, model: KneserNeyModel) -> DataFrame:
     """``doc_id``, the fields of ``measure`` and the ``perplexity`` of every row. A null text counts as empty."""
-    measured = docs.select("doc_id", model.measure("text").alias("measures")).select("doc_id", "measures.*")
-    return measured.withColumn("perplexity", F.pow(10, -F.col("score") / F.col("n_tokens")))
+    measured = in_small_batches(docs).select("doc_id", model.measure("text").alias("measures"))
+    perplexity = F.pow(10, -F.col("score") / F.col("n_tokens"))
+    return measured.select("doc_id", "measures.*").withColumn("perplexity", perplexity)

@@ -21,7 +21,7 @@ from lotwatch.distributed.keyed import selective_join
 from lotwatch.llm.arrays.postings import Postings, from_gaps, inverted, to_gaps
 from lotwatch.llm.arrays.ragged import Ragged, bounded_slices, bounds_of
 from lotwatch.llm.arrays.words import AT_PUNCTUATION, split_words
-from lotwatch.llm.documents import doc_key
+from lotwatch.llm.documents import doc_key, in_small_batches
 from lotwatch.session import checkpointed
 
 SEGMENT_BYTES = 8 * 2**20
@@ -57,7 +57,7 @@ class PositionalIndex:
                     segment += 1
                     yield from _segment_rows(segment, batch["doc_key"][part], texts.part(part))
 
-        rows = docs.select(doc_key().cast(_DOC_KEY), "text").mapInArrow(invert, _SCHEMA)
+        rows = in_small_batches(docs).select(doc_key().cast(_DOC_KEY), "text").mapInArrow(invert, _SCHEMA)
         rows.write.parquet(path, compression="zstd")
         return cls.open(docs.sparkSession, path)
 

@@ -21,7 +21,7 @@ from lotwatch.llm.arrays.gray_index import GrayIndex
 from lotwatch.llm.arrays.groups import DisjointSets, whole_groups
 from lotwatch.llm.arrays.ragged import Ragged, bounds_of, ranges
 from lotwatch.llm.arrays.words import AT_WHITESPACE, HASH_SEED, SPACE, text_batches, word_occurrences
-from lotwatch.llm.documents import doc_key, matching, without
+from lotwatch.llm.documents import doc_key, in_small_batches, matching, without
 from lotwatch.session import checkpointed
 
 SHINGLE_WORDS = 4
@@ -134,7 +134,8 @@ def near_duplicates(
     document's key. Null ids come last, so only a group without any id has a null one. Rows that
     repeat an id are judged by their own texts. ``bucket_rows`` bounds a task's work, not the result.
     """
-    rows = checkpointed(docs.select("doc_id", doc_key(), fingerprint("text", shingle_words).alias("fingerprint")))
+    simhash = fingerprint("text", shingle_words).alias("fingerprint")
+    rows = checkpointed(in_small_batches(docs).select("doc_id", doc_key(), simhash))
     precedence = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_key")
     totals = [F.min(precedence).alias("first"), F.count("*").alias("rows")]
     classes = checkpointed(rows.groupBy("fingerprint").agg(*totals))

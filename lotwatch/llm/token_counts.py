@@ -21,6 +21,7 @@ from tokenizers.pre_tokenizers import ByteLevel
 from lotwatch.llm.arrays.pair_ranks import BOUNDARY, NO_MERGE, PairRanks
 from lotwatch.llm.arrays.pieces import map_pieces
 from lotwatch.llm.arrays.ragged import Ragged, bounds_of
+from lotwatch.llm.documents import in_small_batches
 
 
 def count_survivors(sequences: Ragged, pairs: PairRanks, merged_symbols: np.ndarray) -> np.ndarray:
@@ -126,7 +127,7 @@ def count_tokens(docs: DataFrame, counter: TokenCounter, limit: int) -> DataFram
 
     A null text counts as empty. A text of exactly ``limit`` tokens is not over it.
     """
-    sizes = docs.select(
+    sizes = in_small_batches(docs).select(
         "doc_id",
         F.coalesce(F.octet_length("text"), F.lit(0)).cast("bigint").alias("n_bytes"),
         counter.count("text").alias("n_tokens"),

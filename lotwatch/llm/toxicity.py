@@ -17,7 +17,7 @@ from lotwatch.llm.arrays.logistic import sigmoid
 from lotwatch.llm.arrays.ragged import Ragged
 from lotwatch.llm.arrays.text_cnn import Activations, CnnSettings, HashedTexts, Weights, train_cnn
 from lotwatch.llm.arrays.words import text_batches
-from lotwatch.llm.documents import doc_key, without
+from lotwatch.llm.documents import doc_key, in_small_batches, without
 from lotwatch.llm.training import labelled_sample
 from lotwatch.session import checkpointed
 
@@ -88,7 +88,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, labels: DataFrame) ->
     A score that reaches its language's threshold is rejected. A null language, or one without
     ``labels``, has the default threshold.
     """
-    scores = checkpointed(docs.select("doc_id", doc_key(), "lang", model.score("text").alias("score")))
+    score = model.score("text").alias("score")
+    scores = checkpointed(in_small_batches(docs).select("doc_id", doc_key(), "lang", score))
     thresholds = checkpointed(language_thresholds(scores, labels))
     threshold = F.coalesce("threshold", F.lit(DEFAULT_THRESHOLD))
     return selective_join(scores, thresholds, ["lang"], "left", spread_by=["doc_key"]).select(
