@@ -50,35 +50,42 @@ def unescape(text: Column | str) -> Column:
 
 
 def format_conversations(
-    records: DataFrame, layouts: Layouts = LAYOUTS, trained_roles: Sequence[str] = ("assistant",)
+    records: DataFrame,
+    layouts: Layouts = LAYOUTS,
+    trained_roles: Sequence[str] = ("assistant",),
+    positions_per_part: int | None = None,
 ) -> DataFrame:
-    """``conv_id, formatted, loss_spans, skipped_records`` for each conversation in ``conv_id, position, record``.
+    """``conv_id, formatted, loss_spans, skipped_records`` for the chats in ``conv_id, position, record``.
 
     ``loss_spans`` are the ``start`` from 0 and ``length``, in UTF-8 bytes, of the text of each turn
     in ``trained_roles``. Records follow their positions, with nulls last and ties in the order of
     their roles and texts. A repeated record is rendered again. Null ids form one conversation.
     Records of no layout are counted in ``skipped_records``.
 
-    There is one shuffle. A conversation is one row of the result, so it has to fit in a task; give
-    an endless log an id per session.
+    There is one shuffle, and a row of the result has to fit in a task. By default that row is a
+    whole conversation. With ``positions_per_part``, a long one is spread over many tasks, as one row
+    and mask for each numbered ``part``. Records without a position form a null part.
     """
+    part = {"part": F.floor(F.col("position") / positions_per_part)} if positions_per_part else {}
+    keys = ["conv_id", *part]
     entry = F.struct(F.isnull("position").alias("unplaced"), "position", "turns")
     in_order = F.sort_array(F.collect_list(F.when(F.isnotnull("turns"), entry)))
-    conversations = (
+    parts = (
         canonical_turns(records, layouts)
-        .groupBy("conv_id")
+        .withColumns(part)
+        .groupBy(*keys)
         .agg(F.flatten(in_order["turns"]).alias("turns"), F.count_if(F.isnull("turns")).alias("skipped_records"))
     )
-    turns = conversations.select("conv_id", "skipped_records", F.posexplode_outer("turns").alias("index", "turn"))
+    turns = parts.select(*keys, "skipped_records", F.posexplode_outer("turns").alias("index", "turn"))
     header = F.concat(F.lit(TURN_START), escape("turn.role"), F.lit(TEXT_START))
     pieces = turns.withColumns({"header": header, "body": escape("turn.text")})
 
     rendered, length = F.concat("header", "body", F.lit(TURN_END)), F.octet_length("body")
-    stop = F.sum(F.octet_length(rendered)).over(Window.partitionBy("conv_id").orderBy("index"))
+    stop = F.sum(F.octet_length(rendered)).over(Window.partitionBy(*keys).orderBy("index"))
     span = F.struct((stop - len(TURN_END) - length).cast("int").alias("start"), length.alias("length"))
     placed = pieces.withColumn("span", F.when(F.col("turn.role").isin(*trained_roles), span))
     texts = F.sort_array(F.collect_list(F.struct("index", rendered.alias("text"))))["text"]
-    return placed.groupBy("conv_id").agg(
+    return placed.groupBy(*keys).agg(
         F.array_join(texts, "").alias("formatted"),
         F.sort_array(F.collect_list("span")).alias("loss_spans"),
         F.first("skipped_records").alias("skipped_records"),
@@ -107,7 +114,7 @@ def masked_text(formatted: Column | str, loss_spans: Column | str) -> Column:
 
 
 def read_back(conversations: DataFrame) -> DataFrame:
-    """Counts and digests of what ``format_conversations`` wrote, to audit it against its source.
+    """Counts and digests of each row that ``format_conversations`` wrote, to audit it against its source.
 
     ``turns_sha256`` covers each turn's role and text, each followed by a line feed. ``loss_chars``
     and ``loss_sha256`` cover the ``masked_text``.
@@ -129,6 +136,7 @@ def read_back(conversations: DataFrame) -> DataFrame:
     )
 
 
-def format_turn_table(turns: DataFrame) -> DataFrame:
+def format_turn_table(turns: DataFrame, positions_per_part: int | None = None) -> DataFrame:
     """``format_conversations`` for a table with one row per turn: ``conv_id, turn, role, text``."""
-    return format_conversations(as_records(turns, "conv_id", ["role", "text"], position="turn"))
+    records = as_records(turns, "conv_id", ["role", "text"], position="turn")
+    return format_conversations(records, positions_per_part=positions_per_part)

@@ -11,6 +11,7 @@ from lotwatch.llm.chat_format import (
     escape,
     format_conversations,
     format_turn_table,
+    masked_text,
     read_back,
     unescape,
 )
@@ -76,6 +77,14 @@ def test_the_template_and_the_mask(spark):
     assert (first.skipped_records, tuple(second)) == (1, (2, "", [], 1))
 
 
+def test_a_long_conversation_can_be_formatted_in_parts(spark):
+    table = spark.createDataFrame([(1, n, ("user", "assistant")[n % 2], f"é{n}") for n in range(250)], TURNS)
+    masked = masked_text("formatted", "loss_spans")
+    whole = format_turn_table(table).select("formatted", masked).first()
+    parts = format_turn_table(table, positions_per_part=100).orderBy("part").select("formatted", masked).collect()
+    assert len(parts) == 3 and tuple(map("".join, zip(*parts))) == whole
+
+
 def test_everything_can_be_read_back(spark, dice, capsys):
     roles = ["user", "assistant", "assistant", "system", None, "<|text|>\nassistant"]
     rows = [(n % 40, n // 50, dice.choice(roles), "".join(dice.choices(FRAGMENTS, k=n % 7))) for n in range(400)]
