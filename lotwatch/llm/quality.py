@@ -19,6 +19,9 @@ from lotwatch.llm.training import labelled_sample
 # A document is good enough from this score on.
 KEEP_SCORE = 0.7
 
+# Distinct words are counted within stretches of this length. Otherwise any long text would look repetitive.
+_STRETCH_WORDS = 256
+
 # Each statistic as SQL over the counts that ``with_statistics`` takes of a text.
 STATISTICS = {
     "log_words": "ln(1 + words)",
@@ -46,10 +49,12 @@ def with_statistics(rows: DataFrame, *carried: str) -> DataFrame:
         # What is left of prose without small letters and spaces is short, so further passes over it are cheap.
         F.regexp_replace(text, r"[\s\p{Ll}\p{Lo}\p{M}]+", "").alias("marked"),
     )
+    starts = F.sequence(F.lit(1), F.size("words") + 1, F.lit(_STRETCH_WORDS))
+    variety = F.transform(starts, lambda start: F.size(F.array_distinct(F.slice("words", start, _STRETCH_WORDS))))
     counts = F.struct(
         "characters",
         F.size("words").alias("words"),
-        F.size(F.array_distinct("words")).alias("distinct_words"),
+        F.aggregate(variety, F.lit(0), lambda total, more: total + more).alias("distinct_words"),
         F.size("lines").alias("lines"),
         F.size(F.array_distinct("lines")).alias("distinct_lines"),
         F.length("marked").alias("marked"),

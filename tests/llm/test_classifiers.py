@@ -48,7 +48,7 @@ def test_labels_are_cleaned_and_the_sample_is_bounded_and_stable(spark):
 
 def test_quality_rules_are_few_native_and_right_on_unseen_documents(spark, dice, capsys):
     rows = [(n, junk(dice) if n % 5 == 0 else prose(dice, dice.randint(30, 400))) for n in range(600)]
-    rows += [(601, prose(dice, 5000)), (605, prose(dice, 500) + " BUY NOW" * 200_000)]
+    rows += [(601, prose(dice, 300_000)), (605, prose(dice, 500) + " BUY NOW" * 200_000)]
     docs = with_clashing_columns(documents(spark, rows + ODD_ROWS))
     model = fit_quality(docs, spark.createDataFrame([(n, int(n % 5 > 0)) for n in range(300)], LABELS))
     assert 0 < len(model.weights) == len(model.describe()) <= 20
