@@ -17,8 +17,10 @@ from itertools import groupby
 from typing import NamedTuple
 from urllib.parse import unquote
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from lotwatch.distributed.keyed import selective_join
@@ -83,7 +85,7 @@ class Layout:
         for file in self.files:
             listed.append((file.shard, slots[file.shard], *file[1:]))
             slots[file.shard] += file.rows
-        return self.spark.createDataFrame(listed, "shard int, first_slot bigint, path string, rows bigint, size bigint")
+        return _listing(self.spark, listed, "shard int, first_slot bigint, path string, rows bigint, size bigint")
 
     def read(self) -> DataFrame:
         """``shard, slot, size, row`` of every row. Slots count from 0, and ``row`` is a struct of all columns."""
@@ -97,6 +99,12 @@ class Layout:
         return _located(self.spark.read.schema(self.schema).parquet(*patterns, recursiveFileLookup=True))
 
 
+def _listing(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:
+    """A table of planning figures. Made from Arrow, it needs no Python task each time it is read."""
+    columns = to_arrow_schema(StructType.fromDDL(schema))
+    return spark.createDataFrame(pa.Table.from_pylist([dict(zip(columns.names, row)) for row in rows], columns))
+
+
 def _located(table: DataFrame) -> DataFrame:
     origin = table.metadataColumn("_metadata")
     return table.select(
@@ -167,7 +175,7 @@ def _cuts(layout: Layout, transfers: Sequence[Transfer]) -> Iterator[_Cut]:
 
 def _rows_at(layout: Layout, cuts: Sequence[_Cut]) -> dict[tuple[str, int], tuple[int, int, int]]:
     """The position, first byte and size of the row in which each cut falls."""
-    wanted = layout.spark.createDataFrame([cut[:2] for cut in cuts], "path string, cut bigint")
+    wanted = _listing(layout.spark, [cut[:2] for cut in cuts], "path string, cut bigint")
     sizes = checkpointed(layout._scan(sorted({cut.path for cut in cuts})).drop("row"))
     summed = with_running_totals(sizes, ["path"], ["position"], {"offset": Running(F.sum, F.col("size"))}, hot=True)
     paired = selective_join(summed.fillna(0, "offset"), wanted, ["path"], spread_by=["position"])
@@ -204,7 +212,7 @@ def _routes(layout: Layout, transfers: Sequence[Transfer]) -> dict[str, dict[int
 def _rewritten(layout: Layout, routes: Mapping[str, Mapping[int, int]], path: str) -> list[ShardFile]:
     """Write the rows of the routed files to a folder per shard, keeping their order."""
     listed = [(file, list(route), list(route.values())) for file, route in routes.items()]
-    plan = layout.spark.createDataFrame(listed, "path string, starts array<bigint>, targets array<int>")
+    plan = _listing(layout.spark, listed, "path string, starts array<bigint>, targets array<int>")
     routed = selective_join(layout._scan(list(routes)), plan, ["path"], spread_by=["position"])
     block = F.size(F.filter("starts", lambda start: start <= F.col("position")))
     dealt = routed.withColumn("shard", F.element_at("targets", block))
