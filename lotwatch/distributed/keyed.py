@@ -59,10 +59,11 @@ def salted_join(
 
     The facts of a heavy key are dealt out by the columns in ``spread_by``, over as many tasks as
     their number calls for. Only such a key's lookup row is copied. The sizes come from a probe of
-    the keys of ``facts``, or of ``sized_like`` where that is cheaper to scan. Keys known not to be
-    ``hot`` need no probe. Key types must be equal. Nothing is broadcast unless Spark finds it small.
+    the keys of ``facts``, or of ``sized_like`` where that is cheaper to scan. There is no probe for
+    keys known not to be ``hot``, or for a lookup that Spark broadcasts. Key types must be equal.
     """
-    salts = salts_per_key(facts if sized_like is None else sized_like, keys) if hot else None
+    may_skew = hot and not _spark_broadcasts(lookup)
+    salts = salts_per_key(facts if sized_like is None else sized_like, keys) if may_skew else None
     if salts is None:
         return facts.join(lookup, list(keys), how)
     salted = facts.withColumn("_salt", F.pmod(F.hash(*spread_by), salts))
@@ -70,6 +71,11 @@ def salted_join(
     return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
 
 
+def _spark_broadcasts(rows: DataFrame) -> bool:
+    threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
     """Measure whether ``rows`` are within ``BROADCAST_BYTES``."""
     return (rows.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0) <= BROADCAST_BYTES

@@ -2,7 +2,7 @@ import os
 
 import pytest
 
-from lotwatch.session import build_session
+from lotwatch.session import build_session, session_setting
 from lotwatch.sources.store import MarketStore
 from tests.odd_market import odd_tables, write_tables
 
@@ -43,6 +43,13 @@ def odd_dir(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("odd"), odd_tables(seed=1))
 
 
+@pytest.fixture
+def large_tables(spark):
+    """As with large tables, Spark plans no broadcast of its own accord."""
+    with session_setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
+        yield
+
+
 @pytest.fixture
 def store(spark, tmp_path):
     return MarketStore(spark, str(tmp_path / "store"))

@@ -145,7 +145,7 @@ def test_throttle_walks_the_exact_chain(spark, dice, hot, seconds):
     assert values(kept, "id") == sorted(expected)
 
 
-def test_components_of_a_long_chain_a_star_and_a_random_graph(spark, dice):
+def test_components_of_a_long_chain_a_star_and_a_random_graph(spark, dice, large_tables):
     chain = dice.sample(range(400), 400)
     edges = [*zip(chain, chain[1:], strict=False), *((1999, leaf) for leaf in range(1000, 1500)), (5000, 5000)]
     edges += [(dice.randrange(2000, 2600), dice.randrange(2000, 2600)) for _ in range(350)]
@@ -159,7 +159,7 @@ def test_components_of_a_long_chain_a_star_and_a_random_graph(spark, dice):
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 @pytest.mark.parametrize("join", [keyed.salted_join, keyed.selective_join])
-def test_a_salted_join_equals_the_plain_join(spark, dice, monkeypatch, join, how):
+def test_a_salted_join_equals_the_plain_join(spark, dice, monkeypatch, large_tables, join, how):
     monkeypatch.setattr(keyed, "BROADCAST_BYTES", -1)
     facts = table(spark, "key id", [(dice.choice(["a", "a", "b", "c", None]), number) for number in range(200)])
     lookup = table(spark, "key label", [("a", 1), ("b", 2), ("d", 3), (None, 4)])

@@ -17,10 +17,9 @@ from tests.market import ago, fill, values
 
 
 @pytest.fixture
-def without_adaptation(spark):
-    """As with large tables, Spark broadcasts nothing of its own accord, and runs the plan that it shows."""
+def without_adaptation(spark, large_tables):
+    """Spark runs the very plan that it shows."""
     with (
-        session_setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"),
         session_setting(spark, "spark.sql.adaptive.enabled", "false"),
         session_setting(spark, "spark.sql.maxMetadataStringLength", "1000"),
     ):

@@ -42,6 +42,6 @@ def test_batch_query_matches_its_sql(spark, data_root, name):
 
 
 @pytest.mark.parametrize("name", EXACT)
-def test_query_matches_its_sql_on_odd_rows_with_a_hot_item(spark, odd_dir, name):
+def test_query_matches_its_sql_on_odd_rows_with_a_hot_item(spark, odd_dir, large_tables, name):
     with session_setting(spark, HOT_ROWS_SETTING, "70"):
         assert len(check_against_sql(spark, odd_dir, name)) > 0
