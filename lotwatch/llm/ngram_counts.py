@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from lotwatch.llm.arrays.hash_arrays import HashArrays, by_shard, column_hashes
 from lotwatch.llm.arrays.ragged import Ragged, bounds_of, ranges, run_bounds
 from lotwatch.llm.arrays.words import AT_WHITESPACE, hashes, split_words, text_batches
+from lotwatch.session import session_setting
 
 # The ids of a word that was never counted, and of the padding before a text. Counted words follow.
 UNKNOWN, START = 0, 1
@@ -190,5 +191,7 @@ def _tally_row(shard: int, order: int, counts: np.ndarray) -> pa.RecordBatch:
 def _tallies(rows: DataFrame, orders: int) -> list[Tally]:
     """Run the counting, and add up the tallies of all shards of each order."""
     sums = rows.groupBy("order").agg(*(F.sum(F.col("tally")[field]) for field in range(len(Tally._fields))))
-    found = {order: Tally(*fields) for order, *fields in sums.collect()}
+    # The partial counts are as large as the tables, and of no use once those are stored.
+    with session_setting(rows.sparkSession, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true"):
+        found = {order: Tally(*fields) for order, *fields in sums.collect()}
     return [found.get(order, Tally()) for order in range(1, orders + 1)]
