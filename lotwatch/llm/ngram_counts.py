@@ -4,9 +4,13 @@ Each task first adds up what it has read. The partial counts are shuffled by the
 n-gram, so a frequent word or phrase costs one entry per batch and weighs on no task. There is one
 shard, and one task, per fixed number of tokens. A task that has summed a shard of n-grams stores it
 and passes on what the next lower order needs, so the corpus is read once for all orders.
+
+No task sends to more than ``FAN_OUT`` others. With more shards than that, the counts travel through
+relay tasks that add them up on the way. So blocks stay large however large the corpus is.
 """
 
-import math
+import functools
+import itertools
 from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
@@ -29,6 +33,8 @@ UNKNOWN, START = 0, 1
 # counts and how many of them have a count of 1, of 2 and of more.
 GRAM_COLUMNS = 5
 
+FAN_OUT = 1024
+
 # The counting tasks exchange blocks of counts for a shard, and pass along the tallies of stored shards.
 _SCHEMA = "shard int, block binary, order int, tally array<bigint>"
 _ARROW_SCHEMA = pa.schema(dict(shard=pa.int32(), block=pa.binary(), order=pa.int32(), tally=pa.list_(pa.int64())))
@@ -66,7 +72,9 @@ def count_words(texts: DataFrame, folder: str, shard_tokens: int) -> tuple[HashA
     which compress well, without a global sort.
     """
     size = texts.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + 1)).first()[0] or 0
-    table = HashArrays(folder, math.ceil(size / 16 / shard_tokens), 2, whole_hashes=True)
+    table = HashArrays(folder, _route(size / 16 / shard_tokens)[-1], 2, whole_hashes=True)
+    if not size:
+        return table, Tally()
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_batches((rows["text"] for rows in batches), _COUNTING_BATCH_BYTES):
@@ -81,7 +89,7 @@ def count_words(texts: DataFrame, folder: str, shard_tokens: int) -> tuple[HashA
         yield _tally_row(shard, 1, counts)
 
     partial = texts.select("text").mapInArrow(count, _SCHEMA)
-    return table, _tallies(_by_shard(partial, table).mapInArrow(store, _SCHEMA), 1)[0]
+    return table, _tallies(_delivered(partial, table.shards, 1, 1).mapInArrow(store, _SCHEMA))[0]
 
 
 def count_ngrams(
@@ -92,11 +100,10 @@ def count_ngrams(
     The longest n-grams count their occurrences. A shorter one counts the distinct words before it,
     as Kneser-Ney smoothing needs.
     """
-    sizes = [word_tally.total if 1 < length else 8 * word_tally.distinct for length in range(1, order + 1)]
-    tables = [
-        HashArrays(f"{folder}/{length}", math.ceil(size / shard_tokens), GRAM_COLUMNS if length < order else 1, False)
-        for length, size in enumerate(sizes, 1)
-    ]
+    shards, widths = _route(word_tally.total / shard_tokens)[-1], [GRAM_COLUMNS] * (order - 1) + [1]
+    tables = [HashArrays(f"{folder}/{n}", shards, width, whole_hashes=False) for n, width in enumerate(widths, 1)]
+    if not shards:
+        return tables, [Tally()] * order
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         look_up = words.reader()
@@ -105,7 +112,7 @@ def count_ngrams(
             ids = np.append(look_up(column_hashes(tokens[None]))[0], START).astype(np.uint64)[indexes.values]
             ends = np.flatnonzero(indexes.values >= 0)
             grams = np.array([ids[ends - back] for back in reversed(range(order))])
-            yield _blocks(grams, np.ones((1, len(ends)), np.uint64), tables[-1].shards)
+            yield _blocks(grams, np.ones((1, len(ends)), np.uint64), shards)
 
     def stored(partial: DataFrame, length: int) -> DataFrame:
         table = tables[length - 1]
@@ -117,20 +124,35 @@ def count_ngrams(
             table.write_shard(shard, keys, sums)
             yield from (*tallies, _tally_row(shard, length, sums[0]))
             if length > 1:
-                grams, counts, shards = grams[:, sums[0] > 0], sums[0, sums[0] > 0], tables[length - 2].shards
+                grams, counts = grams[:, sums[0] > 0], sums[0, sums[0] > 0]
                 yield _blocks(grams[1:], np.ones_like(counts)[None], shards)
                 yield _blocks(grams[:-1], np.array([0 * counts, counts, counts == 1, counts == 2, counts > 2]), shards)
 
-        return _by_shard(partial, table).mapInArrow(store, _SCHEMA)
+        return _delivered(partial, shards, length, table.columns).mapInArrow(store, _SCHEMA)
 
     rows = texts.select("text").mapInArrow(count, _SCHEMA)
     for length in range(order, 0, -1):
         rows = stored(rows, length)
-    return tables, _tallies(rows, order)
+    return tables, _tallies(rows)
+
+
+def _route(shards: float) -> list[int]:
+    """Into how many classes each hop has sorted the hashes. The last is the number of shards, at least ``shards``."""
+    hops = next(hops for hops in itertools.count(1) if FAN_OUT**hops >= shards)
+    fan_out = next(fan_out for fan_out in itertools.count() if fan_out**hops >= shards)
+    return [fan_out**hop for hop in range(1, hops + 1)]
 
 
-def _by_shard(rows: DataFrame, table: HashArrays) -> DataFrame:
-    return rows.repartitionById(max(table.shards, 1), "shard")
+def _delivered(rows: DataFrame, shards: int, length: int, columns: int) -> DataFrame:
+    """Blocks of n-grams with ``length`` words and ``columns`` counts, each in the partition of its shard."""
+
+    def relay(hop: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        entries, tallies = _received(batches, length + columns)
+        yield from (*tallies, _blocks(entries[:length], entries[length:], shards, hop))
+
+    for hop in range(1, len(_route(shards))):
+        rows = rows.repartitionById(shards, "shard").mapInArrow(functools.partial(relay, hop), _SCHEMA)
+    return rows.repartitionById(shards, "shard")
 
 
 def _summed(grams: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -142,12 +164,17 @@ def _summed(grams: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return keys[order[starts]], grams.take(order[starts], axis=1), sums
 
 
-def _blocks(grams: np.ndarray, counts: np.ndarray, shards: int) -> pa.RecordBatch:
-    """Add up equal n-grams, and make one row for each shard that any belong to."""
+def _blocks(grams: np.ndarray, counts: np.ndarray, shards: int, hop: int = 0) -> pa.RecordBatch:
+    """Add up equal n-grams, and make one row for each task that some go to next.
+
+    Neighbouring tasks send to one run of tasks, which has a member for each class of hashes.
+    """
     keys, grams, counts = _summed(grams, counts)
+    sender, classes = TaskContext.get().partitionId(), _route(shards)[hop]
+    first = sender - sender % classes if hop else sender * classes % shards
     rows = [
-        {"shard": shard, "block": _packed(np.vstack([grams.take(places, axis=1), counts.take(places, axis=1)]))}
-        for shard, places in by_shard(keys, shards)
+        {"shard": first + member, "block": _packed(np.vstack([grams.take(places, 1), counts.take(places, 1)]))}
+        for member, places in by_shard(keys, classes)
     ]
     return pa.RecordBatch.from_pylist(rows, _ARROW_SCHEMA)
 
@@ -188,10 +215,9 @@ def _tally_row(shard: int, order: int, counts: np.ndarray) -> pa.RecordBatch:
     return pa.RecordBatch.from_pylist([{"shard": shard, "order": order, "tally": list(map(int, tally))}], _ARROW_SCHEMA)
 
 
-def _tallies(rows: DataFrame, orders: int) -> list[Tally]:
-    """Run the counting, and add up the tallies of all shards of each order."""
+def _tallies(rows: DataFrame) -> list[Tally]:
+    """Run the counting, and add up the tallies of all shards of each order, the lowest first."""
     sums = rows.groupBy("order").agg(*(F.sum(F.col("tally")[field]) for field in range(len(Tally._fields))))
     # The partial counts are as large as the tables, and of no use once those are stored.
     with session_setting(rows.sparkSession, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true"):
-        found = {order: Tally(*fields) for order, *fields in sums.collect()}
-    return [found.get(order, Tally()) for order in range(1, orders + 1)]
+        return [Tally(*fields) for _, *fields in sorted(sums.collect())]

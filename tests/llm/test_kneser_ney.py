@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from pyarrow import fs
 
+from lotwatch.llm import ngram_counts
 from lotwatch.llm.arrays.hash_arrays import HashArrays, by_shard, mappable_path
 from lotwatch.llm.kneser_ney import KneserNeyModel, score_documents
 from tests.llm.corpus import ODD_ROWS, documents, plan_of, prose, spaced_words, with_clashing_columns
@@ -46,8 +47,11 @@ class TextbookModel:
         return len(counts), sum(map(bool, counts)), sum(math.log10((count + 0.1) / mass) for count in counts), score
 
 
-@pytest.mark.parametrize(("order", "shard_tokens"), [(1, 10**6), (2, 10**6), (3, 9000), (5, 20_000)])
-def test_scores_equal_the_textbook_ones(spark, dice, tmp_path, order, shard_tokens):
+@pytest.mark.parametrize(
+    ("order", "shard_tokens", "fan_out"), [(1, 10**6, 1024), (2, 2000, 3), (3, 9000, 1024), (5, 20_000, 2)]
+)
+def test_scores_equal_the_textbook_ones(spark, dice, tmp_path, monkeypatch, order, shard_tokens, fan_out):
+    monkeypatch.setattr(ngram_counts, "FAN_OUT", fan_out)
     training = [*((n, prose(dice, dice.randint(1, 80), 200)) for n in range(150)), (150, "la " * 40_000), *ODD_ROWS]
     scored = [*training[140:], *((n, prose(dice, 40, 400)) for n in range(200, 220))]
     KneserNeyModel.fit(with_clashing_columns(documents(spark, training)), f"{tmp_path}/a model", order, shard_tokens)
