@@ -85,7 +85,7 @@ def maybe_matching(facts: DataFrame, lookup: DataFrame, keys: Sequence[str]) ->
     """The ``facts`` whose key is in ``lookup``, and a few others, without shuffling them.
 
     A Bloom filter of ``FILTER_WORDS`` is broadcast, whatever the lookup's size. Of the other facts
-    it passes one in 450 at a million keys, and one in five at ten million. Key types must be equal.
+    it passes one in 600 at a million keys, and one in five at ten million. Key types must be equal.
     """
     digest = F.xxhash64(*keys)
     word = F.pmod(digest, F.lit(FILTER_WORDS)).alias("_word")
@@ -97,19 +97,19 @@ def maybe_matching(facts: DataFrame, lookup: DataFrame, keys: Sequence[str]) ->
 
 
 def selective_join(
-    facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", *, spread_by: Sequence[str]
+    facts: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str = "inner", *, spread_by: Sequence[str] = ()
 ) -> DataFrame:
     """A ``salted_join`` for a lookup that is usually a tiny part of a large table.
 
     Spark would size it by the large table and shuffle all facts before learning better. So the
     lookup is measured first, and broadcast if it fits. If not, facts that a join would drop are
-    thinned out before the shuffle.
+    thinned out before the shuffle. A key that is nearly unique needs nothing to ``spread_by``.
     """
     if fits_broadcast(lookup):
         return facts.join(F.broadcast(lookup), list(keys), how)
     if how in ("inner", "left_semi"):
         facts = maybe_matching(facts, lookup, keys)
-    return salted_join(facts, lookup, keys, how, spread_by=spread_by)
+    return salted_join(facts, lookup, keys, how, spread_by=spread_by, hot=bool(spread_by))
 
 
 def with_keys_present(rows: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -98,7 +98,7 @@ def quarantine_bad_deals(store: MarketStore) -> Written:
         deals = commit.read(TRACED_DEALS)
         flagged = rules.flag_bad_deals(deals, commit.read(ITEMS)).where("faulty")
         faults = checkpointed(flagged.select("deal_id", "deal_ts", "faulty", *rules.DEAL_FAULTS))
-        leaving = selective_join(deals, faults.drop("deal_ts"), ["deal_id"], spread_by=["deal_id"])
+        leaving = selective_join(deals, faults.drop("deal_ts"), ["deal_id"])
         edit_deals(commit, faults, lambda rows: rows.where(F.isnull("faulty")))
         return commit.append(QUARANTINED_DEALS, leaving)
 

@@ -17,7 +17,7 @@ from lotwatch.sources.tables import COLOR_TIERS, DEALS, ITEMS, PRICE_LOG, QUARAN
 
 
 def _deals_with(deals: DataFrame, notes: DataFrame) -> DataFrame:
-    return selective_join(deals.select(*DEALS.columns), notes, ["deal_id"], "left", spread_by=["deal_id"])
+    return selective_join(deals.select(*DEALS.columns), notes, ["deal_id"], "left")
 
 
 def init_market_store(spark: SparkSession, data_dir: str) -> DataFrame:
