@@ -7,23 +7,23 @@ same columns whichever job wrote them last.
 import math
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lotwatch.distributed.keyed import fits_broadcast
 from lotwatch.functions.times import utc_date
 from lotwatch.session import checkpointed, session_setting
 from lotwatch.sources.store import Commit
-from lotwatch.sources.tables import POLLED_ITEMS, TRACED_DEALS
+from lotwatch.sources.tables import ITEMS, POLLED_ITEMS, TRACED_DEALS
 
 DEALS_PER_FILE = 2_000_000
 
 
-def store_items(commit: Commit, items: DataFrame, changed: Column) -> DataFrame:
-    """Store those of ``items`` that have ``changed``, and return them all as computed."""
-    items = checkpointed(items)
-    commit.upsert(POLLED_ITEMS, items.where(changed))
-    return items
+def store_items(commit: Commit, items: DataFrame, flag: str = "updated", unchanged: bool | str = False) -> DataFrame:
+    """Store those of ``items`` whose ``flag`` is not ``unchanged``. Returns the stored table with that flag."""
+    changed = checkpointed(items.where(F.col(flag) != unchanged))
+    commit.upsert(POLLED_ITEMS, changed)
+    return commit.read(ITEMS).join(changed.select("item_url", flag), "item_url", "left").fillna(unchanged, flag)
 
 
 def edit_deals(commit: Commit, edits: DataFrame, apply: Callable[[DataFrame], DataFrame]) -> None:

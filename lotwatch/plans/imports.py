@@ -47,7 +47,7 @@ def merge_item_export(store: MarketStore, export: DataFrame) -> DataFrame:
     """Upsert a dump's good rows into the item table. Returns the table with the ``action`` taken on each item."""
     states = parse_item_export(export).where(F.col("status") == "ok")
     with store.commit() as commit:
-        return store_items(commit, merge_item_states(commit.read(ITEMS), states), F.col("action") != "kept")
+        return store_items(commit, merge_item_states(commit.read(ITEMS), states), "action", unchanged="kept")
 
 
 def import_snapshot_files(store: MarketStore, path: str) -> Written:

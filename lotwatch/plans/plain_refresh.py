@@ -67,7 +67,7 @@ def refresh_with_liquidity(store: MarketStore, snapshots: DataFrame, zone: str =
 
         measured = ["min_price", "liquidity"]
         updated = update_item_quotes(commit.read(ITEMS), accepted, PAGE_ORDER, values=measured, only_newer=False)
-        items = store_items(commit, updated, F.col("updated")).drop("updated")
+        items = store_items(commit, updated).drop("updated")
 
     counts = appended.rows.groupBy("item_url").agg(F.count("*").alias("appended_deals"))
     return items.join(counts, "item_url", "left").fillna(0, "appended_deals")

@@ -23,7 +23,7 @@ def update_item_quotes(store: MarketStore, polls: DataFrame) -> DataFrame:
     """Give each item its newest polled price. Returns the item table, with the changed items ``updated``."""
     with store.commit() as commit:
         items = item_rules.update_item_quotes(commit.read(ITEMS), poll_quotes(polls), POLL_ORDER)
-        return store_items(commit, items, F.col("updated"))
+        return store_items(commit, items)
 
 
 def as_observations(quotes: DataFrame, items: DataFrame) -> DataFrame:

@@ -99,7 +99,7 @@ def screen_item_pages(commit: Commit, snapshots: DataFrame, items: DataFrame, wa
 
 def store_page_quotes(commit: Commit, pages: DataFrame) -> DataFrame:
     """Set each item's quote and update time from its newest page. Returns the item table with ``updated``."""
-    return store_items(commit, update_item_quotes(commit.read(ITEMS), pages, PAGE_ORDER), F.col("updated"))
+    return store_items(commit, update_item_quotes(commit.read(ITEMS), pages, PAGE_ORDER))
 
 
 def store_signals(commit: Commit, watchlist: DataFrame, as_of: datetime, rule: BuyRule) -> DataFrame:
