@@ -52,7 +52,7 @@ def matching(docs: DataFrame, decided: DataFrame, how: str) -> DataFrame:
     shuffled only if the keys are too many to broadcast.
     """
     keyed = docs.select(doc_key(), F.struct("*").alias("row"))
-    return selective_join(keyed, decided.select("doc_key").distinct(), ["doc_key"], how, spread_by=["row"])
+    return selective_join(keyed, decided.select("doc_key").distinct(), ["doc_key"], how)
 
 
 def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:

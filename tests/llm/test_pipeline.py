@@ -1,16 +1,18 @@
 """The pipeline and the ready-made queries, on planted cases and on the sample tables."""
 
 import hashlib
+from collections import Counter
 
 import duckdb
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 import corpus_pipeline
 from lotwatch.llm import queries
 from lotwatch.llm.documents import read_corpus_table
 from tests.comparison import assert_same_rows
-from tests.llm.corpus import ODD_ROWS, documents, prose, with_clashing_columns
+from tests.llm.corpus import ODD_ROWS, documents, in_any_order, prose, with_clashing_columns
 from tests.llm.test_classifiers import junk, rude
 
 
@@ -46,11 +48,50 @@ def test_empty_tables_pass_through_all_stages(spark, tmp_path):
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
 
 
+@pytest.mark.parametrize("rows", [[], ODD_ROWS], ids=["empty", "odd"])
+def test_every_query_gives_each_row_a_whole_result(spark, tmp_path, rows):
+    write_corpus(spark, tmp_path, rows, [(None, 1, 1), (9004, None, None)], [(None, None)])
+    for query in (
+        queries.reshard_documents,
+        queries.toxicity_scores,
+        queries.language_model_scores,
+        queries.quality_scores,
+        queries.token_counts,
+        queries.simhash_components,
+        queries.benchmark_contamination,
+        queries.bpe_round_trip,
+    ):
+        found = query(spark, str(tmp_path)).drop("grown_shard", "component_id").collect()
+        assert Counter(row.doc_id for row in found) == Counter(doc_id for doc_id, _ in rows), query
+        assert all(None not in row[1:] for row in found), query
+
+
+def test_tasks_that_are_lost_halfway_change_no_result(spark, dice, tmp_path, monkeypatch):
+    def lose_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise RuntimeError("executor lost")
+
+    texts = [prose(dice, 40) for _ in range(50)]
+    write_corpus(spark, tmp_path, list(enumerate(texts * 2)), [], [(1, texts[0])])
+    jobs = (queries.language_model_scores, queries.simhash_components, queries.benchmark_contamination)
+    expected = [in_any_order(job(spark, str(tmp_path)).collect()) for job in jobs]
+
+    frame = type(spark.range(0))
+    reliably = frame.mapInArrow
+
+    def unreliably(rows, work, schema):
+        return reliably(rows, lambda batches: lose_first_attempt(work(batches)), schema)
+
+    monkeypatch.setattr(frame, "mapInArrow", unreliably)
+    assert [in_any_order(job(spark, str(tmp_path)).collect()) for job in jobs] == expected
+
+
 def test_contamination_matches_its_sql(spark, data_root):
     database = duckdb.connect()
     for table in ("documents", "benchmark"):
-        database.read_parquet(f"{data_root}/sf0.01/{table}.parquet").create_view(table)
-    found = queries.benchmark_contamination(spark, f"{data_root}/sf0.01").toArrow()
+        database.read_parquet(f"{data_root}/sf0.001/{table}.parquet").create_view(table)
+    found = queries.benchmark_contamination(spark, f"{data_root}/sf0.001").toArrow()
     assert_same_rows(found, database.sql(queries.BENCHMARK_CONTAMINATION_SQL).to_arrow_table())
     assert any(found["contaminated"].to_pylist())
 
