@@ -16,6 +16,7 @@ MOST_TABLES = 256
 _ROTATION_STEPS = 30
 _TRIAL_PAIRS = 2000
 _ROWS_PER_BUCKET = 32
+_BALL_SEEDS, _SMALLEST_BALL, _MOST_BALLS = 2000, 8, 64
 
 
 def unit_vectors(vectors: Ragged) -> Ragged:
@@ -124,3 +125,28 @@ def hardest_pairs(sample: np.ndarray, cosine: float, dice: np.random.Generator)
     across = goals - starts * (goals * starts).sum(axis=1, keepdims=True)
     across /= np.linalg.norm(across, axis=1, keepdims=True) + 1e-300
     return starts, cosine * starts + np.sqrt(1 - cosine**2) * across
+
+
+class Balls(NamedTuple):
+    """Regions of the sphere so small that any two vectors in one of them are near duplicates."""
+
+    centres: np.ndarray
+    least_cosine: float
+
+    @classmethod
+    def fit(cls, sample: np.ndarray, threshold: float) -> "Balls":
+        """Put a ball of half the threshold's angle around each dense group of ``sample``, the largest first."""
+        least_cosine = np.sqrt((1 + threshold) / 2) + 1e-9
+        seeds = sample[:_BALL_SEEDS]
+        near = np.vstack([part @ sample.T >= least_cosine for part in np.array_split(seeds, 16)])
+        centres = []
+        while len(centres) < _MOST_BALLS and (sizes := np.count_nonzero(near, axis=1)).max() >= _SMALLEST_BALL:
+            members = near[sizes.argmax()].copy()
+            centre = sample[members].sum(axis=0)
+            centres.append(centre / np.linalg.norm(centre))
+            near[:, members | (sample @ centres[-1] >= least_cosine)] = False
+        return cls(np.reshape(centres, (-1, sample.shape[1])), least_cosine)
+
+    def holding(self, units: np.ndarray) -> np.ndarray:
+        """The number, from 1, of the first ball that holds each unit vector, or 0 if none does."""
+        return np.pad(units @ self.centres.T >= self.least_cosine, [(0, 0), (1, 0)]).argmax(axis=1)

@@ -4,9 +4,9 @@ Equal vectors are reduced to one. Each distinct vector's code goes to one bucket
 and only a vector that has a candidate there is fetched for the exact cosine. A pair counts in the
 first table that holds it, so tasks report link counts and one spanning link per vector, never pairs.
 
-A crowded bucket is cut into blocks, and each two blocks form a tile that any task can take. Within
-a dense group of distinct vectors the arithmetic is therefore quadratic, but it is spread evenly and
-needs bounded memory.
+A large group of near copies is covered by a ball in which, by the triangle inequality, all pairs
+link. Those pairs are counted and never compared. What else crowds a bucket is cut into blocks, and
+each two blocks form a tile that any task can take, so every task's work and memory are bounded.
 """
 
 from collections.abc import Callable, Iterator
@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from lotwatch.distributed.components import component_roots
 from lotwatch.distributed.keyed import salted_join, selective_join
 from lotwatch.llm.arrays.groups import DisjointSets, whole_groups
-from lotwatch.llm.arrays.itq import BinaryCoder, HammingTables, as_matrix, hamming, hardest_pairs, unit_vectors
+from lotwatch.llm.arrays.itq import Balls, BinaryCoder, HammingTables, as_matrix, hamming, hardest_pairs, unit_vectors
 from lotwatch.llm.arrays.ragged import Ragged, bounded_slices, bounds_of, ranges, run_bounds
 from lotwatch.session import checkpointed
 
@@ -40,41 +40,67 @@ def _digest(vector: str) -> Column:
     return F.struct(F.xxhash64(vector).alias("high"), F.xxhash64(F.lit(1), vector).alias("low"))
 
 
-def _fit_index(
-    vectors: DataFrame, rows: int, threshold: float, recall: float, sample_rows: int
-) -> tuple[BinaryCoder, HammingTables]:
+def _sample(vectors: DataFrame, sample_rows: int) -> np.ndarray:
+    """The unit vectors with the lowest digests, at their commonest width."""
     chosen = vectors.select("digest").orderBy("digest").limit(sample_rows)
     drawn = vectors.join(F.broadcast(chosen), "digest", "left_semi").select("digest.high", "vector")
     units = unit_vectors(_ragged(drawn.toArrow().sort_by("high")["vector"].combine_chunks()))
-    sample, dice = as_matrix(units, np.bincount(units.lengths).argmax()), np.random.default_rng(0)
-    coder = BinaryCoder.fit(sample, dice)
-    return coder, HammingTables.plan(*map(coder.encode, hardest_pairs(sample, threshold, dice)), rows, recall, dice)
+    return as_matrix(units, np.bincount(units.lengths).argmax())
 
 
-def _tiles(vectors: DataFrame, coder: BinaryCoder, tables: HammingTables, block_rows: int) -> DataFrame:
-    """``tile, side, table, node, code``. Side -1 of a tile is compared with side 1, and side 0 with itself."""
+def _coded(vectors: DataFrame, coder: BinaryCoder, balls: Balls) -> DataFrame:
+    """``node, copies, width, code, ball`` of every vector. Ball 0 stands for none."""
 
-    @F.arrow_udf("array<bigint>")
+    @F.arrow_udf("code array<bigint>, ball int")
     def binary_code(lists: pa.Array) -> pa.Array:
-        codes = coder.encode(as_matrix(unit_vectors(_ragged(lists)), len(coder.mean))).view(np.int64)
-        return pa.ListArray.from_arrays(np.arange(len(codes) + 1, dtype=np.int32) * codes.shape[1], codes.ravel())
+        units = unit_vectors(_ragged(lists))
+        matrix = as_matrix(units, len(coder.mean))
+        codes = coder.encode(matrix).view(np.int64)
+        code = pa.ListArray.from_arrays(np.arange(len(codes) + 1, dtype=np.int32) * codes.shape[1], codes.ravel())
+        ball = balls.holding(matrix) * (units.lengths == len(coder.mean))
+        return pa.StructArray.from_arrays([code, ball.astype(np.int32)], ["code", "ball"])
 
-    coded = checkpointed(vectors.select("node", F.size("vector").alias("width"), binary_code("vector").alias("code")))
+    described = vectors.select("node", "copies", F.size("vector").alias("width"), binary_code("vector").alias("place"))
+    return described.select("node", "copies", "width", "place.*")
+
+
+def _ball_links(coded: DataFrame) -> DataFrame:
+    """``node, links, peer`` for the pairs within each ball. The balls are few, whatever the data."""
+    members = coded.where(F.col("ball") > 0)
+    totals = members.groupBy("ball").agg(F.sum("copies").alias("rows"), F.min("node").alias("peer"))
+    others = (F.col("rows") - F.col("copies")).alias("links")
+    return members.join(F.broadcast(totals), "ball").select("node", others, "peer")
+
+
+def _tiles(coded: DataFrame, tables: HammingTables, block_rows: int) -> DataFrame:
+    """``tile, side, table, node, code, ball``. Side -1 of a tile is compared with side 1, and side 0 with itself.
+
+    In a crowded bucket, the members of its largest ball get blocks of their own, which meet only the others.
+    """
     masks = F.from_json(F.lit(str(tables.masks.view(np.int64).tolist())), "array<array<bigint>>")
     substring = [F.col("code")[word].bitwiseAND(F.col("mask")[word]) for word in range(tables.masks.shape[1])]
     entries = coded.select("*", F.posexplode(masks).alias("table", "mask"))
-    entries = entries.select(F.xxhash64("table", "width", *substring).alias("bucket"), "table", "node", "code")
-
-    sizes = entries.groupBy("bucket").agg(F.ceil(F.count("*") / block_rows).alias("blocks"))
-    crowded = checkpointed(sizes.where(F.col("blocks") > 1))
-    sized = selective_join(entries, crowded, ["bucket"], "left", spread_by=["node"]).fillna(1, "blocks")
-    own, other = F.pmod(F.xxhash64("node"), "blocks"), F.col("other")
-    return sized.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(
+    entries = entries.select(F.xxhash64("table", "width", *substring).alias("bucket"), "table", "node", "code", "ball")
+
+    in_ball = F.when(F.col("ball") > 0, F.col("count")).otherwise(0)
+    sizes = entries.groupBy("bucket", "ball").count()
+    sizes = sizes.groupBy("bucket").agg(
+        F.nullif(F.max_by("ball", in_ball), F.lit(0)).alias("largest_ball"),
+        F.ceil(F.max(in_ball) / block_rows).alias("inner_blocks"),
+        F.greatest(F.ceil((F.sum("count") - F.max(in_ball)) / block_rows), F.lit(1)).alias("outer_blocks"),
+    )
+    inner, outer, other = F.col("inner_blocks"), F.col("outer_blocks"), F.col("other")
+    crowded = checkpointed(sizes.where((inner > 1) | (outer > 1)))
+    sized = selective_join(entries, crowded, ["bucket"], "left", spread_by=["node"])
+    sized = sized.fillna({"inner_blocks": 0, "outer_blocks": 1})
+
+    is_inner, draw = F.col("ball") == F.col("largest_ball"), F.xxhash64("node")
+    own = F.when(is_inner, outer + F.pmod(draw, inner)).otherwise(F.pmod(draw, outer))
+    partners = F.sequence(F.lit(0), F.when(is_inner, outer).otherwise(outer + inner) - 1)
+    return sized.withColumn("other", F.explode(partners)).select(
         F.xxhash64("bucket", F.least(own, other), F.greatest(own, other)).alias("tile"),
         F.signum(own - other).cast("tinyint").alias("side"),
-        "table",
-        "node",
-        "code",
+        *entries.drop("bucket").columns,
     )
 
 
@@ -87,12 +113,13 @@ def _candidates(rows: pa.RecordBatch, tables: HammingTables) -> Iterator[tuple[n
     """The pairs of rows that these tiles have to rerank, in bounded portions."""
     codes = rows["code"].flatten().to_numpy().view(np.uint64).reshape(len(rows), -1)
     bounds, sides, numbers = run_bounds(rows["tile"].to_numpy()), rows["side"].to_numpy(), np.arange(len(rows))
-    stops = bounds[1:].repeat(np.diff(bounds))
+    stops, balls = bounds[1:].repeat(np.diff(bounds)), rows["ball"].to_numpy()
     second_sides = Ragged(sides > 0, bounds).sums().repeat(np.diff(bounds))
     partners = np.select([sides == 0, sides < 0], [stops - numbers - 1, second_sides])
     for part in bounded_slices(partners, _PAIRS_PER_STEP):
         lefts, rights = numbers[part].repeat(partners[part]), ranges((stops - partners)[part], partners[part])
-        close = hamming(codes[lefts], codes[rights]) <= tables.radius
+        counted = (balls[lefts] == balls[rights]) & (balls[lefts] > 0)
+        close = ~counted & (hamming(codes[lefts], codes[rights]) <= tables.radius)
         lefts, rights = lefts[close], rights[close]
         new = tables.first_shared(codes[lefts], codes[rights]) == rows["table"].to_numpy()[lefts]
         yield lefts[new], rights[new]
@@ -161,8 +188,12 @@ def near_duplicate_vectors(
 
     links = vectors.select("node", F.lit(0).alias("links"), F.col("node").alias("peer"))
     if (count := vectors.count()) > 1:
-        coder, tables = _fit_index(vectors, count, threshold, recall, sample_rows)
-        links = checkpointed(_links(vectors, _tiles(vectors, coder, tables, block_rows), tables, threshold))
+        sample, dice = _sample(vectors, sample_rows), np.random.default_rng(0)
+        coder = BinaryCoder.fit(sample, dice)
+        tables = HammingTables.plan(*map(coder.encode, hardest_pairs(sample, threshold, dice)), count, recall, dice)
+        coded = checkpointed(_coded(vectors, coder, Balls.fit(sample, threshold)))
+        compared = _links(vectors, _tiles(coded, tables, block_rows), tables, threshold)
+        links = checkpointed(compared.union(_ball_links(coded)))
 
     linked, component = _linked_vectors(vectors, links), F.coalesce("component_id", "vec_id")
     return selective_join(rows.drop("vector"), linked, ["digest"], "left", spread_by=["vec_id"]).select(

@@ -4,6 +4,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from lotwatch.llm import embedding_dedup
+from lotwatch.llm.arrays import itq
 from lotwatch.llm.arrays.itq import BinaryCoder, learn_rotation
 from lotwatch.llm.embedding_dedup import near_duplicate_vectors
 from tests.llm.corpus import in_any_order
@@ -37,19 +39,38 @@ def test_recall_just_above_the_threshold_and_no_link_just_below(spark, width, of
     assert found.n_links.sum() >= 0.95 * true.sum()
 
 
-def test_a_dense_group_is_counted_exactly_across_blocks(spark):
+@pytest.mark.parametrize("most_balls", [0, 64])
+def test_dense_groups_are_counted_exactly_across_blocks_and_balls(spark, monkeypatch, most_balls):
+    monkeypatch.setattr(itq, "_MOST_BALLS", most_balls)
     dice = np.random.default_rng(6)
     base = unit(dice.normal(size=(600, 32)))
     chain = [base[:1]]
     for _ in range(12):
         chain.append(at_cosine(chain[-1], 0.94, dice))
     dense, copies = at_cosine(base[[1] * 400], 0.995, dice), base[[1] * 100 + [2] * 50]
-    found, true = found_and_true(spark, dice.permutation(np.vstack([base, *chain[1:], dense, copies])), block_rows=64)
+    halo = at_cosine(base[[1] * 90], 0.974, dice)
+    neighbours = at_cosine(halo[[0] * 90], 0.999, dice)
+    vectors = dice.permutation(np.vstack([base, *chain[1:], dense, copies, halo, neighbours]))
+    found, true = found_and_true(spark, vectors, block_rows=64, recall=1)
     assert found.n_links.tolist() == true.sum(axis=1).tolist()
     assert found.component_id.tolist() == lowest_reachable(true).tolist()
     assert found.kept.tolist() == (found.vec_id == found.component_id).tolist()
 
 
+def test_near_copies_that_are_a_third_of_all_rows_are_not_compared_with_each_other(spark, monkeypatch):
+    tiles, entries = embedding_dedup._tiles, []
+
+    def count_entries(coded, tables, block_rows):
+        entries.append(tiles(coded, tables, block_rows).count() / len(tables.masks))
+        return tiles(coded, tables, block_rows)
+
+    monkeypatch.setattr(embedding_dedup, "_tiles", count_entries)
+    noise = [F.randn(axis) + F.when(F.col("id") % 3 == 0, 20).otherwise(0) for axis in range(64)]
+    found = near_duplicate_vectors(spark.range(30_000).select("id", F.array(*noise)).toDF("vec_id", "embedding"))
+    assert dict(found.groupBy("n_links").agg(F.count_distinct("component_id")).collect()) == {0: 20_000, 9999: 1}
+    assert entries[0] < 2 * 30_000
+
+
 def test_odd_vectors_have_defined_results(spark):
     nan, inf = float("nan"), float("inf")
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, nan], [1.0, inf]] * 2
