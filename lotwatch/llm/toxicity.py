@@ -9,7 +9,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lotwatch.distributed.keyed import selective_join
@@ -59,10 +59,13 @@ def fit_toxicity(
     Without toxic examples every text scores near 0, and with nothing but those near 1.
     """
     sample = checkpointed(labelled_sample(docs, labels, max_documents).fillna("", "text"))
-    sizes = sample.select("doc_id", "draw", "label", F.octet_length("text").alias("size"))
-    so_far = F.sum("size").over(Window.partitionBy("label").orderBy("draw", "doc_id"))
-    fitting = sizes.where(F.col("size") <= max_bytes // 2).withColumn("fits", so_far <= max_bytes // 2).where("fits")
-    table = sample.join(F.broadcast(fitting), "doc_id", "left_semi").toArrow().sort_by("doc_id")
+    room, fitting = [max_bytes // 2] * 2, []
+    for _, doc_id, label, size in sorted(sample.select("draw", "doc_id", "label", F.octet_length("text")).collect()):
+        if size <= room[label]:
+            room[label] -= size
+            fitting.append(doc_id)
+    chosen = docs.sparkSession.createDataFrame(pa.table({"doc_id": pa.array(fitting, pa.int64())}))
+    table = sample.join(F.broadcast(chosen), "doc_id", "left_semi").toArrow().sort_by("doc_id")
     texts = HashedTexts.of(Ragged.from_arrow(table["text"].combine_chunks()), settings.buckets)
     return ToxicityModel(train_cnn(texts, table["label"].to_numpy(), settings))
 
