@@ -17,7 +17,7 @@ from lotwatch.llm.arrays.logistic import sigmoid
 from lotwatch.llm.arrays.ragged import Ragged
 from lotwatch.llm.arrays.text_cnn import Activations, CnnSettings, HashedTexts, Weights, train_cnn
 from lotwatch.llm.arrays.words import text_batches
-from lotwatch.llm.documents import doc_key, in_small_batches, without
+from lotwatch.llm.documents import in_small_batches
 from lotwatch.llm.training import labelled_sample
 from lotwatch.session import checkpointed
 
@@ -86,20 +86,32 @@ def language_thresholds(scores: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, labels: DataFrame) -> DataFrame:
-    """``doc_id, doc_key, score, threshold, rejected`` for every row of ``docs``, repeated ones included.
+    """``doc_id, score, threshold, rejected`` for every row of ``docs``, repeated ones included.
 
     A score that reaches its language's threshold is rejected. A null language, or one without
     ``labels``, has the default threshold.
     """
-    score = model.score("text").alias("score")
-    scores = checkpointed(in_small_batches(docs).select("doc_id", doc_key(), "lang", score))
-    thresholds = checkpointed(language_thresholds(scores, labels))
-    threshold = F.coalesce("threshold", F.lit(DEFAULT_THRESHOLD))
-    return selective_join(scores, thresholds, ["lang"], "left", spread_by=["doc_key"]).select(
-        "doc_id", "doc_key", "score", threshold.alias("threshold"), (F.col("score") >= threshold).alias("rejected")
-    )
+    scores = checkpointed(_scores(docs, model))
+    judged = _with_thresholds(scores, language_thresholds(scores, labels))
+    rejected = F.col("score") >= F.col("threshold")
+    return judged.select("doc_id", "score", "threshold", rejected.alias("rejected"))
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, labels: DataFrame) -> DataFrame:
-    """The rows of ``docs`` that ``score_toxicity`` does not reject, with all their columns."""
-    return without(docs, score_toxicity(docs, model, labels).where("rejected"))
+    """The rows of ``docs`` that ``score_toxicity`` would not reject, with all their columns.
+
+    The labelled documents are scored first, for the thresholds, so that the rest is one scan without a shuffle.
+    """
+    labelled = selective_join(docs.select("doc_id", "lang", "text"), labels, ["doc_id"], "left_semi")
+    rows = docs.select("doc_id", "lang", F.struct("*").alias("row"))
+    judged = _with_thresholds(rows, language_thresholds(_scores(labelled, model), labels))
+    return judged.where(model.score("row.text") < F.col("threshold")).select("row.*")
+
+
+def _scores(docs: DataFrame, model: ToxicityModel) -> DataFrame:
+    return in_small_batches(docs).select("doc_id", "lang", model.score("text").alias("score"))
+
+
+def _with_thresholds(rows: DataFrame, thresholds: DataFrame) -> DataFrame:
+    joined = selective_join(rows, checkpointed(thresholds), ["lang"], "left", spread_by=["doc_id"])
+    return joined.fillna(DEFAULT_THRESHOLD, "threshold")

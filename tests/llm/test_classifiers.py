@@ -100,7 +100,7 @@ def test_wide_filters_learn_word_order_and_texts_of_a_batch_do_not_mix(dice):
     np.testing.assert_allclose(Activations(weights, hashed(halves, settings)).margins, alone, atol=1e-5)
 
 
-def test_toxic_documents_go_wherever_their_insults_stand(spark, dice):
+def test_toxic_documents_go_wherever_their_insults_stand(spark, dice, capsys):
     texts = [prose(dice, dice.randint(20, 150)) for _ in range(600)]
     rows = [(n, rude(dice, text) if n % 5 == 0 else text) for n, text in enumerate(texts)]
     rows += [(601, prose(dice, 700_000)), (605, f"{prose(dice, 700_000)} {rude(dice, texts[0]).upper()}!")]
@@ -114,6 +114,9 @@ def test_toxic_documents_go_wherever_their_insults_stand(spark, dice):
     kept, clean = drop_toxic(docs, model, labels), [row for row in rows if row[0] % 5] + ODD_ROWS
     assert kept.columns == docs.columns
     assert in_any_order(kept.select("doc_id").collect()) == in_any_order(row[:1] for row in clean)
+    assert sorted(row.doc_id for row in scores if row.rejected) == [n for n, _ in rows if n % 5 == 0]
+    plan = plan_of(kept, capsys)
+    assert plan.count("toxicity(") == 1 and "hashpartitioning" not in plan
 
 
 def test_each_language_gets_the_threshold_that_its_labels_call_for(spark):
