@@ -65,9 +65,9 @@ _CELL_SCOPE = (*_CELLS, "table")
 _END_TAG_SCOPES = {"table": (), **dict.fromkeys((*_CELLS, "tr", *_SECTIONS), ("table",))}
 
 
-def _short_code_point(reference: re.Match) -> str:
+def _short_code_point(entity: re.Match) -> str:
     """The same character in few digits, since ``unescape`` raises on thousands. Eight already exceed Unicode."""
-    return f"&#{reference[1].lstrip('0')[:8] or 0}"
+    return f"&#{entity[1].lstrip('0')[:8] or 0}"
 
 
 def _decoded(text: str) -> str:
