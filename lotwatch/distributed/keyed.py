@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lotwatch.distributed.hot_keys import salts_per_key
+from lotwatch.session import estimated_bytes
 
 ID_LANES = 65_536
 BROADCAST_BYTES = 16 * 2**20
@@ -73,7 +74,7 @@ def salted_join(
 
 def _spark_broadcasts(rows: DataFrame) -> bool:
     threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold
+    return estimated_bytes(rows) <= threshold
 
 
 def fits_broadcast(rows: DataFrame) -> bool:

@@ -52,11 +52,21 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """The size by which Spark plans for ``rows``. That of a join is the product of its sides'."""
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
+
 def checkpointed(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` now and cut their lineage, in a way that survives the loss of executors."""
-    shared_folder(rows.sparkSession)
+    spark = rows.sparkSession
+    shared_folder(spark)
+    stored = rows.checkpoint()
+    # The estimate outlives a checkpoint. In a loop of joins its digits would multiply until planning stalls.
+    if estimated_bytes(stored) >= 2**63:
+        stored = DataFrame(spark._jsparkSession.createDataFrame(stored._jdf.rdd(), stored._jdf.schema()), spark)
     # With the identities of its source's columns, the result could not be joined back to a union.
-    return rows.checkpoint().toDF(*rows.columns)
+    return stored.toDF(*rows.columns)
 
 
 @contextmanager

@@ -17,7 +17,7 @@ from lotwatch.distributed.ordered import Running, number_rows, with_running_tota
 from lotwatch.distributed.quantiles import exact_share, nearest_rank, values_at_ranks
 from lotwatch.distributed.sliding import sliding_percentiles
 from lotwatch.distributed.throttle import throttle
-from lotwatch.session import session_setting
+from lotwatch.session import checkpointed, estimated_bytes, session_setting
 from tests.market import NOW, values
 
 both_routes = pytest.mark.parametrize("hot", [False, True])
@@ -174,6 +174,14 @@ def test_the_key_filter_passes_every_match_and_few_others(spark):
     assert counts[True] == 1_000_000 and counts[False] < 3000
 
 
+def test_size_estimates_do_not_compound_across_checkpoints(spark):
+    rows = spark.range(10, numPartitions=1)
+    for _ in range(8):
+        rows = checkpointed(rows.join(rows.toDF("id"), "id"))
+        assert estimated_bytes(rows) < 2**63
+    assert values(rows, "id") == list(range(10))
+
+
 def test_a_percentile_is_exact_or_refused():
     assert list(map(exact_share, (0.55, 0.999999, 1 / 3))) == [(11, 20), (999_999, 1_000_000), (1, 3)]
     with pytest.raises(ValueError, match="six decimals"):
