@@ -6,6 +6,7 @@ described by each filter's strongest region, and by its strongest passage of reg
 tells one stray word from a run of them, in a text of any length.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -62,6 +63,14 @@ class HashedTexts(NamedTuple):
         keys = [whole, whole >> 32, *(hashes(prefix.dictionary)[prefix.indices] >> 16 for prefix in prefixes)]
         return cls((np.array(keys) % bucket_count).astype(np.int32), indexes)
 
+    @classmethod
+    def concatenated(cls, batches: Sequence["HashedTexts"]) -> "HashedTexts":
+        """The texts of one or more batches. A word that several hold is listed for each."""
+        offsets = bounds_of([batch.buckets.shape[1] for batch in batches]).tolist()
+        words = np.concatenate([batch.texts.values + offset for batch, offset in zip(batches, offsets)])
+        bounds = bounds_of(np.concatenate([batch.texts.lengths for batch in batches]))
+        return cls(np.hstack([batch.buckets for batch in batches]), Ragged(words, bounds))
+
     def take(self, rows: np.ndarray) -> "HashedTexts":
         """Some of the texts, with only their own words."""
         texts = self.texts.take(rows)

@@ -26,6 +26,8 @@ DEFAULT_THRESHOLD = 0.5
 # A language's threshold moves away from the default by a tenth only for each error that this saves.
 _ERRORS_PER_SHIFT = 10
 
+_SAMPLE_BATCH_BYTES = 2**20
+
 
 @dataclass(frozen=True)
 class ToxicityModel:
@@ -66,7 +68,8 @@ def fit_toxicity(
             fitting.append(doc_id)
     chosen = docs.sparkSession.createDataFrame(pa.table({"doc_id": pa.array(fitting, pa.int64())}))
     table = sample.join(F.broadcast(chosen), "doc_id", "left_semi").toArrow().sort_by("doc_id")
-    texts = HashedTexts.of(Ragged.from_arrow(table["text"].combine_chunks()), settings.buckets)
+    batches = list(text_batches(table["text"].chunks, _SAMPLE_BATCH_BYTES)) or [Ragged.from_bytes([])]
+    texts = HashedTexts.concatenated([HashedTexts.of(batch, settings.buckets) for batch in batches])
     return ToxicityModel(train_cnn(texts, table["label"].to_numpy(), settings))
 
 
