@@ -217,7 +217,7 @@ def _tally_row(shard: int, order: int, counts: np.ndarray) -> pa.RecordBatch:
 
 def _tallies(rows: DataFrame) -> list[Tally]:
     """Run the counting, and add up the tallies of all shards of each order, the lowest first."""
-    sums = rows.groupBy("order").agg(*(F.sum(F.col("tally")[field]) for field in range(len(Tally._fields))))
-    # The partial counts are as large as the tables, and of no use once those are stored.
+    sums = (F.sum(F.col("tally")[field]) for field in range(len(Tally._fields)))
+    # The partial counts are of no use once the tables are stored. Spark reads this when a DataFrame is made.
     with session_setting(rows.sparkSession, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true"):
-        return [Tally(*fields) for _, *fields in sorted(sums.collect())]
+        return [Tally(*fields) for _, *fields in sorted(rows.groupBy("order").agg(*sums).collect())]
