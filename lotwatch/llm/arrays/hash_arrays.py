@@ -1,17 +1,19 @@
 """A read-only table from 64-bit hashes to rows of counts, as sorted arrays that workers memory-map.
 
 A shard is one file. The top bits of a hash choose a bucket of a few sorted entries, and only the
-bits after them are stored. Rows of counts repeat, so an entry holds the number of its row. Lookups
-read straight from the mapping: all workers of a machine share one copy in the page cache, and only
-the pages they touch are loaded.
+bits after them are stored. Rows of counts repeat, so an entry holds the number of its row among
+those of its slice of the shard. Lookups read straight from the mapping: all workers of a machine
+share one copy in the page cache, and only the pages they touch are loaded.
 """
 
 import os
 import uuid
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import lru_cache
 from pathlib import Path
+from typing import NamedTuple
 from urllib.parse import quote
 
 import numpy as np
@@ -56,11 +58,45 @@ def by_shard(hashes: np.ndarray, shards: int) -> Iterator[tuple[int, np.ndarray]
         yield shard, order[bounds[shard] : bounds[shard + 1]]
 
 
+def slice_of(hashes: np.ndarray, slices: int) -> np.ndarray:
+    """In which of so many equal slices of their range the ``hashes`` lie."""
+    return (hashes >> 32) * slices >> 32
+
+
 def _bucket_and_rest(hashes: np.ndarray, buckets: int, stored: np.dtype) -> tuple[np.ndarray, np.ndarray]:
     bits = buckets.bit_length() - 1
     return (hashes >> (64 - bits)).astype(np.int64), (hashes << bits >> (64 - 8 * stored.itemsize)).astype(stored)
 
 
+def _distinct_columns(counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The number of each column of ``counts`` among the distinct ones, and those."""
+    numbered = pa.array(column_hashes(counts)).dictionary_encode()
+    numbers, examples = numbered.indices.to_numpy(), np.zeros(len(numbered.dictionary), np.int64)
+    examples[numbers] = np.arange(len(numbers))
+    return narrowed(numbers), counts[:, examples]
+
+
+class _Slice(NamedTuple):
+    """The stored form of the entries in one range of hashes, with how many of them each bucket has."""
+
+    sizes: np.ndarray
+    rests: np.ndarray
+    numbers: np.ndarray
+    counts: np.ndarray
+
+
+def _joined(slices: list[_Slice]) -> pa.RecordBatch:
+    """The one row of a shard's file."""
+    arrays = {
+        "bounds": narrowed(sum(bounds_of(part.sizes) for part in slices)),
+        "rests": np.concatenate([part.rests for part in slices]),
+        "numbers": np.concatenate([part.numbers for part in slices]),
+        "first_rows": bounds_of([part.counts.shape[1] for part in slices])[:-1],
+        "counts": narrowed(np.hstack([part.counts for part in slices]).T.ravel()),
+    }
+    return pa.record_batch({name: pa.ListArray.from_arrays([0, len(a)], a) for name, a in arrays.items()})
+
+
 @dataclass(frozen=True)
 class HashArrays:
     """Where a table's files lie, how many there are, and how many counts belong to each hash.
@@ -74,23 +110,23 @@ class HashArrays:
     columns: int
     whole_hashes: bool
 
-    def write_shard(self, shard: int, hashes: np.ndarray, counts: np.ndarray) -> None:
-        """Store sorted distinct ``hashes``, each with its column of ``counts``.
+    @contextmanager
+    def writer(self, shard: int, slices: int = 1) -> Iterator[Callable[[np.ndarray, np.ndarray], None]]:
+        """A function that adds sorted distinct hashes to a shard, each with its column of counts.
 
-        The file appears whole or not at all, and a repeated task writes the same content.
+        Call it once for each of the ``slices`` that ``slice_of`` tells apart, the lowest first. The
+        file appears whole or not at all, and a repeated task writes the same content.
         """
-        buckets = 2 << (len(hashes) // _ENTRIES_PER_BUCKET // 2).bit_length()
-        homes, rests = _bucket_and_rest(hashes, buckets, np.dtype(np.uint64 if self.whole_hashes else np.uint32))
-        numbered = pa.array(column_hashes(counts)).dictionary_encode()
-        numbers, examples = numbered.indices.to_numpy(), np.zeros(len(numbered.dictionary), np.int64)
-        examples[numbers] = np.arange(len(numbers))
-        arrays = {
-            "bounds": narrowed(bounds_of(np.bincount(homes, minlength=buckets))),
-            "rests": rests,
-            "numbers": narrowed(numbers),
-            "counts": narrowed(counts[:, examples].T.ravel()),
-        }
-        batch = pa.record_batch({name: pa.ListArray.from_arrays([0, len(a)], a) for name, a in arrays.items()})
+        parts, stored = [], np.dtype(np.uint64 if self.whole_hashes else np.uint32)
+
+        def add(hashes: np.ndarray, counts: np.ndarray) -> None:
+            expected = slices * len(parts[0].rests if parts else hashes)
+            buckets = 2 << (expected // _ENTRIES_PER_BUCKET // 2).bit_length()
+            homes, rests = _bucket_and_rest(hashes, buckets, stored)
+            parts.append(_Slice(narrowed(np.bincount(homes, minlength=buckets)), rests, *_distinct_columns(counts)))
+
+        yield add
+        batch = _joined(parts)
         files, path = self._locate(shard)
         files.create_dir(path.rpartition("/")[0])
         draft = f"{path}.{uuid.uuid4().hex}"
@@ -105,9 +141,11 @@ class HashArrays:
         def look_up(hashes: np.ndarray) -> np.ndarray:
             found = np.zeros((len(hashes), self.columns), np.int64)
             for shard, places in by_shard(hashes, self.shards) if self.shards else ():
-                bounds, rests, numbers, counts = mapped(shard)
+                bounds, rests, numbers, first_rows, counts = mapped(shard)
                 hits, entries = _find(bounds, rests, hashes[places])
-                found[places[hits]] = counts.reshape(-1, self.columns).take(numbers[entries], axis=0)
+                places = places[hits]
+                rows = first_rows[slice_of(hashes[places], len(first_rows))] + numbers[entries]
+                found[places] = counts.reshape(-1, self.columns).take(rows, axis=0)
             return found.T
 
         return look_up

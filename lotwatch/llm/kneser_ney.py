@@ -55,18 +55,18 @@ class KneserNeyModel:
     gram_tallies: list[Tally]
 
     @classmethod
-    def fit(cls, docs: DataFrame, path: str, order: int = 3, shard_tokens: int = 1_000_000) -> "KneserNeyModel":
+    def fit(cls, docs: DataFrame, path: str, order: int = 3, slice_tokens: int = 1_000_000) -> "KneserNeyModel":
         """Count all texts of ``docs``, repeats included, into the new shared folder ``path``.
 
         Words end at ASCII white space and A-Z is lower-cased. A text is padded with start marks and
-        closed by an end token, which is all that a null or empty text has. ``shard_tokens`` bounds
+        closed by an end token, which is all that a null or empty text has. ``slice_tokens`` bounds
         the memory of a task, not the model. A model of no texts gives every token the chance 1.
         """
         folder = Folder(docs.sparkSession, path)
         if folder.exists():
             raise FileExistsError(folder.uri)
-        words, word_tally = count_words(in_small_batches(docs), f"{folder.uri}/words", shard_tokens)
-        grams, tallies = count_ngrams(docs, words, word_tally, order, f"{folder.uri}/grams", shard_tokens)
+        words, word_tally = count_words(in_small_batches(docs), f"{folder.uri}/words", slice_tokens)
+        grams, tallies = count_ngrams(docs, words, word_tally, order, f"{folder.uri}/grams", slice_tokens)
         tables = [[astuple(table), tally] for table, tally in zip([words, *grams], [word_tally, *tallies])]
         folder.write_text(_MANIFEST, json.dumps(tables))
         return cls.load(docs.sparkSession, path)

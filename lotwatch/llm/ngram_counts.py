@@ -5,12 +5,15 @@ n-gram, so a frequent word or phrase costs one entry per batch and weighs on no
 shard, and one task, per fixed number of tokens. A task that has summed a shard of n-grams stores it
 and passes on what the next lower order needs, so the corpus is read once for all orders.
 
-No task sends to more than ``FAN_OUT`` others. With more shards than that, the counts travel through
-relay tasks that add them up on the way. So blocks stay large however large the corpus is.
+A task holds what it receives compressed, and sums it one slice of the hashes' range at a time. So
+shards can be few and large while memory stays small. No task sends to more than ``FAN_OUT`` others.
+With more shards than that, the counts travel through relay tasks that add them up on the way. So
+blocks stay large however large the corpus is.
 """
 
 import functools
 import itertools
+import math
 from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
@@ -21,8 +24,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lotwatch.llm.arrays.hash_arrays import HashArrays, by_shard, column_hashes
-from lotwatch.llm.arrays.ragged import Ragged, bounds_of, ranges, run_bounds
+from lotwatch.llm.arrays.hash_arrays import HashArrays, by_shard, column_hashes, slice_of
+from lotwatch.llm.arrays.ragged import Ragged, bounded_slices, bounds_of, ranges, run_bounds
 from lotwatch.llm.arrays.words import AT_WHITESPACE, hashes, split_words, text_batches
 from lotwatch.session import session_setting
 
@@ -35,10 +38,15 @@ GRAM_COLUMNS = 5
 
 FAN_OUT = 1024
 
+# Once a corpus has enough shards, they grow by slices. When they have the most, their number grows again.
+ENOUGH_SHARDS = 32
+MOST_SLICES = 16
+
 # The counting tasks exchange blocks of counts for a shard, and pass along the tallies of stored shards.
 _SCHEMA = "shard int, block binary, order int, tally array<bigint>"
 _ARROW_SCHEMA = pa.schema(dict(shard=pa.int32(), block=pa.binary(), order=pa.int32(), tally=pa.list_(pa.int64())))
 _COUNTING_BATCH_BYTES = 8 * 2**20
+_ENTRIES_PER_STEP = 2**18
 
 
 class Tally(NamedTuple):
@@ -65,42 +73,45 @@ def padded_tokens(texts: Ragged, padding: int) -> tuple[np.ndarray, Ragged]:
     return np.append(hashes(vocabulary), hashes(pa.array([b""]))), Ragged(indexes, bounds)
 
 
-def count_words(texts: DataFrame, folder: str, shard_tokens: int) -> tuple[HashArrays, Tally]:
+def count_words(texts: DataFrame, folder: str, slice_tokens: int) -> tuple[HashArrays, Tally]:
     """Store each token's id and count under the ``column_hashes`` of its hash.
 
     Ids rise as counts fall, and those of the shards interleave. Frequent words thus get small ids,
     which compress well, without a global sort.
     """
     size = texts.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + 1)).first()[0] or 0
-    table = HashArrays(folder, _route(size / 16 / shard_tokens)[-1], 2, whole_hashes=True)
+    shards, slices = _layout(size / 16 / slice_tokens)
+    table = HashArrays(folder, shards, 2, whole_hashes=True)
     if not size:
         return table, Tally()
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_batches((rows["text"] for rows in batches), _COUNTING_BATCH_BYTES):
             tokens, indexes = padded_tokens(batch, 0)
-            yield _blocks(tokens[None], np.bincount(indexes.values).astype(np.uint64)[None], table.shards)
+            yield _blocks(tokens[None], np.bincount(indexes.values).astype(np.uint64)[None], shards)
 
     def store(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        shard, (entries, _) = TaskContext.get().partitionId(), _received(batches, 2)
-        keys, _, (counts,) = _summed(entries[:1], entries[1:])
-        ranks = np.argsort(np.argsort(~counts, kind="stable")).astype(np.uint64)
-        table.write_shard(shard, keys, np.array([START + 1 + ranks * table.shards + shard, counts]))
-        yield _tally_row(shard, 1, counts)
+        shard, (blocks, _) = TaskContext.get().partitionId(), _received(batches, 1, slices)
+        with table.writer(shard, slices) as add:
+            for lane, own in enumerate(blocks, shard * slices):
+                keys, _, (counts,) = _summed(*_unpacked(own, 1, 1))
+                ranks = np.argsort(np.argsort(~counts, kind="stable")).astype(np.uint64)
+                add(keys, np.array([START + 1 + ranks * shards * slices + lane, counts]))
+                yield _tally_row(shard, 1, counts)
 
     partial = texts.select("text").mapInArrow(count, _SCHEMA)
-    return table, _tallies(_delivered(partial, table.shards, 1, 1).mapInArrow(store, _SCHEMA))[0]
+    return table, _tallies(_delivered(partial, shards, slices, 1, 1).mapInArrow(store, _SCHEMA))[0]
 
 
 def count_ngrams(
-    texts: DataFrame, words: HashArrays, word_tally: Tally, order: int, folder: str, shard_tokens: int
+    texts: DataFrame, words: HashArrays, word_tally: Tally, order: int, folder: str, slice_tokens: int
 ) -> tuple[list[HashArrays], list[Tally]]:
     """Store the ``GRAM_COLUMNS`` of all n-grams of 1 to ``order`` words, under the ``column_hashes`` of their ids.
 
     The longest n-grams count their occurrences. A shorter one counts the distinct words before it,
     as Kneser-Ney smoothing needs.
     """
-    shards, widths = _route(word_tally.total / shard_tokens)[-1], [GRAM_COLUMNS] * (order - 1) + [1]
+    (shards, slices), widths = _layout(word_tally.total / slice_tokens), [GRAM_COLUMNS] * (order - 1) + [1]
     tables = [HashArrays(f"{folder}/{n}", shards, width, whole_hashes=False) for n, width in enumerate(widths, 1)]
     if not shards:
         return tables, [Tally()] * order
@@ -118,17 +129,18 @@ def count_ngrams(
         table = tables[length - 1]
 
         def store(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            shard, (entries, tallies) = TaskContext.get().partitionId(), _received(batches, length + table.columns)
-            keys, grams, sums = _summed(entries[:length], entries[length:])
-            del entries
-            table.write_shard(shard, keys, sums)
-            yield from (*tallies, _tally_row(shard, length, sums[0]))
-            if length > 1:
-                grams, counts = grams[:, sums[0] > 0], sums[0, sums[0] > 0]
-                yield _blocks(grams[1:], np.ones_like(counts)[None], shards)
-                yield _blocks(grams[:-1], np.array([0 * counts, counts, counts == 1, counts == 2, counts > 2]), shards)
-
-        return _delivered(partial, shards, length, table.columns).mapInArrow(store, _SCHEMA)
+            shard, (blocks, tallies) = TaskContext.get().partitionId(), _received(batches, length, slices)
+            yield from tallies
+            with table.writer(shard, slices) as add:
+                while blocks:
+                    keys, grams, sums = _summed(*_unpacked(blocks.pop(0), length, table.columns))
+                    add(keys, sums)
+                    yield _tally_row(shard, length, sums[0])
+                    if length > 1:
+                        yield from _shorter_blocks(grams[:, sums[0] > 0], sums[0, sums[0] > 0], shards)
+                    del keys, grams, sums
+
+        return _delivered(partial, shards, slices, length, table.columns).mapInArrow(store, _SCHEMA)
 
     rows = texts.select("text").mapInArrow(count, _SCHEMA)
     for length in range(order, 0, -1):
@@ -136,6 +148,18 @@ def count_ngrams(
     return tables, _tallies(rows)
 
 
+def _shorter_blocks(grams: np.ndarray, counts: np.ndarray, shards: int) -> Iterator[pa.RecordBatch]:
+    """What distinct n-grams add to the next lower order: a word before their end, and one after their start."""
+    yield _blocks(grams[1:], np.ones_like(counts)[None], shards)
+    yield _blocks(grams[:-1], np.array([0 * counts, counts, counts == 1, counts == 2, counts > 2]), shards)
+
+
+def _layout(all_slices: float) -> tuple[int, int]:
+    """A number of shards, and of slices in each, that make at least ``all_slices``."""
+    slices = min(max(math.ceil(all_slices / ENOUGH_SHARDS), 1), MOST_SLICES)
+    return _route(all_slices / slices)[-1], slices
+
+
 def _route(shards: float) -> list[int]:
     """Into how many classes each hop has sorted the hashes. The last is the number of shards, at least ``shards``."""
     hops = next(hops for hops in itertools.count(1) if FAN_OUT**hops >= shards)
@@ -143,12 +167,13 @@ def _route(shards: float) -> list[int]:
     return [fan_out**hop for hop in range(1, hops + 1)]
 
 
-def _delivered(rows: DataFrame, shards: int, length: int, columns: int) -> DataFrame:
+def _delivered(rows: DataFrame, shards: int, slices: int, length: int, columns: int) -> DataFrame:
     """Blocks of n-grams with ``length`` words and ``columns`` counts, each in the partition of its shard."""
 
     def relay(hop: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        entries, tallies = _received(batches, length + columns)
-        yield from (*tallies, _blocks(entries[:length], entries[length:], shards, hop))
+        blocks, tallies = _received(batches, length, slices)
+        yield from tallies
+        yield from (_blocks(*_unpacked(own, length, columns), shards, hop) for own in blocks)
 
     for hop in range(1, len(_route(shards))):
         rows = rows.repartitionById(shards, "shard").mapInArrow(functools.partial(relay, hop), _SCHEMA)
@@ -195,19 +220,43 @@ def _packed(entries: np.ndarray) -> bytes:
     return b"".join([*parts, stream.flush()])
 
 
-def _received(batches: Iterable[pa.RecordBatch], height: int) -> tuple[np.ndarray, list[pa.RecordBatch]]:
-    """All columns in a shard's blocks, filled up with zeros to ``height``, and the tallies that came along."""
-    rows = [(batch["block"].drop_null().to_pylist(), batch.filter(batch["tally"].is_valid())) for batch in batches]
-    blocks = [(block[1 : 1 + block[0]], block[1 + block[0] :]) for packed, _ in rows for block in packed]
-    bounds = bounds_of([zstandard.frame_content_size(frame) // sum(sizes) for sizes, frame in blocks])
-    entries, decompressor = np.zeros((height, bounds[-1]), "<u8"), zstandard.ZstdDecompressor()
-    for (sizes, frame), start, stop in zip(blocks, bounds, bounds[1:]):
-        planes = iter(np.frombuffer(decompressor.decompress(frame), np.uint8).reshape(sum(sizes), -1))
+def _header(block: bytes) -> tuple[bytes, int]:
+    """The bytes per number in each row of a packed matrix, and its number of columns."""
+    sizes = block[1 : 1 + block[0]]
+    return sizes, zstandard.frame_content_size(memoryview(block)[1 + len(sizes) :]) // sum(sizes)
+
+
+def _unpacked(blocks: list[bytes], length: int, columns: int) -> tuple[np.ndarray, np.ndarray]:
+    """The n-grams of ``length`` words in ``blocks``, and their counts, filled up with zeros to ``columns``."""
+    headers = list(map(_header, blocks))
+    bounds = bounds_of([count for _, count in headers])
+    entries, decompressor = np.zeros((length + columns, bounds[-1]), "<u8"), zstandard.ZstdDecompressor()
+    for block, (sizes, _), start, stop in zip(blocks, headers, bounds, bounds[1:]):
+        data = decompressor.decompress(block[1 + len(sizes) :])
+        planes = iter(np.frombuffer(data, np.uint8).reshape(sum(sizes), -1))
         for row, size in zip(entries[:, start:stop], sizes):
             for byte in range(size):
                 row.view(np.uint8)[byte::8] = next(planes)
         np.cumsum(entries[0, start:stop], out=entries[0, start:stop])
-    return entries, [tallies.cast(_ARROW_SCHEMA) for _, tallies in rows]
+    return entries[:length], entries[length:]
+
+
+def _received(
+    batches: Iterable[pa.RecordBatch], length: int, slices: int
+) -> tuple[list[list[bytes]], list[pa.RecordBatch]]:
+    """A shard's blocks for each slice of the hashes' range, the lowest first, and the tallies that came along."""
+    sliced, tallies = [[] for _ in range(slices)], []
+    for batch in batches:
+        tallies.append(batch.filter(batch["tally"].is_valid()).cast(_ARROW_SCHEMA))
+        blocks = batch["block"].drop_null().to_pylist()
+        if slices == 1:
+            sliced[0] += blocks
+            continue
+        for part in bounded_slices([_header(block)[1] for block in blocks], _ENTRIES_PER_STEP):
+            grams, counts = _unpacked(blocks[part], length, max(block[0] for block in blocks[part]) - length)
+            for number, places in by_shard(slice_of(column_hashes(grams), slices), slices):
+                sliced[number].append(_packed(np.vstack([grams.take(places, 1), counts.take(places, 1)])))
+    return sliced, tallies
 
 
 def _tally_row(shard: int, order: int, counts: np.ndarray) -> pa.RecordBatch:

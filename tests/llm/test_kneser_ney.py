@@ -8,7 +8,7 @@ import pytest
 from pyarrow import fs
 
 from lotwatch.llm import ngram_counts
-from lotwatch.llm.arrays.hash_arrays import HashArrays, by_shard, mappable_path
+from lotwatch.llm.arrays.hash_arrays import HashArrays, by_shard, mappable_path, slice_of
 from lotwatch.llm.kneser_ney import KneserNeyModel, score_documents
 from tests.llm.corpus import ODD_ROWS, documents, plan_of, prose, spaced_words, with_clashing_columns
 
@@ -48,13 +48,22 @@ class TextbookModel:
 
 
 @pytest.mark.parametrize(
-    ("order", "shard_tokens", "fan_out"), [(1, 10**6, 1024), (2, 2000, 3), (3, 9000, 1024), (5, 20_000, 2)]
+    ("order", "slice_tokens", "limits"),
+    [
+        (1, 10**6, {}),
+        (2, 2000, {"FAN_OUT": 3}),
+        (3, 9000, {}),
+        (5, 20_000, {"FAN_OUT": 2}),
+        (3, 1000, {"ENOUGH_SHARDS": 1}),
+        (3, 4000, {"ENOUGH_SHARDS": 1, "MOST_SLICES": 3, "FAN_OUT": 2}),
+    ],
 )
-def test_scores_equal_the_textbook_ones(spark, dice, tmp_path, monkeypatch, order, shard_tokens, fan_out):
-    monkeypatch.setattr(ngram_counts, "FAN_OUT", fan_out)
+def test_scores_equal_the_textbook_ones(spark, dice, tmp_path, monkeypatch, order, slice_tokens, limits):
+    for name, limit in limits.items():
+        monkeypatch.setattr(ngram_counts, name, limit)
     training = [*((n, prose(dice, dice.randint(1, 80), 200)) for n in range(150)), (150, "la " * 40_000), *ODD_ROWS]
     scored = [*training[140:], *((n, prose(dice, 40, 400)) for n in range(200, 220))]
-    KneserNeyModel.fit(with_clashing_columns(documents(spark, training)), f"{tmp_path}/a model", order, shard_tokens)
+    KneserNeyModel.fit(with_clashing_columns(documents(spark, training)), f"{tmp_path}/a model", order, slice_tokens)
     model = KneserNeyModel.load(spark, f"{tmp_path}/a model")
     textbook = TextbookModel([text for _, text in training], order)
 
@@ -90,14 +99,25 @@ def test_a_model_of_nothing_is_certain_of_everything_and_is_never_overwritten(sp
         KneserNeyModel.fit(nothing, f"{tmp_path}/m")
 
 
+def test_slices_without_any_entry_change_no_score(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(ngram_counts, "ENOUGH_SHARDS", 1)
+    text = "la " * 31
+    docs = documents(spark, [(1, text)])
+    found = score_documents(docs, KneserNeyModel.fit(docs, f"{tmp_path}/m", slice_tokens=1)).first()
+    assert found[1:5] == pytest.approx(TextbookModel([text], 3).measure(text))
+
+
+@pytest.mark.parametrize("slices", [1, 5])
 @pytest.mark.parametrize("whole_hashes", [False, True])
-def test_hash_arrays_return_what_was_stored_and_zeros_for_the_rest(tmp_path, whole_hashes):
+def test_hash_arrays_return_what_was_stored_and_zeros_for_the_rest(tmp_path, whole_hashes, slices):
     dice, table = np.random.default_rng(1), HashArrays(tmp_path.as_uri(), 3, 2, whole_hashes)
     stored, absent = np.sort(dice.integers(2**64, size=(2, 50_000), dtype=np.uint64))
     stored[[0, -1]] = 0, 2**64 - 1
     counts = np.array([dice.integers(4, size=len(stored)), dice.integers(2**40, size=len(stored))], np.uint64)
     for shard, places in [*by_shard(stored, 3)] * 2:
-        table.write_shard(shard, stored[places], counts[:, places])
+        with table.writer(shard, slices) as add:
+            for _, part in by_shard(slice_of(stored[places], slices), slices):
+                add(stored[places[part]], counts[:, places[part]])
     assert np.array_equal(table.reader()(stored[::-1]), counts[:, ::-1])
     assert not table.reader()(absent).any()
 
