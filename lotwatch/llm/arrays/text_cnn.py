@@ -24,8 +24,9 @@ PASSAGE_REGIONS = 32
 _PREFIX_BYTES = (5, 7)
 _WORDS_PER_STEP = 2**13
 
-# So many rows are tested for evidence that a narrower margin would let chance findings through.
-_EVIDENCE_DEVIATIONS = 4.0
+# So many rows are tested for evidence that a narrow margin lets chance findings through. The widest one
+# that some row clears is used, because from blank embeddings no filter responds and nothing is learned.
+_EVIDENCE_DEVIATIONS = (4.0, 3.0, 2.0, 1.0)
 _COMMON_TEXTS = 50
 
 Weights = dict[str, np.ndarray]
@@ -187,10 +188,13 @@ def _initial_embeddings(
     counts = np.zeros((2, settings.buckets))
     for row, label in enumerate(labels):
         counts[label, sample.buckets[:, sample.texts.part(slice(row, row + 1)).values]] += 1
-    texts, z = counts.sum(axis=0), _EVIDENCE_DEVIATIONS
-    spread = z * np.sqrt(counts.prod(axis=0) / np.maximum(texts, 1) + z * z / 4)
-    bound = (counts[1] + z * z / 2 - spread) / (texts + z * z)
-    evidence = np.maximum(bound - (counts[1].sum() + 1) / (texts.sum() + 2), 0)
+    texts = counts.sum(axis=0)
+    for z in _EVIDENCE_DEVIATIONS:
+        spread = z * np.sqrt(counts.prod(axis=0) / np.maximum(texts, 1) + z * z / 4)
+        bound = (counts[1] + z * z / 2 - spread) / (texts + z * z)
+        evidence = np.maximum(bound - (counts[1].sum() + 1) / (texts.sum() + 2), 0)
+        if evidence.any():
+            break
 
     embeddings, common = np.zeros((settings.buckets, settings.dimensions), np.float32), counts[1] >= _COMMON_TEXTS
     embeddings[common] = dice.normal(0, 0.1, embeddings[common].shape)

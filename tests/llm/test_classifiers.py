@@ -100,6 +100,13 @@ def test_wide_filters_learn_word_order_and_texts_of_a_batch_do_not_mix(dice):
     np.testing.assert_allclose(Activations(weights, hashed(halves, settings)).margins, alone, atol=1e-5)
 
 
+def test_a_few_dozen_examples_are_enough_to_learn_from(dice):
+    settings, labels = CnnSettings(), np.arange(240) % 2
+    texts = [rude(dice, prose(dice, 60)) if label else prose(dice, 60) for label in labels]
+    weights = train_cnn(hashed(texts[:40], settings), labels[:40], settings)
+    assert ((Activations(weights, hashed(texts[40:], settings)).margins > 0) == labels[40:]).mean() > 0.9
+
+
 def test_toxic_documents_go_wherever_their_insults_stand(spark, dice, capsys):
     texts = [prose(dice, dice.randint(20, 150)) for _ in range(600)]
     rows = [(n, rude(dice, text) if n % 5 == 0 else text) for n, text in enumerate(texts)]
