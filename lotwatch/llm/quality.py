@@ -5,16 +5,18 @@ expressions, so scoring a corpus is one scan inside the JVM, and each decision c
 rules that fired.
 """
 
+import json
 import operator
 from dataclasses import dataclass
 from functools import reduce
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lotwatch.llm.arrays.rule_fit import Rule, lasso_logistic, rule_holds, tree_rules
+from lotwatch.llm.arrays.rule_fit import Condition, Rule, lasso_logistic, rule_holds, tree_rules
 from lotwatch.llm.training import labelled_sample
+from lotwatch.sources.files import Folder
 
 # A document is good enough from this score on.
 KEEP_SCORE = 0.7
@@ -22,6 +24,8 @@ KEEP_SCORE = 0.7
 # Distinct words are counted within stretches of this length. Otherwise any long text would look repetitive.
 _STRETCH_WORDS = 256
 
+_RULES_FILE = "rules.json"
+
 # Each statistic as SQL over the counts that ``with_statistics`` takes of a text.
 STATISTICS = {
     "log_words": "ln(1 + words)",
@@ -87,6 +91,25 @@ class RuleEnsemble:
             lines.append(f"{weight:+.2f} if {' and '.join(tests)}")
         return lines
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Store the rules as readable JSON in the folder ``path``. A stored model is never overwritten."""
+        names = list(STATISTICS)
+        rules = [
+            {"weight": weight, "if": [[names[index], bool(above), float(limit)] for index, above, limit in rule]}
+            for rule, weight in self.weights.items()
+        ]
+        Folder(spark, path).write_text(_RULES_FILE, json.dumps({"intercept": self.intercept, "rules": rules}))
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "RuleEnsemble":
+        """The model that ``save`` left in ``path``, which scores any corpus without its labels."""
+        stored, names = json.loads(Folder(spark, path).read_text(_RULES_FILE)), list(STATISTICS)
+        weights = {
+            tuple(Condition(names.index(name), *test) for name, *test in rule["if"]): rule["weight"]
+            for rule in stored["rules"]
+        }
+        return cls(stored["intercept"], weights)
+
 
 def _compiled(rule: Rule) -> Column:
     columns = list(map(F.col, STATISTICS))

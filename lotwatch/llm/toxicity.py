@@ -8,8 +8,9 @@ which is calibrated on all labelled documents.
 from collections.abc import Iterator
 from dataclasses import dataclass
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotwatch.distributed.keyed import selective_join
@@ -46,6 +47,20 @@ class ToxicityModel:
 
         return toxicity(text)
 
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Store the weights as Parquet in the new folder ``path``, one row for each array."""
+        arrays = [
+            {"name": name, "type": value.dtype.str, "shape": value.shape, "data": value.tobytes()}
+            for name, value in self.weights.items()
+        ]
+        spark.createDataFrame(pa.Table.from_pylist(arrays)).coalesce(1).write.parquet(path)
+
+    @classmethod
+    def load(cls, spark: SparkSession, path: str) -> "ToxicityModel":
+        """The network that ``save`` left in ``path``."""
+        arrays = spark.read.parquet(path).collect()
+        return cls({row.name: np.frombuffer(row.data, row.type).reshape(row.shape) for row in arrays})
+
 
 def fit_toxicity(
     docs: DataFrame,

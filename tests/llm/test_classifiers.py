@@ -10,8 +10,8 @@ from lotwatch.llm.arrays.logistic import sigmoid
 from lotwatch.llm.arrays.ragged import Ragged
 from lotwatch.llm.arrays.rule_fit import lasso_logistic, rule_holds
 from lotwatch.llm.arrays.text_cnn import Activations, CnnSettings, HashedTexts, initial_weights, train_cnn
-from lotwatch.llm.quality import STATISTICS, drop_low_quality, fit_quality, score_quality, with_statistics
-from lotwatch.llm.toxicity import drop_toxic, fit_toxicity, language_thresholds, score_toxicity
+from lotwatch.llm.quality import STATISTICS, RuleEnsemble, drop_low_quality, fit_quality, score_quality, with_statistics
+from lotwatch.llm.toxicity import ToxicityModel, drop_toxic, fit_toxicity, language_thresholds, score_toxicity
 from lotwatch.llm.training import binary_labels, labelled_sample
 from tests.llm.corpus import ODD_ROWS, documents, in_any_order, plan_of, prose, with_clashing_columns
 
@@ -126,6 +126,22 @@ def test_toxic_documents_go_wherever_their_insults_stand(spark, dice, capsys):
     assert plan.count("toxicity(") == 1 and "hashpartitioning" not in plan
 
 
+def test_stored_models_score_exactly_like_the_fitted_ones_and_are_never_overwritten(spark, dice, tmp_path):
+    rows = [(n, rude(dice, junk(dice)) if n % 2 else prose(dice, 60)) for n in range(80)]
+    docs = documents(spark, rows + ODD_ROWS)
+    labels = spark.createDataFrame([(n, n % 2) for n in range(80)], LABELS)
+    rules, network = fit_quality(docs, labels), fit_toxicity(docs, labels, CnnSettings(steps=20))
+    for name, model in (("rules", rules), ("network", network)):
+        model.save(spark, f"{tmp_path}/{name}")
+        with pytest.raises(Exception, match="already exists"):
+            model.save(spark, f"{tmp_path}/{name}")
+
+    assert rules.weights and RuleEnsemble.load(spark, f"{tmp_path}/rules") == rules
+    stored = ToxicityModel.load(spark, f"{tmp_path}/network")
+    fitted_scores, stored_scores = zip(*docs.select(network.score("text"), stored.score("text")).collect())
+    assert fitted_scores == stored_scores and len(set(stored_scores)) > 1
+
+
 def test_each_language_gets_the_threshold_that_its_labels_call_for(spark):
     groups = [("aa", 0.1, 0), ("aa", 0.9, 1), ("bb", 0.655, 0), ("bb", 0.9, 1), ("cc", 0.1, 0), ("cc", 0.305, 1)]
     rows = [(n, *row) for n, row in enumerate([*groups * 20, ("dd", 0.95, 0)])]
