@@ -6,6 +6,10 @@ labelled documents. The four filters return the rows they keep with all columns
 a null text as an empty one, and turn an empty table into an empty table.
 """
 
+import argparse
+import itertools
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from lotwatch.llm import queries
@@ -15,7 +19,8 @@ from lotwatch.llm.documents import on_all_cores, read_corpus_table
 from lotwatch.llm.quality import drop_low_quality
 from lotwatch.llm.simhash import drop_near_duplicates
 from lotwatch.llm.toxicity import drop_toxic
-from lotwatch.session import scratch_folder
+from lotwatch.session import build_session, scratch_folder
+from lotwatch.sources.files import Folder
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -52,15 +57,43 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
+def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None, *, resume: bool = False) -> DataFrame:
     """Apply all stages to the folder's documents, and return the last one's result.
 
     Each stage is written as Parquet to a folder of its name, from which the next one reads. Those
     lie in the new folder ``output_dir``, by default one inside the session's shared folder.
+
+    With ``resume``, ``output_dir`` is that of a stopped run over the same tables, and the stages that
+    it finished are only read. What it left half written stays, and that stage gets a numbered folder.
     """
-    output_dir = output_dir or scratch_folder(spark, "corpus")
+    output = Folder(spark, output_dir or scratch_folder(spark, "corpus"))
     docs = on_all_cores(read_corpus_table(spark, sf_dir, "documents"))
     for name, stage in STAGES:
-        stage(spark, docs, sf_dir).write.parquet(f"{output_dir}/{name}")
-        docs = spark.read.parquet(f"{output_dir}/{name}")
+        folder = _finished_or_unused(output, name) if resume else name
+        if not (resume and output.exists(folder)):
+            stage(spark, docs, sf_dir).write.parquet(f"{output.uri}/{folder}")
+        docs = spark.read.parquet(f"{output.uri}/{folder}")
     return docs
+
+
+def _finished_or_unused(output: Folder, name: str) -> str:
+    """The first of the folders ``name``, ``name-2`` and so on that was not left half written."""
+    folders = itertools.chain([name], (f"{name}-{attempt}" for attempt in itertools.count(2)))
+    return next(folder for folder in folders if output.exists(f"{folder}/_SUCCESS") or not output.exists(folder))
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run the pipeline from the command line or spark-submit, and print how much is left."""
+    parser = argparse.ArgumentParser(description="Filter a corpus and encode what is left as token ids.")
+    parser.add_argument("--data", required=True, help="the folder of the tables documents, labels and benchmark")
+    parser.add_argument("--output", required=True, help="the folder that takes the result of each stage")
+    parser.add_argument("--resume", action="store_true", help="keep the stages that a stopped run finished")
+    options = parser.parse_args(arguments)
+    spark = SparkSession.getActiveSession() or build_session()
+    encoded = run(spark, options.data, options.output, resume=options.resume)
+    documents, tokens = encoded.selectExpr("count(*)", "coalesce(sum(n_tokens), 0)").first()
+    print(f"{documents} documents, {tokens} tokens")
+
+
+if __name__ == "__main__":
+    main()
