@@ -6,6 +6,7 @@ from collections import Counter
 import duckdb
 import pytest
 from pyspark import TaskContext
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -48,6 +49,33 @@ def test_empty_tables_pass_through_all_stages(spark, tmp_path):
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
 
 
+def test_a_stopped_run_resumes_after_its_last_finished_stage(spark, tmp_path, monkeypatch, capsys):
+    started = []
+
+    def stage(name, n_tokens):
+        def apply(spark, docs, folder):
+            started.append(name)
+            return docs.selectExpr("doc_id", f"{n_tokens} AS n_tokens")
+
+        return name, apply
+
+    write_corpus(spark, tmp_path, [(n, "text") for n in range(5)], [], [])
+    arguments = ["--data", str(tmp_path), "--output", f"{tmp_path}/all stages"]
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [stage("first", "3"), stage("second", "n_tokens div doc_id")])
+    with pytest.raises(Exception, match="DIVIDE_BY_ZERO"):
+        corpus_pipeline.main(arguments)
+    with pytest.raises(AnalysisException, match="PATH_ALREADY_EXISTS"):
+        corpus_pipeline.main(arguments)
+
+    started.clear()
+    corpus_pipeline.STAGES[1] = stage("second", "n_tokens * 2")
+    for _ in range(2):
+        corpus_pipeline.main([*arguments, "--resume"])
+        assert capsys.readouterr().out == "5 documents, 30 tokens\n"
+    assert started == ["second"]
+    assert {folder.name for folder in (tmp_path / "all stages").iterdir()} == {"first", "second", "second-2"}
+
+
 @pytest.mark.parametrize("rows", [[], ODD_ROWS], ids=["empty", "odd"])
 def test_every_query_gives_each_row_a_whole_result(spark, tmp_path, rows):
     write_corpus(spark, tmp_path, rows, [(None, 1, 1), (9004, None, None)], [(None, None)])
