@@ -7,11 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotwatch.distributed.keyed import selective_join
-
-ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
-
-# Spark ends a batch with the row that exceeds this, so most batches stay within the 8 MiB that tasks work on.
-ARROW_BATCH_BYTES = 7 * 2**20
+from lotwatch.session import limit_arrow_batches
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -30,8 +26,7 @@ def in_small_batches(docs: DataFrame) -> DataFrame:
 
     By default, each task holds several buffers of 64 MiB of text outside the JVM's heap.
     """
-    if docs.sparkSession.conf.get(ARROW_BATCH_SETTING, None) is None:
-        docs.sparkSession.conf.set(ARROW_BATCH_SETTING, ARROW_BATCH_BYTES)
+    limit_arrow_batches(docs.sparkSession)
     return docs
 
 

@@ -8,6 +8,7 @@ from collections.abc import Callable, Iterator
 from functools import partial
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
@@ -16,6 +17,7 @@ from pyspark.sql.types import StructType
 from lotwatch.functions.prices import lenient_price
 from lotwatch.functions.text import WHITE_SPACE_PATTERN, without
 from lotwatch.operators.cleaning import decode_deal_labels, extract_row_colors, normalize_prices
+from lotwatch.session import limit_arrow_batches
 from lotwatch.sources.markup import Page
 
 # The site's addresses and page structure.
@@ -32,6 +34,9 @@ PAGE_ORDER = ["fetched_at", "page_id"]
 ROW_ORDER = [*PAGE_ORDER, "row_pos"]
 CARD_ORDER = [*PAGE_ORDER, "card_pos"]
 
+# The HTML whose parts are held as Python objects at one time. These take several times its size.
+SLICE_BYTES = 2**19
+
 _ITEM_PAGE_PARTS = """
     dialog struct<hidden: boolean, style: string>,
     quote_text string,
@@ -64,17 +69,29 @@ def _catalog_page_parts(html: str) -> dict:
     return {"cards": [card(element) for element in page.with_class(CARD_CLASS)]}
 
 
+def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same pages in slices, each of which ends with the page that fills ``SLICE_BYTES``."""
+    for batch in batches:
+        start = size = 0
+        for end, length in enumerate(pc.binary_length(batch["html"]).to_pylist(), 1):
+            size += length or 0
+            if size >= SLICE_BYTES or end == len(batch):
+                yield batch.slice(start, end - start)
+                start, size = end, 0
+
+
 def _with_parts(snapshots: DataFrame, find_parts: Callable[[str], dict], parts_ddl: str) -> DataFrame:
     """Replace ``html`` by the parts found in it."""
     parts = StructType.fromDDL(parts_ddl)
     arrow_parts = to_arrow_schema(parts)
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _slices(batches):
             found = pa.RecordBatch.from_pylist([find_parts(html.as_py() or "") for html in batch["html"]], arrow_parts)
             kept = batch.drop_columns("html")
             yield pa.record_batch(kept.columns + found.columns, names=kept.column_names + found.column_names)
 
+    limit_arrow_batches(snapshots.sparkSession)
     return snapshots.mapInArrow(parse, StructType(snapshots.drop("html").schema.fields + parts.fields))
 
 

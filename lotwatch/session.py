@@ -10,6 +10,10 @@ from contextlib import AbstractContextManager, contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+# Spark ends a batch with the row that exceeds this, so most batches stay within the 8 MiB that tasks work on.
+ARROW_BATCH_BYTES = 7 * 2**20
 
 # The settings of sessions that the library starts itself. Results never depend on them.
 DEFAULT_SETTINGS = {
@@ -96,3 +100,9 @@ def session_setting(spark: SparkSession, name: str, value: str) -> Iterator[None
 def micros_in_parquet(spark: SparkSession) -> AbstractContextManager[None]:
     """Write timestamps with statistics, which Spark's default encoding lacks, so that time filters can skip data."""
     return session_setting(spark, "spark.sql.parquet.outputTimestampType", "TIMESTAMP_MICROS")
+
+
+def limit_arrow_batches(spark: SparkSession) -> None:
+    """Have Spark hand rows to Python in small batches, unless the session has chosen their size."""
+    if spark.conf.get(ARROW_BATCH_SETTING, None) is None:
+        spark.conf.set(ARROW_BATCH_SETTING, ARROW_BATCH_BYTES)
