@@ -8,10 +8,12 @@ key the right way.
 
 import math
 from collections import defaultdict
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
+from contextvars import ContextVar
 from functools import reduce, wraps
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lotwatch.session import checkpointed
@@ -36,6 +38,12 @@ _LEAST_HITS = 8
 MOST_SALTS = 2**16
 _EVEN_SALTS = 8
 
+# The rows that one task should sort or group. Spark's own measure, their compressed size, says little about memory.
+ROWS_PER_TASK = 400_000
+
+# While ``split_by_heat`` runs an operator on a large input: the number of tasks for its calm keys.
+_calm_tasks: ContextVar[int | None] = ContextVar("calm_tasks", default=None)
+
 Operator = Callable[..., DataFrame]
 
 
@@ -62,12 +70,17 @@ def find_hot_keys(key: str, *tables: DataFrame) -> list | None:
 
     Sizes are estimated from a thinned scan of that one column. They choose a plan, never a result.
     """
+    return _size_and_hot_keys(key, *tables)[1]
+
+
+def _size_and_hot_keys(key: str, *tables: DataFrame) -> tuple[float, list | None]:
+    """The estimated number of rows with a calm key, and what ``find_hot_keys`` returns."""
     hot_rows = _hot_rows(tables[0])
     if hot_rows <= 0:
-        return None
+        return 0, None
     total, sizes = _largest_keys(reduce(DataFrame.union, (table.select(key) for table in tables)), hot_rows, 1)
     hot = [value for value, size in sizes.items() if size > min(hot_rows, total * DOMINANT_SHARE)]
-    return hot if len(hot) <= MOST_LISTED_KEYS else None
+    return (total - sum(map(sizes.get, hot)), hot) if len(hot) <= MOST_LISTED_KEYS else (0, None)
 
 
 def salts_per_key(rows: DataFrame, keys: Sequence[str]) -> Column | None:
@@ -93,8 +106,26 @@ def salts_per_key(rows: DataFrame, keys: Sequence[str]) -> Column | None:
 
 
 def colocated(rows: DataFrame, key: str, hot: bool) -> DataFrame:
-    """Bring each calm key's rows together, so that no later step within a key needs a shuffle of its own."""
-    return rows if hot else rows.repartition(key)
+    """Bring each calm key's rows together, so that no later step within a key needs a shuffle of its own.
+
+    Under ``split_by_heat``, a larger input gets more tasks and not larger ones.
+    """
+    if hot:
+        return rows
+    tasks = _calm_tasks.get()
+    return rows.repartition(tasks, key) if tasks else rows.repartition(key)
+
+
+@contextmanager
+def _tasks_for(spark: SparkSession, calm_rows: float) -> Iterator[None]:
+    """Size the block's ``colocated`` shuffles. Those too small to fill a task on every core are left to Spark."""
+    tasks = math.ceil(calm_rows / ROWS_PER_TASK)
+    usual = min(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    token = _calm_tasks.set(tasks if tasks > usual else None)
+    try:
+        yield
+    finally:
+        _calm_tasks.reset(token)
 
 
 def split_by_heat(key: str, *, store_input: bool = False) -> Callable[[Operator], Operator]:
@@ -116,11 +147,10 @@ def split_by_heat(key: str, *, store_input: bool = False) -> Callable[[Operator]
         def split(*arguments, hot: bool | None = None, **options) -> DataFrame:
             if hot is not None:
                 return operator(*arguments, hot=hot, **options)
-            hot_keys = find_hot_keys(key, *filter(is_keyed, (*arguments, *options.values())))
+            tables = list(filter(is_keyed, (*arguments, *options.values())))
+            calm_rows, hot_keys = _size_and_hot_keys(key, *tables)
             if store_input and hot_keys != []:
                 arguments = [checkpointed(argument) if is_keyed(argument) else argument for argument in arguments]
-            if not hot_keys:
-                return operator(*arguments, hot=hot_keys is None, **options)
 
             def run_on(wanted: Column, heat: bool) -> DataFrame:
                 def part(argument: object) -> object:
@@ -129,8 +159,11 @@ def split_by_heat(key: str, *, store_input: bool = False) -> Callable[[Operator]
                 named = {name: part(value) for name, value in options.items()}
                 return operator(*map(part, arguments), hot=heat, **named)
 
-            is_hot = F.col(key).isin(hot_keys)
-            return run_on(~is_hot.eqNullSafe(True), False).unionByName(run_on(is_hot, True))
+            with _tasks_for(tables[0].sparkSession, calm_rows):
+                if not hot_keys:
+                    return operator(*arguments, hot=hot_keys is None, **options)
+                is_hot = F.col(key).isin(hot_keys)
+                return run_on(~is_hot.eqNullSafe(True), False).unionByName(run_on(is_hot, True))
 
         return split
 

@@ -14,6 +14,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from lotwatch.distributed.hot_keys import colocated
 from lotwatch.distributed.keyed import salted_join, with_keys_present
 
 # Turns the size of a group into an ascending rank, counted from 1.
@@ -97,7 +98,7 @@ def _placed_by_sorting(rows: DataFrame, keys: Sequence[str], value: str) -> Data
     """Every row with its ``_place`` in its group and the group's ``_size``."""
     ascending = Window.partitionBy(*keys).orderBy(value)
     # Partitioned by the first key alone, later steps on coarser groups need no shuffle of their own.
-    return rows.repartition(keys[0]).withColumns(
+    return colocated(rows, keys[0], hot=False).withColumns(
         {"_place": F.row_number().over(ascending), "_size": F.count("*").over(_whole(ascending))}
     )
 
