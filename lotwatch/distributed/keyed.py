@@ -7,12 +7,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lotwatch.distributed.hot_keys import salts_per_key
-from lotwatch.session import estimated_bytes
+from lotwatch.session import checkpointed, estimated_bytes
 
 ID_LANES = 65_536
 BROADCAST_BYTES = 16 * 2**20
 FILTER_WORDS = 2**19
 
+# A filter that grows with its keys takes ``FILTER_WORDS`` up to this many times, to keep to so many keys a word.
+MOST_FILTER_LAYERS = 8
+KEYS_PER_WORD = 8
+
 
 def first_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **totals: Column) -> DataFrame:
     """The lowest row by ``order`` for each key, with any further aggregates named in ``totals``.
@@ -82,16 +86,22 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return (rows.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0) <= BROADCAST_BYTES
 
 
+def _filter_place(keys: Sequence[str]) -> tuple[Column, Column]:
+    """A key's ``_word`` in a Bloom filter, and the bits that it sets there."""
+    digest = F.xxhash64(*keys)
+    word = F.pmod(digest, F.lit(FILTER_WORDS)).alias("_word")
+    places = (F.shiftrightunsigned(digest, shift).cast("int") for shift in (40, 46, 52))
+    bits = reduce(Column.bitwiseOR, (F.call_function("shiftleft", F.lit(1).cast("bigint"), at % 64) for at in places))
+    return word, bits
+
+
 def maybe_matching(facts: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The ``facts`` whose key is in ``lookup``, and a few others, without shuffling them.
 
     A Bloom filter of ``FILTER_WORDS`` is broadcast, whatever the lookup's size. Of the other facts
     it passes one in 600 at a million keys, and one in five at ten million. Key types must be equal.
     """
-    digest = F.xxhash64(*keys)
-    word = F.pmod(digest, F.lit(FILTER_WORDS)).alias("_word")
-    places = (F.shiftrightunsigned(digest, shift).cast("int") for shift in (40, 46, 52))
-    bits = reduce(Column.bitwiseOR, (F.call_function("shiftleft", F.lit(1).cast("bigint"), at % 64) for at in places))
+    word, bits = _filter_place(keys)
     words = F.broadcast(lookup.groupBy(word).agg(F.bit_or(bits).alias("_bits")))
     tested = facts.select("*", word).join(words, "_word")
     return tested.where(bits.bitwiseAND(F.col("_bits")) == bits).drop("_word", "_bits")
@@ -113,6 +123,26 @@ def selective_join(
     return salted_join(facts, lookup, keys, how, spread_by=spread_by, hot=bool(spread_by))
 
 
+def sparse_left_join(facts: DataFrame, lookup: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Left-join a stored table with nearly unique keys to a ``lookup`` that names a small share of its rows.
+
+    If the lookup is too large to broadcast, the ``facts`` are scanned twice: those that its Bloom
+    filter rules out bypass the join, and only the others are shuffled. Key types must be equal.
+    """
+    if fits_broadcast(lookup):
+        return facts.join(F.broadcast(lookup), list(keys), "left")
+    lookup = checkpointed(lookup)
+    layers = min(MOST_FILTER_LAYERS, 1 + lookup.count() // (FILTER_WORDS * KEYS_PER_WORD))
+    word, bits = _filter_place(keys)
+    layer = F.pmod(F.hash(*keys), F.lit(layers))
+    filled = F.array(*(F.bit_or(F.when(layer == number, bits)) for number in range(layers)))
+    words = checkpointed(lookup.groupBy(word).agg(filled.alias("_bits")))
+    tested = facts.select("*", word).join(F.broadcast(words), "_word", "left")
+    may_match = bits.bitwiseAND(F.get("_bits", layer)).eqNullSafe(bits)
+    joined = tested.where(may_match).select(*facts.columns).join(lookup, list(keys), "left")
+    return joined.unionByName(tested.where(~may_match).select(*facts.columns), allowMissingColumns=True)
+
+
 def with_keys_present(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """State that the keys are not null, before ``rows`` are joined to a summary of themselves.
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from lotwatch.distributed.keyed import fits_broadcast
 from lotwatch.functions.times import utc_date
-from lotwatch.session import checkpointed, session_setting
+from lotwatch.session import checkpointed, session_setting, small_tasks
 from lotwatch.sources.store import Commit
 from lotwatch.sources.tables import ITEMS, POLLED_ITEMS, TRACED_DEALS
 
@@ -26,6 +26,13 @@ def store_items(commit: Commit, items: DataFrame, flag: str = "updated", unchang
     return commit.read(ITEMS).join(changed.select("item_url", flag), "item_url", "left").fillna(unchanged, flag)
 
 
+def rewrite_edited_days(commit: Commit, edits: DataFrame, change: Callable[[DataFrame], DataFrame]) -> None:
+    """Replace the deals of every day that a ``deal_ts`` of ``edits`` falls on by their changed form."""
+    if days := {day for (day,) in edits.select(utc_date("deal_ts")).distinct().collect()}:
+        with small_tasks(commit.read(TRACED_DEALS, days.__contains__)):
+            commit.rewrite(TRACED_DEALS, change, days.__contains__)
+
+
 def edit_deals(commit: Commit, edits: DataFrame, apply: Callable[[DataFrame], DataFrame]) -> None:
     """Rewrite the days in which ``edits``, stored rows with a unique ``deal_id`` and its ``deal_ts``, name a deal.
 
@@ -33,9 +40,6 @@ def edit_deals(commit: Commit, edits: DataFrame, apply: Callable[[DataFrame], Da
     one. If the edits are too many to broadcast, the deals are shuffled once, by day and a hash of
     the id, and written from there.
     """
-    days = {day for (day,) in edits.select(utc_date("deal_ts")).distinct().collect()}
-    if not days:
-        return
 
     def edited(deals: DataFrame) -> DataFrame:
         if fits_broadcast(edits):
@@ -48,4 +52,4 @@ def edit_deals(commit: Commit, edits: DataFrame, apply: Callable[[DataFrame], Da
 
     # Otherwise Spark would shuffle both sides again, by all three keys of the join.
     with session_setting(commit.spark, "spark.sql.requireAllClusterKeysForCoPartition", "false"):
-        commit.rewrite(TRACED_DEALS, edited, days.__contains__)
+        rewrite_edited_days(commit, edits, edited)

@@ -19,7 +19,7 @@ from lotwatch.functions.times import as_utc, instant
 from lotwatch.operators import upkeep as rules
 from lotwatch.operators.items import is_unmeasured
 from lotwatch.operators.reports import rare_items
-from lotwatch.plans.edits import edit_deals
+from lotwatch.plans.edits import edit_deals, rewrite_edited_days
 from lotwatch.plans.page_load import marks_kept
 from lotwatch.session import checkpointed
 from lotwatch.sources.store import Commit, MarketStore, Written
@@ -71,7 +71,11 @@ _EDITS = Table("deal_edits", {"deal_id": "bigint", "deal_ts": "timestamp", **_ED
 def repair_row_colors(store: MarketStore) -> Repair:
     """Strip style syntax from the stored colors."""
     with store.commit() as commit:
-        return _repair(commit, _color_edits(commit))
+        edits = checkpointed(_EDITS.conform(_color_edits(commit)))
+        # A deal's new color follows from its old one, so the deals need not be joined to their edits.
+        with marks_kept(commit):
+            rewrite_edited_days(commit, edits, rules.repair_row_colors)
+        return Repair(commit.read(TRACED_DEALS), edits)
 
 
 def deduplicate_deals(store: MarketStore, since: date | None = None, key: Sequence[str] = SALE_KEY) -> Repair:

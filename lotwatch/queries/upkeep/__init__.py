@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lotwatch.distributed.keyed import selective_join
+from lotwatch.distributed.keyed import sparse_left_join
 from lotwatch.operators import items
 from lotwatch.operators import upkeep as rules
 from lotwatch.operators.reports import tier_coverage
@@ -17,7 +17,7 @@ from lotwatch.sources.tables import COLOR_TIERS, DEALS, ITEMS, PRICE_LOG, QUARAN
 
 
 def _deals_with(deals: DataFrame, notes: DataFrame) -> DataFrame:
-    return selective_join(deals.select(*DEALS.columns), notes, ["deal_id"], "left")
+    return sparse_left_join(deals.select(*DEALS.columns), notes, ["deal_id"])
 
 
 def init_market_store(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,6 +15,9 @@ ARROW_BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 # Spark ends a batch with the row that exceeds this, so most batches stay within the 8 MiB that tasks work on.
 ARROW_BATCH_BYTES = 7 * 2**20
 
+# The compressed rows that a task should read. To sort or group market rows takes up to thirty times their size.
+TASK_BYTES = 8 * 2**20
+
 # The settings of sessions that the library starts itself. Results never depend on them.
 DEFAULT_SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
@@ -106,3 +109,21 @@ def limit_arrow_batches(spark: SparkSession) -> None:
     """Have Spark hand rows to Python in small batches, unless the session has chosen their size."""
     if spark.conf.get(ARROW_BATCH_SETTING, None) is None:
         spark.conf.set(ARROW_BATCH_SETTING, ARROW_BATCH_BYTES)
+
+
+@contextmanager
+def small_tasks(scan: DataFrame) -> Iterator[None]:
+    """Give the jobs that a block runs on a table's ``scan`` more tasks as the table grows, and not larger ones."""
+    spark = scan.sparkSession
+    current = spark._jsparkSession.sessionState().conf()
+    advisory = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    merged_bytes = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(spark.conf.get(advisory))
+    split_bytes = current.filesMaxPartitionBytes()
+    # Shuffled rows take about four times their size in Parquet.
+    partitions = max(current.numShufflePartitions(), 4 * estimated_bytes(scan) // TASK_BYTES)
+    with (
+        session_setting(spark, "spark.sql.files.maxPartitionBytes", str(min(split_bytes, TASK_BYTES))),
+        session_setting(spark, advisory, str(min(merged_bytes, TASK_BYTES))),
+        session_setting(spark, "spark.sql.adaptive.coalescePartitions.initialPartitionNum", str(partitions)),
+    ):
+        yield
