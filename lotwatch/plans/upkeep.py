@@ -21,7 +21,7 @@ from lotwatch.operators.items import is_unmeasured
 from lotwatch.operators.reports import rare_items
 from lotwatch.plans.edits import edit_deals, rewrite_edited_days
 from lotwatch.plans.page_load import marks_kept
-from lotwatch.session import checkpointed
+from lotwatch.session import checkpointed, small_tasks
 from lotwatch.sources.store import Commit, MarketStore, Written
 from lotwatch.sources.tables import (
     COLOR_TIERS,
@@ -85,7 +85,8 @@ def deduplicate_deals(store: MarketStore, since: date | None = None, key: Sequen
     """
     with store.commit() as commit:
         deals = commit.read_days(DEALS, since) if since else commit.read(DEALS)
-        return _repair(commit, rules.surplus_copies(deals, key), copy_key=key)
+        with small_tasks(deals):
+            return _repair(commit, rules.surplus_copies(deals, key), copy_key=key)
 
 
 def backfill_deal_names(store: MarketStore) -> Repair:
@@ -143,7 +144,7 @@ def run_store_upkeep(
     it groups by name and color. The three deal repairs share one rewrite. Returns how many rows
     each step changed.
     """
-    with store.commit() as commit:
+    with store.commit() as commit, small_tasks(commit.read(DEALS)):
         copies = rules.surplus_copies(rules.repair_row_colors(commit.read(DEALS)), key)
         deals, edits = _repair(commit, _color_edits(commit), copies, _name_edits(commit), copy_key=key)
         counts = F.count("new_color"), F.count("keep_id"), F.count_if(F.col("renamed") & F.isnull("keep_id"))

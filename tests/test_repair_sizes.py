@@ -56,3 +56,11 @@ def test_repairing_colors_shuffles_only_the_repaired_deals(spark, market, stages
     repaired = values(upkeep.repair_row_colors(spark, market), "deal_id", "changed")
     assert repaired == [(number, number == 1) for number in range(1, DEAL_COUNT + 1)]
     assert 0 < sum(stage.shuffleWriteRecords() for stage in stages()) < DEAL_COUNT / 10
+
+
+def test_counting_removed_copies_does_not_shuffle_the_remaining_deals_again(spark, market, stages):
+    remaining = upkeep.deduplicate_deals(spark, market)
+    rewriting = {stage.stageId() for stage in stages()}
+    counts = values(remaining, "deal_id", "removed_copies")
+    assert counts == [(number, int(number == 4)) for number in range(1, DEAL_COUNT + 1) if number != 6]
+    assert 0 < sum(stage.shuffleWriteRecords() for stage in stages() if stage.stageId() not in rewriting) < 100
