@@ -13,6 +13,7 @@ from tests.comparison import assert_same_rows, connect
 ITEM_QUERIES = [
     "reconcile_history",
     "daily_price_bars",
+    "liquidity_from_deals",
 ]
 
 
