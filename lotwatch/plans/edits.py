@@ -6,18 +6,18 @@ same columns whichever job wrote them last.
 
 import math
 from collections.abc import Callable
+from itertools import accumulate
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lotwatch.distributed.hot_keys import ROWS_PER_TASK
 from lotwatch.distributed.keyed import fits_broadcast
 from lotwatch.functions.times import utc_date
 from lotwatch.session import checkpointed, session_setting, small_tasks
 from lotwatch.sources.store import Commit
 from lotwatch.sources.tables import ITEMS, POLLED_ITEMS, TRACED_DEALS
 
-DEALS_PER_FILE = 2_000_000
-
 
 def store_items(commit: Commit, items: DataFrame, flag: str = "updated", unchanged: bool | str = False) -> DataFrame:
     """Store those of ``items`` whose ``flag`` is not ``unchanged``. Returns the stored table with that flag."""
@@ -44,12 +44,24 @@ def edit_deals(commit: Commit, edits: DataFrame, apply: Callable[[DataFrame], Da
     def edited(deals: DataFrame) -> DataFrame:
         if fits_broadcast(edits):
             return apply(deals.join(F.broadcast(edits.drop("deal_ts")), "deal_id", "left"))
-        busiest = deals.groupBy(utc_date("deal_ts")).count().agg(F.max("count")).first()[0]
-        lane = F.pmod(F.hash("deal_id"), F.lit(math.ceil(busiest / DEALS_PER_FILE)))
-        place = {"_day": utc_date("deal_ts"), "_lane": lane}
-        stored, wanted = (side.withColumns(place).repartition(*place) for side in (deals, edits))
-        return apply(stored.join(wanted.drop("deal_ts"), [*place, "deal_id"], "left"))
+        tasks, task = _tasks_by_day(deals)
+        stored, wanted = (side.withColumn("_task", task).repartitionById(tasks, "_task") for side in (deals, edits))
+        return apply(stored.join(wanted.drop("deal_ts"), ["_task", "deal_id"], "left"))
 
-    # Otherwise Spark would shuffle both sides again, by all three keys of the join.
+    # Otherwise Spark would shuffle both sides again, by both keys of the join.
     with session_setting(commit.spark, "spark.sql.requireAllClusterKeysForCoPartition", "false"):
         rewrite_edited_days(commit, edits, edited)
+
+
+def _tasks_by_day(deals: DataFrame) -> tuple[int, Column]:
+    """How many tasks rewrite ``deals``, and which takes a given one. Each gets about ``ROWS_PER_TASK`` at most.
+
+    A task has deals of one day only, and so writes one file. Tasks are numbered, since a hash would
+    put several days into some and leave others idle.
+    """
+    day = F.coalesce(F.unix_date(utc_date("deal_ts")), F.lit(0))
+    sizes = dict(sorted(deals.groupBy(day).count().collect()))
+    lanes = [math.ceil(size / ROWS_PER_TASK) for size in sizes.values()]
+    *firsts, tasks = accumulate(lanes, initial=0)
+    first, width = (F.map_from_arrays(F.lit(list(sizes)), F.lit(numbers))[day] for numbers in (firsts, lanes))
+    return tasks, first + F.pmod(F.hash("deal_id"), width)

@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lotwatch.distributed import keyed
+from lotwatch.plans import edits
 from lotwatch.queries import upkeep
 from lotwatch.sources.tables import DEALS, ITEMS
 from tests.market import ago, fill, values
@@ -64,3 +65,14 @@ def test_counting_removed_copies_does_not_shuffle_the_remaining_deals_again(spar
     counts = values(remaining, "deal_id", "removed_copies")
     assert counts == [(number, int(number == 4)) for number in range(1, DEAL_COUNT + 1) if number != 6]
     assert 0 < sum(stage.shuffleWriteRecords() for stage in stages() if stage.stageId() not in rewriting) < 100
+
+
+@pytest.mark.parametrize("query", [upkeep.quarantine_bad_deals])
+def test_a_busy_day_is_rewritten_by_many_small_tasks(spark, market, stages, monkeypatch, query):
+    monkeypatch.setattr(edits, "ROWS_PER_TASK", 100)
+    query(spark, market)
+    [rewrite] = [stage for stage in stages() if stage.outputRecords() > DEAL_COUNT / 2]
+    assert rewrite.numTasks() == DEAL_COUNT / 100
+    tasks = spark.sparkContext._jsc.sc().statusStore().taskList(rewrite.stageId(), 0, DEAL_COUNT)
+    written = [tasks.apply(task).taskMetrics().get().outputMetrics().recordsWritten() for task in range(tasks.size())]
+    assert 50 < min(written) and max(written) < 150
