@@ -67,7 +67,7 @@ def test_counting_removed_copies_does_not_shuffle_the_remaining_deals_again(spar
     assert 0 < sum(stage.shuffleWriteRecords() for stage in stages() if stage.stageId() not in rewriting) < 100
 
 
-@pytest.mark.parametrize("query", [upkeep.quarantine_bad_deals])
+@pytest.mark.parametrize("query", [upkeep.quarantine_bad_deals, upkeep.backfill_deal_names])
 def test_a_busy_day_is_rewritten_by_many_small_tasks(spark, market, stages, monkeypatch, query):
     monkeypatch.setattr(edits, "ROWS_PER_TASK", 100)
     query(spark, market)
