@@ -12,6 +12,7 @@ from tests.market import frame, history_row, item_html, url, values
 PAGE_QUERIES = [
     "refresh_with_liquidity",
     "refresh_market",
+    "load_page_deals",
 ]
 
 
