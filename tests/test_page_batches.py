@@ -13,6 +13,7 @@ PAGE_QUERIES = [
     "refresh_with_liquidity",
     "refresh_market",
     "load_page_deals",
+    "scrape_health",
 ]
 
 
