@@ -15,6 +15,7 @@ PAGE_QUERIES = [
     "load_page_deals",
     "scrape_health",
     "extract_deal_rows",
+    "classify_snapshots",
 ]
 
 
