@@ -16,6 +16,7 @@ PAGE_QUERIES = [
     "scrape_health",
     "extract_deal_rows",
     "classify_snapshots",
+    "stream_buy_signals",
 ]
 
 
