@@ -16,7 +16,7 @@ from functools import reduce, wraps
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lotwatch.session import checkpointed
+from lotwatch.session import checkpointed, many_tasks
 
 # The session setting for the number of rows above which a key is hot. With 0, every key is.
 HOT_ROWS_SETTING = "spark.lotwatch.hotKeyRows"
@@ -70,17 +70,18 @@ def find_hot_keys(key: str, *tables: DataFrame) -> list | None:
 
     Sizes are estimated from a thinned scan of that one column. They choose a plan, never a result.
     """
-    return _size_and_hot_keys(key, *tables)[1]
+    return _size_and_hot_keys(key, *tables)[-1]
 
 
-def _size_and_hot_keys(key: str, *tables: DataFrame) -> tuple[float, list | None]:
-    """The estimated number of rows with a calm key, and what ``find_hot_keys`` returns."""
+def _size_and_hot_keys(key: str, *tables: DataFrame) -> tuple[float, float, list | None]:
+    """The estimated numbers of rows with a calm and with a hot key, and what ``find_hot_keys`` returns."""
     hot_rows = _hot_rows(tables[0])
     if hot_rows <= 0:
-        return 0, None
+        return 0, 0, None
     total, sizes = _largest_keys(reduce(DataFrame.union, (table.select(key) for table in tables)), hot_rows, 1)
     hot = [value for value, size in sizes.items() if size > min(hot_rows, total * DOMINANT_SHARE)]
-    return (total - sum(map(sizes.get, hot)), hot) if len(hot) <= MOST_LISTED_KEYS else (0, None)
+    hot_total = sum(map(sizes.get, hot))
+    return (total - hot_total, hot_total, hot) if len(hot) <= MOST_LISTED_KEYS else (0, total, None)
 
 
 def salts_per_key(rows: DataFrame, keys: Sequence[str]) -> Column | None:
@@ -116,19 +117,34 @@ def colocated(rows: DataFrame, key: str, hot: bool) -> DataFrame:
     return rows.repartition(tasks, key) if tasks else rows.repartition(key)
 
 
+def _needed_tasks(spark: SparkSession, rows: float) -> int | None:
+    """The tasks for so many ``rows``. Too few to fill a task on every core are left to Spark, with ``None``."""
+    tasks = math.ceil(rows / ROWS_PER_TASK)
+    usual = min(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    return tasks if tasks > usual else None
+
+
 @contextmanager
 def _tasks_for(spark: SparkSession, calm_rows: float) -> Iterator[None]:
-    """Size the block's ``colocated`` shuffles. Those too small to fill a task on every core are left to Spark."""
-    tasks = math.ceil(calm_rows / ROWS_PER_TASK)
-    usual = min(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    token = _calm_tasks.set(tasks if tasks > usual else None)
+    """Size the block's ``colocated`` shuffles."""
+    token = _calm_tasks.set(_needed_tasks(spark, calm_rows))
     try:
         yield
     finally:
         _calm_tasks.reset(token)
 
 
-def split_by_heat(key: str, *, store_input: bool = False) -> Callable[[Operator], Operator]:
+def _in_small_tasks(summary: DataFrame, input_rows: float) -> DataFrame:
+    """Compute a ``summary`` of many rows now, in as many tasks as they need."""
+    tasks = _needed_tasks(summary.sparkSession, input_rows)
+    if not tasks:
+        return summary
+    # Unlike a ``repartition``, settings let Spark merge the copies of a row before it shuffles them.
+    with many_tasks(summary.sparkSession, tasks):
+        return checkpointed(summary)
+
+
+def split_by_heat(key: str, *, store_input: bool = False, summarises: bool = False) -> Callable[[Operator], Operator]:
     """Decorate an operator that treats each value of ``key`` on its own and has a keyword argument ``hot``.
 
     If the caller leaves ``hot`` out, the operator runs with ``hot=False`` on the calm keys of its
@@ -137,6 +153,9 @@ def split_by_heat(key: str, *, store_input: bool = False) -> Callable[[Operator]
 
     The two routes read their input several times. With ``store_input``, which suits a narrow
     selection from a large table, that is computed once if there are hot keys.
+
+    An operator that ``summarises`` returns few rows per key. If the hot keys have many rows, their
+    part of its result is computed at once and stored, so that they get more tasks and not larger ones.
     """
 
     def is_keyed(argument: object) -> bool:
@@ -148,7 +167,7 @@ def split_by_heat(key: str, *, store_input: bool = False) -> Callable[[Operator]
             if hot is not None:
                 return operator(*arguments, hot=hot, **options)
             tables = list(filter(is_keyed, (*arguments, *options.values())))
-            calm_rows, hot_keys = _size_and_hot_keys(key, *tables)
+            calm_rows, hot_rows, hot_keys = _size_and_hot_keys(key, *tables)
             if store_input and hot_keys != []:
                 arguments = [checkpointed(argument) if is_keyed(argument) else argument for argument in arguments]
 
@@ -159,11 +178,14 @@ def split_by_heat(key: str, *, store_input: bool = False) -> Callable[[Operator]
                 named = {name: part(value) for name, value in options.items()}
                 return operator(*map(part, arguments), hot=heat, **named)
 
+            def sized(result: DataFrame) -> DataFrame:
+                return _in_small_tasks(result, hot_rows) if summarises else result
+
             with _tasks_for(tables[0].sparkSession, calm_rows):
                 if not hot_keys:
-                    return operator(*arguments, hot=hot_keys is None, **options)
+                    return sized(operator(*arguments, hot=hot_keys is None, **options))
                 is_hot = F.col(key).isin(hot_keys)
-                return run_on(~is_hot.eqNullSafe(True), False).unionByName(run_on(is_hot, True))
+                return run_on(~is_hot.eqNullSafe(True), False).unionByName(sized(run_on(is_hot, True)))
 
         return split
 

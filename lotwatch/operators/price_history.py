@@ -25,7 +25,7 @@ def combined_volume() -> list[Column]:
     return [F.sum(measure).alias(measure) for measure in ("deal_count", "pieces", "turnover")]
 
 
-@split_by_heat("item_url")
+@split_by_heat("item_url", summarises=True)
 def daily_price_bars(deals: DataFrame, *, hot: bool) -> DataFrame:
     """Opening, highest, lowest and closing unit price and volume per item and UTC date, each sale once."""
     in_time = F.struct("deal_ts", "deal_id")

@@ -111,16 +111,20 @@ def limit_arrow_batches(spark: SparkSession) -> None:
         spark.conf.set(ARROW_BATCH_SETTING, ARROW_BATCH_BYTES)
 
 
-@contextmanager
-def small_tasks(scan: DataFrame) -> Iterator[None]:
+def small_tasks(scan: DataFrame) -> AbstractContextManager[None]:
     """Give the jobs that a block runs on a table's ``scan`` more tasks as the table grows, and not larger ones."""
-    spark = scan.sparkSession
+    # Shuffled rows take about four times their size in Parquet.
+    return many_tasks(scan.sparkSession, 4 * estimated_bytes(scan) // TASK_BYTES)
+
+
+@contextmanager
+def many_tasks(spark: SparkSession, tasks: int) -> Iterator[None]:
+    """Have a block's jobs shuffle into at least ``tasks`` parts, and scan and merge up to ``TASK_BYTES`` only."""
     current = spark._jsparkSession.sessionState().conf()
     advisory = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
     merged_bytes = spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(spark.conf.get(advisory))
     split_bytes = current.filesMaxPartitionBytes()
-    # Shuffled rows take about four times their size in Parquet.
-    partitions = max(current.numShufflePartitions(), 4 * estimated_bytes(scan) // TASK_BYTES)
+    partitions = max(current.numShufflePartitions(), tasks)
     with (
         session_setting(spark, "spark.sql.files.maxPartitionBytes", str(min(split_bytes, TASK_BYTES))),
         session_setting(spark, advisory, str(min(merged_bytes, TASK_BYTES))),
