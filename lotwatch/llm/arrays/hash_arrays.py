@@ -27,14 +27,21 @@ from lotwatch.llm.arrays.ragged import bounds_of
 _ENTRIES_PER_BUCKET = 16
 _MOST_OPEN_SHARDS = 4096
 
+# So many hashes stay in a core's cache from one step of their mixing to the next.
+_CACHED_HASHES = 2**14
+
 
 def extended_hash(hashes: np.ndarray, values: np.ndarray) -> np.ndarray:
     """The hashes of sequences after one more value each. This is the SplitMix64 mixer, with its constants."""
-    mixed = hashes + values + 0x9E3779B97F4A7C15
-    for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)):
-        mixed ^= mixed >> shift
-        mixed *= factor
-    return mixed ^ (mixed >> 31)
+    mixed = hashes + values
+    for start in range(0, len(mixed), _CACHED_HASHES):
+        part = mixed[start : start + _CACHED_HASHES]
+        part += 0x9E3779B97F4A7C15
+        for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)):
+            part ^= part >> shift
+            part *= factor
+        part ^= part >> 31
+    return mixed
 
 
 def column_hashes(matrix: np.ndarray) -> np.ndarray:
@@ -50,9 +57,31 @@ def narrowed(values: np.ndarray) -> np.ndarray:
     return values.astype(np.min_scalar_type(values.max(initial=0)))
 
 
+def sorted_with_order(values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Unsigned ``values`` in rising order, and where each came from. Equal ones keep their order.
+
+    Sorting numbers that carry their position in their low bits is several times faster than ``argsort``.
+    """
+    bits = len(values).bit_length()
+    displaced = max(int(values.max(initial=0)).bit_length() + bits - 64, 0)
+    tagged = np.right_shift(values, displaced, dtype=np.uint64)
+    tagged <<= bits
+    tagged |= np.arange(len(values), dtype=np.uint64)
+    tagged.sort()
+    tagged &= (1 << bits) - 1
+    order = tagged.view(np.int64)
+    ordered = values.take(order)
+    # Values that differ only in the bits that made way for the position may still be out of order.
+    if displaced and (ordered[1:] < ordered[:-1]).any():
+        moves = np.argsort(ordered, kind="stable")
+        return ordered.take(moves), order.take(moves)
+    return ordered, order
+
+
 def by_shard(hashes: np.ndarray, shards: int) -> Iterator[tuple[int, np.ndarray]]:
     """Each shard that some of ``hashes`` belong to, with their positions in rising order."""
-    owners = narrowed(hashes % shards)
+    # Numpy divides by a single number much faster than it takes a remainder.
+    owners = narrowed(hashes - hashes // shards * shards)
     order, bounds = np.argsort(owners, kind="stable"), bounds_of(np.bincount(owners))
     for shard in np.flatnonzero(np.diff(bounds)).tolist():
         yield shard, order[bounds[shard] : bounds[shard + 1]]
@@ -139,14 +168,17 @@ class HashArrays:
         mapped = lru_cache(_MOST_OPEN_SHARDS)(self._map_shard)
 
         def look_up(hashes: np.ndarray) -> np.ndarray:
-            found = np.zeros((len(hashes), self.columns), np.int64)
+            # Each hash points at one of the rows that were found, or else at a first row of zeros.
+            found, pointers, total = [np.zeros((1, self.columns), np.uint8)], np.zeros(len(hashes), np.int64), 1
             for shard, places in by_shard(hashes, self.shards) if self.shards else ():
                 bounds, rests, numbers, first_rows, counts = mapped(shard)
-                hits, entries = _find(bounds, rests, hashes[places])
-                places = places[hits]
-                rows = first_rows[slice_of(hashes[places], len(first_rows))] + numbers[entries]
-                found[places] = counts.reshape(-1, self.columns).take(rows, axis=0)
-            return found.T
+                own = hashes.take(places)
+                hits, entries = _find(bounds, rests, own)
+                rows = first_rows[slice_of(own.take(hits), len(first_rows))] + numbers.take(entries)
+                found.append(counts.reshape(-1, self.columns).take(rows, axis=0))
+                pointers[places.take(hits)] = np.arange(total, total + len(hits))
+                total += len(hits)
+            return np.concatenate(found).take(pointers, axis=0).T.astype(np.int64, order="C")
 
         return look_up
 
@@ -178,11 +210,11 @@ def mappable_path(files: fs.FileSystem, path: str) -> str:
 def _find(bounds: np.ndarray, rests: np.ndarray, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Which of ``hashes`` a shard holds, and their entries, by binary search in all their buckets at once."""
     homes, sought = _bucket_and_rest(hashes, len(bounds) - 1, rests.dtype)
-    asked = np.flatnonzero(bounds[homes] < bounds[homes + 1])
-    homes, sought = homes[asked], sought[asked]
-    entries, lasts = bounds[homes].astype(np.int64), bounds[homes + 1].astype(np.int64) - 1
+    starts, stops = bounds.take(homes), bounds[1:].take(homes)
+    asked = np.flatnonzero(starts < stops)
+    entries, lasts, sought = starts.take(asked), stops.take(asked) - 1, sought.take(asked)
     for power in reversed(range(int((lasts - entries).max(initial=0)).bit_length())):
-        ahead = np.minimum(entries + (1 << power), lasts)
-        entries += (ahead - entries) * (rests[ahead] <= sought)
-    hits = np.flatnonzero(rests[entries] == sought)
-    return asked[hits], entries[hits]
+        steps = np.minimum(lasts - entries, 1 << power)
+        entries += steps * (rests.take(entries + steps) <= sought)
+    hits = np.flatnonzero(rests.take(entries) == sought)
+    return asked.take(hits), entries.take(hits)

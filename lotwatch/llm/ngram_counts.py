@@ -24,8 +24,8 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lotwatch.llm.arrays.hash_arrays import HashArrays, by_shard, column_hashes, slice_of
-from lotwatch.llm.arrays.ragged import Ragged, bounded_slices, bounds_of, ranges, run_bounds
+from lotwatch.llm.arrays.hash_arrays import HashArrays, by_shard, column_hashes, narrowed, slice_of, sorted_with_order
+from lotwatch.llm.arrays.ragged import Ragged, bounded_slices, bounds_of, ranges
 from lotwatch.llm.arrays.words import AT_WHITESPACE, hashes, split_words, text_batches
 from lotwatch.session import session_setting
 
@@ -120,10 +120,10 @@ def count_ngrams(
         look_up = words.reader()
         for batch in text_batches((rows["text"] for rows in batches), _COUNTING_BATCH_BYTES):
             tokens, indexes = padded_tokens(batch, order - 1)
-            ids = np.append(look_up(column_hashes(tokens[None]))[0], START).astype(np.uint64)[indexes.values]
+            ids = narrowed(np.append(look_up(column_hashes(tokens[None]))[0], START)).take(indexes.values)
             ends = np.flatnonzero(indexes.values >= 0)
             grams = np.array([ids[ends - back] for back in reversed(range(order))])
-            yield _blocks(grams, np.ones((1, len(ends)), np.uint64), shards)
+            yield _blocks(grams, np.ones((1, len(ends)), np.uint8), shards)
 
     def stored(partial: DataFrame, length: int) -> DataFrame:
         table = tables[length - 1]
@@ -137,7 +137,8 @@ def count_ngrams(
                     add(keys, sums)
                     yield _tally_row(shard, length, sums[0])
                     if length > 1:
-                        yield from _shorter_blocks(grams[:, sums[0] > 0], sums[0, sums[0] > 0], shards)
+                        seen = sums[0] > 0
+                        yield from _shorter_blocks(grams.compress(seen, axis=1), narrowed(sums[0][seen]), shards)
                     del keys, grams, sums
 
         return _delivered(partial, shards, slices, length, table.columns).mapInArrow(store, _SCHEMA)
@@ -182,11 +183,16 @@ def _delivered(rows: DataFrame, shards: int, slices: int, length: int, columns:
 
 def _summed(grams: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The sorted hashes of the distinct columns of ``grams``, those columns, and their summed ``counts``."""
-    keys = column_hashes(grams)
-    order = np.argsort(keys)
-    starts = run_bounds(keys[order])[:-1]
-    sums = np.array([np.add.reduceat(row[order], starts) for row in counts])
-    return keys[order[starts]], grams.take(order[starts], axis=1), sums
+    keys, order = sorted_with_order(column_hashes(grams))
+    is_first = np.ones(len(keys), bool)
+    is_first[1:] = keys[1:] != keys[:-1]
+    starts, repeats = np.flatnonzero(is_first), np.flatnonzero(~is_first)
+    firsts, others, owners = order.take(starts), order.take(repeats), repeats - np.arange(1, len(repeats) + 1)
+    sums = np.empty((len(counts), len(starts)), np.uint64)
+    for row, total in zip(map(narrowed, counts), sums):
+        total[:] = row.take(firsts)
+        np.add.at(total, owners, row.take(others).astype(np.uint64))
+    return keys.take(starts), narrowed(grams).take(firsts, axis=1), sums
 
 
 def _blocks(grams: np.ndarray, counts: np.ndarray, shards: int, hop: int = 0) -> pa.RecordBatch:
@@ -197,26 +203,26 @@ def _blocks(grams: np.ndarray, counts: np.ndarray, shards: int, hop: int = 0) ->
     keys, grams, counts = _summed(grams, counts)
     sender, classes = TaskContext.get().partitionId(), _route(shards)[hop]
     first = sender - sender % classes if hop else sender * classes % shards
-    rows = [
-        {"shard": first + member, "block": _packed(np.vstack([grams.take(places, 1), counts.take(places, 1)]))}
-        for member, places in by_shard(keys, classes)
-    ]
+    entries = [*grams, *map(narrowed, counts)]
+    rows = [{"shard": first + member, "block": _packed(entries, places)} for member, places in by_shard(keys, classes)]
     return pa.RecordBatch.from_pylist(rows, _ARROW_SCHEMA)
 
 
-def _packed(entries: np.ndarray) -> bytes:
-    """Compress the columns of a matrix: sorted by their first number, of which only the steps are kept.
+def _packed(matrix: list[np.ndarray], places: np.ndarray) -> bytes:
+    """Compress a matrix's columns at ``places``: sorted by their first number, of which only the steps are kept.
 
     The bytes of equal significance are compressed together, leaving out those that are all zero.
     """
-    entries = entries.take(np.argsort(entries[0]), axis=1)
-    entries[0, 1:] = np.diff(entries[0])
-    sizes = [(largest.bit_length() + 7) // 8 for largest in entries.max(axis=1).tolist()]
-    stream = zstandard.ZstdCompressor(level=1).compressobj(sum(sizes) * entries.shape[1])
+    steps, order = sorted_with_order(matrix[0].take(places))
+    steps[1:], places = np.diff(steps), places.take(order)
+    entries = [steps, *(row.take(places) for row in matrix[1:])]
+    sizes = [(int(row.max()).bit_length() + 7) // 8 for row in entries]
+    stream = zstandard.ZstdCompressor(level=1).compressobj(sum(sizes) * len(places))
     parts = [bytes([len(sizes), *sizes])]
-    for row, size in zip(entries.astype("<u8", copy=False).view(np.uint8), sizes):
+    for row, size in zip(entries, sizes):
         for byte in range(size):
-            parts += stream.compress(row[byte::8].tobytes()), stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK)
+            plane = (row >> 8 * byte).astype(np.uint8)
+            parts += stream.compress(plane), stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK)
     return b"".join([*parts, stream.flush()])
 
 
@@ -254,8 +260,9 @@ def _received(
             continue
         for part in bounded_slices([_header(block)[1] for block in blocks], _ENTRIES_PER_STEP):
             grams, counts = _unpacked(blocks[part], length, max(block[0] for block in blocks[part]) - length)
+            entries = list(map(narrowed, [*grams, *counts]))
             for number, places in by_shard(slice_of(column_hashes(grams), slices), slices):
-                sliced[number].append(_packed(np.vstack([grams.take(places, 1), counts.take(places, 1)])))
+                sliced[number].append(_packed(entries, places))
     return sliced, tallies
 
 
