Read each batch three times at most in stream_quote_fills

Symptom: stream_quote_fills read 46.1 million rows for 4.4 million polls and deals.
Evidence: No filter reaches the scan of a micro-batch, so the clocks, the hot item probe, every branch of the match and the backlog each read both feeds again: 7 passes a batch, 10 with a hot item.
Fix: One pass sets aside the quotes and the new backlog. Deals within the time span of the due quotes are matched once, and only the lookup on those matches treats hot items apart.
Effect: at 1 GB of input CPU 1007 -> 715 s, shuffle 1.77 -> 1.04 GB, spill 0.00 -> 0.00 GB, read 7.55 -> 2.51 GB, longest task 15 -> 12 s, peak JVM execution memory of a task 570 -> 570 MB; at 6 GB of input CPU 3624 -> 2548 s, shuffle 10.61 -> 6.22 GB, spill 0.00 -> 0.00 GB, read 45.69 -> 15.21 GB, longest task 18 -> 18 s, peak JVM execution memory of a task 839 -> 839 MB; with hot keys, at 1 GB of input CPU 910 -> 719 s, shuffle 1.73 -> 1.05 GB, spill 0.00 -> 0.00 GB, read 7.59 -> 2.53 GB, longest task 15 -> 10 s, peak JVM execution memory of a task 537 -> 537 MB.

@@ -138,19 +138,19 @@ def with_best_resale_price(
     return with_both_parts.select(*quotes.columns, F.greatest("first_part", "second_part").alias("best_price"))
 
 
-@split_by_heat("item_url")
 def quote_fills(
     quotes: DataFrame,
     deals: DataFrame,
     lifetime: timedelta = QUOTE_LIFETIME,
     tolerance: float = FILL_TOLERANCE,
     *,
-    hot: bool,
+    hot: bool | None = None,
 ) -> DataFrame:
     """The distinct quotes whose price a deal paid within their ``lifetime``, with the first such deal.
 
     Each deal, which has a ``unit_price``, is first labelled with the distinct prices quoted near it
-    in time and amount. Finding the fill is then an as-of lookup on item and quoted price.
+    in time and amount. Finding the fill is then an as-of lookup on item and quoted price. Only that
+    lookup treats hot items apart, so the deals are read once.
     """
 
     def price_cell(price: Column) -> Column:
@@ -163,14 +163,21 @@ def quote_fills(
         .withColumn("cell", F.explode(F.sequence(price_cell(quoted - tolerance), price_cell(quoted + tolerance))))
     )
     paying = (
-        deals.withColumns({"block": period_number("deal_ts", lifetime), "cell": price_cell(F.col("unit_price"))})
+        deals_around(quotes, deals, timedelta(0), lifetime)
+        .withColumns({"block": period_number("deal_ts", lifetime), "cell": price_cell(F.col("unit_price"))})
         .join(offers, ["item_url", "block", "cell"])
         .where(F.abs(F.col("unit_price") - quoted) < tolerance)
-        .withColumn("fetched_at", F.col("deal_ts"))
+        .select(*offer, "deal_ts", "deal_id")
     )
+    return _first_fills(quotes, checkpointed(paying), lifetime, hot=hot)
+
+
+@split_by_heat("item_url")
+def _first_fills(quotes: DataFrame, paying: DataFrame, lifetime: timedelta, *, hot: bool) -> DataFrame:
+    offer, events = ["item_url", "min_price"], paying.withColumn("fetched_at", F.col("deal_ts"))
     first = {"fill": Running(F.min, F.struct("deal_ts", "deal_id"))}
     return (
-        with_totals_as_of(quotes.distinct(), paying, offer, "fetched_at", first, hot=hot, backwards=True)
+        with_totals_as_of(quotes.distinct(), events, offer, "fetched_at", first, hot=hot, backwards=True)
         .where(F.col("fill.deal_ts") <= shifted("fetched_at", lifetime))
         .select(*quotes.columns, "fill.deal_id", elapsed("fetched_at", "fill.deal_ts", SECOND).alias("wait_seconds"))
     )

@@ -7,6 +7,7 @@ from lotwatch.functions.prices import unit_price
 from lotwatch.functions.times import instant
 from lotwatch.operators.cleaning import poll_quotes
 from lotwatch.operators.quote_matching import QUOTE_LIFETIME, quote_fills
+from lotwatch.session import checkpointed
 from lotwatch.sources.store import Commit
 from lotwatch.sources.tables import DEALS, QUOTE_POLLS, Table
 from lotwatch.streaming.job import StreamJob
@@ -47,20 +48,24 @@ class QuoteFills(StreamJob):
 
         # Before this time, every quote has arrived with all its copies and all the deals that could fill it.
         complete_until = min(quote_clock, deal_clock - QUOTE_LIFETIME)
+        must_wait = time >= instant(complete_until)
         events = batch.unionByName(commit.read(FILL_BACKLOG))
-        needed_until = F.when(is_quote, instant(complete_until)).otherwise(instant(complete_until + QUOTE_LIFETIME))
-        commit.append(QUOTE_FILLS, _fills(events.where(time < needed_until)))
-        commit.replace(FILL_BACKLOG, events.where(time >= instant(complete_until)))
+        # No filter reaches the scan of a batch, so each use reads both feeds. One pass sets aside what is used often.
+        set_aside = checkpointed(events.where(is_quote | must_wait))
+        commit.append(QUOTE_FILLS, _fills(set_aside.where(~must_wait), events))
+        commit.replace(FILL_BACKLOG, set_aside.where(must_wait))
 
     def flush(self, commit: Commit) -> None:
-        commit.append(QUOTE_FILLS, _fills(commit.read(FILL_BACKLOG)))
+        backlog = commit.read(FILL_BACKLOG)
+        commit.append(QUOTE_FILLS, _fills(backlog, backlog))
         commit.clear(FILL_BACKLOG)
 
     def result(self) -> DataFrame:
         return self.store.read(QUOTE_FILLS)
 
 
-def _fills(events: DataFrame) -> DataFrame:
-    quotes = events.where("is_quote").drop("is_quote").toDF(*QUOTE_COLUMNS)
+def _fills(due: DataFrame, events: DataFrame) -> DataFrame:
+    """The fills of the quotes that are ``due`` by the deals among ``events``."""
+    quotes = due.where("is_quote").drop("is_quote").toDF(*QUOTE_COLUMNS)
     deals = events.where(~F.col("is_quote")).drop("is_quote").toDF("deal_id", "item_url", "deal_ts", "unit_price")
     return quote_fills(quotes, deals)
